@@ -6,6 +6,9 @@ are doubled inside it, and a backslash is an ordinary character.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -56,7 +59,7 @@ def format_line(columns: StructType) -> Column:
 
 def _quote_if_needed(text: Column) -> Column:
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike(r'[,"\r\n]'), quoted).otherwise(text)
+    return F.when(reduce(or_, map(text.contains, ',"\r\n')), quoted).otherwise(text)
 
 
 def _as_text(value: Column) -> Column:

@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Enough optional places to write the smallest double without an exponent.
-_PLAIN_PATTERN = "0.0" + "#" * 339
-
 
 def nan_to_null(value: Column) -> Column:
     """NaN means missing. As null it is skipped by averages and counts instead of spoiling them."""
@@ -32,4 +29,20 @@ def absolute_error(predicted: Column, actual: Column) -> Column:
 def plain_decimal(value: Column) -> Column:
     """The shortest text without an exponent that reads back as the same double; null if missing."""
     text = nan_to_null(value).cast("string")
-    return F.when(text.contains("E"), F.call_function("format_number", value, F.lit(_PLAIN_PATTERN))).otherwise(text)
+    return F.when(text.contains("E"), F.transform(F.array(_scientific(value)), _written_out)[0]).otherwise(text)
+
+
+def _scientific(value: Column) -> Column:
+    """Mantissa and exponent with the fewest digits; before version 19, Java's own text may have more."""
+    texts = F.array(*(F.format_string(f"%.{places}e", value) for places in (0, 14, 15, 16)))
+    return F.split(F.get(F.filter(texts, lambda text: text.try_cast("double") == value), 0), "e")
+
+
+def _written_out(parts: Column) -> Column:
+    """Pad the mantissa's digits with zeros on both sides, place the point, and take the spare zeros off again."""
+    exponent = parts[1].cast("int")
+    zeros = F.repeat(F.lit("0"), F.abs(exponent) + 1)
+    digits = F.concat(zeros, F.translate(parts[0], "-.", ""), zeros)
+    pointed = F.overlay(digits, F.lit("."), F.length(zeros) + exponent + 2, 0)
+    sign = F.when(parts[0].startswith("-"), "-").otherwise("")
+    return F.concat(sign, F.regexp_extract(pointed, r"^0*(\d+\.\d+?)0*$", 1))

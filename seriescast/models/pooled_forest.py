@@ -83,22 +83,23 @@ def _fit_and_predict(features: DataFrame, is_asked: Column, settings: PooledSett
     )
     rows = materialize(dealt, partition_by="bucket").withColumn("features", array_to_vector(F.array(*BASE_FEATURES)))
     training, asked = rows.where(F.col("bucket") != _ASKED), rows.where(F.col("bucket") == _ASKED)
-    n_train = training.count()
+    n_train, typical = training.agg(F.count("*"), F.round(F.avg("target"), 3)).first()
     asked = asked.withColumn("n_train", F.lit(n_train).cast("long"))
     if not n_train:
         return asked.withColumn("predicted_temp_c", F.lit(None).cast("double")).limit(0)
 
+    # A tree whose sample came out empty predicts 0, so targets are measured from their mean.
+    training = training.withColumn("label", F.col("target") - typical)
     count = settings.groves_for(n_train)
     groves = concurrently(rows.sparkSession, *(partial(_fit_grove, training, i, count, settings) for i in range(count)))
     for grove in groves:
         asked = grove.transform(asked)
     mean = sum(F.col(grove.getPredictionCol()) for grove in groves) / count
-    return asked.withColumn("predicted_temp_c", round_forecast(mean))
+    return asked.withColumn("predicted_temp_c", round_forecast(typical + mean))
 
 
 def _fit_grove(training: DataFrame, index: int, count: int, settings: PooledSettings) -> RandomForestRegressionModel:
     learner = RandomForestRegressor(
-        labelCol="target",
         predictionCol=f"grove_{index}",
         numTrees=settings.trees // count,
         seed=settings.seed + index,

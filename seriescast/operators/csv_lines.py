@@ -14,7 +14,7 @@ from seriescast.schemas import DATE, DOUBLE, LEDGER, MEASURES, READING
 from seriescast.session import task_count
 
 _LINES_PER_BLOCK = 1024
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ def check_lines(files: DataFrame, layout: CsvFormat) -> DataFrame:
         .select("*", F.posexplode(F.split("content", r"\r?\n")).alias("index", "line"))
         .drop("content")
         .where("index > 0 AND line != ''")
-        .repartition(task_count(files.sparkSession), "file_id", F.floor(F.col("index") / _LINES_PER_BLOCK))
+        .repartition(task_count(files), "file_id", F.floor(F.col("index") / _LINES_PER_BLOCK))
         .withColumn("fields", split_fields(F.col("line")))
     )
     texts = {name: unquote(F.get("fields", F.col("places")[i])) for i, name in enumerate(layout.columns.names)}

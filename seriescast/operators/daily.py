@@ -35,10 +35,14 @@ def latest_date(log: DataFrame) -> date | None:
     return log.agg(F.max("date")).first()[0]
 
 
-def with_reading_of(rows: DataFrame, day: str, daily: DataFrame, *columns: str, how: str = "left") -> DataFrame:
-    """Add ``columns`` of the location's daily row on the date in ``day``, and ``is_logged``: whether it has one."""
-    readings = daily.select("location", F.col("date").alias(day), *columns, F.lit(True).alias("is_logged"))
-    return lookup(rows, readings, "location", day, how=how).fillna({"is_logged": False})
+def readings_on(daily: DataFrame, day: str, *columns: str) -> DataFrame:
+    """Daily rows ready to be joined on ``location`` and ``day``. After a left join, ``is_logged`` is true or null."""
+    return daily.select(F.col("date").alias(day), "location", *columns, F.lit(True).alias("is_logged"))
+
+
+def with_temperature_on(rows: DataFrame, day: str, daily: DataFrame) -> DataFrame:
+    """Add the ``temperature_c`` and ``is_logged`` of the date in ``day``; keys may repeat in ``rows``."""
+    return lookup(rows, readings_on(daily, day, "temperature_c"), "location", day)
 
 
 def with_merge_action(merged: DataFrame, before: DataFrame) -> DataFrame:

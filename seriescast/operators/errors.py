@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seriescast.functions.dates import month_start
 from seriescast.functions.numbers import two_decimals
-from seriescast.operators.daily import with_reading_of
+from seriescast.operators.daily import readings_on, with_temperature_on
 from seriescast.operators.joins import stacked
 from seriescast.operators.ledger import is_pending
 from seriescast.operators.responses import UNKNOWN_CONDITIONS
@@ -64,20 +64,20 @@ def worst_misses(ledger: DataFrame, daily: DataFrame, per_location: int = 3) ->
         .where(F.col("miss_rank") <= per_location)
     )
     reading = ["time_utc", "temperature_c", "conditions"]
-    described = with_reading_of(misses, "target_date", daily, *reading)
+    described = misses.join(readings_on(daily, "target_date", *reading), ["target_date", "location"], "left")
     return described.select("location", "miss_rank", "target_date", "abs_error_c", *reading)
 
 
 def skill(ledger: DataFrame, daily: DataFrame) -> DataFrame:
     """Per location, the share of error that the forecasts save over repeating the run date's temperature."""
     return (
-        _with_run_day(ledger, daily, "temperature_c")
+        with_temperature_on(_error_sums(ledger, "location", "predicted_on", "actual_temp_c"), "predicted_on", daily)
         .where(F.col("temperature_c").isNotNull())
         .groupBy("location")
         .agg(
-            F.count("*").alias("n_forecasts"),
-            F.avg(F.abs("error")).alias("model_mae"),
-            F.avg(F.abs(F.col("temperature_c") - F.col("actual_temp_c"))).alias("naive_mae"),
+            F.sum("n").alias("n_forecasts"),
+            _per_forecast("absolute").alias("model_mae"),
+            _per_forecast(F.col("n") * F.abs(F.col("temperature_c") - F.col("actual_temp_c"))).alias("naive_mae"),
         )
         .withColumn("skill", 1 - F.try_divide("model_mae", "naive_mae"))
     )
@@ -86,15 +86,16 @@ def skill(ledger: DataFrame, daily: DataFrame) -> DataFrame:
 def by_conditions(ledger: DataFrame, daily: DataFrame) -> DataFrame:
     """Size and direction of the error by the weather on the day a forecast was made."""
     return (
-        _with_run_day(ledger, daily, "conditions")
+        _error_sums(ledger, "predicted_on", "location")
+        .join(readings_on(daily, "predicted_on", "conditions"), ["predicted_on", "location"])
         .fillna({"conditions": UNKNOWN_CONDITIONS})
         .groupBy("conditions")
         .agg(
-            F.count("*").alias("n_forecasts"),
+            F.sum("n").alias("n_forecasts"),
             F.count_distinct("location").alias("n_locations"),
-            F.avg("error").alias("bias"),
-            F.avg(F.abs("error")).alias("mae"),
-            F.sqrt(F.avg(F.col("error") ** 2)).alias("rmse"),
+            _per_forecast("signed").alias("bias"),
+            _per_forecast("absolute").alias("mae"),
+            F.sqrt(_per_forecast("squared")).alias("rmse"),
         )
     )
 
@@ -127,11 +128,17 @@ def by_input_age(ledger: DataFrame, log: DataFrame) -> DataFrame:
 
 def by_target_date(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
     """Per target date: its forecasts, those whose day has a temperature, and their mean distance from it."""
+    counted = forecasts.groupBy("location", "target_date", "predicted_temp_c").count()
     error = F.abs(F.col("predicted_temp_c") - F.col("temperature_c"))
+    n_matched = F.sum(F.when(error.isNotNull(), F.col("count")).otherwise(0))
     return (
-        with_reading_of(forecasts, "target_date", daily, "temperature_c")
+        with_temperature_on(counted, "target_date", daily)
         .groupBy("target_date")
-        .agg(F.count("*").alias("n_forecasts"), F.count(error).alias("n_matched"), F.avg(error).alias("mae"))
+        .agg(
+            F.sum("count").alias("n_forecasts"),
+            n_matched.alias("n_matched"),
+            F.try_divide(F.sum(F.col("count") * error), n_matched).alias("mae"),
+        )
     )
 
 
@@ -148,10 +155,23 @@ def _so_far(aggregate: Column, day: str) -> Column:
     return aggregate.over(Window.partitionBy("location").orderBy(day).rowsBetween(Window.unboundedPreceding, 0))
 
 
-def _with_run_day(ledger: DataFrame, daily: DataFrame, column: str) -> DataFrame:
-    """Forecasts with both temperatures, their signed ``error``, and a column of the run date's daily row."""
-    errors = ledger.withColumn("error", F.col("predicted_temp_c") - F.col("actual_temp_c"))
-    return with_reading_of(errors.where(F.col("error").isNotNull()), "predicted_on", daily, column, how="inner")
+def _error_sums(ledger: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the number ``n`` of forecasts with both temperatures and the sums of their unrounded errors."""
+    error = F.col("predicted_temp_c") - F.col("actual_temp_c")
+    return (
+        ledger.where(error.isNotNull())
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("n"),
+            F.sum(error).alias("signed"),
+            F.sum(F.abs(error)).alias("absolute"),
+            F.sum(error * error).alias("squared"),
+        )
+    )
+
+
+def _per_forecast(total: Column | str) -> Column:
+    return F.sum(total) / F.sum("n")
 
 
 def _run_days(ledger: DataFrame, log: DataFrame) -> DataFrame:

@@ -12,9 +12,12 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     """Join ``rows``, in which any key may be hot, to ``table``, which has one row per key.
 
     Nothing is broadcast by force: Spark does that only while ``table`` is below its size threshold. Beyond it,
-    adaptive execution splits each oversized partition of ``rows`` over many tasks, even if the rows are exact
-    copies that no salt could tell apart. It does so only when both sides come straight from a shuffle and no
-    later step leans on their partitioning. Joining on a hash of the keys as well as on the keys secures both.
+    adaptive execution splits each oversized partition of ``rows`` over many tasks, but only if both sides come
+    straight from a shuffle and no later step leans on their partitioning. Joining on a hash of the keys as well as
+    on the keys secures both.
+
+    Partitions are measured in compressed bytes, which understates exact copies. Callers that go on to aggregate
+    should therefore count copies first and look each up once.
     """
     key_hash = F.xxhash64(*keys)
     joined = rows.withColumn("_hash", key_hash).join(table.withColumn("_hash", key_hash), ["_hash", *keys], how)

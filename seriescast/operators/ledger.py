@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriescast.functions.numbers import absolute_error
-from seriescast.operators.daily import first_per_key, first_readings, latest_date, with_reading_of
+from seriescast.operators.daily import first_per_key, first_readings, latest_date, readings_on, with_temperature_on
 
 # A stored error is rounded to two places, so it may be this far from the exact difference.
 _ERROR_TOLERANCE = 0.006
@@ -24,8 +24,9 @@ def score_pending(ledger: DataFrame, daily: DataFrame) -> DataFrame:
 
     A scored forecast is never scored again, so those rows, the bulk of a ledger, bypass the join.
     """
-    scored_now = _scored(ledger.where(is_pending()), daily).select(*ledger.columns, (~is_pending()).alias("newly_scored"))
-    return ledger.where(~is_pending()).withColumn("newly_scored", F.lit(False)).unionByName(scored_now)
+    closed = ledger.where(~is_pending()).withColumn("newly_scored", F.lit(False))
+    tried = _scored(ledger.where(is_pending()), daily).withColumn("newly_scored", ~is_pending())
+    return closed.unionByName(tried.select(closed.columns))
 
 
 def settle_on_arrival(ledger: DataFrame, readings: DataFrame) -> DataFrame:
@@ -35,13 +36,13 @@ def settle_on_arrival(ledger: DataFrame, readings: DataFrame) -> DataFrame:
     """
     is_open = is_pending() & ~F.col("is_settled")
     first_arrivals = first_per_key(readings, ["date", "location"], "ingest_seq")
-    settled = _scored(ledger.where(is_open), first_arrivals).withColumn("is_settled", F.col("is_logged"))
+    settled = _scored(ledger.where(is_open), first_arrivals).withColumn("is_settled", F.col("is_logged").isNotNull())
     return ledger.where(~is_open).unionByName(settled.select(*ledger.columns))
 
 
 def _scored(pending: DataFrame, daily: DataFrame) -> DataFrame:
     error = absolute_error(F.col("predicted_temp_c"), F.col("temperature_c"))
-    return with_reading_of(pending, "target_date", daily, "temperature_c").withColumns(
+    return with_temperature_on(pending, "target_date", daily).withColumns(
         {
             "actual_temp_c": F.col("temperature_c"),
             "abs_error_c": F.when(F.col("is_logged"), error).otherwise(F.col("abs_error_c")),
@@ -78,15 +79,18 @@ def backlog(ledger: DataFrame, log: DataFrame) -> DataFrame:
     """Each location's pending forecasts, counted by what they are waiting for."""
     reason = (
         F.when(F.col("target_date") > F.lit(latest_date(log)), "not_due")
-        .when(~F.col("is_logged"), "no_reading")
+        .when(F.col("is_logged").isNull(), "no_reading")
         .when(F.col("temperature_c").isNull(), "no_temperature")
         .otherwise("scorable")
     )
     return (
-        with_reading_of(ledger.where(is_pending()), "target_date", first_readings(log), "temperature_c")
+        ledger.where(is_pending())
+        .groupBy("target_date", "location")
+        .count()
+        .join(readings_on(first_readings(log), "target_date", "temperature_c"), ["target_date", "location"], "left")
         .groupBy("location", reason.alias("reason"))
         .agg(
-            F.count("*").alias("n_forecasts"),
+            F.sum("count").alias("n_forecasts"),
             F.min("target_date").alias("oldest_target"),
             F.max("target_date").alias("newest_target"),
         )
@@ -96,15 +100,22 @@ def backlog(ledger: DataFrame, log: DataFrame) -> DataFrame:
 def audit(ledger: DataFrame, daily: DataFrame) -> DataFrame:
     """One row per location, target date and broken rule, with the number of ledger rows that break it."""
     stored, exact = F.col("abs_error_c"), F.abs(F.col("predicted_temp_c") - F.col("actual_temp_c"))
+    own_faults = {
+        "not_next_day": F.datediff("target_date", "predicted_on") != 1,
+        "no_prediction": F.col("predicted_temp_c").isNull(),
+        "bad_error": (stored.isNull() != exact.isNull()) | (F.abs(stored - exact) > _ERROR_TOLERANCE),
+    }
+    counted = ledger.groupBy("location", "target_date", "actual_temp_c").agg(
+        F.count("*").alias("n"), *(F.count_if(fault).alias(name) for name, fault in own_faults.items())
+    )
+    differs = ~is_pending() & ~F.col("actual_temp_c").eqNullSafe(F.col("temperature_c"))
     problems = {
-        "repeated_key": F.when(F.count("*") > 1, F.count("*")),
-        "not_next_day": F.count_if(F.datediff("target_date", "predicted_on") != 1),
-        "no_prediction": F.count_if(F.col("predicted_temp_c").isNull()),
-        "bad_error": F.count_if((stored.isNull() != exact.isNull()) | (F.abs(stored - exact) > _ERROR_TOLERANCE)),
-        "actual_differs": F.count_if(~is_pending() & ~F.col("actual_temp_c").eqNullSafe(F.col("temperature_c"))),
+        "repeated_key": F.when(F.sum("n") > 1, F.sum("n")),
+        "actual_differs": F.sum(F.when(differs, F.col("n"))),
+        **{name: F.sum(name) for name in own_faults},
     }
     return (
-        with_reading_of(ledger, "target_date", daily, "temperature_c")
+        with_temperature_on(counted, "target_date", daily)
         .groupBy("location", "target_date")
         .agg(*(count.alias(name) for name, count in problems.items()))
         .unpivot(["location", "target_date"], list(problems), "problem", "n_rows")

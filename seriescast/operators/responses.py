@@ -13,6 +13,7 @@ from seriescast.functions.numbers import plain_decimal
 from seriescast.operators.daily import first_per_key
 from seriescast.operators.joins import lookup
 from seriescast.schemas import READING
+from seriescast.session import spread
 
 UNKNOWN_CONDITIONS = "Unknown"
 
@@ -55,10 +56,10 @@ def request_queries(locations: DataFrame) -> DataFrame:
 def check_responses(responses: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per ``response_id`` with its parsed values and ``reason``, which is null if it can be logged.
 
-    Bodies are parsed where they are scanned, before any shuffle, and kept only for rejects. Spark drops whichever
-    of the columns the caller does not use.
+    Bodies are parsed before the join and kept only for rejects. Spark drops whichever of the columns the caller
+    does not use, so a caller that needs no bodies shuffles none.
     """
-    parsed = with_json_object(responses, "payload", F.col("body"), _PAYLOAD_FIELDS)
+    parsed = with_json_object(spread(responses), "payload", F.col("body"), _PAYLOAD_FIELDS)
     current, daily = F.col("payload.current"), F.col("payload.daily")
     values = parsed.select(
         *responses.columns,

@@ -15,7 +15,7 @@ from seriescast.operators.responses import is_rejected
 from seriescast.plans.ingest import last_ingest_seq
 from seriescast.plans.store import Store
 from seriescast.session import concurrently
-from seriescast.sources.parquet import cached, materialize
+from seriescast.sources.parquet import materialize, materialized_briefly
 from seriescast.sources.table import Table
 
 _Result = TypeVar("_Result")
@@ -63,8 +63,9 @@ def merge_ledgers(store: Store, files: DataFrame) -> DataFrame:
 def _import(store: Store, files: DataFrame, layout: CsvFormat, use: Callable[[DataFrame], _Result]) -> _Result:
     """Parse files once, hand the accepted lines to ``use`` and quarantine the rest."""
     rejects = store.table("rejected_history_lines" if layout is HISTORY_CSV else "rejected_ledger_lines")
-    with cached(check_lines(files, layout)) as checked:
-        result, _ = concurrently(store.spark, lambda: use(accepted_lines(checked)), lambda: _quarantine(rejects, checked))
+    with materialized_briefly(check_lines(files, layout)) as checked:
+        accepted = accepted_lines(checked)
+        result, _ = concurrently(store.spark, lambda: use(accepted), lambda: _quarantine(rejects, checked))
     return result
 
 

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from seriescast.operators.fetch_runs import run_stops, with_first_failure
 from seriescast.operators.responses import check_responses, is_rejected, readings, request_queries
 from seriescast.plans.store import Store
+from seriescast.schemas import RESPONSES
 from seriescast.session import concurrently
-from seriescast.sources.parquet import cached, materialize
+from seriescast.sources.files import list_names
+from seriescast.sources.parquet import materialize, materialized_briefly, no_rows, read_parquet
+from seriescast.sources.service import Getter, fetch, http_get
 from seriescast.sources.table import Table
 
 
@@ -22,15 +25,25 @@ def write_requests(store: Store, locations: DataFrame) -> Table:
     return store.table("requests").replace(request_queries(locations))
 
 
+def land_responses(locations: DataFrame, endpoint: str, landing: str, get: Getter = http_get) -> None:
+    """Fetch each location once and add the answers, good or bad, to a landing folder under new ids."""
+    spark = locations.sparkSession
+    landed = read_parquet(spark, RESPONSES, landing) if list_names(spark, landing) else no_rows(spark, RESPONSES)
+    first_id = (_id_range(landed)[1] or 0) + 1
+    answers = fetch(request_queries(locations), endpoint, get)
+    numbered = answers.withColumn("response_id", F.monotonically_increasing_id() + first_id)
+    numbered.to(RESPONSES).write.parquet(landing, mode="append")
+
+
 def ingest(store: Store, responses: DataFrame, locations: DataFrame, weather_codes: DataFrame) -> Table:
     """Append the usable responses to the log, which is created if absent, and quarantine the others."""
-    with cached(_checked(responses, locations)) as checked:
+    with materialized_briefly(_checked(responses, locations)) as checked:
         return _file_away(store, checked, F.lit(True), weather_codes)
 
 
 def ingest_strictly(store: Store, responses: DataFrame, locations: DataFrame, weather_codes: DataFrame) -> DataFrame:
     """Like :func:`ingest`, but log each day's responses only up to its first failure. Returns where runs stopped."""
-    with cached(_checked(responses, locations)) as checked:
+    with materialized_briefly(_checked(responses, locations)) as checked:
         runs = with_first_failure(checked)
         _file_away(store, runs, F.col("is_reached"), weather_codes)
         return materialize(run_stops(runs))

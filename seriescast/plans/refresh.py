@@ -55,7 +55,7 @@ def refresh_features(store: Store) -> Table:
 
 
 def write_training_inputs(store: Store) -> Table:
-    """Replace the table of complete examples and their input vectors. One new label changes a location's every vector."""
+    """Rebuild the table of complete examples, since one new label changes all of a location's input vectors."""
     features = with_features(first_readings(store.table("log").read()))
     return store.table("training_inputs").replace(training_examples(features))
 

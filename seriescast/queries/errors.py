@@ -81,8 +81,8 @@ def error_by_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ERROR_BY_CONDITIONS_SQL = f"""
 WITH {LOG}, {DAILY}, {LEDGER}, misses AS (SELECT *, predicted_temp_c - actual_temp_c AS miss FROM ledger)
-SELECT coalesce(conditions, 'Unknown') AS conditions, count(*) AS n_forecasts, count(DISTINCT m.location) AS n_locations,
-    avg(miss) AS bias, avg(abs(miss)) AS mae, sqrt(avg(miss * miss)) AS rmse
+SELECT coalesce(conditions, 'Unknown') AS conditions, count(*) AS n_forecasts,
+    count(DISTINCT m.location) AS n_locations, avg(miss) AS bias, avg(abs(miss)) AS mae, sqrt(avg(miss * miss)) AS rmse
 FROM misses m JOIN daily d ON m.location = d.location AND predicted_on = date WHERE miss IS NOT NULL GROUP BY 1
 """
 

@@ -62,7 +62,8 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TRAINING_SET_SQL = f"""
 WITH {LOG}, {DAILY}, {FEATURES}, {_VOCABULARIES}
-SELECT location, date, {FEATURE_LIST}, if(conditions IS NULL, NULL, list_position(labels, conditions) - 1) AS label_index,
+SELECT location, date, {FEATURE_LIST},
+    if(conditions IS NULL, NULL, list_position(labels, conditions) - 1) AS label_index,
     17 + len(labels)::INT AS n_features, target
 FROM features JOIN vocabularies USING (location) WHERE is_complete AND target IS NOT NULL
 """

@@ -30,7 +30,8 @@ WITH logged AS (
     SELECT location, max(max(date)) OVER () AS predicted_on, predicted_on + 1 AS target_date, max(date) AS last_date
     FROM observations GROUP BY location
 )
-SELECT *, (predicted_on - last_date)::INT AS days_stale FROM logged ANTI JOIN forecast_ledger USING (location, target_date)
+SELECT *, (predicted_on - last_date)::INT AS days_stale
+FROM logged ANTI JOIN forecast_ledger USING (location, target_date)
 """
 
 

@@ -7,7 +7,11 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Below this much input per core, Parquet row groups are likely to be fewer than the cores.
+_SMALL_BYTES_PER_CORE = 16 * 2**20
+_LEAST_BYTES_PER_TASK = 2**20
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -24,9 +28,21 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for a stage that is bound by computation, which Spark would otherwise size by its bytes."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def task_count(rows: DataFrame) -> int:
+    """Partitions for work that is bound by computation: at least one per core, however few bytes the rows are."""
+    spark = rows.sparkSession
+    by_size = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _estimated_bytes(rows) // _LEAST_BYTES_PER_TASK)
+    return max(spark.sparkContext.defaultParallelism, by_size)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores before costly work per row. A large one is split enough and not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE else rows
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

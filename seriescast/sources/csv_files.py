@@ -2,30 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriescast.functions.csv_text import format_line
 from seriescast.operators.csv_lines import CsvFormat
-from seriescast.schemas import FILES
-from seriescast.sources.parquet import no_rows
 
 # Spark numbers the rows of a partition in the low 33 bits of monotonically_increasing_id.
 _IDS_PER_PARTITION = 2**33
 
 
 def read_files(spark: SparkSession, *paths: str) -> DataFrame:
-    """One row per file under ``paths``, shaped like the tables of handed-in files; none if a path is absent.
+    """One row per file under ``paths``, shaped like the tables of handed-in files.
 
     A file's id is a hash of its path, so it stays the same from run to run.
     """
-    try:
-        texts = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return no_rows(spark, FILES)
+    texts = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True)
     name = F.col("_metadata.file_path")
     return texts.select(F.xxhash64(name).alias("file_id"), name.alias("file_name"), F.col("value").alias("content"))
 

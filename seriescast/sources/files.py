@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -74,3 +76,15 @@ def scratch_folder(spark: SparkSession) -> str:
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
     return folder
+
+
+@contextmanager
+def short_lived_folder(spark: SparkSession) -> Iterator[str]:
+    """A new scratch folder that is removed at the end of the block, so that long-running streams pile nothing up."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        filesystem, location = _resolve(spark, folder)
+        filesystem.delete(location, True)
+        filesystem.cancelDeleteOnExit(location)

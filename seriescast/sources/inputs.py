@@ -5,9 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from seriescast import schemas
-from seriescast.sources.parquet import read_parquet
+from seriescast.sources.parquet import read_parquet, without_nan
 
 # The usual labels of the WMO weather codes, for deployments without a label table of their own.
 STANDARD_WEATHER_CODES = {
@@ -41,6 +42,19 @@ def standard_weather_codes(spark: SparkSession) -> DataFrame:
     return spark.sql(f"SELECT * FROM VALUES {rows} AS weather_codes(code, label)")
 
 
+def read_input(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    """Scan a table with a declared schema: as JSON lines or CSV if the path ends that way, otherwise as Parquet.
+
+    A record that does not fit the schema, or a CSV header that differs from it, is an error.
+    """
+    reader = spark.read.schema(schema).option("mode", "FAILFAST")
+    if path.endswith((".json", ".jsonl")):
+        return without_nan(reader.option("timeZone", "UTC").json(path))
+    if path.endswith(".csv"):
+        return without_nan(reader.option("timeZone", "UTC").csv(path, header=True, escape='"', enforceSchema=False))
+    return read_parquet(spark, schema, path)
+
+
 @dataclass(frozen=True)
 class Inputs:
     """A folder that holds each input table as ``<name>.parquet``, be that a file or a folder of files."""

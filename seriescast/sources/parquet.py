@@ -1,4 +1,4 @@
-"""Parquet scans with a declared schema, and two ways to reuse a costly result."""
+"""Parquet scans with a declared schema, and scratch tables for costly results."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from seriescast.functions.numbers import nan_to_null
 from seriescast.schemas import DOUBLE
-from seriescast.sources.files import scratch_folder
+from seriescast.sources.files import scratch_folder, short_lived_folder
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -31,17 +31,17 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Write rows to shared scratch space and read them back, so that a lost executor never recomputes them."""
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Write rows to shared scratch space and read them back, so that no later action or lost executor repeats them."""
+    return _written(rows, scratch_folder(rows.sparkSession), partition_by)
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for a block of several actions. Lost partitions are rebuilt from lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def materialized_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for rows that are not read again after the block."""
+    with short_lived_folder(rows.sparkSession) as folder:
+        yield _written(rows, folder)
+
+
+def _written(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows", partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import logging
 import uuid
 from collections.abc import Collection
 from datetime import date
@@ -22,6 +23,8 @@ from seriescast.functions.dates import month_start
 from seriescast.sources import files
 from seriescast.sources.parquet import read_parquet
 
+_logger = logging.getLogger(__name__)
+
 
 @dataclasses.dataclass(frozen=True)
 class Table:
@@ -93,6 +96,7 @@ class Table:
         """Make ``folders`` the whole content of the table. Marks that are not given keep their value."""
         state = {"version": self.version + 1, "folders": folders, "marks": self.marks | marks}
         files.publish_text(self.spark, f"{self.path}/commits/{self.version + 1:010d}.json", json.dumps(state))
+        _logger.info("%s is now at version %d", self.path, self.version + 1)
         return dataclasses.replace(self, **state)
 
     def append(self, rows: DataFrame, **marks: Any) -> Table:

@@ -18,7 +18,9 @@ from seriescast.sources.table import Table
 from seriescast.streaming.feeds import Feed, apply_once, start
 
 
-def follow_readings(store: Store, name: str, merge: Callable[..., Table], feed: Feed, every: str | None) -> StreamingQuery:
+def follow_readings(
+    store: Store, name: str, merge: Callable[..., Table], feed: Feed, every: str | None
+) -> StreamingQuery:
     """Merge each batch of readings into the named table exactly once."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -43,7 +45,7 @@ def start_latest_features(store: Store, feed: Feed, every: str | None = None) ->
 
 
 def _merge_latest(table: Table, readings: DataFrame, **marks: Any) -> Table:
-    """A location's row carries its eight newest daily rows. Days are only ever added, so no older one can matter again."""
+    """A location's row carries its eight newest daily rows. Days are only added, so older ones never matter again."""
     daily = first_readings(table.read().select(F.inline("recent_days")).unionByName(readings))
     location = Window.partitionBy("location")
     recent = daily.withColumn("age", F.row_number().over(location.orderBy(F.desc("date"))))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from seriescast.session import spread
 from seriescast.sources import files
 from seriescast.streaming.feeds import Feed
 
@@ -24,7 +25,7 @@ class Replay:
         self.feed = Feed(files.scratch_folder(self._spark))
         cuts = rows.agg(F.percentile_approx(position, [(i + 1) / deliveries for i in range(deliveries)])).first()[0]
         delivery = sum(((position > cut).cast("int") for cut in cuts or []), F.lit(0))
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting)
+        spread(rows).withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting)
         names = [name for name in files.list_names(self._spark, self._waiting) if name.startswith("delivery=")]
         self._due = sorted(int(name.removeprefix("delivery=")) for name in names)
 

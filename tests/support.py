@@ -1,30 +1,66 @@
-"""Comparing Spark results with each other and with DuckDB."""
+"""Comparing results with each other and with DuckDB, and stopping jobs at chosen points."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-TABLES = (
-    "locations",
-    "weather_codes",
-    "api_responses",
-    "observations",
-    "forecast_ledger",
-    "history_files",
-    "ledger_files",
-)
+from seriescast import schemas
+from seriescast.plans.store import TABLES, Store
+from seriescast.sources.table import Table
+
+INPUT_SCHEMAS = {
+    "locations": schemas.LOCATIONS,
+    "weather_codes": schemas.WEATHER_CODES,
+    "api_responses": schemas.RESPONSES,
+    "observations": schemas.OBSERVATIONS,
+    "forecast_ledger": schemas.LEDGER,
+    "history_files": schemas.FILES,
+    "ledger_files": schemas.FILES,
+}
+
+
+def values(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as tuples of the given columns, or of all, sorted with nulls first."""
+    columns = columns or rows.columns
+    return [tuple(row) for row in rows.select(*columns).coalesce(1).sortWithinPartitions(*columns).collect()]
+
+
+def stored_state(store: Store) -> dict[str, list[tuple]]:
+    """The content of every table that exists."""
+    tables = {name: store.table(name) for name in TABLES}
+    return {name: values(table.read()) for name, table in tables.items() if table.exists}
+
+
+@contextmanager
+def stop_at_commit(table: str, after: bool = False) -> Iterator[None]:
+    """Expect the block to end in a made-up stop, just before or just after the named table's next commit."""
+    commit = Table.commit
+
+    def stopping_commit(self: Table, folders: list[str], **marks) -> Table:
+        if not self.path.endswith(f"/{table}"):
+            return commit(self, folders, **marks)
+        if after:
+            commit(self, folders, **marks)
+        raise InterruptedError("made-up stop")
+
+    with mock.patch.object(Table, "commit", stopping_commit), pytest.raises(Exception, match="made-up stop"):
+        yield
 
 
 def duck(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB with the tables of a folder as views."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in INPUT_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             connection.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(sql).to_arrow_table()
