@@ -39,7 +39,8 @@ def check_lines(files: DataFrame, layout: CsvFormat) -> DataFrame:
     """One row per non-empty line after a header, with its typed values and ``reason``, null if it is accepted.
 
     Fields bind by the names in their own file's header: absent columns are null and extra ones are ignored. Lines
-    are dealt out in blocks before they are parsed, so one very large file is shared by many tasks.
+    are dealt out in blocks before they are parsed, so one very large file is shared by many tasks. Only rejects
+    keep their text.
     """
     places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in layout.columns.names))
     lines = (
@@ -72,6 +73,7 @@ def check_lines(files: DataFrame, layout: CsvFormat) -> DataFrame:
             *layout.columns.names,
             F.explode(F.array(reason)).alias("reason"),
         )
+        .withColumn("line", F.when(is_rejected(), F.col("line")))
     )
 
 

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from seriescast.functions.dates import seasonal_terms
+from seriescast.operators.daily import first_readings
+from seriescast.operators.joins import stacked
 from seriescast.schemas import MEASURES, READING
 
 # Rows back that serve as lags, and the number of earlier rows that any feature can depend on.
 LAGS = (1, 2, 3, 5, 7)
 LOOKBACK_ROWS = 7
+ALL_LAGS = tuple(f"lag_{rows}" for rows in range(1, LOOKBACK_ROWS + 1))
 
 # The model's 17 base inputs, in order.
 HISTORY_FEATURES = (*(f"lag_{rows}" for rows in LAGS), "rolling_mean_3", "rolling_mean_7", "rolling_std_7")
@@ -34,15 +37,16 @@ def series() -> WindowSpec:
 
 
 def with_features(daily: DataFrame) -> DataFrame:
-    """Add the base features, ``target`` (the next row's temperature) and three facts about each row.
+    """Add the base features, the lags between them, ``target`` (the next row's temperature) and three facts.
 
     ``is_complete`` tells that no base feature is missing, ``is_training`` that the target is known as well, and
     ``next_date`` is null on a location's newest row. Rolling values leave out the current row and are null
     unless every row of their window has a temperature. Columns that ``daily`` lacks count as missing.
     """
     absent = {field.name: F.lit(None).cast(field.dataType) for field in READING if field.name not in daily.columns}
-    earlier = {f"lag_{rows}": F.lag("temperature_c", rows).over(series()) for rows in range(1, LOOKBACK_ROWS + 1)}
-    later = {"target": F.lead("temperature_c").over(series()), "next_date": F.lead("date").over(series())}
+    by_date = series()
+    earlier = {name: F.lag("temperature_c", rows).over(by_date) for rows, name in enumerate(ALL_LAGS, 1)}
+    later = {"target": F.lead("temperature_c").over(by_date), "next_date": F.lead("date").over(by_date)}
     week = [F.col(name) for name in earlier]
     squares = [(value - F.col("rolling_mean_7")) ** 2 for value in week]
     return (
@@ -52,7 +56,6 @@ def with_features(daily: DataFrame) -> DataFrame:
         .withColumn("rolling_std_7", F.sqrt(reduce(add, squares) / (len(week) - 1)))
         .withColumn("is_complete", reduce(and_, (F.col(name).isNotNull() for name in BASE_FEATURES)))
         .withColumn("is_training", F.col("is_complete") & F.col("target").isNotNull())
-        .drop(*set(earlier).difference(BASE_FEATURES))
     )
 
 
@@ -90,7 +93,24 @@ def readiness(daily: DataFrame) -> DataFrame:
     return newest.select("location", "n_days", "n_train", F.col("date").alias("last_date"), "status")
 
 
-def affected_features(daily: DataFrame, is_changed: Column) -> DataFrame:
-    """The feature rows that depend on a changed daily row: itself, the seven after it and the one before it."""
-    near_change = F.bool_or(is_changed).over(series().rowsBetween(-LOOKBACK_ROWS, 1))
-    return with_features(daily).withColumn("_affected", near_change).where("_affected").drop("_affected")
+def affected_features(stored: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The feature rows to compute again once ``candidates``, at most one per day, compete with ``stored`` ones.
+
+    They are each winning candidate, the seven rows after it and the one before it. The last stored row before a
+    location's first candidate holds all older history that matters in its lags, however long the gaps. So older
+    rows are neither shuffled nor, where Parquet's statistics allow, read.
+    """
+    starts = candidates.groupBy("location").agg(F.min("date").alias("start"))
+    earliest = F.lit(candidates.agg(F.min("date")).first()[0])
+    is_newest, next_date = F.col("next_date").isNull(), F.col("next_date")
+    tails = stored.where(is_newest | (next_date >= earliest)).join(starts, "location")
+    tails = tails.where(is_newest | (next_date >= F.col("start")))
+
+    # That row's lags become stand-in rows before it, so that the windows find them.
+    lags = F.when(F.col("date") < F.col("start"), F.array(*ALL_LAGS)).otherwise(F.array())
+    history = tails.select("*", F.posexplode(F.array_prepend(lags, F.col("temperature_c"))).alias("back", "value"))
+    history = history.withColumns({"date": F.date_sub("date", F.col("back")), "temperature_c": F.col("value")})
+    rivals = stacked(history.select(candidates.columns), candidates.withColumn("is_new", F.lit(True)))
+    near_new = F.bool_or("is_new").over(series().rowsBetween(-LOOKBACK_ROWS, 1))
+    features = with_features(first_readings(rivals.repartition("location")))
+    return features.withColumn("is_affected", near_new).where("is_affected").drop("is_new", "is_affected")

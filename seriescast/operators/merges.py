@@ -15,12 +15,13 @@ def unlogged_readings(lines: DataFrame, log: DataFrame) -> DataFrame:
 
     Only the part of the log within the imported dates is read, and its repeats are dropped before the join.
     """
-    identity = ["date", "location", "time_utc"]
+    # A null key would match nothing, so the time is split into whether there is one and its text.
+    time_keys = {"is_timed": F.col("time_utc").isNotNull(), "time_text": F.coalesce("time_utc", F.lit(""))}
+    identity = ["date", "location", *time_keys]
     first, last = lines.agg(F.min("date"), F.max("date")).first()
-    logged = log.where(F.col("date").between(first, last)).select(identity).distinct().alias("logged")
-    offered = first_per_key(lines, identity, "file_id", "line_no").alias("offered")
-    same_reading = [F.col(f"offered.{name}").eqNullSafe(F.col(f"logged.{name}")) for name in identity]
-    return offered.join(logged, same_reading, "left_anti")
+    logged = log.where(F.col("date").between(first, last)).withColumns(time_keys).select(identity).distinct()
+    offered = first_per_key(lines.withColumns(time_keys), identity, "file_id", "line_no")
+    return offered.join(logged, identity, "left_anti").select(lines.columns)
 
 
 def merged_forecasts(ledger: DataFrame, lines: DataFrame) -> DataFrame:

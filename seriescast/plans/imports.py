@@ -37,9 +37,9 @@ def merge_history(store: Store, files: DataFrame) -> DataFrame:
     log = store.table("log")
 
     def append(lines: DataFrame) -> DataFrame:
-        new = unlogged_readings(lines, log.read()).orderBy("file_id", "line_no")
-        first_seq = (last_ingest_seq(log) or 0) + 1
-        staged = log.stage(new.withColumn("ingest_seq", F.monotonically_increasing_id() + first_seq))
+        position = F.monotonically_increasing_id() + (last_ingest_seq(log) or 0) + 1
+        with materialized_briefly(unlogged_readings(lines, log.read())) as new:
+            staged = log.stage(new.orderBy("file_id", "line_no").withColumn("ingest_seq", position))
         last_seq = log.scan(staged).agg(F.max("ingest_seq")).first()[0]
         if last_seq is not None:
             log.commit(log.folders + staged, last_seq=last_seq)

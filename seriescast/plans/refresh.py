@@ -19,7 +19,7 @@ from seriescast.operators.trends import weekly_terms, weekly_totals
 from seriescast.plans.ingest import last_ingest_seq
 from seriescast.plans.store import Store
 from seriescast.schemas import OBSERVATIONS
-from seriescast.sources.parquet import materialize
+from seriescast.sources.parquet import materialized_briefly
 from seriescast.sources.table import Table
 
 
@@ -55,7 +55,7 @@ def refresh_features(store: Store) -> Table:
 
 
 def write_training_inputs(store: Store) -> Table:
-    """Rebuild the table of complete examples, since one new label changes all of a location's input vectors."""
+    """Rebuild the table of complete examples, since one new label changes all of a location's indicators."""
     features = with_features(first_readings(store.table("log").read()))
     return store.table("training_inputs").replace(training_examples(features))
 
@@ -77,23 +77,20 @@ def _refresh(store: Store, name: str, merge: Callable[..., Table]) -> Table:
 
 
 def _upsert(table: Table, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame], **marks: Any) -> Table:
-    months = table.months_of(incoming) if table.folders else set()
+    if not table.folders:
+        return table.replace(combine(incoming), **marks)
+    months = table.months_of(incoming)
     merged = combine(table.read(months).select(incoming.columns).unionByName(incoming))
     return table.replace_months(months, merged, **marks)
 
 
 def _merge_features(table: Table, readings: DataFrame, **marks: Any) -> Table:
-    """Feature rows contain their daily row, so the stored table supplies the history and the log is not read again.
-
-    Lags reach over gaps of any length, so a touched location's whole series is needed; other locations are not.
-    """
-    readings, revision = readings.select(OBSERVATIONS.names), F.lit(table.version + 1)
-    if not table.exists:
-        return table.replace(with_features(first_readings(readings)).withColumn("revision", revision), **marks)
-    history = table.read().join(readings.select("location").distinct(), "location", "left_semi")
-    daily = first_readings(history.select(readings.columns).unionByName(readings))
-    is_new = F.col("ingest_seq") > table.marks["through_seq"]
-    affected = materialize(affected_features(daily, is_new).withColumn("revision", revision).to(table.schema))
-    months = table.months_of(affected)
-    unaffected = table.read(months).join(affected, ["location", "date"], "left_anti")
-    return table.replace_months(months, unaffected.unionByName(affected), **marks)
+    """Feature rows contain their daily row, so the stored table supplies the history and the log is not read again."""
+    candidates, revision = first_readings(readings.select(OBSERVATIONS.names)), F.lit(table.version + 1)
+    if not table.folders:
+        return table.replace(with_features(candidates).withColumn("revision", revision), **marks)
+    recomputed = affected_features(table.read(), candidates).withColumn("revision", revision).to(table.schema)
+    with materialized_briefly(recomputed) as affected:
+        months = table.months_of(affected)
+        unaffected = table.read(months).join(affected, ["location", "date"], "left_anti")
+        return table.replace_months(months, unaffected.unionByName(affected), **marks)

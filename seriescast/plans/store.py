@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
-from seriescast.operators.features import HISTORY_FEATURES
+from seriescast.operators.features import BASE_FEATURES, HISTORY_FEATURES
 from seriescast.schemas import (
     BOOLEAN,
     DATE,
@@ -43,8 +43,16 @@ TABLES: dict[str, StructType] = {
     "rejected_ledger_lines": _REJECTED_LINE,
     # Derived from the log.
     "daily": OBSERVATIONS,
-    "features": schema(_FEATURES, target=DOUBLE, revision=LONG),
-    "training_inputs": schema(_FEATURES, label_index=INT, n_features=INT, inputs=ArrayType(DOUBLE), target=DOUBLE),
+    "features": schema(_FEATURES, **doubles("lag_4", "lag_6", "target"), next_date=DATE, revision=LONG),
+    "training_inputs": schema(
+        location=STRING,
+        date=DATE,
+        **doubles(*BASE_FEATURES),
+        cond_onehot=ArrayType(DOUBLE),
+        label_index=INT,
+        n_features=INT,
+        target=DOUBLE,
+    ),
     "weekly_means": schema(location=STRING, week_end=DATE, n_values=LONG, sum_temp_c=DOUBLE, mean_temp_c=DOUBLE),
     # Reports.
     "trend": schema(location=STRING, grain=STRING, period=DATE, temperature_c=DOUBLE),

@@ -55,9 +55,9 @@ FROM daily JOIN vocabularies USING (location)
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the input vectors of all complete examples, and return the examples with their targets."""
+    """Write the model inputs of all complete examples, and return the examples with their targets."""
     examples = write_training_inputs(Store.scratch(spark, log=Inputs(spark, data_dir).path("observations")))
-    return examples.read().select("location", "date", *BASE_FEATURES, "label_index", "n_features", "target")
+    return examples.read().drop("cond_onehot")
 
 
 TRAINING_SET_SQL = f"""

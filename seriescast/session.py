@@ -9,8 +9,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Below this much input per core, Parquet row groups are likely to be fewer than the cores.
-_SMALL_BYTES_PER_CORE = 16 * 2**20
+# Spark cuts files into pieces no smaller than this, so less input per core leaves cores idle.
+_SMALL_BYTES_PER_CORE = 4 * 2**20
 _LEAST_BYTES_PER_TASK = 2**20
 
 

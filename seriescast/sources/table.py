@@ -25,6 +25,9 @@ from seriescast.sources.parquet import read_parquet
 
 _logger = logging.getLogger(__name__)
 
+# Up to this many files per task cost less than the shuffle that would avoid them.
+_FEW_MONTHS = 6
+
 
 @dataclasses.dataclass(frozen=True)
 class Table:
@@ -80,16 +83,18 @@ class Table:
         """A folder name that no other write, finished or stopped, has used."""
         return f"data/{self.version + 1:010d}-{uuid.uuid4().hex}"
 
-    def stage(self, rows: DataFrame) -> list[str]:
-        """Write rows where readers do not see them yet, and return their folders for :meth:`commit`."""
-        folder = self.new_folder()
-        rows = rows.to(self.schema)
+    def stage(self, rows: DataFrame, regroup: bool = True) -> list[str]:
+        """Write rows where readers do not see them yet, and return their folders for :meth:`commit`.
+
+        Unless rows are regrouped by month first, every task writes a file for each month. Regrouping keeps a small
+        month in few files and still splits a large one over many tasks.
+        """
+        folder, rows = self.new_folder(), rows.to(self.schema)
         if self.monthly_by is None:
             rows.write.parquet(self.locate(folder))
             return [folder]
-        # Rebalancing splits a large month over many tasks and keeps a small one in few files.
-        by_month = rows.select("*", self._month_column()).hint("rebalance", "month")
-        by_month.write.partitionBy("month").parquet(self.locate(folder))
+        rows = rows.select("*", self._month_column())
+        (rows.hint("rebalance", "month") if regroup else rows).write.parquet(self.locate(folder), partitionBy="month")
         return [f"{folder}/{name}" for name in files.list_names(self.spark, self.locate(folder)) if "=" in name]
 
     def commit(self, folders: list[str], **marks: Any) -> Table:
@@ -110,7 +115,7 @@ class Table:
     def replace_months(self, months: Collection[str], rows: DataFrame, **marks: Any) -> Table:
         """Replace the given months by ``rows``; the files of other months stay as they are."""
         kept = [folder for folder in self.folders if _month(folder) not in months]
-        return self.commit(kept + self.stage(rows), **marks)
+        return self.commit(kept + self.stage(rows, regroup=len(months) > _FEW_MONTHS), **marks)
 
     def adopt(self, parquet_path: str) -> Table:
         """Start the table from existing Parquet data, which is read in place and neither copied nor changed."""
