@@ -59,6 +59,14 @@ def test_a_forecast_depends_on_neither_row_order_nor_other_locations(spark):
     assert values(alone) == values(together) != []
 
 
+def test_a_location_may_span_any_number_of_arrow_batches(spark):
+    small_batches = spark.newSession()
+    small_batches.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    rows = [row for days in range(18, 30) for row in series(f"{days} days", wavy(days))]
+    whole, cut = (forest_evaluation.holdout_predictions(log_of(session, rows)) for session in (spark, small_batches))
+    assert values(whole) == values(cut) != []
+
+
 def test_a_forest_learns_from_the_weather_label(spark):
     stormy = [*(np.random.default_rng(0).random(80) < 0.5), True]
     labels = ["Storm" if storm else None for storm in stormy]
