@@ -75,8 +75,10 @@ def _fit_and_predict(features: DataFrame, is_asked: Column, settings: PooledSett
     an executor is lost then draws the same sample.
     """
     bucket = F.when(is_asked, _ASKED).otherwise(F.pmod(F.xxhash64("location", "date"), settings.max_groves))
+    # MLlib refuses a whole fit over one infinite value, so a row that has one cannot be learned from.
+    is_finite = F.abs(sum(map(F.col, BASE_FEATURES), F.col("target"))) < float("inf")
     dealt = (
-        features.where(is_asked | F.col("is_training"))
+        features.where(is_asked | (F.col("is_training") & is_finite))
         .select("location", "date", *BASE_FEATURES, "target", bucket.alias("bucket"))
         .hint("rebalance", "bucket")
         .sortWithinPartitions("bucket", "date", "location")

@@ -1,4 +1,4 @@
-"""Handed-in CSV files, one row per file, turned into typed lines and rejects."""
+"""Handed-in CSV files turned into typed lines and rejects."""
 
 from __future__ import annotations
 
@@ -35,23 +35,34 @@ HISTORY_CSV = CsvFormat(READING, line_end="\r\n", allow_midnight=False)
 LEDGER_CSV = CsvFormat(LEDGER, line_end="\n", allow_midnight=True)
 
 
-def check_lines(files: DataFrame, layout: CsvFormat) -> DataFrame:
-    """One row per non-empty line after a header, with its typed values and ``reason``, null if it is accepted.
+def with_header(files: DataFrame, text: str, layout: CsvFormat) -> DataFrame:
+    """From the first line of ``text``, add its ``width`` in fields and the ``places`` of the layout's columns."""
+    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in layout.columns.names))
+    named = files.withColumn("header", _header_names(text))
+    return named.withColumns({"width": F.size("header"), "places": places}).drop("header")
+
 
-    Fields bind by the names in their own file's header: absent columns are null and extra ones are ignored. Lines
-    are dealt out in blocks before they are parsed, so one very large file is shared by many tasks. Only rejects
-    keep their text.
+def check_files(files: DataFrame, layout: CsvFormat) -> DataFrame:
+    """:func:`check_lines` for files that are rows of a table.
+
+    Lines are dealt out in blocks before they are parsed, so one very large file is shared by many tasks.
     """
-    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in layout.columns.names))
     lines = (
-        files.withColumn("header", _header_names())
-        .select("file_id", "file_name", "content", F.size("header").alias("width"), places.alias("places"))
+        with_header(files, "content", layout)
         .select("*", F.posexplode(F.split("content", r"\r?\n")).alias("index", "line"))
-        .drop("content")
-        .where("index > 0 AND line != ''")
-        .repartition(task_count(files), "file_id", F.floor(F.col("index") / _LINES_PER_BLOCK))
-        .withColumn("fields", split_fields(F.col("line")))
+        .select("file_id", "file_name", "width", "places", (F.col("index") + 1).cast("long").alias("line_no"), "line")
     )
+    block = F.floor(F.col("line_no") / _LINES_PER_BLOCK)
+    return check_lines(lines.repartition(task_count(files), "file_id", block), layout)
+
+
+def check_lines(lines: DataFrame, layout: CsvFormat) -> DataFrame:
+    """One row per non-empty line after a header, with its typed values and ``reason``, null if it is accepted.
+
+    Each numbered line carries what :func:`with_header` found for its file, so fields bind by name: absent columns
+    are null and extra ones are ignored. Only rejects keep their text.
+    """
+    records = lines.where("line_no > 1 AND line != ''").withColumn("fields", split_fields(F.col("line")))
     texts = {name: unquote(F.get("fields", F.col("places")[i])) for i, name in enumerate(layout.columns.names)}
     values = {column.name: _typed(column, layout) for column in layout.columns}
     lacks_date = F.array(*(F.col(column.name).isNull() for column in layout.columns if column.dataType == DATE))
@@ -62,23 +73,14 @@ def check_lines(files: DataFrame, layout: CsvFormat) -> DataFrame:
         .when(F.array_contains(lacks_date, True), "bad_date")
     )
     # Exploding a one-element array stops a later filter on the reason from being rewritten into a second parse.
-    return (
-        lines.withColumns(texts)
-        .withColumns(values)
-        .select(
-            "file_id",
-            "file_name",
-            (F.col("index") + 1).cast("long").alias("line_no"),
-            "line",
-            *layout.columns.names,
-            F.explode(F.array(reason)).alias("reason"),
-        )
-        .withColumn("line", F.when(is_rejected(), F.col("line")))
-    )
+    judged = records.withColumns(texts).withColumns(values).withColumn("reason", F.explode(F.array(reason)))
+    rejected_text = F.when(is_rejected(), F.col("line")).alias("line")
+    return judged.select("file_id", "file_name", "line_no", rejected_text, *layout.columns.names, "reason")
 
 
-def _header_names() -> Column:
-    first_line = F.substring_index(F.substring_index("content", "\r\n", 1), "\n", 1)
+def _header_names(text: str) -> Column:
+    """The names in the first line of a text."""
+    first_line = F.substring_index(F.substring_index(text, "\r\n", 1), "\n", 1)
     return F.transform(split_fields(F.regexp_replace(first_line, f"^{_BYTE_ORDER_MARK}", "")), unquote)
 
 
@@ -97,13 +99,13 @@ def accepted_lines(checked: DataFrame) -> DataFrame:
 def history_file_status(files: DataFrame) -> DataFrame:
     """Per CSV log: the columns that forecasting needs and it lacks, and its good and bad lines."""
     needed = ["date", "location", *MEASURES]
-    headers = files.select("file_id", _header_names().alias("header")).select(
+    headers = files.select("file_id", _header_names("content").alias("header")).select(
         "file_id",
         F.array_except(F.lit(needed), "header").alias("missing"),
         (F.array_position("header", "conditions") > 0).alias("has_conditions"),
     )
     counts = (
-        check_lines(files, HISTORY_CSV)
+        check_files(files, HISTORY_CSV)
         .groupBy("file_id")
         .agg(F.count_if(~is_rejected()).alias("n_accepted"), F.count_if(is_rejected()).alias("n_rejected"))
     )

@@ -108,6 +108,29 @@ def anomalies(daily: DataFrame, deviations: float = 3.0) -> DataFrame:
     )
 
 
+def stuck_runs(daily: DataFrame, min_rows: int = 5) -> DataFrame:
+    """Each run of at least ``min_rows`` daily temperatures in a row that are exactly equal.
+
+    Such a run passes every readiness rule and teaches a forest that nothing changes. Days without a temperature
+    neither count nor end a run.
+    """
+    changes = ~F.col("temperature_c").eqNullSafe(F.lag("temperature_c").over(series()))
+    return (
+        daily.where(F.col("temperature_c").isNotNull())
+        .withColumns({"changes": changes, "is_last": F.lead("date").over(series()).isNull()})
+        .withColumn("run", F.count_if("changes").over(series()))
+        .groupBy("location", "run", "temperature_c")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count("*").alias("n_days"),
+            F.bool_or("is_last").alias("is_ongoing"),
+        )
+        .where(F.col("n_days") >= min_rows)
+        .drop("run")
+    )
+
+
 def autocorrelation(daily: DataFrame) -> DataFrame:
     """Per location and lag of the model, the correlation of the temperature with its lagged value."""
     measures = []

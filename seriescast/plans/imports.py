@@ -1,4 +1,7 @@
-"""CSV files of stand-alone loggers into the store. Every job quarantines the lines that it cannot use."""
+"""CSV files of stand-alone loggers into the store. Every job quarantines the lines that it cannot use.
+
+``files`` is either a table with one row per file, or the path of a file or a folder of files.
+"""
 
 from __future__ import annotations
 
@@ -8,31 +11,32 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriescast.operators.csv_lines import HISTORY_CSV, LEDGER_CSV, CsvFormat, accepted_lines, check_lines
+from seriescast.operators.csv_lines import HISTORY_CSV, LEDGER_CSV, CsvFormat, accepted_lines, check_files
 from seriescast.operators.ledger import is_pending
 from seriescast.operators.merges import merged_forecasts, unlogged_readings
 from seriescast.operators.responses import is_rejected
 from seriescast.plans.ingest import last_ingest_seq
 from seriescast.plans.store import Store
 from seriescast.session import concurrently
+from seriescast.sources.csv_files import read_csv
 from seriescast.sources.parquet import materialize, materialized_briefly
 from seriescast.sources.table import Table
 
 _Result = TypeVar("_Result")
 
 
-def import_history(store: Store, files: DataFrame) -> Table:
+def import_history(store: Store, files: DataFrame | str) -> Table:
     """Replace the table ``imported_readings`` with the typed lines of CSV logs."""
     return _import(store, files, HISTORY_CSV, store.table("imported_readings").replace)
 
 
-def import_ledgers(store: Store, files: DataFrame) -> Table:
+def import_ledgers(store: Store, files: DataFrame | str) -> Table:
     """Replace the table ``imported_forecasts`` with the typed lines of CSV ledgers."""
     table = store.table("imported_forecasts")
     return _import(store, files, LEDGER_CSV, lambda lines: table.replace(lines.withColumn("is_pending", is_pending())))
 
 
-def merge_history(store: Store, files: DataFrame) -> DataFrame:
+def merge_history(store: Store, files: DataFrame | str) -> DataFrame:
     """Append to the log the readings of CSV logs that it lacks, in file and line order, and return them."""
     log = store.table("log")
 
@@ -48,7 +52,7 @@ def merge_history(store: Store, files: DataFrame) -> DataFrame:
     return _import(store, files, HISTORY_CSV, append)
 
 
-def merge_ledgers(store: Store, files: DataFrame) -> DataFrame:
+def merge_ledgers(store: Store, files: DataFrame | str) -> DataFrame:
     """Merge CSV ledgers into the ledger, leaving one forecast per key. Returns them with their ``file_id``."""
     ledger = store.table("ledger")
 
@@ -60,10 +64,11 @@ def merge_ledgers(store: Store, files: DataFrame) -> DataFrame:
     return _import(store, files, LEDGER_CSV, upsert)
 
 
-def _import(store: Store, files: DataFrame, layout: CsvFormat, use: Callable[[DataFrame], _Result]) -> _Result:
+def _import(store: Store, files: DataFrame | str, layout: CsvFormat, use: Callable[[DataFrame], _Result]) -> _Result:
     """Parse files once, hand the accepted lines to ``use`` and quarantine the rest."""
     rejects = store.table("rejected_history_lines" if layout is HISTORY_CSV else "rejected_ledger_lines")
-    with materialized_briefly(check_lines(files, layout)) as checked:
+    lines = read_csv(store.spark, layout, files) if isinstance(files, str) else check_files(files, layout)
+    with materialized_briefly(lines) as checked:
         accepted = accepted_lines(checked)
         result, _ = concurrently(store.spark, lambda: use(accepted), lambda: _quarantine(rejects, checked))
     return result

@@ -56,6 +56,16 @@ def quarantine(store: Store, checked: DataFrame) -> Table:
     return table if table.exists and rejects.isEmpty() else table.append(rejects)
 
 
+def compact_log(store: Store) -> Table:
+    """Rewrite the appends since the last compaction as one folder in log order. Frequent small batches need this."""
+    log = store.table("log")
+    settled = log.marks.get("settled_folders", 0)
+    if len(log.folders) - settled < 2:
+        return log
+    gathered = log.stage(log.scan(log.folders[settled:]).orderBy("ingest_seq"))
+    return log.commit(log.folders[:settled] + gathered, settled_folders=settled + 1)
+
+
 def last_ingest_seq(log: Table) -> int | None:
     """The log's greatest ``ingest_seq``; None if it is empty. Appends record it, so only adopted data is scanned."""
     if "last_seq" in log.marks or not log.exists:

@@ -95,6 +95,23 @@ def ledger_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
 LEDGER_CSV_IMPORT_SQL = f"WITH {_LEDGER_LINES} SELECT *, actual_temp_c IS NULL AS is_pending FROM accepted"
 
 
+def rejected_history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of CSV logs that an import sets aside, each with its place and reason, to send back to their owners."""
+    store = Store.scratch(spark)
+    imports.import_history(store, Inputs(spark, data_dir).history_files())
+    return store.table("rejected_history_lines").read()
+
+
+REJECTED_HISTORY_LINES_SQL = f"""
+WITH {_HISTORY_LINES}
+SELECT file_id, line_no, file_name, line,
+    CASE WHEN NOT quotes_close THEN 'open_quote' WHEN NOT fits THEN 'field_count'
+        WHEN location IS NULL THEN 'no_location' ELSE 'bad_date' END AS reason
+FROM lines ANTI JOIN accepted USING (file_id, line_no)
+JOIN numbered USING (file_id, line_no) JOIN history_files USING (file_id)
+"""
+
+
 def history_merge_imports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to the log the readings of CSV logs that it lacks, and return the added rows."""
     data = Inputs(spark, data_dir)
@@ -143,3 +160,12 @@ def ledger_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LEDGER_CSV_EXPORT_SQL = f"WITH {LEDGER} SELECT {_line_sql(schemas.LEDGER)} AS line FROM ledger"
+
+
+def ledger_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger after an export to CSV files and an import of those files, which shows that the copy loses nothing."""
+    store = Store.scratch(spark, ledger=Inputs(spark, data_dir).path("forecast_ledger"))
+    return imports.import_ledgers(store, exports.export_ledger(store)).read().select(schemas.LEDGER.names)
+
+
+LEDGER_CSV_ROUND_TRIP_SQL = f"WITH {LEDGER} SELECT * FROM ledger WHERE location <> ''"

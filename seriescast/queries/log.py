@@ -105,6 +105,23 @@ QUALIFY min(temperature_c) OVER seven < max(temperature_c) OVER seven
 """
 
 
+def stuck_thermometers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of five or more days on which a location reported exactly the same temperature."""
+    return log_quality.stuck_runs(daily_first_reading(spark, data_dir))
+
+
+STUCK_THERMOMETERS_SQL = f"""
+WITH {LOG}, {DAILY}, runs AS (
+    SELECT *, max(date) OVER (PARTITION BY location) AS newest, row_number() OVER (PARTITION BY location ORDER BY date)
+        - row_number() OVER (PARTITION BY location, temperature_c ORDER BY date) AS run
+    FROM daily WHERE temperature_c IS NOT NULL
+)
+SELECT location, temperature_c, min(date) AS first_date, max(date) AS last_date, count(*) AS n_days,
+    last_date = newest AS is_ongoing
+FROM runs GROUP BY location, temperature_c, run, newest HAVING count(*) >= 5
+"""
+
+
 def approx_temperature_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated low, middle and high temperature per location and month, to draw bands around the trend."""
     return sketches.temperature_bands(Inputs(spark, data_dir).observations())

@@ -2,24 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriescast.functions.csv_text import format_line
-from seriescast.operators.csv_lines import CsvFormat
+from seriescast.operators.csv_lines import CsvFormat, check_lines, with_header
+from seriescast.operators.joins import lookup
 
 # Spark numbers the rows of a partition in the low 33 bits of monotonically_increasing_id.
 _IDS_PER_PARTITION = 2**33
 
 
-def read_files(spark: SparkSession, *paths: str) -> DataFrame:
-    """One row per file under ``paths``, shaped like the tables of handed-in files.
+def read_csv(spark: SparkSession, layout: CsvFormat, *paths: str) -> DataFrame:
+    """The checked lines of all files under ``paths``, however large each is and whatever its header.
 
-    A file's id is a hash of its path, so it stays the same from run to run.
+    Spark reads a file in blocks. A first pass counts each block's lines and notes its first, from which every block
+    learns its line numbers and its file's header. A file's id is a hash of its path.
     """
-    texts = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True)
-    name = F.col("_metadata.file_path")
-    return texts.select(F.xxhash64(name).alias("file_id"), name.alias("file_name"), F.col("value").alias("content"))
+    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
+    so_far = Window.partitionBy("file_name").orderBy("block")
+    blocks = (
+        lines.groupBy("file_name", "block")
+        .agg(F.count("*").alias("n"), F.max("position").alias("last"), F.min_by("line", "position").alias("opening"))
+        .withColumns({"shift": F.sum("n").over(so_far) - F.col("last"), "opening": F.first("opening").over(so_far)})
+    )
+    numbered = lookup(lines, with_header(blocks, "opening", layout), "file_name", "block").withColumns(
+        {"file_id": F.xxhash64("file_name"), "line_no": F.col("position") + F.col("shift")}
+    )
+    return check_lines(numbered, layout)
 
 
 def write_csv(rows: DataFrame, folder: str, layout: CsvFormat) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -29,6 +30,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
 
 
+def last_path(spark: SparkSession, folder: str, suffix: str) -> str | None:
+    """Of a folder's files that end in ``suffix``, the one whose name sorts last; None if there is none."""
+    filesystem, pattern = _resolve(spark, re.sub(r"[*?\[\]{}]", r"\\\g<0>", folder) + f"/*{suffix}")
+    matches = filesystem.globStatus(pattern)
+    return f"{folder}/{matches[-1].getPath().getName()}" if matches else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, location = _resolve(spark, path)

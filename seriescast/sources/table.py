@@ -50,8 +50,8 @@ class Table:
     @classmethod
     def open(cls, spark: SparkSession, path: str, schema: StructType, monthly_by: str | None = None) -> Table:
         """The current version. An absent table is empty; any other failure to read it is raised."""
-        commits = [name for name in files.list_names(spark, f"{path}/commits") if name.endswith(".json")]
-        state = json.loads(files.read_text(spark, f"{path}/commits/{commits[-1]}")) if commits else {}
+        newest = files.last_path(spark, f"{path}/commits", ".json")
+        state = json.loads(files.read_text(spark, newest)) if newest else {}
         return cls(spark, path, schema, monthly_by, **state)
 
     @property
@@ -123,7 +123,7 @@ class Table:
             raise ValueError(f"{self.path} cannot adopt data: it exists already or is stored by month")
         source = files.qualified(self.spark, parquet_path)
         self.scan([source])
-        return self.commit([source])
+        return self.commit([source], settled_folders=1)
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and stopped writes, which can be removed while no job is running."""

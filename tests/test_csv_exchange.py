@@ -8,14 +8,15 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from seriescast.operators.csv_lines import HISTORY_CSV, LEDGER_CSV
+from seriescast.operators.csv_lines import HISTORY_CSV, LEDGER_CSV, check_files
 from seriescast.plans import exports, imports
 from seriescast.plans.ingest import ingest
 from seriescast.schemas import FILES, LEDGER, READING, RESPONSES
-from seriescast.sources.csv_files import read_files
+from seriescast.sources.csv_files import read_csv
 from tests.builders import NAN, configuration, day, forecast, frame, handed_in, ledger_of, log_of, reading, response
-from tests.odd_tables import NAMES
+from tests.odd_tables import NAMES, odd_tables
 from tests.support import stop_at_commit, stored_state, values
 
 
@@ -43,7 +44,7 @@ def test_bad_lines_are_quarantined_once_with_their_place_and_reason(spark, store
 def test_the_log_survives_a_trip_through_files_on_disk(spark, store):
     log = log_of(spark, [reading(name, 0, value) for name in NAMES if name for value in (1e-5, -3.125, NAN)])
     store.table("log").append(log)
-    imported = imports.import_history(store, read_files(spark, *exports.export_history(store)))
+    imported = imports.import_history(store, *exports.export_history(store))
     assert values(imported.read(), *READING.names) == values(log, *READING.names)
 
 
@@ -51,7 +52,7 @@ def test_the_ledger_survives_a_trip_through_files_on_disk(spark, store):
     outcomes = [(None, None), (8.4, 0.07)]
     ledger = ledger_of(spark, [forecast(name, 1, 8.33, *outcome) for name in NAMES if name for outcome in outcomes])
     store.table("ledger").replace(ledger)
-    imported = imports.import_ledgers(store, read_files(spark, exports.export_ledger(store)))
+    imported = imports.import_ledgers(store, exports.export_ledger(store))
     assert values(imported.read(), *LEDGER.names) == values(ledger)
 
 
@@ -92,9 +93,22 @@ def test_a_ledger_export_replaces_the_last_and_an_empty_one_has_its_header(spark
     assert contents_in(exports.export_ledger(store)) == [f"{LEDGER_CSV.header}\n"]
 
 
+def test_files_read_in_many_blocks_give_the_same_lines_as_whole_ones(spark, small, tmp_path):
+    contents = [row["content"] for row in [*odd_tables()["history_files"], *small.history_files().collect()]]
+    for file in handed_in(*contents):
+        (tmp_path / file["file_name"]).write_bytes(file["content"].encode())
+    small_blocks = spark.newSession()
+    small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "2500")
+    small_blocks.conf.set("spark.sql.files.openCostInBytes", "1")
+    in_blocks = read_csv(small_blocks, HISTORY_CSV, str(tmp_path))
+    in_blocks = in_blocks.withColumn("file_name", F.substring_index("file_name", "/", -1))
+    whole = check_files(files_of(spark, *contents), HISTORY_CSV)
+    assert values(in_blocks.drop("file_id")) == values(whole.drop("file_id"))
+
+
 def test_a_mistyped_path_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        read_files(spark, str(tmp_path / "absent.csv"))
+        read_csv(spark, HISTORY_CSV, str(tmp_path / "absent.csv"))
 
 
 def test_merging_logs_adds_each_unknown_reading_once(spark, store):

@@ -10,11 +10,11 @@ from urllib.error import HTTPError
 import pytest
 
 from seriescast.operators.responses import check_responses, readings, request_queries
-from seriescast.plans.ingest import ingest, ingest_strictly, land_responses
-from seriescast.schemas import LOCATIONS, RESPONSES
+from seriescast.plans.ingest import compact_log, ingest, ingest_strictly, land_responses
+from seriescast.schemas import LOCATIONS, OBSERVATIONS, RESPONSES
 from seriescast.sources import service
 from seriescast.sources.inputs import read_input, standard_weather_codes
-from tests.builders import body, configuration, day, frame, log_of, reading, response
+from tests.builders import body, configuration, day, frame, log_of, numbered, reading, response, write_parquet
 from tests.support import stop_at_commit, values
 
 REASONS = [
@@ -97,6 +97,17 @@ def test_a_quarantined_response_is_logged_once_its_location_is_configured(spark,
     assert values(ingest(store, quarantined, *configuration(spark, "B")).read(), "ingest_seq") == [(1,)]
 
 
+def test_compaction_gathers_appends_and_changes_no_row(spark, store, tmp_path):
+    old = write_parquet(tmp_path / "old.parquet", OBSERVATIONS, numbered([reading("A", 0, 1.0)]))
+    adopted = store.table("log").adopt(old)
+    for number in (1, 2):
+        appended = ingest(store, landed(spark, response(number)), *configuration(spark, "A"))
+    compacted = compact_log(store)
+    assert (compacted.folders[:-1], values(compacted.read())) == (adopted.folders, values(appended.read()))
+    assert compact_log(store).version == compacted.version
+    assert ingest(store, landed(spark, response(2)), *configuration(spark, "A")).version == compacted.version
+
+
 def test_strict_mode_logs_only_what_came_before_each_days_failure(spark, store):
     first_day = [response(4, at="01:00:00"), response(1, "retired"), response(2, status=500), response(3)]
     stops = ingest_strictly(store, landed(spark, *first_day, response(5, on=1)), *configuration(spark, "A"))

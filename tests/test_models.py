@@ -175,6 +175,12 @@ def test_the_pooled_forest_serves_a_young_location_but_needs_something_to_learn_
     assert values(forecasts, "location", "n_train", "predicted_temp_c") == [("old", 1, 4.5), ("young", 1, 4.5)]
 
 
+@pytest.mark.parametrize("model", [location_forests, pooled_forest])
+def test_an_infinite_reading_does_not_cost_other_locations_their_forecast(spark, model):
+    log = log_of(spark, series("broken", [*wavy(10), float("inf"), *wavy(5)]) + series("sound", wavy(16)))
+    assert 4 <= dict(values(model.next_day(log, day(15)), "location", "predicted_temp_c"))["sound"] <= 19
+
+
 def test_a_yearly_curve_is_recovered_from_ninety_days_and_not_tried_on_fewer(spark):
     angles = 2 * np.pi * np.arange(1, 91) / 365.25
     curve = (12 + 3 * np.sin(angles) - 8 * np.cos(angles)).tolist()
