@@ -30,9 +30,7 @@ def land_responses(locations: DataFrame, endpoint: str, landing: str, get: Gette
     spark = locations.sparkSession
     landed = read_parquet(spark, RESPONSES, landing) if list_names(spark, landing) else no_rows(spark, RESPONSES)
     first_id = (_id_range(landed)[1] or 0) + 1
-    answers = fetch(request_queries(locations), endpoint, get)
-    numbered = answers.withColumn("response_id", F.monotonically_increasing_id() + first_id)
-    numbered.to(RESPONSES).write.parquet(landing, mode="append")
+    fetch(request_queries(locations), endpoint, first_id, get).write.parquet(landing, mode="append")
 
 
 def ingest(store: Store, responses: DataFrame, locations: DataFrame, weather_codes: DataFrame) -> Table:

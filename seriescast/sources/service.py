@@ -6,14 +6,16 @@ import sys
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from http.client import HTTPException
+from itertools import count
 from urllib.error import HTTPError
 from urllib.request import urlopen
 
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriescast.schemas import RESPONSES
 from seriescast.session import task_count
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -37,16 +39,21 @@ def http_get(url: str) -> tuple[int | None, str | None]:
         return None, None
 
 
-def fetch(requests: DataFrame, endpoint: str, get: Getter = http_get) -> DataFrame:
-    """The answer to each request that has a query. Each task sends its requests one after another.
+def fetch(requests: DataFrame, endpoint: str, first_id: int, get: Getter = http_get) -> DataFrame:
+    """The response to each request that has a query. Each task sends its requests one after another.
 
-    Every action on the result fetches anew, so write it once and work from what was written.
+    Tasks take ids in turns, from ``first_id`` on, so they need no coordination. Every action on the result fetches
+    anew: write it once and work from what was written.
     """
+    tasks, columns = task_count(requests), RESPONSES.names
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids = count(first_id + TaskContext.get().partitionId(), tasks)
         for batch in batches:
-            rows = [(row.location, *get(f"{endpoint}?{row.query}"), datetime.now(UTC)) for row in batch.itertuples()]
-            yield pd.DataFrame(rows, columns=["location", "status", "body", "fetched_at"]).astype({"status": "Int32"})
+            rows = [
+                (next(ids), request.location, datetime.now(UTC), *get(f"{endpoint}?{request.query}"))
+                for request in batch.itertuples()
+            ]
+            yield pd.DataFrame(rows, columns=columns).astype({"status": "Int32"})
 
-    dealt = requests.where(F.col("query").isNotNull()).repartition(task_count(requests), "location")
-    return dealt.mapInPandas(send, "location string, status int, body string, fetched_at timestamp")
+    return requests.where(F.col("query").isNotNull()).repartition(tasks, "location").mapInPandas(send, RESPONSES)

@@ -1,4 +1,4 @@
-"""Jobs on the stream of landed responses."""
+"""Jobs on the stream of landed responses. Restart one to give it changed locations or labels."""
 
 from __future__ import annotations
 

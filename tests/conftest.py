@@ -20,6 +20,7 @@ def spark():
         # Far from UTC and with daylight saving, to expose anything that depends on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.driver.memory": "4g",
+        "spark.stage.maxConsecutiveAttempts": "50",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -36,7 +37,7 @@ def small(spark) -> Inputs:
 
 @pytest.fixture(scope="session")
 def medium(spark) -> Inputs:
-    """About 200 locations, enough to judge accuracy."""
+    """About 200 locations, enough to measure accuracy."""
     return Inputs(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01")
 
 
