@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from seriescast.functions.numbers import round_forecast
 from seriescast.operators.features import BASE_FEATURES, with_features
-from seriescast.session import concurrently
+from seriescast.session import concurrently, spread
 from seriescast.sources.parquet import materialize
 
 _ASKED = -1
@@ -86,7 +86,7 @@ def _fit_and_predict(features: DataFrame, is_asked: Column, settings: PooledSett
     rows = materialize(dealt, partition_by="bucket").withColumn("features", array_to_vector(F.array(*BASE_FEATURES)))
     training, asked = rows.where(F.col("bucket") != _ASKED), rows.where(F.col("bucket") == _ASKED)
     n_train, typical = training.agg(F.count("*"), F.round(F.avg("target"), 3)).first()
-    asked = asked.withColumn("n_train", F.lit(n_train).cast("long"))
+    asked = spread(asked).withColumn("n_train", F.lit(n_train).cast("long"))
     if not n_train:
         return asked.withColumn("predicted_temp_c", F.lit(None).cast("double")).limit(0)
 

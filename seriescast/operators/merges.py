@@ -13,15 +13,18 @@ from seriescast.schemas import LEDGER
 def unlogged_readings(lines: DataFrame, log: DataFrame) -> DataFrame:
     """The first imported line of each reading that the log lacks. Location, date and time identify a reading.
 
-    Only the part of the log within the imported dates is read, and its repeats are dropped before the join.
+    Only the part of the log within the imported dates is read, and its repeats are dropped before the join. While the
+    import is small enough to broadcast, Spark moves the semi-join into that scan and shuffles only the matches.
     """
     # A null key would match nothing, so the time is split into whether there is one and its text.
     time_keys = {"is_timed": F.col("time_utc").isNotNull(), "time_text": F.coalesce("time_utc", F.lit(""))}
     identity = ["date", "location", *time_keys]
     first, last = lines.agg(F.min("date"), F.max("date")).first()
     logged = log.where(F.col("date").between(first, last)).withColumns(time_keys).select(identity).distinct()
-    offered = first_per_key(lines.withColumns(time_keys), identity, "file_id", "line_no")
-    return offered.join(logged, identity, "left_anti").select(lines.columns)
+    offered = lines.withColumns(time_keys)
+    known = logged.join(offered.select(identity).distinct(), identity, "left_semi")
+    first_lines = first_per_key(offered, identity, "file_id", "line_no")
+    return first_lines.join(known, identity, "left_anti").select(lines.columns)
 
 
 def merged_forecasts(ledger: DataFrame, lines: DataFrame) -> DataFrame:

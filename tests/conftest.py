@@ -20,6 +20,9 @@ def spark():
         # Far from UTC and with daylight saving, to expose anything that depends on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.driver.memory": "4g",
+        # Test queries are too short to repay the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.stage.maxConsecutiveAttempts": "50",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
