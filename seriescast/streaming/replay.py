@@ -27,21 +27,21 @@ class Replay:
         delivery = sum(((position > cut).cast("int") for cut in cuts or []), F.lit(0))
         spread(rows).withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting)
         names = [name for name in files.list_names(self._spark, self._waiting) if name.startswith("delivery=")]
-        self._due = sorted(int(name.removeprefix("delivery=")) for name in names)
+        self.due = sorted(int(name.removeprefix("delivery=")) for name in names)
 
-    def deliver(self) -> bool:
-        """Move the next delivery into the feed; False if none is left."""
-        if not self._due:
-            return False
-        number = self._due.pop(0)
-        files.move(self._spark, f"{self._waiting}/delivery={number}", f"{self.feed.folder}/{number}")
-        return True
+    def deliver(self) -> None:
+        """Move the next delivery, if any is left, into the feed."""
+        if self.due:
+            number = self.due.pop(0)
+            files.move(self._spark, f"{self._waiting}/delivery={number}", f"{self.feed.folder}/{number}")
 
 
 def play(start_job: Callable[..., StreamingQuery], *replays: Replay) -> None:
-    """Call ``start_job`` with the replays' feeds after each delivery, and let it work that delivery off.
+    """Call ``start_job`` with the replays' feeds after each delivery, or once if there is none, and let it finish.
 
     The job stops in between, so every batch but the first is a resume from its checkpoint.
     """
-    while any([replay.deliver() for replay in replays]):
+    for _ in range(max(1, *(len(replay.due) for replay in replays))):
+        for replay in replays:
+            replay.deliver()
         start_job(*(replay.feed for replay in replays)).awaitTermination()

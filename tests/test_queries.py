@@ -26,6 +26,10 @@ def statement(name: str) -> str | None:
     return getattr(inspect.getmodule(QUERIES[name]), f"{name.upper()}_SQL", None)
 
 
+def uses_log_and_ledger(name: str) -> bool:
+    return all(table in (statement(name) or "") for table in ("observations", "forecast_ledger"))
+
+
 def written(folder, tables: dict[str, list[dict]]) -> str:
     for name, schema in INPUT_SCHEMAS.items():
         write_parquet(folder / f"{name}.parquet", schema, tables.get(name, []))
@@ -54,6 +58,12 @@ def test_query_on_empty_tables_has_no_rows(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
 
 
+@pytest.mark.parametrize("name", [name for name in QUERIES if uses_log_and_ledger(name)])
+def test_query_on_a_ledger_without_any_readings(spark, tmp_path, name):
+    folder = written(tmp_path, odd_tables() | {"observations": []})
+    assert_same_rows(QUERIES[name](spark, folder), duck(folder, statement(name)))
+
+
 def test_location_errors_and_their_text(spark, data_dir):
     errors = QUERIES["mae_by_location"](spark, data_dir)
     sql = """SELECT location, count(*) AS n_forecasts, avg(abs_error_c) AS mae
