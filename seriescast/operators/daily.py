@@ -15,7 +15,10 @@ from seriescast.operators.joins import lookup
 
 
 def first_per_key(rows: DataFrame, keys: list[str], *order: Column | str) -> DataFrame:
-    """The first whole row of each key. Spark applies the limit before the shuffle too, which thins hot keys."""
+    """The first whole row of each key. Spark applies the limit before the shuffle too, which thins hot keys.
+
+    List the most varied key first: sorting is fastest when the first key settles most comparisons.
+    """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
@@ -27,7 +30,7 @@ def first_readings(log: DataFrame) -> DataFrame:
     reading without a time comes after those that have one.
     """
     ties = ["ingest_seq"] if "ingest_seq" in log.columns else log.columns
-    return first_per_key(log, ["date", "location"], *map(F.asc_nulls_last, ["time_utc", *ties]))
+    return first_per_key(log, ["location", "date"], *map(F.asc_nulls_last, ["time_utc", *ties]))
 
 
 def latest_date(log: DataFrame) -> date | None:
@@ -37,7 +40,7 @@ def latest_date(log: DataFrame) -> date | None:
 
 def readings_on(daily: DataFrame, day: str, *columns: str) -> DataFrame:
     """Daily rows ready to be joined on ``location`` and ``day``. After a left join, ``is_logged`` is true or null."""
-    return daily.select(F.col("date").alias(day), "location", *columns, F.lit(True).alias("is_logged"))
+    return daily.select("location", F.col("date").alias(day), *columns, F.lit(True).alias("is_logged"))
 
 
 def with_temperature_on(rows: DataFrame, day: str, daily: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def worst_misses(ledger: DataFrame, daily: DataFrame, per_location: int = 3) ->
         .where(F.col("miss_rank") <= per_location)
     )
     reading = ["time_utc", "temperature_c", "conditions"]
-    described = misses.join(readings_on(daily, "target_date", *reading), ["target_date", "location"], "left")
+    described = misses.join(readings_on(daily, "target_date", *reading), ["location", "target_date"], "left")
     return described.select("location", "miss_rank", "target_date", "abs_error_c", *reading)
 
 
@@ -86,8 +86,8 @@ def skill(ledger: DataFrame, daily: DataFrame) -> DataFrame:
 def by_conditions(ledger: DataFrame, daily: DataFrame) -> DataFrame:
     """Size and direction of the error by the weather on the day a forecast was made."""
     return (
-        _error_sums(ledger, "predicted_on", "location")
-        .join(readings_on(daily, "predicted_on", "conditions"), ["predicted_on", "location"])
+        _error_sums(ledger, "location", "predicted_on")
+        .join(readings_on(daily, "predicted_on", "conditions"), ["location", "predicted_on"])
         .fillna({"conditions": UNKNOWN_CONDITIONS})
         .groupBy("conditions")
         .agg(

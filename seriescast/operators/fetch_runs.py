@@ -87,7 +87,7 @@ def outlook_errors(checked: DataFrame) -> DataFrame:
 
     Each location's first usable response of a day speaks for that day.
     """
-    kept = first_per_key(checked.where(~is_rejected()), ["date", "location"], "fetched_at", "response_id")
+    kept = first_per_key(checked.where(~is_rejected()), ["location", "date"], "fetched_at", "response_id")
     outlooks = kept.select("location", "date", F.col("min_outlook").alias("min"), F.col("max_outlook").alias("max"))
     statements = (
         outlooks.unpivot(["location", "date"], ["min", "max"], "measure", "outlook")

@@ -35,7 +35,7 @@ def settle_on_arrival(ledger: DataFrame, readings: DataFrame) -> DataFrame:
     A settled forecast is closed for good, even if that reading had no temperature.
     """
     is_open = is_pending() & ~F.col("is_settled")
-    first_arrivals = first_per_key(readings, ["date", "location"], "ingest_seq")
+    first_arrivals = first_per_key(readings, ["location", "date"], "ingest_seq")
     settled = _scored(ledger.where(is_open), first_arrivals).withColumn("is_settled", F.col("is_logged").isNotNull())
     return ledger.where(~is_open).unionByName(settled.select(*ledger.columns))
 
@@ -85,9 +85,9 @@ def backlog(ledger: DataFrame, log: DataFrame) -> DataFrame:
     )
     return (
         ledger.where(is_pending())
-        .groupBy("target_date", "location")
+        .groupBy("location", "target_date")
         .count()
-        .join(readings_on(first_readings(log), "target_date", "temperature_c"), ["target_date", "location"], "left")
+        .join(readings_on(first_readings(log), "target_date", "temperature_c"), ["location", "target_date"], "left")
         .groupBy("location", reason.alias("reason"))
         .agg(
             F.sum("count").alias("n_forecasts"),

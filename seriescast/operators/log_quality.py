@@ -76,7 +76,7 @@ def gaps(log: DataFrame) -> DataFrame:
 
 def same_day_spread(log: DataFrame) -> DataFrame:
     """How the temperatures differ on days with several readings. Seconds are summed first, then days."""
-    seconds = log.groupBy("date", "location", "time_utc").agg(
+    seconds = log.groupBy("location", "date", "time_utc").agg(
         F.count("*").alias("n"),
         F.min_by("temperature_c", "ingest_seq").alias("first"),
         F.max_by("temperature_c", "ingest_seq").alias("last"),
@@ -85,7 +85,7 @@ def same_day_spread(log: DataFrame) -> DataFrame:
         F.sum("temperature_c").alias("total"),
         F.count("temperature_c").alias("n_values"),
     )
-    days = seconds.groupBy("date", "location").agg(
+    days = seconds.groupBy("location", "date").agg(
         F.sum("n").alias("n_readings"),
         F.count("time_utc").alias("n_times"),
         F.min_by("first", "time_utc").alias("first_temp_c"),
@@ -94,7 +94,7 @@ def same_day_spread(log: DataFrame) -> DataFrame:
         F.max("high").alias("max_temp_c"),
         F.try_divide(F.sum("total"), F.sum("n_values")).alias("mean_temp_c"),
     )
-    return days.where("n_readings > 1").select("location", "date", *days.columns[2:])
+    return days.where("n_readings > 1")
 
 
 def anomalies(daily: DataFrame, deviations: float = 3.0) -> DataFrame:

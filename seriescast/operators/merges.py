@@ -18,7 +18,7 @@ def unlogged_readings(lines: DataFrame, log: DataFrame) -> DataFrame:
     """
     # A null key would match nothing, so the time is split into whether there is one and its text.
     time_keys = {"is_timed": F.col("time_utc").isNotNull(), "time_text": F.coalesce("time_utc", F.lit(""))}
-    identity = ["date", "location", *time_keys]
+    identity = ["location", "date", *time_keys]
     first, last = lines.agg(F.min("date"), F.max("date")).first()
     logged = log.where(F.col("date").between(first, last)).withColumns(time_keys).select(identity).distinct()
     offered = lines.withColumns(time_keys)
@@ -39,5 +39,5 @@ def merged_forecasts(ledger: DataFrame, lines: DataFrame) -> DataFrame:
         "line_no",
         *map(F.asc_nulls_last, ["predicted_on", "predicted_temp_c", "actual_temp_c", "abs_error_c"]),
     ]
-    winners = first_per_key(stacked(ledger, lines), ["target_date", "location"], *precedence)
+    winners = first_per_key(stacked(ledger, lines), ["location", "target_date"], *precedence)
     return winners.select(*LEDGER.names, "file_id")
