@@ -7,6 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key with this many rows is hot. At most so many hot keys are handled apart, which bounds their broadcast.
+_HOT_KEY_ROWS = 100_000
+_MOST_HOT_KEYS = 1000
+
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join ``rows``, in which any key may be hot, to ``table``, which has one row per key.
@@ -17,13 +21,29 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     on the keys secures both.
 
     Partitions are measured in compressed bytes, which understates exact copies. Callers that go on to aggregate
-    should therefore count copies first and look each up once.
+    should therefore count copies first; those that must keep every copy have :func:`lookup_copies`.
     """
     key_hash = F.xxhash64(*keys)
     joined = rows.withColumn("_hash", key_hash).join(table.withColumn("_hash", key_hash), ["_hash", *keys], how)
     return joined.drop("_hash")
 
 
+def lookup_copies(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """A left :func:`lookup` for rows of which any share may be exact copies.
+
+    The keys are counted first. Rows of the hottest keys are not shuffled at all: their few matches are broadcast to
+    where they lie. All other rows take the usual way.
+    """
+    key_hash = F.xxhash64(*keys)
+    counts = rows.groupBy(key_hash.alias("hash")).count().where(F.col("count") >= _HOT_KEY_ROWS)
+    hottest = [row.hash for row in counts.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS).collect()]
+    if not hottest:
+        return lookup(rows, table, *keys)
+    is_hot = key_hash.isin(hottest)
+    in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), list(keys), "left")
+    return lookup(rows.where(~is_hot), table, *keys).unionByName(in_place)
+
+
 def ordered(rows: DataFrame, *keys: str) -> DataFrame:
     """Sort by ``keys``. Rows with equal keys are ranked by their input partition, so many tasks can share them."""
     return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*keys, "_origin").drop("_origin")

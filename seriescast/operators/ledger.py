@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seriescast.functions.numbers import absolute_error
 from seriescast.operators.daily import first_per_key, first_readings, latest_date, readings_on, with_temperature_on
+from seriescast.operators.joins import lookup_copies
 
 # A stored error is rounded to two places, so it may be this far from the exact difference.
 _ERROR_TOLERANCE = 0.006
@@ -42,7 +43,8 @@ def settle_on_arrival(ledger: DataFrame, readings: DataFrame) -> DataFrame:
 
 def _scored(pending: DataFrame, daily: DataFrame) -> DataFrame:
     error = absolute_error(F.col("predicted_temp_c"), F.col("temperature_c"))
-    return with_temperature_on(pending, "target_date", daily).withColumns(
+    actuals = readings_on(daily, "target_date", "temperature_c")
+    return lookup_copies(pending, actuals, "location", "target_date").withColumns(
         {
             "actual_temp_c": F.col("temperature_c"),
             "abs_error_c": F.when(F.col("is_logged"), error).otherwise(F.col("abs_error_c")),

@@ -56,8 +56,8 @@ def request_queries(locations: DataFrame) -> DataFrame:
 def check_responses(responses: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per ``response_id`` with its parsed values and ``reason``, which is null if it can be logged.
 
-    Bodies are parsed before the join and kept only for rejects. Spark drops whichever of the columns the caller
-    does not use, so a caller that needs no bodies shuffles none.
+    Bodies are parsed and copies thinned before any shuffle by key, and only rejects keep their body. Spark drops
+    whichever of the columns the caller does not use, so a caller that needs no bodies shuffles none.
     """
     parsed = with_json_object(spread(responses), "payload", F.col("body"), _PAYLOAD_FIELDS)
     current, daily = F.col("payload.current"), F.col("payload.daily")
@@ -72,13 +72,13 @@ def check_responses(responses: DataFrame, locations: DataFrame) -> DataFrame:
         json_numbers(daily[DAILY_MEMBERS["day_max_c"]]).alias("max_outlook"),
         _defect().alias("reason"),
     )
-    known = lookup(values, locations.select("location", F.lit(True).alias("is_known")), "location")
-    judged = (
-        known.withColumn("reason", F.when(F.col("is_known"), F.col("reason")).otherwise("unknown_location"))
+    single = first_per_key(values, ["response_id"], "fetched_at")
+    return (
+        lookup(single, locations.select("location", F.lit(True).alias("is_known")), "location")
+        .withColumn("reason", F.when(F.col("is_known"), F.col("reason")).otherwise("unknown_location"))
         .withColumn("body", F.when(is_rejected(), F.col("body")))
         .drop("is_known")
     )
-    return first_per_key(judged, ["response_id"], "fetched_at")
 
 
 def _defect() -> Column:
