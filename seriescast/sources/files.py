@@ -57,15 +57,20 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that readers see whole or not at all."""
-    draft = f"{path}.{uuid.uuid4().hex}.draft"
-    filesystem, location = _resolve(spark, draft)
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, refusing to replace anything."""
+    filesystem, location = _resolve(spark, path)
     stream = filesystem.create(location, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that readers see whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_bytes(spark, draft, text.encode())
     move(spark, draft, path)
 
 
