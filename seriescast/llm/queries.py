@@ -11,10 +11,24 @@ from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriescast.llm import boilerplate, curriculum, packing, quality, token_files
+from seriescast.llm import (
+    boilerplate,
+    chat,
+    curriculum,
+    jaccard,
+    neighbours,
+    packing,
+    pii,
+    quality,
+    secret_scan,
+    token_files,
+)
+from seriescast.llm.automaton import Rule
+from seriescast.llm.pii_examples import generated_examples
+from seriescast.llm.tagger import Tagger
 from seriescast.llm.tasks import map_batches
 from seriescast.schemas import LONG, schema
 from seriescast.sources.files import scratch_folder
@@ -50,6 +64,12 @@ FROM documents LEFT JOIN cleaned USING (doc_id)
 """
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product, for each embedding whose id is divisible by 20."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, queries=vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality counts, and whether the thresholds of its language and source keep it."""
     verdicts = quality.judge_quality(read_table(spark, data_dir, "documents"))
@@ -63,12 +83,48 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data, by the patterns and by a tagger trained on this corpus's background."""
+    docs = read_table(spark, data_dir, "documents")
+    found = pii.find_personal_data(docs, Tagger.train(generated_examples(docs)))
+    kinds = F.lit([rule.kind for rule in pii.RULES])
+    ranked = F.transform(
+        F.concat("rule_spans", "learned_spans"),
+        lambda span: F.struct(F.array_position(kinds, span.kind).alias("rank"), span.alias("span")),
+    )
+    return _span_report(found, pii.RULES, base=F.col("rule_spans"), spans=F.sort_array(ranked)["span"])
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations into windows, and condense what can be read back from those into one row each."""
+    windows = chat.parse_windows(chat.format_conversations(turns))
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    part = F.struct("first_turn", F.array_join(lines, "").alias("turns"), F.array_join("targets", "").alias("targets"))
+    parts = F.sort_array(F.collect_list(part))
+    return windows.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sha2(F.array_join(parts["turns"], ""), 256).alias("turns_sha256"),
+        F.length(F.array_join(parts["targets"], "")).cast("long").alias("loss_chars"),
+        F.sha2(F.array_join(parts["targets"], ""), 256).alias("loss_sha256"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+        F.count("*").alias("n_windows"),
+        F.max("n_tokens").alias("max_window_tokens"),
+    )
+
+
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the tokenized corpus to Parquet, then read back every document's position, length and checksum."""
     corpus = token_files.write_tokens(read_table(spark, data_dir, "documents"), scratch_folder(spark), end_id=2)
     return map_batches(corpus.documents(), _checksums, schema(doc_id=LONG, start=LONG, n_tokens=LONG, ids_crc32=LONG))
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's passwords, keys and tokens."""
+    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
+    core = F.filter("spans", lambda span: span.kind.isin([rule.kind for rule in secret_scan.CORE_RULES]))
+    return _span_report(found, secret_scan.CORE_RULES, base=core, spans=F.col("spans"))
+
+
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of three tiers of sources takes of every document, in the order of first use."""
     docs = read_table(spark, data_dir, "documents")
@@ -78,6 +134,24 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.orderBy(F.asc_nulls_last("first_position"), "doc_id")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group under links of 90% Jaccard similarity between sets of three-word shingles."""
+    return jaccard.similar_groups(read_table(spark, data_dir, "documents"), jaccard.Similarity(n=3, percent=90))
+
+
+def _span_report(found: DataFrame, rules: Sequence[Rule], base: Column, spans: Column) -> DataFrame:
+    """A count per rule and a digest of the ``base`` spans, then all ``spans`` as ``kind:start:end`` with commas."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(some: Column) -> Column:
+        return F.array_join(F.transform(some, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    counts = [count(rule.kind) for rule in rules]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(spans).alias("spans"))
+
+
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
     for batch in batches:
         ids, offsets = batch["token_ids"].values.to_numpy().view("<u4"), batch["token_ids"].offsets.to_pylist()
