@@ -259,6 +259,8 @@ def _parties(seats: list[_Seat], percent: int, at_home: bool) -> list[tuple[int,
     numbers = np.array([seat.set_no for seat in seats])
     is_member, is_hub = np.array([seat.is_member for seat in seats]), numbers == seats[0].search[0]
     members, party = np.flatnonzero(is_member), np.arange(len(seats))
+    if not len(members):
+        return []
     tree = PrefixTree([seats[place].tokens for place in members])
 
     def search_with(probes: np.ndarray) -> None:
