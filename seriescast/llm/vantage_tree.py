@@ -65,30 +65,26 @@ class Search:
         self.ids = np.zeros((len(queries), k), np.int64)
         self.scores = np.full((len(queries), k), -np.inf)
         self.n_compared = np.zeros(len(queries), np.int64)
-        self._home_leaf = np.empty(len(queries), np.int64)
+        self._visit(tree.root, np.arange(len(queries)), at_home=True)
 
-        everyone = np.arange(len(queries))
-        self._visit_home(tree.root, everyone)
-        self._visit_rest(tree.root, everyone)
-
-    def _visit_home(self, node: _Split | np.ndarray, queries: np.ndarray) -> None:
-        """Search the one leaf that each query falls into, which gives it a first bound to prune with."""
+    def _visit(self, node: _Split | np.ndarray, queries: np.ndarray, at_home: bool) -> None:
+        """Queries that lie in this node search their own half first, which tightens their bound for the other."""
+        if not len(queries):
+            return
         if not isinstance(node, _Split):
-            self._home_leaf[queries] = node[0]
             self._compare(node, queries)
-        elif len(queries):
-            inside = node.distances(self._directions[queries]) <= node.inner_reach
-            self._visit_home(node.inner, queries[inside])
-            self._visit_home(node.outer, queries[~inside])
-
-    def _visit_rest(self, node: _Split | np.ndarray, queries: np.ndarray) -> None:
-        if not isinstance(node, _Split):
-            self._compare(node, queries[self._home_leaf[queries] != node[0]])
-        elif len(queries):
-            distances = node.distances(self._directions[queries])
-            for half, least in (node.inner, distances - node.inner_reach), (node.outer, node.outer_start - distances):
-                reach = _distances(self._worst_cosines(queries))
-                self._visit_rest(half, queries[self._relaxation * (least - _DISTANCE_SLACK) <= reach])
+            return
+        distances = node.distances(self._directions[queries])
+        inside = distances <= node.inner_reach
+        halves = (
+            (node.inner, distances - node.inner_reach, inside & at_home),
+            (node.outer, node.outer_start - distances, ~inside & at_home),
+        )
+        for half, _, is_own in halves:
+            self._visit(half, queries[is_own], at_home=True)
+        for half, least, is_own in halves:
+            promising = self._relaxation * (least - _DISTANCE_SLACK) <= _distances(self._worst_cosines(queries))
+            self._visit(half, queries[promising & ~is_own], at_home=False)
 
     def _worst_cosines(self, queries: np.ndarray) -> np.ndarray:
         return self.scores[queries, -1] / self._scale[queries]
