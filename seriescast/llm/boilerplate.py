@@ -20,25 +20,36 @@ MIN_SITES = 10
 _WHITE_SPACE = " \t\x0b\x0c\r"
 # An estimate within so many standard errors of the threshold decides nothing.
 _DOUBT_SIGMAS = 6
+_FAMILY_WORDS = 3
 
 
 def remove_boilerplate(
-    docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source", keep_first: bool = False, sketch_bits: int = 12
+    docs: DataFrame,
+    min_sites: int = MIN_SITES,
+    site: str = "source",
+    spare_mirrors: bool = False,
+    sketch_bits: int = 12,
 ) -> DataFrame:
     """Take every line that at least ``min_sites`` distinct sites have out of ``text``, and add ``n_removed_lines``.
 
-    Lines end at ``\\n`` and are compared without their outer white space. With ``keep_first`` the document with the
-    smallest id keeps each such line, so that an article mirrored on many sites survives once.
+    Lines end at ``\\n`` and are compared without their outer white space.
+
+    An article mirrored on many sites would lose all its lines, and its edited copies would be cut to scraps that no
+    longer resemble each other. Before a near-duplicate step, set ``spare_mirrors``: a line then stays if most of its
+    occurrences are in copies of one document, and that step keeps one copy whole.
 
     Every row is returned, even one with nothing left. Blank lines stay and a null text stays null. A null site
-    counts as no site, but its documents are cleaned too. Repeated rows and lines add no site and are all cleaned;
-    a null id is never first. Texts of any length are read whole. Other columns are kept, unless one is named like
+    counts as no site, but its documents are cleaned too. Repeated rows and lines add no site and are all cleaned,
+    as are rows with a null id. Texts of any length are read whole. Other columns are kept, unless one is named like
     the added column. No rows give none.
     """
-    lines = materialize(hashed_lines(docs, site))
+    lines = hashed_lines(docs, site)
+    lines = materialize(lines if spare_mirrors else lines.drop("family"))
     found = salted_join(lines, widespread_lines(lines, min_sites, sketch_bits), "line_hash", spread_by="row_key")
-    if keep_first:
-        found = found.where(F.coalesce(F.col("row_key.doc_id") != F.col("first_doc_id"), F.lit(True)))
+    if spare_mirrors:
+        families = found.groupBy("line_hash", "family").count().groupBy("line_hash")
+        unrelated = families.agg((2 * F.max("count") <= F.sum("count")).alias("is_unrelated")).where("is_unrelated")
+        found = salted_join(lines, unrelated, "line_hash", spread_by="row_key")
     removals = found.groupBy("row_key").agg(F.collect_set("line_no").alias("removed"))
 
     # Hashing the narrow side spares the texts a sort.
@@ -52,34 +63,41 @@ def remove_boilerplate(
 
 
 def hashed_lines(docs: DataFrame, site: str = "source") -> DataFrame:
-    """One narrow row per line that is not blank: ``row_key``, ``site``, ``line_no`` and a 128-bit ``line_hash``."""
+    """A narrow row per line that is not blank: ``row_key``, ``site``, ``family``, ``line_no`` and ``line_hash``."""
     texts = spread(docs.select(row_key("text"), F.col(site).cast("string").alias("site"), "text"))
-    lines = texts.select("row_key", "site", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    texts, origin = texts.withColumn("family", _family()), ["row_key", "site", "family"]
+    lines = texts.select(*origin, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     content = F.btrim("line", F.lit(_WHITE_SPACE))
-    return lines.where(content != "").select("row_key", "site", "line_no", F.unhex(F.md5(content)).alias("line_hash"))
+    return lines.where(content != "").select(*origin, "line_no", F.unhex(F.md5(content)).alias("line_hash"))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = 12) -> DataFrame:
-    """The :func:`hashed_lines` on at least ``min_sites`` sites: ``line_hash``, ``first_doc_id``, ``n_sites``, ``exact``.
+    """The :func:`hashed_lines` on at least ``min_sites`` sites, with ``n_sites`` and whether that is ``exact``.
 
     Each task builds one HyperLogLog sketch of ``2 ** sketch_bits`` registers per line and the aggregation merges
     them, so the commonest line costs one small row per task. Lines whose estimate is too near the threshold to
     trust are then counted exactly; they have about ``min_sites`` sites each, so none of those groups is large.
     """
     doubt = max(1.0, min_sites * _DOUBT_SIGMAS * 1.04 / math.sqrt(2**sketch_bits))
-    estimates = lines.groupBy("line_hash").agg(
-        F.min("row_key.doc_id").alias("first_doc_id"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(_never_empty("site"), sketch_bits)).alias("n_sites"),
-    )
+    sketch = F.hll_sketch_agg(_never_empty("site"), sketch_bits)
+    estimates = lines.groupBy("line_hash").agg(F.hll_sketch_estimate(sketch).alias("n_sites"))
     candidates = materialize(estimates.where(F.col("n_sites") >= min_sites - doubt))
     is_sure = F.col("n_sites") > min_sites + doubt
 
     doubtful = salted_join(lines, candidates.where(~is_sure), "line_hash", spread_by="row_key")
-    counted = doubtful.groupBy("line_hash", "first_doc_id").agg(F.count_distinct("site").alias("n_sites"))
+    counted = doubtful.groupBy("line_hash").agg(F.count_distinct("site").alias("n_sites"))
     confirmed = counted.where(F.col("n_sites") >= min_sites).withColumn("exact", F.lit(True))
     return candidates.where(is_sure).withColumn("exact", F.lit(False)).unionByName(confirmed)
 
 
+def _family() -> Column:
+    """A MinHash of a text's long words, which near copies mostly share and other texts hardly ever."""
+    long_words = F.regexp_extract_all("text", F.lit(r"(?<!\S)\S{8,}"), 0)
+    hashes = F.sort_array(F.array_distinct(F.transform(long_words, lambda word: F.xxhash64(word))))
+    # The whole text stands in where there are too few long words.
+    return F.xxhash64(F.slice(F.array_append(hashes, F.xxhash64("text")), 1, _FAMILY_WORDS))
+
+
 def _never_empty(name: str) -> Column:
     """The sketch skips empty strings, but an empty name is a site like any other."""
     return F.concat(F.lit("/"), name)

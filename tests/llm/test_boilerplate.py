@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seriescast.llm import queries
 from seriescast.llm.boilerplate import hashed_lines, remove_boilerplate, widespread_lines
-from tests.llm.builders import CLASHING_NAMES, ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.builders import CLASHING_NAMES, ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, values
 
 
@@ -44,10 +44,12 @@ def test_a_coarse_sketch_leaves_the_lines_near_the_threshold_to_an_exact_count(s
     assert estimated[0] > 1000 and not estimated[1]
 
 
-def test_a_mirrored_article_can_survive_once(spark):
-    mirrors = documents(spark, [(doc_id, "first\nsecond", "en", str(doc_id)) for doc_id in (7, None, 3, 5)])
-    cleaned = remove_boilerplate(mirrors, min_sites=3, keep_first=True)
-    assert values(cleaned, "doc_id", "text") == [(None, ""), (3, "first\nsecond"), (5, ""), (7, "")]
+def test_a_mirrored_article_and_its_edited_copies_can_be_spared(spark):
+    article = "\n".join(prose(line, 40, letters=(3, 10)) for line in range(5))
+    texts = [article] * 3 + [f"{article} edit{copy}" for copy in range(3)] + [prose(seed, 30) for seed in range(10, 20)]
+    docs = documents(spark, [(doc_id, f"{text}\nsubscribe", "en", str(doc_id)) for doc_id, text in enumerate(texts)])
+    assert values(remove_boilerplate(docs, 3, spare_mirrors=True), "doc_id", "text") == list(enumerate(texts))
+    assert values(remove_boilerplate(docs, 3), "doc_id", "text")[0] == (0, "")
 
 
 def test_odd_rows_and_other_columns_come_through(cluster):

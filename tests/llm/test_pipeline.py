@@ -39,12 +39,12 @@ def test_every_stages_decisions_take_effect(cluster, corpus_dir, corpus):
     assert 0.7 * len(corpus) < len(good) < 0.9 * len(corpus) and all(row.text == corpus[row.doc_id] for row in good)
 
     sites = defaultdict(set)
-    for row in stripped:
-        assert row.n_chars == len(row.text)
+    for row in good:
         for line in row.text.split("\n"):
             sites[line].add(row.source)
-    assert max(map(len, sites.values())) < MIN_SITES
-    assert set(sites) == {line for row in good for line in row.text.split("\n")}
+    left = {row.doc_id: "\n".join(x for x in row.text.split("\n") if len(sites[x]) < MIN_SITES) for row in good}
+    assert {row.doc_id: row.text for row in stripped} == left != {row.doc_id: row.text for row in good}
+    assert all(row.n_chars == len(row.text) for row in stripped)
 
     groups = all_pairs_groups({row.doc_id: row.text for row in stripped}, 5, 80)
     assert sorted(row.doc_id for row in distinct) == sorted({row[2] for row in groups}) != [row[0] for row in groups]
