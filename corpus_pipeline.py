@@ -23,12 +23,12 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each line that many sources share only in its first document, and update ``n_chars``.
+    """Remove the lines that many sources share, and update ``n_chars``. Mirrored documents are left to the next stage.
 
     Documents left without a word go, as do those that had none. Repeated rows fare alike.
     """
-    rows = docs.select("doc_id", "source", "text", whole_row().withField("text", F.lit("")).alias("row"))
-    cleaned = boilerplate.remove_boilerplate(rows, keep_first=True).where(F.col("text").rlike(WORD_PATTERN))
+    rows = _with_rest_packed(docs)
+    cleaned = boilerplate.remove_boilerplate(rows, spare_mirrors=True).where(F.col("text").rlike(WORD_PATTERN))
     return unpack_row(cleaned, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
@@ -39,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the curriculum takes it, up to twice, in training order. Texts without words go."""
-    rows = docs.select("doc_id", "source", "text", whole_row().withField("text", F.lit("")).alias("row"))
+    rows = _with_rest_packed(docs)
     plan = curriculum.plan_mix(rows, curriculum.rotating_schedules(rows))
     return unpack_row(curriculum.in_training_order(rows, plan), text=F.col("text"))
 
@@ -56,6 +56,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), phase="phase")
 
 
+def _with_rest_packed(docs: DataFrame) -> DataFrame:
+    """What an operator reads, and all else in one column, where none of the operator's results can replace it."""
+    return docs.select("doc_id", "source", "text", whole_row().withField("text", F.lit("")).alias("row"))
+
+
 STAGES = [
     ("quality_rules", filter_quality),
     ("line_dedup", strip_boilerplate),
