@@ -35,7 +35,7 @@ def format_conversations(
     history_share: float = 0.25,
     count_tokens: Callable[[Column], Column] = estimated_tokens,
 ) -> DataFrame:
-    """Cut each conversation (``conv_id``, ``turn``, ``role``, ``text``) between turns into windows of ``budget`` tokens.
+    """Cut conversations (``conv_id``, ``turn``, ``role``, ``text``) between turns into windows of ``budget`` tokens.
 
     Every turn is new in exactly one window. A later window repeats the opening system turn, then as many of the last
     ``history_turns`` turns as fit; ``history_share`` of the room is set aside for them. Only new assistant texts are
@@ -71,9 +71,11 @@ def parse_windows(windows: DataFrame) -> DataFrame:
         role, text = F.substr(head, F.lit(len(_OPENING) + 1)), F.substr(block, F.length(head) + 2)
         return F.struct(_unescaped(role).alias("role"), _unescaped(text).alias("text"))
 
+    def target(span: Column) -> Column:
+        return _unescaped(F.substr("text", span.start + 1, span.end - span.start))
+
     blocks = F.filter(F.split("text", _CLOSING), lambda block, place: (block != "") & (place >= F.col("n_repeated")))
-    targets = F.transform("loss_spans", lambda span: _unescaped(F.substr("text", span.start + 1, span.end - span.start)))
-    return windows.withColumns({"turns": F.transform(blocks, parsed), "targets": targets})
+    return windows.withColumns({"turns": F.transform(blocks, parsed), "targets": F.transform("loss_spans", target)})
 
 
 def _ranked(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:

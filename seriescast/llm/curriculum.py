@@ -63,8 +63,8 @@ def plan_mix(
     demands = F.array(*(middle + epoch * F.col("source_size") for epoch in range(max_epochs)))
     reached = F.filter(demands, lambda demand: (demand < F.col("target")) & (F.col("size") > 0))
     rows = rows.withColumn("positions", F.transform(reached, lambda demand: _moment_of(demand / F.col("target"))))
-    taken = (F.col("size") * F.size("positions")).alias("taken")
-    return rows.select("row_key", "row_key.doc_id", "origin.source", "size", "source_size", "target", taken, "positions")
+    amounts = ["size", "source_size", "target", (F.col("size") * F.size("positions")).alias("taken")]
+    return rows.select("row_key", "row_key.doc_id", "origin.source", *amounts, "positions")
 
 
 def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:

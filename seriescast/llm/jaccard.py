@@ -86,12 +86,12 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     a document of its own, even if its id is repeated or null, and a null id names a group only if it has no other.
     Other columns are ignored. No rows give none.
     """
-    groups = _with_leaders(docs, similarity)
-    return groups.select("row_key.doc_id", F.col("size").alias("n_shingles"), F.col("leader.doc_id").alias("component_id"))
+    groups = _with_leaders(docs, similarity).select("row_key.doc_id", "size", "leader.doc_id")
+    return groups.toDF("doc_id", "n_shingles", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Of each of the :func:`similar_groups`, one row with the least id, with all its columns. Repeated rows stay once."""
+    """Of each of the :func:`similar_groups`, one whole row with the least id. Repeated rows stay once."""
     followers = _with_leaders(docs, similarity).where(F.col("leader") != F.col("row_key")).select("row_key")
     rows = docs.select(whole_row(), row_key("text")).dropDuplicates(["row_key"])
     return unpack_row(rows.join(materialize(followers).hint("shuffle_hash"), "row_key", "left_anti"))
@@ -195,7 +195,8 @@ def _routes(sets: DataFrame) -> DataFrame:
 
 def _homes(routes: DataFrame, similarity: Similarity) -> DataFrame:
     """For every set with a neighbour: its ``hub``, the hub's ``n_trees``, and the ``tree`` that stores the set."""
-    holders = routes.groupBy("token").agg(F.max(F.struct("centrality", "set_no")).alias("best"), F.count("*").alias("n"))
+    most_central = F.max(F.struct("centrality", "set_no"))
+    holders = routes.groupBy("token").agg(most_central.alias("best"), F.count("*").alias("n"))
     offers = lookup(routes, holders.where(F.col("n") > 1), "token", how="inner")
     hubs = offers.groupBy("set_no", "size").agg(F.max("best")["set_no"].alias("hub"))
     homes = lookup(hubs, hubs.groupBy("hub").agg(_parts_needed(similarity).alias("n_trees")), "hub")

@@ -96,8 +96,8 @@ class Network(NamedTuple):
             d_inputs[step] = self.gates.mT @ d_gates[step].reshape(2, -1, width)
             d_cell *= keep[step]
 
-        d_embedded = d_inputs[:-1, 0, hidden:-1] + d_inputs[-2::-1, 1, hidden:-1]
-        d_embedding = [np.bincount(symbols.ravel(), row.ravel(), len(self.embedding)) for row in d_embedded.swapaxes(0, 1)]
+        d_embedded = (d_inputs[:-1, 0, hidden:-1] + d_inputs[-2::-1, 1, hidden:-1]).swapaxes(0, 1)
+        d_embedding = [np.bincount(symbols.ravel(), row.ravel(), len(self.embedding)) for row in d_embedded]
         return loss, Network(
             np.column_stack(d_embedding),
             (d_gates.reshape(length, 2, -1, width) @ inputs.mT).sum(axis=0),
@@ -133,7 +133,9 @@ def viterbi(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     return tags[:-1]
 
 
-def _crf_gradient(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _crf_gradient(
+    scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
     """The loss, and expected minus observed counts of tags and transitions, by the scaled forward-backward method."""
     shifted = scores.astype(np.float64) - scores.max(axis=1, keepdims=True)
     odds, moves = np.exp(shifted), np.exp(transitions.astype(np.float64))

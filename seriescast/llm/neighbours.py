@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -45,7 +45,8 @@ def nearest_neighbours(
         raise ValueError("relaxation must be at least 1")
     ship_library(vectors.sparkSession)
     vectors, queries = _usable(vectors), _usable(queries)
-    n_shards, n_blocks = max(1, math.ceil(vectors.count() / shard_rows)), max(1, math.ceil(queries.count() / block_rows))
+    n_shards = max(1, math.ceil(vectors.count() / shard_rows))
+    n_blocks = max(1, math.ceil(queries.count() / block_rows))
     found_schema, tasks = to_arrow_schema(_FOUND), task_count(vectors)
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
@@ -58,12 +59,13 @@ def nearest_neighbours(
         filled = best.scores > -np.inf
         return pa.table([query_ids[filled.nonzero()[0]], best.ids[filled], best.scores[filled]], schema=found_schema)
 
-    def tiled(rows: DataFrame, shard: Column, block: Column):
+    def tiled(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
         tile = ["dimensions", "shard", "block"]
         rows = rows.distinct().withColumns({"dimensions": F.size("embedding"), "shard": shard, "block": block})
         return rows.repartition(tasks, *tile).groupBy(*tile)
 
-    shards, blocks = tiled(vectors, _one_of(n_shards), _all(n_blocks)), tiled(queries, _all(n_shards), _one_of(n_blocks))
+    shards = tiled(vectors, _one_of(n_shards), _all(n_blocks))
+    blocks = tiled(queries, _all(n_shards), _one_of(n_blocks))
     found = shards.cogroup(blocks).applyInArrow(search, _FOUND).repartition("query_id")
     pairs = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -79,7 +81,7 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 def _usable(rows: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
-    return rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("embedding")).where(usable)
+    return rows.select(F.col("vec_id").cast("long"), "embedding").toDF("vec_id", "embedding").where(usable)
 
 
 def _one_of(count: int) -> Column:

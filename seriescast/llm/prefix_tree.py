@@ -80,7 +80,8 @@ class PrefixTree:
             overlap = overlap + holds[node.edge].sum(axis=0, dtype=np.int16)[live]
             probe_rest = ends[live] - keys.searchsorted(live * width + node.edge[-1], "right")
             at_best = overlap + np.minimum(probe_rest, node.longest - node.depth)
-            hopeful = 100 * at_best >= percent * (sizes[live] + np.maximum(node.shortest - at_best, node.depth - overlap))
+            least_union = sizes[live] + np.maximum(node.shortest - at_best, node.depth - overlap)
+            hopeful = 100 * at_best >= percent * least_union
             live, overlap = live[hopeful], overlap[hopeful]
             if not len(live):
                 continue

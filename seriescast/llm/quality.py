@@ -112,7 +112,7 @@ def thresholds(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
     levels = quartiles("of_group", "group", "language", "signal")
     levels = lookup(levels, quartiles("of_language", "language", "signal"), "language", "signal")
     levels = lookup(levels, quartiles("of_corpus", "signal"), "signal")
-    large_enough = [F.when(F.col(level).n >= rules.min_group_docs, F.col(level)) for level in ("of_group", "of_language")]
+    large_enough = [F.when(level.n >= rules.min_group_docs, level) for level in map(F.col, ("of_group", "of_language"))]
     chosen = F.coalesce(*large_enough, "of_corpus")
 
     def setting(field: str) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -87,8 +88,8 @@ class Tagger:
     def _spans(self, tags: np.ndarray) -> list[Span]:
         if not tags.any():
             return []
-        changes = np.flatnonzero(np.diff(tags, prepend=0, append=0)).tolist()
-        return [Span(self.kinds[tags[start] - 1], start, end) for start, end in zip(changes, changes[1:]) if tags[start]]
+        runs = pairwise(np.flatnonzero(np.diff(tags, prepend=0, append=0)).tolist())
+        return [Span(self.kinds[tags[start] - 1], start, end) for start, end in runs if tags[start]]
 
 
 def _batches(

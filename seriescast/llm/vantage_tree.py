@@ -90,7 +90,7 @@ class Search:
         return self.scores[queries, -1] / self._scale[queries]
 
     def _compare(self, leaf: np.ndarray, queries: np.ndarray) -> None:
-        """A matrix product picks the contenders. Their scores are then summed in a fixed order, so equal vectors tie."""
+        """A matrix product picks the contenders. Their scores are summed in one order, so equal vectors tie."""
         tree = self._tree
         self.n_compared[queries] += len(leaf)
         cosines = self._directions[queries] @ tree.points[leaf, :-1].T

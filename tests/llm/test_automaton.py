@@ -25,7 +25,7 @@ def leftmost_longest(pattern: str, text: str) -> list[tuple]:
 
 def test_all_rules_find_their_leftmost_longest_matches_in_one_scan():
     draw = random.Random(0)
-    texts = ["".join(draw.choices("aabbc 1é\U0001f326", k=draw.randrange(25))) for _ in range(300)]
+    texts = ["".join(draw.choices("aabbc 1\u00e9\U0001f326", k=draw.randrange(25))) for _ in range(300)]
     found = Scanner([Rule(pattern, pattern) for pattern in PATTERNS]).scan(Texts.of(pa.array(texts)))
     assert found == [[span for pattern in PATTERNS for span in leftmost_longest(pattern, text)] for text in texts]
 
@@ -40,7 +40,7 @@ def test_equivalent_patterns_give_the_same_minimal_automaton():
     assert len(plain.transitions) == len(roundabout.transitions) == 5
 
 
-@pytest.mark.parametrize("pattern", ["^a", r"a\b", "(?=a)b", "a+?", r"(a)\1", "(a", "a)", "a*", "[é]"])
+@pytest.mark.parametrize("pattern", ["^a", r"a\b", "(?=a)b", "a+?", r"(a)\1", "(a", "a)", "a*", "[\u00e9]"])
 def test_what_an_automaton_cannot_do_is_refused(pattern):
     with pytest.raises(ValueError):
         Scanner([Rule("", pattern)])

@@ -54,7 +54,12 @@ def test_a_later_window_repeats_the_system_turn_and_masks_its_history(spark):
     windows = parse_windows(format_conversations(turns, budget=25, history_turns=1, count_tokens=F.length))
     first, second = values(windows, "first_turn", "n_tokens", "n_repeated", "targets", "text")
     assert (first[:4], second[:4]) == ((0, 25, 0, ["b", "<"]), (5, 20, 2, ["f"]))
-    assert second[4] == "<turn system>S</turn>\n<turn assistant>&lt;</turn>\n<turn user>e</turn>\n<turn assistant>f</turn>\n"
+    assert second[4].splitlines() == [
+        "<turn system>S</turn>",
+        "<turn assistant>&lt;</turn>",
+        "<turn user>e</turn>",
+        "<turn assistant>f</turn>",
+    ]
 
 
 def test_a_long_conversation_stays_within_the_budget_and_teaches_each_answer_once(cluster):
@@ -62,7 +67,8 @@ def test_a_long_conversation_stays_within_the_budget_and_teaches_each_answer_onc
     texts = [f"{turn}:".ljust(draw.choice([8, 8, 20, 45, 70, 130]), "x") for turn in range(1, 5000)]
     spoken = [("system", "rules"), *((("user", "assistant")[place % 2], text) for place, text in enumerate(texts))]
     turns = table(cluster, TURNS, [(1, turn, *said) for turn, said in enumerate(spoken)])
-    windows = parse_windows(format_conversations(turns, budget=120, count_tokens=F.length)).orderBy("first_turn").collect()
+    formatted = format_conversations(turns, budget=120, count_tokens=F.length)
+    windows = parse_windows(formatted).orderBy("first_turn").collect()
     assert [tuple(turn) for window in windows for turn in window.turns] == spoken
     assert [target for window in windows for target in window.targets] == texts[1::2]
     for window in windows[1:]:
@@ -72,7 +78,8 @@ def test_a_long_conversation_stays_within_the_budget_and_teaches_each_answer_onc
         assert window.n_tokens == sum(len(text) + TURN_OVERHEAD for _, text in shown)
         assert window.n_tokens <= 120 or len(shown) == 2
         next_older = window.first_turn - len(history) - 1
-        assert len(history) == 2 or next_older == 0 or window.n_tokens + len(spoken[next_older][1]) + TURN_OVERHEAD > 120
+        if len(history) < 2 and next_older > 0:
+            assert window.n_tokens + len(spoken[next_older][1]) + TURN_OVERHEAD > 120
 
 
 def test_no_rows_give_none(spark):

@@ -12,7 +12,6 @@ from seriescast.llm import queries
 from seriescast.llm.curriculum import in_training_order, plan_mix, rotating_schedules
 from seriescast.schemas import DOUBLE, STRING, schema
 from tests.llm.builders import ODD_TEXTS, documents, prose, table, with_clashing_columns, words_of
-from tests.support import values
 
 SCHEDULES = schema(source=STRING, weights=ArrayType(DOUBLE))
 
@@ -52,10 +51,10 @@ def test_the_query_meets_every_target_in_training_order(spark, corpus_dir, corpu
 
 
 def test_odd_rows_get_the_same_plan_however_they_are_partitioned(spark, cluster):
-    sources = [None, "", "B", "a", "Ａ", "\U0001f326"]
+    sources = [None, "", "B", "a", "\uff21", "\U0001f326"]
     rows = [(doc_id, prose(doc_id, 10 + 40 * (doc_id % 6)), "en", sources[doc_id % 6]) for doc_id in range(120)]
-    rows += [(None, text, "en", "odd") for text in ODD_TEXTS] + [(7, None, "en", "silent"), (7, "w " * 100_000, "en", "a")]
-    rows += rows[:20]
+    rows += [(None, text, "en", "odd") for text in ODD_TEXTS]
+    rows += [(7, None, "en", "silent"), (7, "w " * 100_000, "en", "a"), *rows[:20]]
     plans = []
     for docs in documents(spark, rows), documents(cluster, rows[::-1]).repartition(7):
         docs = with_clashing_columns(docs, "target", "weights", "origin")

@@ -37,8 +37,12 @@ PLAIN_RULES = {
 
 
 def plain_spans(text: str | None) -> list[tuple]:
-    matches = [(kind, match) for kind, (pattern, _) in PLAIN_RULES.items() for match in re.finditer(pattern, text or "")]
-    return [(kind, *match.span()) for kind, match in matches if PLAIN_RULES[kind][1](match[0])]
+    return [
+        (kind, *match.span())
+        for kind, (pattern, check) in PLAIN_RULES.items()
+        for match in re.finditer(pattern, text or "")
+        if check(match[0])
+    ]
 
 
 def tagged(tagger: Tagger, texts: list[str]) -> list[list]:
@@ -125,7 +129,7 @@ def test_the_query_keeps_the_patterns_spans_adds_unchecked_cards_and_leaves_clea
         text, base = corpus[doc_id], ["{}:{}:{}".format(*span) for span in plain_spans(corpus[doc_id])]
         assert counts == [sum(span.startswith(kind) for span in base) for kind in PLAIN_RULES]
         assert digest == hashlib.sha256(",".join(base).encode()).hexdigest()
-        cards = {"card:{}:{}".format(*match.span()) for match in re.finditer(r"(?<![\d ]) ?\b\d{16}\b", text)}
+        cards = re.findall(r"\b\d{16}\b", text)
         found = listed.split(",") if listed else []
         assert [span for span in found if span in base] == base
         assert len(found) - len(base) == len(cards) - counts[2]
@@ -134,7 +138,7 @@ def test_the_query_keeps_the_patterns_spans_adds_unchecked_cards_and_leaves_clea
 
 
 def test_tangled_odd_and_long_texts_match_the_plain_patterns(spark, tagger):
-    parts = ["4111 1111", "1111", "0", "1.2", ".255", ".0256", "+1", "x@y", ".org", "a_b", *" -()@\né"]
+    parts = ["4111 1111", "1111", "0", "1.2", ".255", ".0256", "+1", "x@y", ".org", "a_b", *" -()@\n\u00e9"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(3000)]
     texts += [*ODD_TEXTS, "a@b.c_x@d.e", prose(0, 400_000) + " last@example.org"]
@@ -147,7 +151,8 @@ def test_tangled_odd_and_long_texts_match_the_plain_patterns(spark, tagger):
 def test_both_kinds_of_span_are_redacted_in_every_copy(spark, tagger):
     text = "ring the desk on (202) 555-0143 or write to nobody@example.org before 2031-05-17 at the latest"
     found = find_personal_data(documents(spark, [(None, text)] * 2), tagger, redact=True)
-    assert values(found, "redacted") == [("ring the desk on [PHONE] or write to [EMAIL] before 2031-05-17 at the latest",)] * 2
+    expected = "ring the desk on [PHONE] or write to [EMAIL] before 2031-05-17 at the latest"
+    assert values(found, "redacted") == [(expected,)] * 2
 
 
 def test_no_rows_give_none_but_still_examples_to_train_on(spark, tagger):

@@ -13,7 +13,8 @@ from seriescast.llm.texts import Texts
 from seriescast.llm.tokenizer import Encoder
 from tests.llm.builders import ODD_TEXTS, ids_of, tokenizer_path
 
-PARTS = [*"  \n\n\t\r\x0b\x1c\x85\xa0 　​́'.,@[`{0a7Zé中\U0001f326", "'s", "'ll", " the", "ing"]
+PARTS = [*"  \n\n\t\r\x0b\x1c\x85\xa0\u2003\u3000\u200b\u0301'.,@[`{0a7Z\u00e9\u4e2d\U0001f326"]
+PARTS += ["'s", "'ll", " the", "ing"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
