@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import sys
 from functools import cache, lru_cache
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,14 +13,15 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from seriescast.llm.texts import Texts, cut, numbered, offsets_of
 
 # A worker remembers the ids of at most so many words, of at most so many bytes each.
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 600_000
 _REMEMBERED_WORD_BYTES = 40
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 64
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -39,8 +41,8 @@ class Encoder:
 
     The spelling of a special token inside a text is ordinary text, so that no document can forge a boundary.
 
-    A plain byte-level tokenizer never merges a word with the white space after it. Its texts are therefore cut
-    there, and only words not seen before are passed to it. Any other tokenizer gets whole texts.
+    A plain byte-level tokenizer never merges a word with the white space or punctuation after it. Its texts are
+    therefore cut there, and only words not seen before are passed to it. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -50,13 +52,16 @@ class Encoder:
         self._tokenizer.no_padding()
         self._by_word = _encodes_words_alone(self._tokenizer)
         self._remembered: dict[bytes, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the offsets of the texts among them."""
         is_bound = np.zeros(len(texts.data) + 1, bool)
         is_bound[texts.offsets] = True
         if self._by_word:
-            is_bound[_word_ends(texts)] = True
+            is_bound[1:-1] |= _ends_word(texts)
         bounds = np.flatnonzero(is_bound)
         indexes, distinct = numbered(cut(texts.data, bounds))
         encoded = Texts.of(self._packed_ids(distinct).take(indexes))
@@ -66,34 +71,60 @@ class Encoder:
     def _packed_ids(self, distinct: pa.Array) -> pa.Array:
         words = distinct.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._remembered.get, words))
-        unknown = [index for index, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            indexes = unknown[first : first + _WORDS_PER_CALL]
-            spelled = [words[index].decode(errors="replace") for index in indexes]
-            for index, encoding in zip(indexes, self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)):
-                packed[index] = np.array(encoding.ids, "<i4").tobytes()
-                if len(self._remembered) < _REMEMBERED_WORDS and len(words[index]) <= _REMEMBERED_WORD_BYTES:
-                    self._remembered[words[index]] = packed[index]
+        unknown = {index: words[index].decode(errors="replace") for index, ids in enumerate(packed) if ids is None}
+        plain = [index for index, word in unknown.items() if self._by_word and _keeps_apart(word)]
+        for index, ids in zip(plain, self._encode_together([unknown.pop(index) for index in plain])):
+            packed[index] = ids
+        for index, word in unknown.items():
+            packed[index] = np.array(self._ids(word), "<i4").tobytes()
+        learned = ((words[i], packed[i]) for i in [*unknown, *plain] if len(words[i]) <= _REMEMBERED_WORD_BYTES)
+        self._remembered.update(islice(learned, _REMEMBERED_WORDS - len(self._remembered)))
         return pa.array(packed, pa.large_binary())
 
+    def _encode_together(self, words: list[str]) -> list[bytes]:
+        """A call costs as much as a word, so many words go in one, and the tokens' lengths tell them apart again."""
+        found: list[int] = []
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            found += self._ids("".join(words[first : first + _WORDS_PER_CALL]))
+        ids = np.array(found, "<i4")
+        bounds = offsets_of(self._token_bytes[ids]).searchsorted(offsets_of([len(word.encode()) for word in words]))
+        content = ids.tobytes()
+        return [content[start:end] for start, end in pairwise((4 * bounds).tolist())]
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
 
 def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     return (
         isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
-        and not getattr(tokenizer.model, "dropout", None)
+        and isinstance(model, BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and all(model.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )
 
 
-def _word_ends(texts: Texts) -> np.ndarray:
-    """Places where ASCII white space follows a character that is surely no white space of any script."""
-    space = texts.is_space()
-    ends = np.flatnonzero(space[2:] & (texts.data[1:-1] > 0x20)) + 2
-    return ends[~_ends_wide_space()[texts.data[ends - 2], texts.data[ends - 1]]]
+def _keeps_apart(word: str) -> bool:
+    """Whether a word is encoded alike when it stands alone and between others of this kind."""
+    return word.startswith((" ", "\n")) and not word[-1].isspace()
+
+
+def _ends_word(texts: Texts) -> np.ndarray:
+    """Marks, among all bytes but the last, those after which no token can go on.
+
+    They are ASCII letters before other ASCII characters, and the ends of visible characters before ASCII white space.
+    """
+    data = texts.data
+    is_letter = (data | 0x20) - ord("a") < 26
+    ends = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    before_space = np.flatnonzero(texts.is_space()[1:] & (data[:-1] > 0x20) & ~ends)
+    ends[before_space] = ~_ends_wide_space()[data[before_space - 1], data[before_space]]
+    return ends
 
 
 @cache
