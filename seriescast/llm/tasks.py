@@ -20,6 +20,7 @@ from seriescast.sources import files
 
 # Kernels make arrays of many times their input's size, so they get this much text at a time.
 _SLICE_BYTES = 2 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -46,8 +47,15 @@ def _shipped_archives(context: SparkContext) -> list[str]:
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]], result: StructType
 ) -> DataFrame:
-    """Run ``function`` on the batches of each partition. It yields lists of columns, in the order of ``result``."""
-    ship_library(rows.sparkSession)
+    """Run ``function`` on the batches of each partition. It yields lists of columns, in the order of ``result``.
+
+    A batch is held several times over, outside the executor's heap. So unless the session has its own limit on a
+    batch's bytes, it gets a small one.
+    """
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * _SLICE_BYTES)
     arrow_schema = to_arrow_schema(result)
 
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
