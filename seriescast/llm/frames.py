@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _SALTS = 32
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def row_key(*content: str) -> Column:
@@ -54,3 +58,17 @@ def with_totals_before(rows: DataFrame, key: str, block: Column, order: list, **
         name: F.col("_base")[name] + F.zeroifnull(F.sum(amount).over(earlier_rows)) for name, amount in amounts.items()
     }
     return joined.withColumns(sums).drop("_part", "_base")
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block Spark frees each action's shuffle files when it ends, not at some later garbage collection.
+
+    A chain of steps that are each written down then needs the disk space of its largest step, not of all together.
+    """
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)

@@ -3,11 +3,12 @@
 1. Documents with equal sets are folded into one.
 2. Similar sets share several of their first tokens. Those tokens are counted over the corpus, and a set that shares
    too few with anyone is finished. This settles most documents without ever moving their sets.
-3. Every other set is stored in one tree, together with those that have the same most central neighbour, the *hub*.
-   A crowded hub gets many trees of bounded size. Each tree is searched by its hub and its own sets.
-4. Where a token is still held by sets not known to be connected, all but the largest party search the other trees
-   that hold the token. So no link between two groups is missed, and a mass of near copies costs linear work.
-5. Only links that join groups leave the tasks, and connected components finish the job.
+3. All tokens of the other sets are counted. A set can meet a partner only through one of its rarest, its *routes*.
+4. Each set is stored in one tree, together with those that have the same most central neighbour, the *hub*. A
+   crowded hub gets many trees of bounded size. Each tree is searched by its hub and its own sets.
+5. Where a route is still held by sets not known to be connected, all but the largest party search the other trees
+   that it leads to. So no link between two groups is missed, and a connected crowd costs linear work.
+6. Only links that join groups leave the tasks, and connected components finish the job.
 """
 
 from __future__ import annotations
@@ -24,23 +25,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
 from seriescast.llm.components import connected_components
-from seriescast.llm.frames import row_key, salted_join, unpack_row, whole_row
+from seriescast.llm.frames import releasing_shuffles, row_key, salted_join, unpack_row, whole_row
 from seriescast.llm.prefix_tree import PrefixTree
 from seriescast.llm.shingles import set_digest, shingle_sets
 from seriescast.llm.tasks import map_batches, map_texts
-from seriescast.llm.texts import Texts, cut, offsets_of
+from seriescast.llm.texts import Texts, offsets_of
 from seriescast.operators.joins import lookup, stacked
 from seriescast.schemas import LONG, schema
 from seriescast.session import spread, task_count
 from seriescast.sources.parquet import materialize
 
+_LEAST_SURPLUS = 16
+
 _SET_COLUMNS = {
     "size": LONG,
     "digest": BinaryType(),
     "prefix_size": LONG,
     "must_share": LONG,
     "prefix": ArrayType(LONG),
-    "tokens": BinaryType(),
+    "tokens": ArrayType(LONG),
 }
 
 
@@ -74,8 +77,8 @@ class Similarity:
         return self._surplus(self.least_overlap(sizes))
 
     def _surplus(self, sizes: np.ndarray) -> np.ndarray:
-        """A prefix a third longer than needed lets a set off whose only shared text is a stock passage."""
-        return np.minimum(sizes * (100 - self.percent) // 300 + 1, self.least_overlap(sizes))
+        """A prefix that is longer than needed lets a set off whose only shared text is a stock passage."""
+        return np.minimum(sizes * (100 - self.percent) // 300 + _LEAST_SURPLUS, self.least_overlap(sizes))
 
 
 def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -101,15 +104,17 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``row_key``, ``size`` and ``leader``, the key of the first row of the group."""
     texts = spread(docs.select(row_key("text"), "text"))
     summaries = materialize(_shingled(texts, similarity, "size", "digest", "prefix_size", "must_share"))
-    distinct = summaries.where(F.col("size") > 0).groupBy("digest").agg(_first_key(), F.count("*").alias("n_rows"))
+    equal_sets = summaries.where(F.col("size") > 0).groupBy("digest", "prefix_size", "must_share")
+    distinct = equal_sets.agg(_first_key(), F.count("*").alias("n_rows"))
 
-    # Hashing the narrow side spares the texts a sort.
-    hopeful = distinct.select("row_key", _owner()).join(_owners_sharing_enough(texts, summaries, similarity), "owner")
-    chosen = texts.join(hopeful.hint("shuffle_hash"), "row_key", "left_semi").dropDuplicates(["row_key"])
-    sets = _shingled(chosen, similarity, "size", "digest", "must_share", "prefix", "tokens")
-    sets = materialize(sets.withColumn("set_no", F.monotonically_increasing_id()))
+    with releasing_shuffles(docs.sparkSession):
+        hopeful = materialize(_sharing_enough(texts, distinct, similarity))
+        # Hashing the narrow side spares the texts a sort.
+        chosen = texts.join(hopeful.hint("shuffle_hash"), "row_key").dropDuplicates(["row_key"])
+        sets = _shingled(chosen, similarity, "size", "digest", "tokens")
+        sets = materialize(sets.withColumn("set_no", F.monotonically_increasing_id()))
+        roots = connected_components(_spanning_links(sets, similarity)).toDF("set_no", "root")
 
-    roots = connected_components(_spanning_links(sets, similarity)).toDF("set_no", "root")
     linked = sets.select("set_no", "digest", "row_key").join(roots, "set_no")
     by_link = lookup(linked.drop("row_key"), linked.groupBy("root").agg(_first_key()), "root")
     leaders = stacked(by_link, distinct.where(F.col("n_rows") > 1)).groupBy("digest").agg(_first_key().alias("leader"))
@@ -121,11 +126,6 @@ def _first_key() -> Column:
     return F.min_by("row_key", F.struct(F.isnull("row_key.doc_id"), "row_key")).alias("row_key")
 
 
-def _owner() -> Column:
-    """A compact stand-in for the row key. Rows that share it are judged together, which can only keep more of them."""
-    return F.zeroifnull("row_key.doc_id").alias("owner")
-
-
 def _shingled(texts: DataFrame, similarity: Similarity, *columns: str) -> DataFrame:
     """Replace ``text`` by some facts about its set. Shingling again is cheaper than storing eight bytes per word."""
 
@@ -140,30 +140,35 @@ def _shingled(texts: DataFrame, similarity: Similarity, *columns: str) -> DataFr
             "prefix_size": prefix_sizes,
             "must_share": similarity.must_share(sizes),
             "prefix": pa.ListArray.from_arrays(offsets_of(prefix_sizes), prefixes),
-            "tokens": cut(np.concatenate(sets), offsets_of(sizes)),
+            "tokens": pa.ListArray.from_arrays(offsets_of(sizes), np.concatenate(sets)),
         }
         return [facts[name] for name in columns]
 
     return map_texts(texts, describe, schema(**{name: _SET_COLUMNS[name] for name in columns}))
 
 
-def _owners_sharing_enough(texts: DataFrame, summaries: DataFrame, similarity: Similarity) -> DataFrame:
-    """The owners that may have a partner. A token that occurs once names its owner, so one aggregation is enough."""
-    postings = _shingled(texts.select(_owner(), "text"), similarity, "prefix").select("owner", _prefix_token())
-    counted = postings.groupBy("token").agg(F.count("*").alias("n"), F.min("owner").alias("owner"))
-    private = counted.where(F.col("n") == 1).select("owner", F.lit(-1).alias("shared"))
-    tallies = stacked(private, summaries.select(_owner(), F.col("prefix_size").alias("shared"), "must_share"))
-    verdicts = tallies.groupBy("owner").agg((F.sum("shared") >= F.min("must_share")).alias("enough"))
-    return materialize(verdicts.where("enough").select("owner"))
+def _sharing_enough(texts: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``row_key`` of each distinct set that may have a partner.
 
-
-def _prefix_token() -> Column:
-    return F.explode("prefix").alias("token")
+    A token that only one set holds names that set, so one aggregation finds them all. Sets go by a short hash here,
+    and any that share it are judged together, which can only keep more of them.
+    """
+    owner = F.xxhash64("digest").alias("owner")
+    prefixes = _shingled(texts.select("text"), similarity, "digest", "prefix")
+    tokens = prefixes.select(owner, "prefix").select("owner", F.explode("prefix").alias("token")).groupBy("token")
+    private = tokens.agg(F.min("owner").alias("owner"), F.max("owner").alias("last")).where("owner = last")
+    tallies = stacked(
+        private.groupBy("owner").agg((-F.count("*")).alias("shared")),
+        distinct.select(owner, F.col("prefix_size").alias("shared"), "must_share", "row_key"),
+    )
+    enough = F.sum("shared") >= F.min("must_share")
+    verdicts = tallies.groupBy("owner").agg(enough.alias("enough"), F.collect_list("row_key").alias("keys"))
+    return verdicts.where("enough").select(F.explode("keys").alias("row_key"))
 
 
 def _spanning_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of ``set_no`` and ``party`` that connect exactly what all links connect."""
-    routes = materialize(_routes(sets))
+    routes = materialize(_routes(sets, similarity))
     homes = materialize(_homes(routes, similarity))
     members = homes.select("hub", "tree", "set_no", F.lit(True).alias("is_member"))
 
@@ -171,61 +176,73 @@ def _spanning_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     at_home = members.union(hubs).groupBy("hub", "tree", "set_no").agg(F.bool_or("is_member").alias("is_member"))
     parties = materialize(_search_trees(at_home.withColumn("visit", F.lit(0)), sets, similarity, at_home=True))
 
-    visitors = materialize(_visitors(routes, homes, parties))
+    visitors = materialize(_visitors(routes, homes, parties, similarity))
     visits = visitors.groupBy("hub", "tree").agg(_parts_needed(similarity).alias("n_visits"))
     guests = lookup(visitors, visits, "hub", "tree").withColumn("visit", F.pmod(F.hash("set_no"), "n_visits"))
-    hosts = members.join(visits, ["hub", "tree"]).withColumn("visit", _each_below("n_visits"))
+    hosts = members.join(visits, ["hub", "tree"])
+    hosts = hosts.withColumn("visit", F.explode(F.sequence(F.lit(0), F.col("n_visits") - 1)))
     abroad = stacked(hosts, guests.withColumn("is_member", F.lit(False)))
     return parties.union(materialize(_search_trees(abroad, sets, similarity, at_home=False)))
 
 
-def _routes(sets: DataFrame) -> DataFrame:
-    """The tokens by which each set finds its partners, and its ``centrality``: how common its prefix is on average.
+def _routes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The tokens that can be the rarest one that a set shares with a partner.
 
-    Partners have ``must_share`` prefix tokens in common, so both can drop one fewer than that of their commonest
-    and still keep the rarest token that they share.
+    ``reach`` counts the token and the set's commoner ones, which bounds the overlap in that case. ``centrality`` is
+    the mean count of the set's tokens.
     """
-    postings = sets.select("set_no", "size", "must_share", F.size("prefix").alias("prefix_size"), _prefix_token())
+    postings = sets.select("set_no", "size", F.explode("tokens").alias("token"))
     shared = lookup(postings, postings.groupBy("token").count().where(F.col("count") > 1), "token", how="inner")
-    own = Window.partitionBy("set_no")
-    commonness = F.row_number().over(own.orderBy(F.desc("count"), "token"))
-    ranked = shared.withColumns({"rank": commonness, "centrality": F.sum("count").over(own) / F.col("prefix_size")})
-    return ranked.where(F.col("rank") >= F.col("must_share")).select("token", "set_no", "size", "centrality")
+    own = Window.partitionBy("set_no").orderBy(F.desc("count"), "token")
+    total = F.sum("count").over(own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    ranked = shared.withColumns({"reach": F.row_number().over(own).cast("long"), "centrality": total / F.col("size")})
+    return ranked.where(100 * F.col("reach") >= similarity.percent * F.col("size")).drop("count")
+
+
+def _may_link(reach: Column, similarity: Similarity) -> Column:
+    """Whether so large an overlap would do between a set of ``size`` tokens and one of ``least_size``."""
+    return 100 * reach >= similarity.percent * (F.col("size") + F.col("least_size") - reach)
 
 
 def _homes(routes: DataFrame, similarity: Similarity) -> DataFrame:
-    """For every set with a neighbour: its ``hub``, the hub's ``n_trees``, and the ``tree`` that stores the set."""
-    most_central = F.max(F.struct("centrality", "set_no"))
-    holders = routes.groupBy("token").agg(most_central.alias("best"), F.count("*").alias("n"))
+    """For every set with a neighbour: its ``hub``, and which ``tree`` of that hub stores it."""
+    holders = routes.groupBy("token").agg(
+        F.max(F.struct("centrality", "set_no")).alias("most_central"),
+        F.min("size").alias("least_size"),
+        F.count("*").alias("n"),
+    )
     offers = lookup(routes, holders.where(F.col("n") > 1), "token", how="inner")
-    hubs = offers.groupBy("set_no", "size").agg(F.max("best")["set_no"].alias("hub"))
+    offers = offers.where(_may_link(F.col("reach"), similarity))
+    hubs = offers.groupBy("set_no", "size").agg(F.max("most_central")["set_no"].alias("hub"))
     homes = lookup(hubs, hubs.groupBy("hub").agg(_parts_needed(similarity).alias("n_trees")), "hub")
-    return homes.select("set_no", "hub", "n_trees", F.pmod(F.xxhash64("set_no"), "n_trees").alias("tree"))
+    return homes.select("set_no", "hub", F.pmod(F.xxhash64("set_no"), "n_trees").alias("tree"))
 
 
-def _visitors(routes: DataFrame, homes: DataFrame, parties: DataFrame) -> DataFrame:
-    """The sets that must search a ``tree`` of a ``hub`` other than their own tree, once however many tokens say so."""
+def _visitors(routes: DataFrame, homes: DataFrame, parties: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets that must search a ``tree`` of a ``hub`` besides their own, once however many routes lead there."""
     places = homes.join(parties, "set_no", "left").withColumn("party", F.coalesce("party", "set_no"))
     holders = materialize(routes.drop("centrality").join(places, "set_no"))
-    tokens = holders.groupBy("token", "party").count().groupBy("token")
-    tokens = tokens.agg(F.max(F.struct("count", "party"))["party"].alias("largest"), F.count("*").alias("n_parties"))
+    by_party = holders.groupBy("token", "party").agg(F.count("*").alias("n"), F.min("size").alias("size"))
+    tokens = by_party.groupBy("token").agg(
+        F.max(F.struct("n", "party"))["party"].alias("largest"),
+        F.min("size").alias("least_size"),
+        F.count("*").alias("n_parties"),
+    )
     contested = lookup(holders, tokens.where(F.col("n_parties") > 1), "token", how="inner")
+    contested = materialize(contested.where(_may_link(F.col("reach"), similarity)))
 
-    directory = contested.select("token", "hub", "n_trees").distinct()
+    bounds = F.min("size").alias("least_size"), F.max("reach").alias("best_reach")
+    directory = contested.groupBy("token", "hub", "tree").agg(*bounds)
     outsiders = contested.where(F.col("party") != F.col("largest"))
-    outsiders = outsiders.select("token", "set_no", "size", F.struct("hub", "tree").alias("home"))
-    wanted = outsiders.join(directory, "token").drop("token").distinct().withColumn("tree", _each_below("n_trees"))
-    return wanted.where(F.struct("hub", "tree") != F.col("home")).select("hub", "tree", "set_no", "size")
+    outsiders = outsiders.select("token", "set_no", "size", "reach", F.struct("hub", "tree").alias("home"))
+    worthwhile = _may_link(F.least("reach", "best_reach"), similarity) & (F.struct("hub", "tree") != F.col("home"))
+    return outsiders.join(directory, "token").where(worthwhile).select("hub", "tree", "set_no", "size").distinct()
 
 
 def _parts_needed(similarity: Similarity) -> Column:
     return F.ceil(F.greatest(F.count("*") / similarity.tree_sets, F.sum("size") / similarity.tree_tokens))
 
 
-def _each_below(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-
 class _Seat(NamedTuple):
     """A set's place in one search of one tree: stored in it, or only searching it."""
 
@@ -241,8 +258,9 @@ def _search_trees(seats: DataFrame, sets: DataFrame, similarity: Similarity, at_
 
     def read_seats(batches: Iterator[pa.RecordBatch]) -> Iterator[_Seat]:
         for batch in batches:
-            for *key, set_no, is_member, tokens in zip(*batch.to_pydict().values()):
-                yield _Seat(tuple(key), set_no, is_member, np.frombuffer(tokens, np.int64))
+            labels = zip(*batch.drop_columns("tokens").to_pydict().values())
+            for (*key, set_no, is_member), tokens in zip(labels, batch["tokens"]):
+                yield _Seat(tuple(key), set_no, is_member, tokens.values.to_numpy())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         searches = groupby(read_seats(batches), key=lambda seat: seat.search)
