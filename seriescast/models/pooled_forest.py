@@ -1,27 +1,22 @@
-"""One random forest for all locations, fitted with MLlib on the base features.
-
-MLlib visits every row once per tree and level. Training rows are therefore dealt, by a hash of their key, to
-several groves, each a distributed MLlib fit of an equal share of the trees. Every row is used and the forest is the
-mean of all trees, at a fraction of the work (Chawla et al., "Learning Ensembles from Bites", JMLR 5, 2004).
-"""
+"""One random forest for all locations: a single distributed MLlib fit on the base features of all training rows."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriescast.functions.numbers import round_forecast
 from seriescast.operators.features import BASE_FEATURES, with_features
-from seriescast.session import concurrently, spread
+from seriescast.session import task_count
 from seriescast.sources.parquet import materialize
 
-_ASKED = -1
+# Stands in for an infinite feature, which MLlib refuses. Trees only compare, so any value beyond all real ones will do.
+_HUGE = 1e30
 
 
 @dataclass(frozen=True)
@@ -29,18 +24,22 @@ class PooledSettings:
     """The pooled forest's shape. Trees and depth bound the model that is sent to executors, whatever the data."""
 
     trees: int = 300
-    seed: int = 42
     max_depth: int = 7
+    seed: int = 42
     max_bins: int = 64
     feature_share: float = 0.5
     min_leaf_rows: int = 5
-    max_groves: int = 15
-    min_grove_rows: int = 1000
 
-    def groves_for(self, rows: int) -> int:
-        """The most groves that share trees and hash buckets evenly and still have enough rows each."""
-        counts = range(1, min(self.max_groves, max(1, rows // self.min_grove_rows)) + 1)
-        return max(count for count in counts if self.trees % count == 0 and self.max_groves % count == 0)
+    def learner(self) -> RandomForestRegressor:
+        """An MLlib learner of this shape."""
+        return RandomForestRegressor(
+            numTrees=self.trees,
+            seed=self.seed,
+            maxDepth=self.max_depth,
+            maxBins=self.max_bins,
+            featureSubsetStrategy=str(self.feature_share),
+            minInstancesPerNode=self.min_leaf_rows,
+        )
 
 
 STANDARD_POOL = PooledSettings()
@@ -72,42 +71,30 @@ def _fit_and_predict(features: DataFrame, is_asked: Column, settings: PooledSett
     """Predict the asked rows from the training rows that are not asked; no rows if there are none of those.
 
     MLlib draws its samples by row position, so the rows are written down first: a task that is run again after
-    an executor is lost then draws the same sample.
+    an executor is lost then draws the same sample. They are written in order of temperature, so that neighbouring
+    rows take the same branches and the statistics being updated stay in the processor's cache.
+
+    No row is left out. An infinite target counts as the greatest or least finite one, or as 0 if there is none.
     """
-    bucket = F.when(is_asked, _ASKED).otherwise(F.pmod(F.xxhash64("location", "date"), settings.max_groves))
-    # MLlib refuses a whole fit over one infinite value, so a row that has one cannot be learned from.
-    is_finite = F.abs(sum(map(F.col, BASE_FEATURES), F.col("target"))) < float("inf")
-    dealt = (
-        features.where(is_asked | (F.col("is_training") & is_finite))
-        .select("location", "date", *BASE_FEATURES, "target", bucket.alias("bucket"))
-        .hint("rebalance", "bucket")
-        .sortWithinPartitions("bucket", "date", "location")
-    )
-    rows = materialize(dealt, partition_by="bucket").withColumn("features", array_to_vector(F.array(*BASE_FEATURES)))
-    training, asked = rows.where(F.col("bucket") != _ASKED), rows.where(F.col("bucket") == _ASKED)
-    n_train, typical = training.agg(F.count("*"), F.round(F.avg("target"), 3)).first()
-    asked = spread(asked).withColumn("n_train", F.lit(n_train).cast("long"))
+    used = features.where(is_asked | F.col("is_training"))
+    used = used.select("location", "date", *BASE_FEATURES, "target", is_asked.alias("is_asked"))
+    dealt = used.repartition(task_count(used), "location", "date")
+    inputs = F.array(*(_clamped(name, -_HUGE, _HUGE) for name in BASE_FEATURES))
+    rows = materialize(dealt.sortWithinPartitions("temperature_c", "date", "location"))
+    rows = rows.withColumn("features", array_to_vector(inputs))
+    training, asked = rows.where("NOT is_asked"), rows.where("is_asked")
+
+    finite = F.when(F.abs("target") < _HUGE, F.col("target"))
+    summary = map(F.zeroifnull, (F.min(finite), F.round(F.avg(finite), 3), F.max(finite)))
+    n_train, least, typical, greatest = training.agg(F.count("*"), *summary).first()
+    asked = asked.withColumn("n_train", F.lit(n_train).cast("long"))
     if not n_train:
         return asked.withColumn("predicted_temp_c", F.lit(None).cast("double")).limit(0)
 
     # A tree whose sample came out empty predicts 0, so targets are measured from their mean.
-    training = training.withColumn("label", F.col("target") - typical)
-    count = settings.groves_for(n_train)
-    groves = concurrently(rows.sparkSession, *(partial(_fit_grove, training, i, count, settings) for i in range(count)))
-    for grove in groves:
-        asked = grove.transform(asked)
-    mean = sum(F.col(grove.getPredictionCol()) for grove in groves) / count
-    return asked.withColumn("predicted_temp_c", round_forecast(typical + mean))
-
-
-def _fit_grove(training: DataFrame, index: int, count: int, settings: PooledSettings) -> RandomForestRegressionModel:
-    learner = RandomForestRegressor(
-        predictionCol=f"grove_{index}",
-        numTrees=settings.trees // count,
-        seed=settings.seed + index,
-        maxDepth=settings.max_depth,
-        maxBins=settings.max_bins,
-        featureSubsetStrategy=str(settings.feature_share),
-        minInstancesPerNode=settings.min_leaf_rows,
-    )
-    return learner.fit(training.where(F.col("bucket") % count == index))
+    forest = settings.learner().fit(training.withColumn("label", _clamped("target", least, greatest) - typical))
+    return forest.transform(asked).withColumn("predicted_temp_c", round_forecast(typical + F.col("prediction")))
+
+
+def _clamped(name: str, least: float, greatest: float) -> Column:
+    return F.least(F.greatest(name, F.lit(least)), F.lit(greatest))
