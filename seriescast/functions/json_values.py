@@ -15,7 +15,11 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> D
     ends with the text's own checksum, which the parser reaches only by way of one well-formed value. Where a
     member does not fit ``fields`` the parser skips ahead and may hide a syntax error, so those few rows are
     checked by a second parse that converts nothing.
+
+    JSON may repeat a key, but Spark then drops the whole ``VARIANT`` unless the session allows it. There is no
+    option for one call, so this turns the setting on in the session of ``rows``.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text)
     document = F.concat(F.lit('{"items":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
     parsed = F.from_json(document, f"items array<struct<{fields}>>, seal bigint, misfit string", _STRICT)
