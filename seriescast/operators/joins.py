@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A key with this many rows is hot. At most so many hot keys are handled apart, which bounds their broadcast.
-_HOT_KEY_ROWS = 100_000
+_HOT_KEY_ROWS = 20_000
 _MOST_HOT_KEYS = 1000
 
 
@@ -32,16 +32,19 @@ def lookup_copies(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     """A left :func:`lookup` for rows of which any share may be exact copies.
 
     The keys are counted first. Rows of the hottest keys are not shuffled at all: their few matches are broadcast to
-    where they lie. All other rows take the usual way.
+    where they lie. Unless further hot keys remain, the other rows are joined on the plain keys, which reuses any
+    partitioning that ``table`` already has.
     """
     key_hash = F.xxhash64(*keys)
     counts = rows.groupBy(key_hash.alias("hash")).count().where(F.col("count") >= _HOT_KEY_ROWS)
     hottest = [row.hash for row in counts.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS).collect()]
     if not hottest:
-        return lookup(rows, table, *keys)
+        return rows.join(table, list(keys), "left")
     is_hot = key_hash.isin(hottest)
     in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), list(keys), "left")
-    return lookup(rows.where(~is_hot), table, *keys).unionByName(in_place)
+    if len(hottest) == _MOST_HOT_KEYS:
+        return lookup(rows.where(~is_hot), table, *keys).unionByName(in_place)
+    return rows.where(~is_hot).join(table, list(keys), "left").unionByName(in_place)
 
 
 def ordered(rows: DataFrame, *keys: str) -> DataFrame:
