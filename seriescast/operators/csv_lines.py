@@ -60,7 +60,8 @@ def check_lines(lines: DataFrame, layout: CsvFormat) -> DataFrame:
     """One row per non-empty line after a header, with its typed values and ``reason``, null if it is accepted.
 
     Each numbered line carries what :func:`with_header` found for its file, so fields bind by name: absent columns
-    are null and extra ones are ignored. Only rejects keep their text.
+    are null and extra ones are ignored. ``missing_columns`` names the absent numeric ones. Only rejects keep
+    their text.
     """
     records = lines.where("line_no > 1 AND line != ''").withColumn("fields", split_fields(F.col("line")))
     texts = {name: unquote(F.get("fields", F.col("places")[i])) for i, name in enumerate(layout.columns.names)}
@@ -75,7 +76,10 @@ def check_lines(lines: DataFrame, layout: CsvFormat) -> DataFrame:
     # Exploding a one-element array stops a later filter on the reason from being rewritten into a second parse.
     judged = records.withColumns(texts).withColumns(values).withColumn("reason", F.explode(F.array(reason)))
     rejected_text = F.when(is_rejected(), F.col("line")).alias("line")
-    return judged.select("file_id", "file_name", "line_no", rejected_text, *layout.columns.names, "reason")
+    numeric = {column.name: i for i, column in enumerate(layout.columns) if column.dataType == DOUBLE}
+    missing = F.concat_ws(",", *(F.when(F.col("places")[i] < 0, name) for name, i in numeric.items()))
+    facts = [missing.alias("missing_columns"), "reason"]
+    return judged.select("file_id", "file_name", "line_no", rejected_text, *layout.columns.names, *facts)
 
 
 def _header_names(text: str) -> Column:

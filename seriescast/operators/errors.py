@@ -142,9 +142,9 @@ def by_target_date(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
-def backtest_scores(predictions: DataFrame) -> DataFrame:
-    """One row: the mean absolute error of held-out predictions, and that of repeating the day's temperature."""
-    return predictions.agg(
+def backtest_scores(predictions: DataFrame, *keys: str) -> DataFrame:
+    """Per key, or overall: the mean absolute error of held-out predictions, and of repeating the day's temperature."""
+    return predictions.groupBy(*keys).agg(
         F.count("*").alias("n_examples"),
         F.avg(F.abs(F.col("predicted_temp_c") - F.col("target"))).alias("model_mae"),
         F.avg(F.abs(F.col("temperature_c") - F.col("target"))).alias("naive_mae"),

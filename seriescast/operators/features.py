@@ -5,6 +5,7 @@ Offsets count rows, not days: a lag or a target steps over missed days.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 from operator import add, and_
 
@@ -69,22 +70,39 @@ def newest_rows(features: DataFrame) -> DataFrame:
     return features.where(F.col("next_date").isNull())
 
 
+def with_missing_columns(daily: DataFrame, absent: Collection[str]) -> DataFrame:
+    """Add ``missing_columns``: the measures, joined by commas, that a row lacks and that its log had no column for."""
+    names = [F.when(F.col(name).isNull(), name) for name in MEASURES if name in absent]
+    return daily.withColumn("missing_columns", F.concat_ws(",", *names))
+
+
 def with_readiness(daily: DataFrame, min_days: int = MIN_DAYS, min_training_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
     """Add the features, and ``n_days``, ``n_train`` and ``status`` as they were while each row was the newest.
 
     The status names the first reason not to forecast from the row, or is 'ok'. A row's own target still lay in the
     future then, so only earlier rows count for training. One pass thus answers for any number of past run dates.
+
+    ``missing_columns`` names the measures that the location's history began without, as told by the column of that
+    name or else by the columns that ``daily`` lacks. They are the reason given until newer, complete readings make
+    enough training rows.
     """
-    before = series().rowsBetween(Window.unboundedPreceding, -1)
-    counts = {"n_days": F.row_number().over(series()).cast("long"), "n_train": F.count_if("is_training").over(before)}
+    rows = with_features(daily)
+    if "missing_columns" not in daily.columns:
+        rows = with_missing_columns(rows, set(MEASURES).difference(daily.columns))
+    history = {
+        "n_days": F.row_number().over(series()).cast("long"),
+        "n_train": F.count_if("is_training").over(series().rowsBetween(Window.unboundedPreceding, -1)),
+        "missing_columns": F.first("missing_columns").over(series()),
+    }
+    untrainable = F.col("n_train") < min_training_rows
     status = (
         F.when(F.col("n_days") < min_days, "short_history")
-        .when(F.lit(not set(MEASURES).issubset(daily.columns)), "missing_columns")
-        .when(F.col("n_train") < min_training_rows, "few_training_rows")
+        .when(untrainable & (F.col("missing_columns") != ""), "missing_columns")
+        .when(untrainable, "few_training_rows")
         .when(~F.col("is_complete"), "incomplete_latest")
         .otherwise(READY)
     )
-    return with_features(daily).withColumns(counts).withColumn("status", status)
+    return rows.withColumns(history).withColumn("status", status)
 
 
 def readiness(daily: DataFrame) -> DataFrame:

@@ -41,3 +41,16 @@ def merged_forecasts(ledger: DataFrame, lines: DataFrame) -> DataFrame:
     ]
     winners = first_per_key(stacked(ledger, lines), ["location", "target_date"], *precedence)
     return winners.select(*LEDGER.names, "file_id")
+
+
+def reconcile(exported: DataFrame, returned: DataFrame) -> DataFrame:
+    """Per location: the rows sent out, those that came back, those that did not, and those that came back altered."""
+    columns = exported.columns
+    both = exported.withColumn("is_back", F.lit(False)).union(returned.select(*columns, F.lit(True)))
+    copies = both.groupBy(*columns).agg(F.count_if(~F.col("is_back")).alias("out"), F.count_if("is_back").alias("back"))
+    return copies.groupBy("location").agg(
+        F.sum("out").alias("n_exported"),
+        F.sum("back").alias("n_returned"),
+        F.greatest(F.sum("out") - F.sum("back"), F.lit(0)).alias("n_rejected"),
+        F.sum(F.col("back") - F.least("out", "back")).alias("n_changed"),
+    )

@@ -27,13 +27,16 @@ _Result = TypeVar("_Result")
 
 def import_history(store: Store, files: DataFrame | str) -> Table:
     """Replace the table ``imported_readings`` with the typed lines of CSV logs."""
-    return _import(store, files, HISTORY_CSV, store.table("imported_readings").replace)
+    return import_lines(store, files, HISTORY_CSV, store.table("imported_readings").replace)
 
 
 def import_ledgers(store: Store, files: DataFrame | str) -> Table:
     """Replace the table ``imported_forecasts`` with the typed lines of CSV ledgers."""
-    table = store.table("imported_forecasts")
-    return _import(store, files, LEDGER_CSV, lambda lines: table.replace(lines.withColumn("is_pending", is_pending())))
+
+    def replace(lines: DataFrame) -> Table:
+        return store.table("imported_forecasts").replace(lines.withColumn("is_pending", is_pending()))
+
+    return import_lines(store, files, LEDGER_CSV, replace)
 
 
 def merge_history(store: Store, files: DataFrame | str) -> DataFrame:
@@ -49,7 +52,7 @@ def merge_history(store: Store, files: DataFrame | str) -> DataFrame:
             log.commit(log.folders + staged, last_seq=last_seq)
         return log.scan(staged)
 
-    return _import(store, files, HISTORY_CSV, append)
+    return import_lines(store, files, HISTORY_CSV, append)
 
 
 def merge_ledgers(store: Store, files: DataFrame | str) -> DataFrame:
@@ -57,14 +60,16 @@ def merge_ledgers(store: Store, files: DataFrame | str) -> DataFrame:
     ledger = store.table("ledger")
 
     def upsert(lines: DataFrame) -> DataFrame:
-        winners = materialize(merged_forecasts(ledger.read(), lines))
+        winners = materialize(merged_forecasts(ledger.read(), lines.drop("missing_columns")))
         ledger.replace(winners)
         return winners
 
-    return _import(store, files, LEDGER_CSV, upsert)
+    return import_lines(store, files, LEDGER_CSV, upsert)
 
 
-def _import(store: Store, files: DataFrame | str, layout: CsvFormat, use: Callable[[DataFrame], _Result]) -> _Result:
+def import_lines(
+    store: Store, files: DataFrame | str, layout: CsvFormat, use: Callable[[DataFrame], _Result]
+) -> _Result:
     """Parse files once, hand the accepted lines to ``use`` and quarantine the rest."""
     rejects = store.table("rejected_history_lines" if layout is HISTORY_CSV else "rejected_ledger_lines")
     lines = read_csv(store.spark, layout, files) if isinstance(files, str) else check_files(files, layout)

@@ -6,10 +6,13 @@ set of responses can be offered again, whole or in part, after a stop at any poi
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import time
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriescast.operators.fetch_runs import run_stops, with_first_failure
+from seriescast.operators.joins import lookup
 from seriescast.operators.responses import check_responses, is_rejected, readings, request_queries
 from seriescast.plans.store import Store
 from seriescast.schemas import RESPONSES
@@ -26,24 +29,31 @@ def write_requests(store: Store, locations: DataFrame) -> Table:
 
 
 def land_responses(locations: DataFrame, endpoint: str, landing: str, get: Getter = http_get) -> None:
-    """Fetch each location once and add the answers, good or bad, to a landing folder under new ids."""
+    """Fetch each location once and add the answers, good or bad, to a landing folder under new ids.
+
+    Ids start at the clock's count of microseconds. A request takes longer than that, so no later fetch repeats an
+    id, whichever folder it lands in.
+    """
     spark = locations.sparkSession
     landed = read_parquet(spark, RESPONSES, landing) if list_names(spark, landing) else no_rows(spark, RESPONSES)
-    first_id = (_id_range(landed)[1] or 0) + 1
+    first_id = max(time.time_ns() // 1000, (_id_range(landed)[1] or 0) + 1)
     fetch(request_queries(locations), endpoint, first_id, get).write.parquet(landing, mode="append")
 
 
 def ingest(store: Store, responses: DataFrame, locations: DataFrame, weather_codes: DataFrame) -> Table:
-    """Append the usable responses to the log, which is created if absent, and quarantine the others."""
-    with materialized_briefly(_checked(responses, locations)) as checked:
-        return _file_away(store, checked, F.lit(True), weather_codes)
+    """Append the usable responses to the log, which is created if absent, and quarantine the others.
+
+    Responses that an earlier run has dealt with are not parsed again, so one landing folder can be kept for good.
+    """
+    with materialized_briefly(_checked(_unfiled(store, responses, locations), locations)) as checked:
+        return _file_away(store, checked, readings(checked, weather_codes))
 
 
 def ingest_strictly(store: Store, responses: DataFrame, locations: DataFrame, weather_codes: DataFrame) -> DataFrame:
     """Like :func:`ingest`, but log each day's responses only up to its first failure. Returns where runs stopped."""
     with materialized_briefly(_checked(responses, locations)) as checked:
         runs = with_first_failure(checked)
-        _file_away(store, runs, F.col("is_reached"), weather_codes)
+        _file_away(store, runs, _not_yet_in(store.table("log"), readings(runs.where("is_reached"), weather_codes)))
         return materialize(run_stops(runs))
 
 
@@ -54,16 +64,6 @@ def quarantine(store: Store, checked: DataFrame) -> Table:
     return table if table.exists and rejects.isEmpty() else table.append(rejects)
 
 
-def compact_log(store: Store) -> Table:
-    """Rewrite the appends since the last compaction as one folder in log order. Frequent small batches need this."""
-    log = store.table("log")
-    settled = log.marks.get("settled_folders", 0)
-    if len(log.folders) - settled < 2:
-        return log
-    gathered = log.stage(log.scan(log.folders[settled:]).orderBy("ingest_seq"))
-    return log.commit(log.folders[:settled] + gathered, settled_folders=settled + 1)
-
-
 def last_ingest_seq(log: Table) -> int | None:
     """The log's greatest ``ingest_seq``; None if it is empty. Appends record it, so only adopted data is scanned."""
     if "last_seq" in log.marks or not log.exists:
@@ -75,21 +75,36 @@ def _checked(responses: DataFrame, locations: DataFrame) -> DataFrame:
     return check_responses(responses, locations).drop("min_outlook", "max_outlook")
 
 
-def _file_away(store: Store, checked: DataFrame, may_log: Column, weather_codes: DataFrame) -> Table:
+def _unfiled(store: Store, responses: DataFrame, locations: DataFrame) -> DataFrame:
+    """The responses that are neither logged nor rejected, or whose location has been configured since.
+
+    Their range of ids is found from the id columns alone, so that Parquet's statistics can skip all older bodies.
+    """
+    log, rejects = store.table("log"), store.table("rejected_responses")
+    only_adopted = log.version == 1 and "response_id" in log.absent_columns
+    if only_adopted or not log.exists:
+        return responses
+    rejected = lookup(rejects.read(), locations.select("location", F.lit(True).alias("is_known")), "location")
+    for_good = rejected.where("reason != 'unknown_location' OR is_known IS NULL")
+    filed = log.read().select("response_id").union(for_good.select("response_id"))
+    low, high = _id_range(_without_ids(responses, filed, *_id_range(responses)))
+    return _without_ids(responses.where(F.col("response_id").between(low, high)), filed, low, high)
+
+
+def _file_away(store: Store, checked: DataFrame, new_readings: DataFrame) -> Table:
     log, _ = concurrently(
         store.spark,
-        lambda: _append_readings(store.table("log"), readings(checked.where(may_log), weather_codes)),
+        lambda: _append_readings(store.table("log"), new_readings),
         lambda: quarantine(store, checked),
     )
     return log
 
 
-def _append_readings(log: Table, offered: DataFrame) -> Table:
+def _append_readings(log: Table, new: DataFrame) -> Table:
     """New rows are numbered by their ``response_id``, shifted if need be to follow the logged rows.
 
     That keeps the order of landing without a global sort.
     """
-    new = _not_yet_in(log, offered)
     low, high = _id_range(new)
     if low is None:
         return log if log.exists else log.append(new.withColumn("ingest_seq", F.col("response_id")), last_seq=None)
@@ -99,11 +114,13 @@ def _append_readings(log: Table, offered: DataFrame) -> Table:
 
 
 def _not_yet_in(table: Table, offered: DataFrame) -> DataFrame:
-    """Ids rise with time, so the range filter lets Parquet's statistics skip all but the table's recent files."""
-    if not table.exists:
-        return offered
-    stored = table.read().where(F.col("response_id").between(*_id_range(offered)))
-    return offered.join(stored.select("response_id"), "response_id", "left_anti")
+    return _without_ids(offered, table.read(), *_id_range(offered)) if table.exists else offered
+
+
+def _without_ids(offered: DataFrame, stored: DataFrame, low: int | None, high: int | None) -> DataFrame:
+    """Ids rise with time, so the range filter lets Parquet's statistics skip all but the recent stored files."""
+    recent = stored.where(F.col("response_id").between(low, high))
+    return offered.join(recent.select("response_id"), "response_id", "left_anti")
 
 
 def _id_range(rows: DataFrame) -> tuple[int | None, int | None]:

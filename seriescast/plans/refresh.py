@@ -1,11 +1,13 @@
 """Tables derived from the log, brought up to date from the rows appended since their last refresh.
 
 Each table commits the last ``ingest_seq`` that it has taken in together with its rows, so no reading counts twice,
-and rewrites only the months that new readings affect. The first refresh builds the table.
+and rewrites only the months that new readings affect. The first refresh builds the table, and so does the first
+after the log has been replaced.
 """
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Callable
 from typing import Any, NamedTuple
 
@@ -71,7 +73,10 @@ def merge_weekly(table: Table, readings: DataFrame, **marks: Any) -> Table:
 
 
 def _refresh(store: Store, name: str, merge: Callable[..., Table]) -> Table:
-    table = store.table(name)
+    table, log = store.table(name), store.table("log")
+    if table.marks.get("log_epoch", 0) != log.epoch:
+        last = log.read().agg(F.max("ingest_seq")).first()[0]
+        return merge(dataclasses.replace(table, folders=[]), log.read(), through_seq=last, log_epoch=log.epoch)
     unseen = unseen_readings(store, table)
     return merge(table, unseen.readings, through_seq=unseen.through_seq) if unseen else table
 

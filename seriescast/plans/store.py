@@ -29,6 +29,8 @@ _LINE = schema(file_id=LONG, line_no=LONG)
 _REJECTED_LINE = schema(_LINE, file_name=STRING, line=STRING, reason=STRING)
 _FEATURES = schema(OBSERVATIONS, **doubles("doy_sin", "doy_cos", *HISTORY_FEATURES))
 _BACKTEST_SCORES = schema(n_examples=LONG, model_mae=DOUBLE, naive_mae=DOUBLE)
+_READINESS = schema(n_days=LONG, n_train=LONG, status=STRING, missing_columns=STRING)
+_PREDICTION = schema(**doubles("target_min", "target_max", "predicted_temp_c"))
 
 TABLES: dict[str, StructType] = {
     # The two tables of record. A logged reading names the response or the file line that it came from.
@@ -60,11 +62,22 @@ TABLES: dict[str, StructType] = {
         location=STRING, series=STRING, label=STRING, grain=STRING, period=DATE, value=DOUBLE, overall_mae=DOUBLE
     ),
     "location_errors": schema(location=STRING, n_forecasts=LONG, mae=DOUBLE, mae_text=STRING),
-    "skipped_locations": schema(
-        location=STRING, predicted_on=DATE, last_date=DATE, n_days=LONG, n_train=LONG, status=STRING
-    ),
+    "skipped_locations": schema(schema(location=STRING, predicted_on=DATE, last_date=DATE), _READINESS),
     "location_backtest_scores": _BACKTEST_SCORES,
     "pooled_backtest_scores": _BACKTEST_SCORES,
+    "replayed_ledger": schema(
+        schema(location=STRING, predicted_on=DATE, target_date=DATE, input_date=DATE, n_train=LONG),
+        _PREDICTION,
+        **doubles("naive_temp_c", "actual_temp_c", "abs_error_c"),
+    ),
+    "replayed_location_scores": schema(schema(location=STRING), _BACKTEST_SCORES),
+    "replayed_scores": _BACKTEST_SCORES,
+    # Older CSV logs that are each kept and forecast on their own.
+    "adopted_logs": schema(_LINE, READING, missing_columns=STRING),
+    "adopted_ledgers": schema(schema(file_id=LONG), LEDGER),
+    "adopted_outcomes": schema(
+        schema(file_id=LONG, location=STRING), _READINESS, schema(target_date=DATE), _PREDICTION
+    ),
     # CSV copies for stand-alone loggers.
     "history_csv": READING,
     "ledger_csv": LEDGER,
@@ -82,9 +95,13 @@ MONTHLY_BY = {
     "features": "date",
     "weekly_means": "week_end",
     "live_ledger": "target_date",
+    "live_forecasts": "target_date",
     "live_actuals": "date",
 }
 
+# A scored forecast never changes, so the ledger keeps those apart and rewrites only the pending ones.
+CLOSED_BY = {"ledger": "actual_temp_c"}
+
 
 @dataclass(frozen=True)
 class Store:
@@ -103,4 +120,5 @@ class Store:
 
     def table(self, name: str) -> Table:
         """The current version of a table."""
-        return Table.open(self.spark, f"{self.root}/{name}", TABLES[name], MONTHLY_BY.get(name))
+        layout = {"monthly_by": MONTHLY_BY.get(name), "closed_by": CLOSED_BY.get(name)}
+        return Table.open(self.spark, f"{self.root}/{name}", TABLES[name], **layout)

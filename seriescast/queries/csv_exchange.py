@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from seriescast import schemas
 from seriescast.operators.csv_lines import HISTORY_CSV, LEDGER_CSV, history_file_status
+from seriescast.operators.merges import reconcile
 from seriescast.plans import exports, imports
 from seriescast.plans.store import Store
 from seriescast.queries.shared_sql import LEDGER, LOG
@@ -163,9 +164,18 @@ LEDGER_CSV_EXPORT_SQL = f"WITH {LEDGER} SELECT {_line_sql(schemas.LEDGER)} AS li
 
 
 def ledger_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger after an export to CSV files and an import of those files, which shows that the copy loses nothing."""
+    """Per location, how many forecasts survive an export to CSV files and an import of those, and how many do not."""
     store = Store.scratch(spark, ledger=Inputs(spark, data_dir).path("forecast_ledger"))
-    return imports.import_ledgers(store, exports.export_ledger(store)).read().select(schemas.LEDGER.names)
+    return reconcile(store.table("ledger").read(), imports.import_ledgers(store, exports.export_ledger(store)).read())
 
 
-LEDGER_CSV_ROUND_TRIP_SQL = f"WITH {LEDGER} SELECT * FROM ledger WHERE location <> ''"
+LEDGER_CSV_ROUND_TRIP_SQL = f"""
+WITH {LEDGER}, fates AS (
+    SELECT location, location = '' OR contains(location, chr(10)) AS is_rejected,
+        (isinf(predicted_temp_c) OR isinf(actual_temp_c) OR isinf(abs_error_c)) IS TRUE AS is_changed
+    FROM ledger
+)
+SELECT location, count(*) AS n_exported, count(*) FILTER (NOT is_rejected) AS n_returned,
+    count(*) FILTER (is_rejected) AS n_rejected, count(*) FILTER (is_changed AND NOT is_rejected) AS n_changed
+FROM fates GROUP BY location
+"""

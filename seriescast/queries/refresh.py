@@ -24,10 +24,16 @@ def _before_and_after_ingest(data: Inputs, refresh: Callable[[Store], Table]) ->
     return before, refresh(store)
 
 
+def _untouched(before: Table, after: Table) -> DataFrame:
+    """The months that the refresh did not rewrite. They need no comparison with the earlier version."""
+    return after.scan(sorted(set(after.folders).intersection(before.folders)))
+
+
 def daily_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored one-reading-per-day table after new and late responses, with what happened to each row."""
     before, after = _before_and_after_ingest(Inputs(spark, data_dir), refresh_daily)
-    return with_merge_action(after.read(), before.read()).drop("ingest_seq")
+    rewritten = with_merge_action(after.read_except(before.folders), before.read_except(after.folders))
+    return rewritten.unionByName(_untouched(before, after).withColumn("action", F.lit("kept"))).drop("ingest_seq")
 
 
 DAILY_TABLE_UPSERT_SQL = f"""
@@ -56,9 +62,10 @@ QUALIFY bool_or(is_new) OVER (PARTITION BY location ORDER BY date ROWS BETWEEN 7
 def weekly_trend_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored weekly means after new and late responses, with the number of values that each week gained."""
     before, after = _before_and_after_ingest(Inputs(spark, data_dir), refresh_weekly)
-    earlier = before.read().select("location", "week_end", F.col("n_values").alias("n_before"))
+    earlier = before.read_except(after.folders).select("location", "week_end", F.col("n_values").alias("n_before"))
+    rewritten = after.read_except(before.folders).join(earlier, ["location", "week_end"], "left")
+    weeks = rewritten.unionByName(_untouched(before, after).withColumn("n_before", F.col("n_values")))
     n_new = F.col("n_values") - F.coalesce("n_before", F.lit(0))
-    weeks = after.read().join(earlier, ["location", "week_end"], "left")
     return weeks.select("location", "week_end", "n_values", n_new.alias("n_new"), "mean_temp_c")
 
 

@@ -38,7 +38,7 @@ def read_csv(spark: SparkSession, layout: CsvFormat, *paths: str) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, folder: str, layout: CsvFormat) -> None:
-    """Write rows to a new folder as UTF-8 files that each start with one header, even if there are no rows.
+    """Write rows to an empty folder as UTF-8 files that each start with one header, even if there are no rows.
 
     Spark's CSV writer rewrites line breaks inside quotes when lines end in CRLF, which would change names. So the
     lines are formatted as a column and written as text, the first of each task with the header before it.
@@ -49,7 +49,7 @@ def write_csv(rows: DataFrame, folder: str, layout: CsvFormat) -> None:
     # The first task writes a file even if it has no rows, so it is given the header alone.
     header_only = rows.sparkSession.range(1, numPartitions=1).select(F.lit(layout.header))
     lines = header_only.union(rows.select(F.concat(header, line)))
-    lines.write.option("maxRecordsPerFile", 0).text(folder, lineSep=layout.line_end)
+    lines.write.mode("append").option("maxRecordsPerFile", 0).text(folder, lineSep=layout.line_end)
 
 
 def read_data_lines(spark: SparkSession, layout: CsvFormat, *folders: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -10,6 +9,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The folders that this process made under new random names. Nothing else is ever removed.
+_made_here: set[str] = set()
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -30,11 +32,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
 
 
-def last_path(spark: SparkSession, folder: str, suffix: str) -> str | None:
-    """Of a folder's files that end in ``suffix``, the one whose name sorts last; None if there is none."""
-    filesystem, pattern = _resolve(spark, re.sub(r"[*?\[\]{}]", r"\\\g<0>", folder) + f"/*{suffix}")
-    matches = filesystem.globStatus(pattern)
-    return f"{folder}/{matches[-1].getPath().getName()}" if matches else None
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.exists(location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -74,6 +75,26 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     move(spark, draft, path)
 
 
+def make_folder(spark: SparkSession, prefix: str) -> str:
+    """Make a folder whose path is ``prefix`` and a random ending, so that it cannot hold anyone else's files."""
+    folder = f"{prefix}-{uuid.uuid4().hex}"
+    filesystem, location = _resolve(spark, folder)
+    filesystem.mkdirs(location)
+    _made_here.add(folder)
+    return folder
+
+
+def remove_if_made_here(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder if it, or its parent, came from :func:`make_folder` in this process; say whether it did."""
+    if _made_here.isdisjoint((folder, folder.rpartition("/")[0])):
+        return False
+    filesystem, location = _resolve(spark, folder)
+    filesystem.delete(location, True)
+    filesystem.cancelDeleteOnExit(location)
+    _made_here.discard(folder)
+    return True
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder that every executor can reach; it is removed when the application ends.
 
@@ -84,9 +105,8 @@ def scratch_folder(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.gettempdir()
-    folder = f"{shared.rstrip('/')}/seriescast-{uuid.uuid4().hex}"
+    folder = make_folder(spark, f"{shared.rstrip('/')}/seriescast")
     filesystem, location = _resolve(spark, folder)
-    filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
     return folder
 
@@ -98,6 +118,4 @@ def short_lived_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield folder
     finally:
-        filesystem, location = _resolve(spark, folder)
-        filesystem.delete(location, True)
-        filesystem.cancelDeleteOnExit(location)
+        remove_if_made_here(spark, folder)

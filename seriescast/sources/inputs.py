@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from seriescast import schemas
-from seriescast.sources.parquet import read_parquet, without_nan
+from seriescast.sources.parquet import absent_columns, read_parquet, without_nan
 
 # The usual labels of the WMO weather codes, for deployments without a label table of their own.
 STANDARD_WEATHER_CODES = {
@@ -83,9 +83,8 @@ class Inputs:
         return read_parquet(self.spark, schemas.OBSERVATIONS, self.path("observations"))
 
     def observations_as_stored(self) -> DataFrame:
-        """The log without the columns that its files lack, to tell an absent measure from an empty one."""
-        stored = self.spark.read.parquet(self.path("observations")).columns
-        return self.observations().drop(*set(schemas.OBSERVATIONS.names).difference(stored))
+        """The log without the columns that all its files lack, to tell an absent measure from an empty one."""
+        return self.observations().drop(*absent_columns(self.spark, schemas.OBSERVATIONS, self.path("observations")))
 
     def ledger(self) -> DataFrame:
         """The forecasts of earlier runs, pending or scored."""

@@ -30,9 +30,15 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
     return without_nan(spark.read.schema(schema).parquet(*paths)) if paths else no_rows(spark, schema)
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def absent_columns(spark: SparkSession, schema: StructType, path: str) -> list[str]:
+    """The columns of ``schema`` that no Parquet file at ``path`` has. Executors read the files' footers."""
+    stored = {name.lower() for name in spark.read.option("mergeSchema", True).parquet(path).columns}
+    return [name for name in schema.names if name not in stored]
+
+
+def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to shared scratch space and read them back, so that no later action or lost executor repeats them."""
-    return _written(rows, scratch_folder(rows.sparkSession), partition_by)
+    return _written(rows, scratch_folder(rows.sparkSession))
 
 
 @contextmanager
@@ -42,6 +48,6 @@ def materialized_briefly(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written(rows, folder)
 
 
-def _written(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows", partitionBy=partition_by)
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

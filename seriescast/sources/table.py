@@ -2,7 +2,7 @@
 
 Overwriting a Parquet folder empties it first, so a stop in mid-write would lose the table. Here every write goes
 to a new folder, and only then does a small numbered JSON file name the folders that make up the table. Readers
-take the highest number. Nothing is ever deleted; see :meth:`Table.unused_folders`.
+take the highest number. No write deletes anything; see :meth:`Table.unused_folders`.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import dataclasses
 import json
 import logging
-import uuid
+from bisect import bisect_left
 from collections.abc import Collection
 from datetime import date
 from typing import Any
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from seriescast.functions.dates import month_start
 from seriescast.sources import files
-from seriescast.sources.parquet import read_parquet
+from seriescast.sources.parquet import absent_columns, read_parquet
 
 _logger = logging.getLogger(__name__)
 
@@ -35,30 +35,54 @@ class Table:
 
     ``marks`` are small facts committed together with the rows, such as how far an input has been consumed; jobs
     use them to do no work twice. With ``monthly_by`` the rows are stored by the month of that date column, so
-    that an upsert rewrites only the months it touches. A table has one writer at a time: committing on top of
-    an outdated version fails.
+    that an upsert rewrites only the months it touches. With ``closed_by`` the rows that have a value in that column,
+    and so never change again, are stored apart. ``epoch`` is the last version that replaced all rows.
+
+    A table has one writer at a time: committing on top of an outdated version fails.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     monthly_by: str | None = None
+    closed_by: str | None = None
     version: int = 0
+    epoch: int = 0
     folders: list[str] = dataclasses.field(default_factory=list)
     marks: dict[str, Any] = dataclasses.field(default_factory=dict)
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str, schema: StructType, monthly_by: str | None = None) -> Table:
-        """The current version. An absent table is empty; any other failure to read it is raised."""
-        newest = files.last_path(spark, f"{path}/commits", ".json")
-        state = json.loads(files.read_text(spark, newest)) if newest else {}
-        return cls(spark, path, schema, monthly_by, **state)
+    def open(cls, spark: SparkSession, path: str, schema: StructType, **layout: str | None) -> Table:
+        """The current version. An absent table is empty; any other failure to read it is raised.
+
+        Versions have no gaps, so the newest is found by doubling and halving, without listing them all.
+        """
+
+        def is_absent(version: int) -> bool:
+            return not files.exists(spark, _commit_path(path, version))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        newest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
+        state = json.loads(files.read_text(spark, _commit_path(path, newest))) if newest else {}
+        return cls(spark, path, schema, **layout, **state)
 
     @property
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been committed."""
         return self.version > 0
 
+    @property
+    def closed_folders(self) -> list[str]:
+        """The folders known to hold only closed rows, which a new version can take over as they are."""
+        return [folder for folder in self.folders if self.part_of(folder) == "closed=true"]
+
+    @property
+    def absent_columns(self) -> list[str]:
+        """The columns that the adopted data lacks in all of its files. They read as null."""
+        return self.marks.get("absent_columns", [])
+
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the given months (see :meth:`months_of`)."""
         return self.scan([folder for folder in self.folders if months is None or _month(folder) in months])
@@ -67,6 +91,10 @@ class Table:
         """The rows of the given days, from the files of their months only."""
         return self.read({day.replace(day=1).isoformat() for day in days}).where(F.col(self.monthly_by).isin(*days))
 
+    def read_except(self, folders: Collection[str]) -> DataFrame:
+        """The rows outside the given folders, such as those that another version does not share."""
+        return self.scan(sorted(set(self.folders).difference(folders)))
+
     def scan(self, folders: list[str]) -> DataFrame:
         """The rows in some of the table's folders, committed or only staged."""
         return read_parquet(self.spark, self.schema, *map(self.locate, folders))
@@ -79,9 +107,14 @@ class Table:
         """The months of this table that ``rows`` fall in."""
         return {row.month for row in rows.select(self._month_column()).distinct().collect()}
 
+    def part_of(self, folder: str) -> str:
+        """What all rows of a folder have in common, such as ``month=2024-01-01``; empty if nothing."""
+        name = folder.rpartition("/")[2]
+        return name if folder.startswith("data/") and name.startswith(("month=", "closed=")) else ""
+
     def new_folder(self) -> str:
-        """A folder name that no other write, finished or stopped, has used."""
-        return f"data/{self.version + 1:010d}-{uuid.uuid4().hex}"
+        """Make a folder that no other write, finished or stopped, has used."""
+        return files.make_folder(self.spark, f"{self.path}/data/{self.version + 1:010d}").removeprefix(f"{self.path}/")
 
     def stage(self, rows: DataFrame, regroup: bool = True) -> list[str]:
         """Write rows where readers do not see them yet, and return their folders for :meth:`commit`.
@@ -89,18 +122,25 @@ class Table:
         Unless rows are regrouped by month first, every task writes a file for each month. Regrouping keeps a small
         month in few files and still splits a large one over many tasks.
         """
-        folder, rows = self.new_folder(), rows.to(self.schema)
-        if self.monthly_by is None:
-            rows.write.parquet(self.locate(folder))
-            return [folder]
-        rows = rows.select("*", self._month_column())
-        (rows.hint("rebalance", "month") if regroup else rows).write.parquet(self.locate(folder), partitionBy="month")
-        return [f"{folder}/{name}" for name in files.list_names(self.spark, self.locate(folder)) if "=" in name]
+        if self.monthly_by:
+            return self.stage_apart(rows, "month", self._month_column(), regroup)
+        if self.closed_by:
+            return self.stage_apart(rows, "closed", F.col(self.closed_by).isNotNull(), regroup=False)
+        folder = self.new_folder()
+        rows.to(self.schema).write.parquet(self.locate(folder), mode="append")
+        return [folder]
+
+    def stage_apart(self, rows: DataFrame, name: str, value: Column, regroup: bool = True) -> list[str]:
+        """Like :meth:`stage`, with one folder ``name=value`` for each value."""
+        folder, rows = self.new_folder(), rows.to(self.schema).withColumn(name, value)
+        rows = rows.hint("rebalance", name) if regroup else rows
+        rows.write.parquet(self.locate(folder), mode="append", partitionBy=name)
+        return self._parts_in(folder)
 
     def commit(self, folders: list[str], **marks: Any) -> Table:
         """Make ``folders`` the whole content of the table. Marks that are not given keep their value."""
-        state = {"version": self.version + 1, "folders": folders, "marks": self.marks | marks}
-        files.publish_text(self.spark, f"{self.path}/commits/{self.version + 1:010d}.json", json.dumps(state))
+        state = {"version": self.version + 1, "epoch": self.epoch, "folders": folders, "marks": self.marks | marks}
+        files.publish_text(self.spark, _commit_path(self.path, self.version + 1), json.dumps(state))
         _logger.info("%s is now at version %d", self.path, self.version + 1)
         return dataclasses.replace(self, **state)
 
@@ -110,7 +150,7 @@ class Table:
 
     def replace(self, rows: DataFrame, **marks: Any) -> Table:
         """Replace all rows. ``rows`` may be computed from this very table."""
-        return self.commit(self.stage(rows), **marks)
+        return dataclasses.replace(self, epoch=self.version + 1).commit(self.stage(rows), **marks)
 
     def replace_months(self, months: Collection[str], rows: DataFrame, **marks: Any) -> Table:
         """Replace the given months by ``rows``; the files of other months stay as they are."""
@@ -122,18 +162,33 @@ class Table:
         if self.exists or self.monthly_by:
             raise ValueError(f"{self.path} cannot adopt data: it exists already or is stored by month")
         source = files.qualified(self.spark, parquet_path)
-        self.scan([source])
-        return self.commit([source], settled_folders=1)
+        return self.commit([source], settled=[source], absent_columns=absent_columns(self.spark, self.schema, source))
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and stopped writes, which can be removed while no job is running."""
-        used = {folder.split("/")[1] for folder in self.folders if folder.startswith("data/")}
-        stored = files.list_names(self.spark, f"{self.path}/data")
-        return [self.locate(f"data/{name}") for name in stored if name not in used]
+        used, partly_used = set(self.folders), {folder.rpartition("/")[0] for folder in self.folders}
+        stored = []
+        for name in files.list_names(self.spark, f"{self.path}/data"):
+            stored += self._parts_in(folder) if (folder := f"data/{name}") in partly_used else [folder]
+        return [self.locate(folder) for folder in stored if folder not in used]
+
+    def stored_files(self) -> int:
+        """How many data files lie in the table's own folder, those of older versions included."""
+        if not files.exists(self.spark, f"{self.path}/data"):
+            return 0
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return len(reader.parquet(f"{self.path}/data").inputFiles())
+
+    def _parts_in(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in files.list_names(self.spark, self.locate(folder)) if "=" in name]
 
     def _month_column(self) -> Column:
         return month_start(self.monthly_by).cast("string").alias("month")
 
 
+def _commit_path(table_path: str, version: int) -> str:
+    return f"{table_path}/commits/{version:010d}.json"
+
+
 def _month(folder: str) -> str:
     return folder.rpartition("/month=")[2]

@@ -57,9 +57,8 @@ def start_live_errors(store: Store, forecasts: Feed, readings: Feed, every: str
             lambda: apply_once(store.table("live_actuals"), batch.where(~is_forecast), batch_id, merge_daily),
             lambda: [row[0] for row in batch.select(F.coalesce("target_date", "date")).distinct().collect()],
         )
-        is_touched = F.col("target_date").isin(days)
-        matched = by_target_date(stored_forecasts.read().where(is_touched), actuals.read_days(days))
+        matched = by_target_date(stored_forecasts.read_days(days), actuals.read_days(days))
         errors = store.table("live_errors")
-        errors.replace(errors.read().where(~is_touched).unionByName(matched))
+        errors.replace(errors.read().where(~F.col("target_date").isin(days)).unionByName(matched))
 
     return start(store, "live_errors", both, handle, every)

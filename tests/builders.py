@@ -112,6 +112,10 @@ def configuration(spark: SparkSession, *names: str) -> tuple[DataFrame, DataFram
     return frame(spark, schemas.LOCATIONS, places(*names)), frame(spark, schemas.WEATHER_CODES, codes)
 
 
+def log_columns_without(*names: str) -> StructType:
+    return StructType([field for field in schemas.OBSERVATIONS if field.name not in names])
+
+
 def write_parquet(path: Path, schema: StructType, rows: list[dict]) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow(schema, rows), path)

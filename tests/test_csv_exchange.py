@@ -13,9 +13,22 @@ from pyspark.sql import functions as F
 from seriescast.operators.csv_lines import HISTORY_CSV, LEDGER_CSV, check_files
 from seriescast.plans import exports, imports
 from seriescast.plans.ingest import ingest
+from seriescast.queries.csv_exchange import ledger_csv_round_trip
 from seriescast.schemas import FILES, LEDGER, READING, RESPONSES
 from seriescast.sources.csv_files import read_csv
-from tests.builders import NAN, configuration, day, forecast, frame, handed_in, ledger_of, log_of, reading, response
+from tests.builders import (
+    NAN,
+    configuration,
+    day,
+    forecast,
+    frame,
+    handed_in,
+    ledger_of,
+    log_of,
+    reading,
+    response,
+    write_parquet,
+)
 from tests.odd_tables import NAMES, odd_tables
 from tests.support import stop_at_commit, stored_state, values
 
@@ -41,19 +54,22 @@ def test_bad_lines_are_quarantined_once_with_their_place_and_reason(spark, store
     ]
 
 
-def test_the_log_survives_a_trip_through_files_on_disk(spark, store):
-    log = log_of(spark, [reading(name, 0, value) for name in NAMES if name for value in (1e-5, -3.125, NAN)])
+def test_the_log_survives_a_trip_through_files_on_disk_and_nameless_rows_are_quarantined(spark, store):
+    log = log_of(spark, [reading(name, 0, value) for name in NAMES for value in (1e-5, -3.125, NAN)])
     store.table("log").append(log)
     imported = imports.import_history(store, *exports.export_history(store))
-    assert values(imported.read(), *READING.names) == values(log, *READING.names)
+    nameless, named = values(log, *READING.names)[:3], values(log, *READING.names)[3:]
+    assert values(imported.read(), *READING.names) == named
+    assert values(store.table("rejected_history_lines").read(), "reason") == [("no_location",)] * len(nameless)
 
 
-def test_the_ledger_survives_a_trip_through_files_on_disk(spark, store):
+def test_the_ledgers_round_trip_accounts_for_every_row(spark, tmp_path):
     outcomes = [(None, None), (8.4, 0.07)]
-    ledger = ledger_of(spark, [forecast(name, 1, 8.33, *outcome) for name in NAMES if name for outcome in outcomes])
-    store.table("ledger").replace(ledger)
-    imported = imports.import_ledgers(store, exports.export_ledger(store))
-    assert values(imported.read(), *LEDGER.names) == values(ledger)
+    rows = [forecast(name, 1, 8.33, *outcome) for name in [*NAMES, "North\nGate"] for outcome in outcomes]
+    write_parquet(tmp_path / "forecast_ledger.parquet", LEDGER, [*rows, forecast("boundless", 1, float("inf"))])
+    fates = {name: tuple(counts) for name, *counts in values(ledger_csv_round_trip(spark, str(tmp_path)))}
+    lost = {"": (2, 0, 2, 0), "North\nGate": (2, 0, 2, 0), "boundless": (1, 1, 0, 1)}
+    assert fates == dict.fromkeys(NAMES, (2, 2, 0, 0)) | lost
 
 
 def test_exported_logs_are_byte_for_byte_what_the_csv_module_writes(spark, store):

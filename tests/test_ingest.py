@@ -10,11 +10,11 @@ from urllib.error import HTTPError
 import pytest
 
 from seriescast.operators.responses import check_responses, readings, request_queries
-from seriescast.plans.ingest import compact_log, ingest, ingest_strictly, land_responses
-from seriescast.schemas import LOCATIONS, OBSERVATIONS, RESPONSES
+from seriescast.plans.ingest import ingest, ingest_strictly, land_responses
+from seriescast.schemas import LOCATIONS, RESPONSES
 from seriescast.sources import service
 from seriescast.sources.inputs import read_input, standard_weather_codes
-from tests.builders import body, configuration, day, frame, log_of, numbered, reading, response, write_parquet
+from tests.builders import body, configuration, day, frame, log_of, reading, response
 from tests.support import stop_at_commit, values
 
 REASONS = [
@@ -63,6 +63,14 @@ def test_only_json_numbers_count_and_a_bad_value_spoils_no_other(spark):
     assert set(values(rows, "feels_like_c", "humidity_pct", "day_min_c", "day_max_c")) == {(9.0, 60.0, 4.0, 14.0)}
 
 
+def test_a_value_with_a_repeated_key_is_null_and_its_response_is_accepted(spark):
+    callers, repeating = spark.newSession(), '{"a": 1, "a": 2}'
+    bodies = [text.replace('"here"', repeating) for text in (body(temperature="here"), body(lows=[4.0, "here"]))]
+    responses = landed(callers, *(response(number, body=text) for number, text in enumerate(bodies)))
+    checked = check_responses(responses, configuration(callers, "A")[0])
+    assert values(checked, "reason", "temperature_c", "day_min_c") == [(None, None, 4.0), (None, 10.5, 4.0)]
+
+
 def test_coordinates_in_a_request_have_no_exponent(spark):
     locations = frame(spark, LOCATIONS, [{"location": "A", "latitude": 0.00005, "longitude": -26.0}])
     assert request_queries(locations).first().query.startswith("latitude=0.00005&longitude=-26.0&current=")
@@ -97,15 +105,13 @@ def test_a_quarantined_response_is_logged_once_its_location_is_configured(spark,
     assert values(ingest(store, quarantined, *configuration(spark, "B")).read(), "ingest_seq") == [(1,)]
 
 
-def test_compaction_gathers_appends_and_changes_no_row(spark, store, tmp_path):
-    old = write_parquet(tmp_path / "old.parquet", OBSERVATIONS, numbered([reading("A", 0, 1.0)]))
-    adopted = store.table("log").adopt(old)
-    for number in (1, 2):
-        appended = ingest(store, landed(spark, response(number)), *configuration(spark, "A"))
-    compacted = compact_log(store)
-    assert (compacted.folders[:-1], values(compacted.read())) == (adopted.folders, values(appended.read()))
-    assert compact_log(store).version == compacted.version
-    assert ingest(store, landed(spark, response(2)), *configuration(spark, "A")).version == compacted.version
+def test_a_rerun_parses_only_the_responses_that_are_new(spark, store):
+    earlier = [response(1), response(3, status=500), response(4, "retired"), response(5)]
+    ingest(store, landed(spark, *earlier), *configuration(spark, "A"))
+    with mock.patch("seriescast.plans.ingest.check_responses", wraps=check_responses) as parse:
+        log = ingest(store, landed(spark, *earlier, response(2), response(6)), *configuration(spark, "A"))
+    assert values(parse.call_args.args[0], "response_id") == [(2,), (6,)]
+    assert values(log.read(), "response_id") == [(1,), (2,), (5,), (6,)]
 
 
 def test_strict_mode_logs_only_what_came_before_each_days_failure(spark, store):
@@ -126,6 +132,14 @@ def test_fetched_answers_land_under_new_ids_and_can_be_ingested(spark, store, tm
     assert values(ingest(store, responses, locations, codes).read(), "location") == [("A",), ("B",)]
 
 
+def test_fetches_into_different_folders_both_reach_the_log(spark, store, tmp_path):
+    (locations, codes), good = configuration(spark, "A"), body()
+    for landing in str(tmp_path / "monday"), str(tmp_path / "tuesday"):
+        land_responses(locations, "https://weather.invalid/v1", landing, lambda url: (200, good))
+        log = ingest(store, read_input(spark, RESPONSES, landing), locations, codes)
+    assert log.read().count() == 2
+
+
 def test_refusals_and_timeouts_are_answers_too():
     refusal = HTTPError("https://weather.invalid", 429, "Too Many Requests", None, io.BytesIO(b"slow down"))
     with mock.patch.object(service, "urlopen", side_effect=[refusal, TimeoutError()]):

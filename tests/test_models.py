@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from seriescast.models import forest_evaluation, location_forests, pooled_forest, seasonal
-from seriescast.models.location_forests import FULL_FOREST
+from seriescast.models.location_forests import FULL_FOREST, ForestSettings
 from seriescast.operators.daily import first_readings
 from seriescast.operators.features import BASE_FEATURES, with_features
+from seriescast.plans.backtests import walk_forward
 from seriescast.queries import models
 from seriescast.queries.features import FORECAST_READINESS_SQL, LATEST_FEATURE_ROW_SQL, TRAINING_SET_SQL
 from tests.builders import day, log_of, reading, series, wavy
@@ -175,6 +179,39 @@ def test_the_pooled_forest_serves_a_young_location_but_needs_something_to_learn_
     assert values(forecasts, "location", "n_train", "predicted_temp_c") == [("old", 1, 4.5), ("young", 1, 4.5)]
 
 
+def test_the_pooled_forest_is_one_fit_of_all_trees_on_all_rows(spark, medium):
+    with mock.patch.object(RandomForestRegressor, "fit", autospec=True) as fit:
+        models.pooled_forest_forecast(spark, medium.folder)
+    [(learner, rows)] = (call.args for call in fit.call_args_list)
+    assert (learner.getNumTrees(), learner.getSeed(), learner.getSubsamplingRate()) == (300, 42, 1)
+    assert rows.count() == duck(medium.folder, TRAINING_SET_SQL).num_rows > 15_000
+
+
+def test_the_pooled_forest_learns_from_rows_with_infinite_values_too(spark):
+    readings = series("A", [*wavy(19), float("inf")]) + series("B", wavy(9))
+    readings[10]["humidity_pct"] = -float("inf")
+    forecasts = values(pooled_forest.next_day(log_of(spark, readings), day(19)), "n_train", "predicted_temp_c")
+    assert [n_train for n_train, _ in forecasts] == [13, 13]
+    assert all(min(wavy(19)) <= predicted <= max(wavy(19)) for _, predicted in forecasts)
+
+
+def test_walking_forward_gives_each_run_dates_own_forecast_and_leaves_the_ledger(spark, store):
+    readings = [*series("A", wavy(14)), reading("A", 16, 30.0, conditions="Aloft"), *series("stopped", wavy(13))]
+    log, settings = store.table("log").append(log_of(spark, readings)).read(), ForestSettings(trees=20)
+    replayed = walk_forward(store, settings=settings)
+    runs = [location_forests.next_day(log.where(F.col("date") <= day(on)), day(on), settings) for on in (12, 13, 16)]
+    assert values(replayed, *runs[0].columns) == sorted(row for run in runs for row in values(run))
+
+    [scored] = replayed.where("actual_temp_c IS NOT NULL").collect()
+    assert (scored.location, scored.predicted_on) == ("A", day(12))
+    assert [scored.naive_temp_c, scored.actual_temp_c] == wavy(14)[12:]
+    errors = (1, pytest.approx(scored.abs_error_c), abs(scored.naive_temp_c - scored.actual_temp_c))
+    assert values(store.table("replayed_scores").read()) == [errors]
+    assert values(store.table("replayed_location_scores").read()) == [("A", *errors)]
+    assert set(values(walk_forward(store, day(13), day(15), settings), "predicted_on")) == {(day(13),)}
+    assert not store.table("ledger").exists
+
+
 @pytest.mark.parametrize("model", [location_forests, pooled_forest])
 def test_an_infinite_reading_does_not_cost_other_locations_their_forecast(spark, model):
     log = log_of(spark, series("broken", [*wavy(10), float("inf"), *wavy(5)]) + series("sound", wavy(16)))

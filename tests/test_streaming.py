@@ -161,3 +161,11 @@ def test_live_errors_follow_whichever_side_comes_first_and_are_corrected(store,
 
     forecasts.land(forecast("A", 1, None))
     assert errors() == [(day(1), 1, 1, 0.5), (day(50), 2, 2, 3.0)]
+
+    stored = store.table("live_forecasts")
+    january, _ = stored.folders
+    for path in Path(stored.locate(january)).glob("part-*"):
+        # Corrupted on purpose, to show that a batch for February opens no other month.
+        path.write_text("not Parquet at all")
+    forecasts.land(forecast("A", 50, 1.0))
+    assert errors() == [(day(1), 1, 1, 0.5), (day(50), 3, 3, 2.0)]

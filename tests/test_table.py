@@ -50,7 +50,13 @@ def test_replacing_a_month_keeps_the_files_of_the_others(spark, store):
     after = store.table("daily")
     assert values(after.read(), "date", "temperature_c") == [(day(0), 1.0), (day(41), 3.0)]
     assert after.read_days([day(0)]).inputFiles() == before.read(["2024-01-01"]).inputFiles()
-    assert (after.marks, after.unused_folders()) == ({"note": "kept"}, [])
+    assert (after.marks, after.unused_folders()) == ({"note": "kept"}, [before.locate(before.folders[1])])
+
+
+def test_the_newest_of_any_number_of_versions_is_found(store):
+    for version in range(20):
+        assert store.table("ledger").version == version
+        store.table("ledger").commit([])
 
 
 def test_adopted_data_is_read_in_place(store, tmp_path):
