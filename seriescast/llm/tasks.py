@@ -5,8 +5,8 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from functools import cache
 from pathlib import Path
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import SparkContext
@@ -22,11 +22,12 @@ from seriescast.sources import files
 _SLICE_BYTES = 2 * 2**20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+_supplied: WeakSet[SparkContext] = WeakSet()
+
 
 def ship_library(spark: SparkSession) -> None:
     """Make the library importable in the executors' Python workers, whether or not it is installed there."""
-    shipped = _shipped_archives(spark.sparkContext)
-    if shipped:
+    if spark.sparkContext in _supplied:
         return
     package = Path(__file__).resolve().parents[1]
     content = io.BytesIO()
@@ -36,12 +37,7 @@ def ship_library(spark: SparkSession) -> None:
     path = f"{files.scratch_folder(spark)}/{package.name}-tasks.zip"
     files.write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
-    shipped.append(path)
-
-
-@cache
-def _shipped_archives(context: SparkContext) -> list[str]:
-    return []
+    _supplied.add(spark.sparkContext)
 
 
 def map_batches(
