@@ -7,7 +7,8 @@ given, whatever those are called, and all return no rows for no rows. Texts of a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriescast.llm import boilerplate, curriculum, jaccard, packing, quality
@@ -50,12 +51,20 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     The previous stage is range-sorted, so each of its files is one stretch of the curriculum. A sequence stays
     within one such ``phase`` and sequence ids ascend with it. Rows that come from no such file form a single phase.
     """
-    file_number = F.regexp_extract(F.input_file_name(), r"/part-(\d+)[^/]*$", 1).try_cast("int")
-    phased = docs.select("doc_id", "text", F.zeroifnull(file_number).alias("phase"))
+    phased = docs.select("doc_id", "text", _file_number(docs).alias("phase"))
     pieces = packing.cut_pieces(phased, end_id=0, keep=["phase"])
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), phase="phase")
 
 
+def _file_number(docs: DataFrame) -> Column:
+    """The number of the part file that a row lies in; 0 if it is not read straight from one."""
+    try:
+        name = docs.metadataColumn("_metadata")["file_name"]
+    except AnalysisException:
+        return F.lit(0)
+    return F.zeroifnull(F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("int"))
+
+
 def _with_rest_packed(docs: DataFrame) -> DataFrame:
     """What an operator reads, and all else in one column, where none of the operator's results can replace it."""
     return docs.select("doc_id", "source", "text", whole_row().withField("text", F.lit("")).alias("row"))
