@@ -9,11 +9,14 @@
 5. Where a route is still held by sets not known to be connected, all but the largest party search the other trees
    that it leads to. So no link between two groups is missed, and a connected crowd costs linear work.
 6. Only links that join groups leave the tasks, and connected components finish the job.
+
+Counting every link, and not only connecting, gives up the shortcut of step 5: each set then searches all earlier
+trees that its routes lead to. The links are counted inside the tasks, so no list of pairs is made even then.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, islice
 from typing import NamedTuple
@@ -81,27 +84,29 @@ class Similarity:
         return np.minimum(sizes * (100 - self.percent) // 300 + _LEAST_SURPLUS, self.least_overlap(sizes))
 
 
-def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row: the least id that chains of links lead to.
 
+    ``count_links`` adds ``n_links``, the number of other rows that the row links with, exact copies included.
+
     Shingles are compared by their length and a 57-bit hash. A pair exactly on the threshold links. A text without
     words, null included, has the empty set and links with nothing; texts of any length are used whole. Every row is
     a document of its own, even if its id is repeated or null, and a null id names a group only if it has no other.
     Other columns are ignored. No rows give none.
     """
-    groups = _with_leaders(docs, similarity).select("row_key.doc_id", "size", "leader.doc_id")
-    return groups.toDF("doc_id", "n_shingles", "component_id")
+    columns = ["row_key.doc_id", F.col("size").alias("n_shingles"), F.col("leader.doc_id").alias("component_id")]
+    return _with_leaders(docs, similarity, count_links).select([*columns, "n_links"] if count_links else columns)
 
 
 def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each of the :func:`similar_groups`, one whole row with the least id. Repeated rows stay once."""
-    followers = _with_leaders(docs, similarity).where(F.col("leader") != F.col("row_key")).select("row_key")
+    followers = _with_leaders(docs, similarity, every_link=False).where("leader != row_key").select("row_key")
     rows = docs.select(whole_row(), row_key("text")).dropDuplicates(["row_key"])
     return unpack_row(rows.join(materialize(followers).hint("shuffle_hash"), "row_key", "left_anti"))
 
 
-def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """``row_key``, ``size`` and ``leader``, the key of the first row of the group."""
+def _with_leaders(docs: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
+    """``row_key``, ``size``, ``leader`` (the key of the group's first row) and ``n_links``, the links looked at."""
     texts = spread(docs.select(row_key("text"), "text"))
     summaries = materialize(_shingled(texts, similarity, "size", "digest", "prefix_size", "must_share"))
     equal_sets = summaries.where(F.col("size") > 0).groupBy("digest", "prefix_size", "must_share")
@@ -113,13 +118,17 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
         chosen = texts.join(hopeful.hint("shuffle_hash"), "row_key").dropDuplicates(["row_key"])
         sets = _shingled(chosen, similarity, "size", "digest", "tokens")
         sets = materialize(sets.withColumn("set_no", F.monotonically_increasing_id()))
-        roots = connected_components(_spanning_links(sets, similarity)).toDF("set_no", "root")
+        links = _links(sets, similarity, every_link)
+        roots = connected_components(links.select("set_no", "party")).toDF("set_no", "root")
 
-    linked = sets.select("set_no", "digest", "row_key").join(roots, "set_no")
+    counts = links.groupBy("set_no").agg(F.sum("n_links").alias("n_links"))
+    linked = materialize(sets.select("set_no", "digest", "row_key").join(roots, "set_no").join(counts, "set_no"))
     by_link = lookup(linked.drop("row_key"), linked.groupBy("root").agg(_first_key()), "root")
-    leaders = stacked(by_link, distinct.where(F.col("n_rows") > 1)).groupBy("digest").agg(_first_key().alias("leader"))
+    by_copy = distinct.withColumn("n_links", F.col("n_rows") - 1).where(F.col("n_links") > 0)
+    leaders = stacked(by_link, by_copy).groupBy("digest")
+    leaders = leaders.agg(_first_key().alias("leader"), F.sum("n_links").alias("n_links"))
     joined = salted_join(summaries, leaders, "digest", spread_by="row_key", how="left")
-    return joined.select("row_key", "size", F.coalesce("leader", "row_key").alias("leader"))
+    return joined.withColumns({"leader": F.coalesce("leader", "row_key"), "n_links": F.zeroifnull("n_links")})
 
 
 def _first_key() -> Column:
@@ -148,7 +157,7 @@ def _shingled(texts: DataFrame, similarity: Similarity, *columns: str) -> DataFr
 
 
 def _sharing_enough(texts: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``row_key`` of each distinct set that may have a partner.
+    """A ``row_key`` and the ``n_rows`` of each distinct set that may have a partner.
 
     A token that only one set holds names that set, so one aggregation finds them all. Sets go by a short hash here,
     and any that share it are judged together, which can only keep more of them.
@@ -159,30 +168,38 @@ def _sharing_enough(texts: DataFrame, distinct: DataFrame, similarity: Similarit
     private = tokens.agg(F.min("owner").alias("owner"), F.max("owner").alias("last")).where("owner = last")
     tallies = stacked(
         private.groupBy("owner").agg((-F.count("*")).alias("shared")),
-        distinct.select(owner, F.col("prefix_size").alias("shared"), "must_share", "row_key"),
+        distinct.select(owner, F.col("prefix_size").alias("shared"), "must_share", "row_key", "n_rows"),
     )
-    enough = F.sum("shared") >= F.min("must_share")
-    verdicts = tallies.groupBy("owner").agg(enough.alias("enough"), F.collect_list("row_key").alias("keys"))
-    return verdicts.where("enough").select(F.explode("keys").alias("row_key"))
+    enough, owned = F.sum("shared") >= F.min("must_share"), F.collect_list(F.struct("row_key", "n_rows"))
+    verdicts = tallies.groupBy("owner").agg(enough.alias("enough"), owned.alias("owned"))
+    return verdicts.where("enough").select(F.inline("owned")).dropna()
 
 
-def _spanning_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of ``set_no`` and ``party`` that connect exactly what all links connect."""
+def _links(sets: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
+    """Pairs of ``set_no`` and ``party`` that connect exactly what all links connect, with partial ``n_links``."""
     routes = materialize(_routes(sets, similarity))
     homes = materialize(_homes(routes, similarity))
-    members = homes.select("hub", "tree", "set_no", F.lit(True).alias("is_member"))
+    members, tree = homes.withColumn("is_member", F.lit(True)), F.struct("hub", "tree")
 
-    hubs = homes.select("hub", "tree", F.col("hub").alias("set_no"), F.lit(False).alias("is_member"))
-    at_home = members.union(hubs).groupBy("hub", "tree", "set_no").agg(F.bool_or("is_member").alias("is_member"))
-    parties = materialize(_search_trees(at_home.withColumn("visit", F.lit(0)), sets, similarity, at_home=True))
-
-    visitors = materialize(_visitors(routes, homes, parties, similarity))
+    if every_link:
+        at_home = _search_trees(members.withColumn("visit", F.lit(0)), sets, similarity, _Search.by_all_members)
+        contested = _contested(routes, homes.withColumn("party", tree), similarity)
+        visitors = _visits(contested, contested, similarity).where(tree < F.col("home"))
+    else:
+        seats = stacked(members, homes.withColumns({"set_no": F.col("hub"), "is_member": F.lit(False)}))
+        seats = seats.groupBy("hub", "tree", "set_no").agg(F.bool_or("is_member").alias("is_member"))
+        at_home = _search_trees(seats.withColumn("visit", F.lit(0)), sets, similarity, _Search.hub_first)
+        parties = homes.join(at_home, "set_no", "left").withColumn("party", F.coalesce("party", "set_no"))
+        contested = _contested(routes, parties, similarity)
+        visitors = _visits(contested.where("party != largest"), contested, similarity).where(tree != F.col("home"))
+
+    visitors = materialize(visitors.drop("home").distinct())
     visits = visitors.groupBy("hub", "tree").agg(_parts_needed(similarity).alias("n_visits"))
     guests = lookup(visitors, visits, "hub", "tree").withColumn("visit", F.pmod(F.hash("set_no"), "n_visits"))
     hosts = members.join(visits, ["hub", "tree"])
     hosts = hosts.withColumn("visit", F.explode(F.sequence(F.lit(0), F.col("n_visits") - 1)))
     abroad = stacked(hosts, guests.withColumn("is_member", F.lit(False)))
-    return parties.union(materialize(_search_trees(abroad, sets, similarity, at_home=False)))
+    return at_home.union(_search_trees(abroad, sets, similarity, _Search.by_guests))
 
 
 def _routes(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -218,10 +235,9 @@ def _homes(routes: DataFrame, similarity: Similarity) -> DataFrame:
     return homes.select("set_no", "hub", F.pmod(F.xxhash64("set_no"), "n_trees").alias("tree"))
 
 
-def _visitors(routes: DataFrame, homes: DataFrame, parties: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets that must search a ``tree`` of a ``hub`` besides their own, once however many routes lead there."""
-    places = homes.join(parties, "set_no", "left").withColumn("party", F.coalesce("party", "set_no"))
-    holders = materialize(routes.drop("centrality").join(places, "set_no"))
+def _contested(routes: DataFrame, parties: DataFrame, similarity: Similarity) -> DataFrame:
+    """The routes that sets of more than one ``party`` hold, each with the ``largest`` of those parties."""
+    holders = materialize(routes.drop("centrality").join(parties.select("set_no", "hub", "tree", "party"), "set_no"))
     by_party = holders.groupBy("token", "party").agg(F.count("*").alias("n"), F.min("size").alias("size"))
     tokens = by_party.groupBy("token").agg(
         F.max(F.struct("n", "party"))["party"].alias("largest"),
@@ -229,14 +245,16 @@ def _visitors(routes: DataFrame, homes: DataFrame, parties: DataFrame, similarit
         F.count("*").alias("n_parties"),
     )
     contested = lookup(holders, tokens.where(F.col("n_parties") > 1), "token", how="inner")
-    contested = materialize(contested.where(_may_link(F.col("reach"), similarity)))
+    return materialize(contested.where(_may_link(F.col("reach"), similarity)))
 
+
+def _visits(travelling: DataFrame, routes: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each travelling route, every ``hub`` and ``tree`` in which it may find a partner, and its set's ``home``."""
     bounds = F.min("size").alias("least_size"), F.max("reach").alias("best_reach")
-    directory = contested.groupBy("token", "hub", "tree").agg(*bounds)
-    outsiders = contested.where(F.col("party") != F.col("largest"))
-    outsiders = outsiders.select("token", "set_no", "size", "reach", F.struct("hub", "tree").alias("home"))
-    worthwhile = _may_link(F.least("reach", "best_reach"), similarity) & (F.struct("hub", "tree") != F.col("home"))
-    return outsiders.join(directory, "token").where(worthwhile).select("hub", "tree", "set_no", "size").distinct()
+    directory = routes.groupBy("token", "hub", "tree").agg(*bounds)
+    travelling = travelling.select("token", "set_no", "size", "reach", F.struct("hub", "tree").alias("home"))
+    worthwhile = travelling.join(directory, "token").where(_may_link(F.least("reach", "best_reach"), similarity))
+    return worthwhile.select("hub", "tree", "set_no", "size", "home")
 
 
 def _parts_needed(similarity: Similarity) -> Column:
@@ -249,50 +267,72 @@ class _Seat(NamedTuple):
     search: tuple[int, int, int]
     set_no: int
     is_member: bool
+    n_rows: int
     tokens: np.ndarray
 
 
-def _search_trees(seats: DataFrame, sets: DataFrame, similarity: Similarity, at_home: bool) -> DataFrame:
-    """Run every search, and return each linked ``set_no`` with the set that stands for its ``party`` there."""
-    search = ["hub", "tree", "visit"]
+class _Search:
+    """One tree, and the parties and link counts that searching it has found so far."""
+
+    def __init__(self, seats: list[_Seat], percent: int):
+        _, *columns, self._tokens = zip(*seats)
+        self._set_nos, self._is_member, self._n_rows = map(np.array, columns)
+        self._hub, self._percent, self._members = seats[0].search[0], percent, np.flatnonzero(self._is_member)
+        self._tree = PrefixTree([self._tokens[seat] for seat in self._members])
+        self._party, self._n_links = np.arange(len(seats)), np.zeros(len(seats), np.int64)
+
+    def by_all_members(self) -> None:
+        self._probe(self._members)
+
+    def by_guests(self) -> None:
+        self._probe(np.flatnonzero(~self._is_member))
+
+    def hub_first(self) -> None:
+        """The members that the hub links need not search. It names their party, and so joins those of its trees."""
+        hub = np.flatnonzero(self._set_nos == self._hub)
+        self._probe(hub)
+        self._probe(np.flatnonzero(self._party != self._party[hub]))
+        self._party[self._party == self._party[hub]] = hub
+
+    def results(self) -> np.ndarray:
+        """A row of ``set_no``, ``party`` and ``n_links`` for each set that has a link."""
+        return np.column_stack([self._set_nos, self._set_nos[self._party], self._n_links])[self._n_links > 0]
+
+    def _probe(self, probes: np.ndarray) -> None:
+        is_probe = np.bincount(probes, minlength=len(self._party)) > 0
+        for stored, matching in self._tree.similar([self._tokens[seat] for seat in probes], self._percent):
+            member, partners = self._members[stored], probes[matching]
+            if is_probe[member]:
+                # Two probes find each other twice.
+                partners = partners[partners > member]
+            self._n_links[member] += self._n_rows[partners].sum()
+            self._n_links[partners] += self._n_rows[member]
+            merged = np.bincount(self._party[partners], minlength=len(self._party)) > 0
+            self._party[merged[self._party]] = self._party[member]
+
+
+def _search_trees(
+    seats: DataFrame, sets: DataFrame, similarity: Similarity, conduct: Callable[[_Search], None]
+) -> DataFrame:
+    """Send the sets to their seats, ``conduct`` every search, and write down the results."""
+    key, labels = ["hub", "tree", "visit"], ["set_no", "is_member", "n_rows"]
 
     def read_seats(batches: Iterator[pa.RecordBatch]) -> Iterator[_Seat]:
         for batch in batches:
-            labels = zip(*batch.drop_columns("tokens").to_pydict().values())
-            for (*key, set_no, is_member), tokens in zip(labels, batch["tokens"]):
-                yield _Seat(tuple(key), set_no, is_member, tokens.values.to_numpy())
+            searches = zip(*batch.select(key).to_pydict().values())
+            tokens = (cell.values.to_numpy() for cell in batch["tokens"])
+            yield from map(_Seat, searches, *batch.select(labels).to_pydict().values(), tokens)
+
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for _, group in groupby(read_seats(batches), key=lambda seat: seat.search):
+            conduct(search := _Search(list(group), similarity.percent))
+            yield search.results()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        searches = groupby(read_seats(batches), key=lambda seat: seat.search)
-        links = (link for _, group in searches for link in _parties(list(group), similarity.percent, at_home))
-        while some := list(islice(links, 10_000)):
-            yield np.array(some).T
-
-    rows = lookup(seats, sets.select("set_no", "tokens"), "set_no").select(*search, "set_no", "is_member", "tokens")
-    rows = rows.repartition(task_count(sets), *search).sortWithinPartitions(*search)
-    return map_batches(rows, run, schema(set_no=LONG, party=LONG))
-
-
-def _parties(seats: list[_Seat], percent: int, at_home: bool) -> list[tuple[int, int]]:
-    """Build one tree and search it. At home the hub goes first, and the members that it links need not search."""
-    numbers = np.array([seat.set_no for seat in seats])
-    is_member, is_hub = np.array([seat.is_member for seat in seats]), numbers == seats[0].search[0]
-    members, party = np.flatnonzero(is_member), np.arange(len(seats))
-    if not len(members):
-        return []
-    tree = PrefixTree([seats[place].tokens for place in members])
-
-    def search_with(probes: np.ndarray) -> None:
-        for member, matching in tree.similar([seats[place].tokens for place in probes], percent):
-            merged = np.zeros(len(seats), bool)
-            merged[party[probes[matching]]] = True
-            party[merged[party]] = party[members[member]]
-
-    if at_home:
-        hub = is_hub.argmax()
-        search_with(np.array([hub]))
-        search_with(np.flatnonzero(party != party[hub]))
-        party[party == party[hub]] = hub
-    else:
-        search_with(np.flatnonzero(~is_member))
-    return [(number, leader) for number, leader in zip(numbers.tolist(), numbers[party].tolist()) if number != leader]
+        found = results(batches)
+        while some := list(islice(found, 1000)):
+            yield np.concatenate(some).T
+
+    rows = lookup(seats, sets.select("set_no", "n_rows", "tokens"), "set_no").select(*key, *labels, "tokens")
+    rows = rows.repartition(task_count(sets), *key).sortWithinPartitions(*key)
+    return materialize(map_batches(rows, run, schema(set_no=LONG, party=LONG, n_links=LONG)))

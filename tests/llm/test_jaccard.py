@@ -29,11 +29,12 @@ def all_pairs_groups(texts: dict[int, str | None], n: int, percent: int) -> list
     for doc_id, text in texts.items():
         words = words_of(re.sub("[A-Z]+", lambda match: match[0].lower(), text or ""))
         sets[doc_id] = {tuple(words[start : start + n]) for start in range(max(len(words) - n, 0) + 1) if words}
-    groups = {doc_id: {doc_id} for doc_id in texts}
+    groups, links = {doc_id: {doc_id} for doc_id in texts}, Counter()
     for one, other in combinations(texts, 2):
-        if groups[one] is not groups[other] and is_similar(sets[one], sets[other], percent):
+        if is_similar(sets[one], sets[other], percent):
+            links.update([one, other])
             groups |= dict.fromkeys(merged := groups[one] | groups[other], merged)
-    return [(doc_id, len(sets[doc_id]), min(groups[doc_id])) for doc_id in sorted(texts)]
+    return [(doc_id, len(sets[doc_id]), min(groups[doc_id]), links[doc_id]) for doc_id in sorted(texts)]
 
 
 def edited(text: str, draw: random.Random, n_edits: int) -> str:
@@ -60,15 +61,16 @@ def test_the_query_matches_all_pairs(spark, corpus_dir, corpus):
     assert values(queries.near_duplicate_groups(spark, corpus_dir)) == all_pairs_groups(corpus, 3, 90)
 
 
-@pytest.mark.parametrize(("n", "percent"), [(3, 90), (5, 80), (1, 50)])
-def test_chains_and_crowds_of_edits_match_all_pairs_even_in_tiny_trees(spark, n, percent):
+@pytest.mark.parametrize("n, percent, count_links", [(3, 90, True), (5, 80, False), (1, 50, True), (2, 70, False)])
+def test_chains_and_crowds_of_edits_match_all_pairs_even_in_tiny_trees(spark, n, percent, count_links):
     draw, stock = random.Random(n), prose(0, 25, letters=(9, 12))
     texts = [prose(seed, draw.choice([4, 12, 40, 90])) + draw.choice(["", " " + stock]) for seed in range(1, 30)]
     while len(texts) < 500:
         texts.append(edited(draw.choice(draw.choice([texts, texts[:2], texts[-3:]])), draw, draw.randint(1, 4)))
     texts = dict(zip(draw.sample(range(-300, 300), 506), [*texts, *ODD_TEXTS]))
     expected = all_pairs_groups(texts, n, percent)
-    assert values(similar_groups(documents(spark, texts.items()), Similarity(n, percent, tree_sets=5))) == expected
+    groups = similar_groups(documents(spark, texts.items()), Similarity(n, percent, tree_sets=5), count_links)
+    assert values(groups) == [row if count_links else row[:-1] for row in expected]
     assert 10 < len({row[2] for row in expected}) < 450
 
 
