@@ -49,8 +49,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, redact: bool = False) ->
     """``doc_id``, ``rule_spans`` and ``learned_spans`` for every row; with ``redact`` also the text without either.
 
     Rule spans are ordered by the order of :data:`RULES`, then by start. Learned spans are ordered by start, and a
-    learned span that touches a rule's span yields to it. The tagger reads every character of every text, however
-    long, and nothing is shuffled.
+    learned span that overlaps a rule's span yields to it. Two numbers with only a blank between them may come as one
+    learned span. The tagger reads every character of every text, however long, and nothing is shuffled.
 
     A null text is the empty text and has no spans. Every input row gives one row, whether its id is null or
     repeated. Other columns are ignored. No rows give none.

@@ -129,10 +129,11 @@ def test_the_query_keeps_the_patterns_spans_adds_unchecked_cards_and_leaves_clea
         text, base = corpus[doc_id], ["{}:{}:{}".format(*span) for span in plain_spans(corpus[doc_id])]
         assert counts == [sum(span.startswith(kind) for span in base) for kind in PLAIN_RULES]
         assert digest == hashlib.sha256(",".join(base).encode()).hexdigest()
-        cards = re.findall(r"\b\d{16}\b", text)
         found = listed.split(",") if listed else []
         assert [span for span in found if span in base] == base
-        assert len(found) - len(base) == len(cards) - counts[2]
+        cards = [span.split(":") for span in found if span.startswith("card") or span not in base]
+        covered = [word for _, start, end in cards for word in text[int(start) : int(end)].split(" ")]
+        assert covered == re.findall(r"\b\d{16}\b", text)
         n_added += len(found) - len(base)
     assert n_added > 0
 
