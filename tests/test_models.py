@@ -195,6 +195,13 @@ def test_the_pooled_forest_learns_from_rows_with_infinite_values_too(spark):
     assert all(min(wavy(19)) <= predicted <= max(wavy(19)) for _, predicted in forecasts)
 
 
+def test_walking_forward_covers_every_run_date_on_which_a_location_was_ready(store, small):
+    store.table("log").adopt(small.path("observations"))
+    replayed = walk_forward(store, settings=ForestSettings(trees=2, max_depth=2))
+    assert_same_rows(replayed.drop("predicted_temp_c", "abs_error_c"), duck(small.folder, models.REPLAYED_RUNS_SQL))
+    assert_within_targets(replayed.toPandas())
+
+
 def test_walking_forward_gives_each_run_dates_own_forecast_and_leaves_the_ledger(spark, store):
     readings = [*series("A", wavy(14)), reading("A", 16, 30.0, conditions="Aloft"), *series("stopped", wavy(13))]
     log, settings = store.table("log").append(log_of(spark, readings)).read(), ForestSettings(trees=20)
