@@ -14,7 +14,9 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def row_key(*content: str) -> Column:
     """A join key that finds a document again, even if its id is null or is shared with other content."""
-    return F.struct("doc_id", F.xxhash64(*(F.xxhash64(name) for name in content)).alias("content")).alias("row_key")
+    digest = F.xxhash64(*(F.xxhash64(name) for name in content))
+    # Nullable like a key read back from Parquet; otherwise a join casts it and shuffles rows already dealt by it.
+    return F.struct("doc_id", F.nullifzero(digest).alias("content")).alias("row_key")
 
 
 def whole_row() -> Column:
