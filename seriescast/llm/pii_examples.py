@@ -6,7 +6,7 @@ import random
 import re
 import string
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from seriescast.llm.spans import Span
@@ -34,8 +34,8 @@ _CONTEXT_CHARS = 60
 def labelled_examples(labelled: DataFrame, max_examples: int = 20_000) -> list[Example]:
     """Up to ``max_examples`` rows with a short ``text`` and its ``spans``, chosen by a hash. Null spans mean none."""
     rows = labelled.where(F.col("text").isNotNull()).select("text", "spans")
-    sample = rows.orderBy(F.xxhash64("text", "spans")).limit(max_examples).collect()
-    return [Example(text, [Span(span.kind, span.start, span.end) for span in spans or []]) for text, spans in sample]
+    sample = _least_draws(rows.withColumn("draw", F.xxhash64("text", "spans")), max_examples)
+    return [Example(row.text, [Span(span.kind, span.start, span.end) for span in row.spans or []]) for row in sample]
 
 
 def generated_examples(docs: DataFrame, n_examples: int = 12_000, seed: int = 0) -> list[Example]:
@@ -46,13 +46,18 @@ def generated_examples(docs: DataFrame, n_examples: int = 12_000, seed: int = 0)
     """
     draw = F.xxhash64(F.lit(seed), "doc_id", F.octet_length("text"))
     start = F.pmod(draw, F.greatest(F.length("text") - _CONTEXT_CHARS, F.lit(1))).cast("int") + 1
-    snippets = docs.select(draw.alias("draw"), F.substring("text", start, _CONTEXT_CHARS).alias("snippet"))
-    sample = snippets.orderBy("draw", "snippet").limit(n_examples).collect()
-    contexts = [re.sub(r"\S*[0-9@]\S*", "", row.snippet or "") for row in sample] or [""]
+    snippets = docs.select(draw.alias("draw"), F.substring("text", start, _CONTEXT_CHARS).alias("text"))
+    contexts = [re.sub(r"\S*[0-9@]\S*", "", row.text or "") for row in _least_draws(snippets, n_examples)] or [""]
     rng = random.Random(seed)
     return [_example(contexts[number % len(contexts)], rng) for number in range(n_examples)]
 
 
+def _least_draws(rows: DataFrame, n: int) -> list[Row]:
+    """The ``n`` rows with the least 64-bit ``draw``. Hopeless ones go first, or each task would send its own ``n``."""
+    share = (2 * n + 100) / max(rows.count(), 1)
+    return rows.where(F.col("draw") / 2.0**64 + 0.5 <= share).orderBy("draw", "text").limit(n).collect()
+
+
 def _example(context: str, rng: random.Random) -> Example:
     words = context.split(" ")
     gap = rng.randrange(len(words) + 1)
