@@ -1,24 +1,28 @@
 """Packing documents into training sequences of a fixed capacity, cutting only those that are too long for one.
 
 :func:`cut_pieces`, :func:`pack` and :func:`assemble` are applied in that order. A caller that needs only the layout
-drops the ``ids`` column before packing, and then no token is ever shuffled.
+drops the ``ids`` column before packing, and then no token is ever shuffled. Documents that already lie in training
+order are packed where they are, ids included, by :func:`pack_in_order`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType
 
 from seriescast.llm.bins import assign_bins
 from seriescast.llm.frames import salted_join, unpack_row, whole_row
 from seriescast.llm.tasks import map_batches, ship_library, text_slices
 from seriescast.llm.texts import cut, offsets_of
-from seriescast.llm.tokenizer import broadcast_tokenizer, encoder_for
+from seriescast.llm.tokenizer import Encoder, broadcast_tokenizer, encoder_for
 from seriescast.schemas import INT, LONG, schema
 from seriescast.session import spread
 from seriescast.sources.parquet import materialize
@@ -26,6 +30,8 @@ from seriescast.sources.parquet import materialize
 CAPACITY = 2048
 
 _PIECE = schema(piece=INT, start=LONG, length=LONG, ids=BinaryType())
+# A sequence packed in order is numbered by its phase, its task and its place in the task, each in so many bits.
+_ID_FIELD_BITS = 21
 
 
 def cut_pieces(
@@ -40,14 +46,7 @@ def cut_pieces(
     tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
 
     def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        encoder = encoder_for(tokenizer.value)
-        for others, texts in text_slices(batches):
-            ids, offsets = encoder.encode(texts, end_id)
-            counts = -(-np.diff(offsets) // capacity)
-            owner = np.repeat(np.arange(len(texts)), counts)
-            piece = np.arange(len(owner)) - offsets_of(counts)[owner]
-            bounds = np.append(0, offsets[owner + 1] - (counts[owner] - 1 - piece) * capacity)
-            yield [*others.take(owner).columns, piece, bounds[:-1] - offsets[owner], np.diff(bounds), cut(ids, bounds)]
+        return _cut(batches, encoder_for(tokenizer.value), end_id, capacity)
 
     texts = spread(docs.select("doc_id", *keep, "text"))
     return map_batches(texts, cut_batches, schema(texts.drop("text").schema, _PIECE))
@@ -87,6 +86,43 @@ def pack(
     return unpack_row(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
+def pack_in_order(
+    docs: DataFrame,
+    end_id: int,
+    capacity: int = CAPACITY,
+    tokenizer_path: str | None = None,
+    shard_pieces: int = 8192,
+    phase: str | None = None,
+) -> DataFrame:
+    """:func:`cut_pieces` and :func:`pack` in one pass that shuffles nothing, for documents that are already mixed.
+
+    A shard is a run of about ``shard_pieces`` consecutive pieces of one partition, so a document shares its sequence
+    only with its neighbours in training order, and a task holds one shard's ids at a time. ``phase`` may name a
+    column of whole numbers from 0, with null as 0. No sequence then mixes two phases, and sequence ids ascend with it.
+
+    Returns the columns of those two functions and ``phase``. A null or empty text is the end id alone, and long ones
+    are encoded whole. Every row is placed, whether its id is null or repeated, and ties go by the order of the rows.
+    Other columns are ignored. No rows give none.
+    """
+    tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
+    stretch = F.zeroifnull(F.col(phase) if phase else F.lit(0)).cast("int")
+    texts = docs.select("doc_id", stretch.alias("phase"), "text")
+    unplaced = schema(texts.drop("text").schema, _PIECE)
+    arrow_schema = to_arrow_schema(unplaced)
+
+    def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        pieces = _cut(batches, encoder_for(tokenizer.value), end_id, capacity)
+        task, n_sequences = TaskContext.get().partitionId(), 0
+        for shard in _runs((pa.record_batch(columns, schema=arrow_schema) for columns in pieces), shard_pieces):
+            bins, offsets = assign_bins(shard["length"].to_pylist(), capacity)
+            sequence_ids = _sequence_ids(shard["phase"][0].as_py(), task, n_sequences + bins)
+            placed = shard.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+            yield from (batch.columns for batch in placed.to_batches())
+            n_sequences += bins.max() + 1
+
+    return map_batches(texts, pack_batches, schema(unplaced, sequence_id=LONG, offset=LONG))
+
+
 def assemble(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces for the attention mask."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
@@ -101,6 +137,38 @@ def assemble(packed: DataFrame) -> DataFrame:
     )
 
 
+def _cut(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int, capacity: int) -> Iterator[list]:
+    """Replace the ``text`` column by the columns of its pieces."""
+    for others, texts in text_slices(batches):
+        ids, offsets = encoder.encode(texts, end_id)
+        counts = -(-np.diff(offsets) // capacity)
+        owner = np.repeat(np.arange(len(texts)), counts)
+        piece = np.arange(len(owner)) - offsets_of(counts)[owner]
+        bounds = np.append(0, offsets[owner + 1] - (counts[owner] - 1 - piece) * capacity)
+        yield [*others.take(owner).columns, piece, bounds[:-1] - offsets[owner], np.diff(bounds), cut(ids, bounds)]
+
+
+def _runs(batches: Iterator[pa.RecordBatch], enough: int) -> Iterator[pa.Table]:
+    """Consecutive rows of one ``phase``. A run also ends with the batch that brings it to ``enough`` rows."""
+    run: list[pa.RecordBatch] = []
+    for batch in batches:
+        changes = np.flatnonzero(np.diff(batch["phase"].to_numpy())) + 1
+        for start, end in pairwise([0, *changes.tolist(), len(batch)]):
+            if run and (run[0]["phase"][0] != batch["phase"][start] or sum(map(len, run)) >= enough):
+                yield pa.Table.from_batches(run)
+                run = []
+            run.append(batch[start:end])
+    if run:
+        yield pa.Table.from_batches(run)
+
+
+def _sequence_ids(phase: int, task: int, places: np.ndarray) -> np.ndarray:
+    limit = 2**_ID_FIELD_BITS
+    if phase < 0 or max(phase, task, places.max()) >= limit:
+        raise ValueError(f"phases, partitions and the sequences of one partition must be numbered from 0 below {limit}")
+    return (phase * limit + task) * limit + places
+
+
 def _dealt_to_shards(rows: DataFrame, shard_pieces: int) -> DataFrame:
     """Give each row a shard of its phase. Equal rows are counted and numbered first, so that they are dealt apart."""
     phases = rows.groupBy("phase").agg(F.ceil(F.count("*") / shard_pieces).alias("n_shards"))
