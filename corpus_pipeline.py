@@ -1,4 +1,4 @@
-"""From raw documents to the layout of packed training sequences.
+"""From raw documents to token ids packed into training sequences.
 
 Each stage is ``stage(spark, docs, sf_dir) -> DataFrame``. Its result is written as Parquet and read again as the next
 stage's ``docs``, so a lost executor never repeats an earlier stage. All but the last return the columns they were
@@ -48,12 +48,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the pieces of every row, repeats included, in sequences of 2,048 tokens. A null text is its end id alone.
 
-    The previous stage is range-sorted, so each of its files is one stretch of the curriculum. A sequence stays
-    within one such ``phase`` and sequence ids ascend with it. Rows that come from no such file form a single phase.
+    The previous stage is range-sorted, so each of its files is one stretch of the curriculum, and is packed where it
+    lies. A sequence stays within one such ``phase`` and sequence ids ascend with it. Rows that come from no such file
+    form a single phase. Each piece carries its ``ids``, which :func:`seriescast.llm.packing.assemble` joins up.
     """
     phased = docs.select("doc_id", "text", _file_number(docs).alias("phase"))
-    pieces = packing.cut_pieces(phased, end_id=0, keep=["phase"])
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), phase="phase")
+    return packing.pack_in_order(phased, end_id=0, phase="phase").withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _file_number(docs: DataFrame) -> Column:
