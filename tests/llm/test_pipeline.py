@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,9 @@ def assert_packs_every_token(mixed: list, pieces: list) -> None:
         packed[piece.doc_id] += piece.length
     assert packed == expected
 
+    ids = {row.doc_id: np.array(ids_of(row.text, 0), "<u4") for row in mixed}
+    assert all(piece.ids == ids[piece.doc_id][piece.start : piece.start + piece.length].tobytes() for piece in pieces)
+
 
 def test_every_stages_decisions_take_effect(cluster, corpus_dir, corpus):
     good, stripped, distinct, mixed, pieces = stage_results(read_table(cluster, corpus_dir, "documents"))
