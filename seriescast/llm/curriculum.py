@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriescast.llm.frames import row_key, salted_join, unpack_row, whole_row, with_totals_before
+from seriescast.llm.frames import row_key, salted_join, unpack_row, whole_row, with_place, with_totals_before
 from seriescast.llm.texts import WORD_PATTERN
 from seriescast.session import spread
 from seriescast.sources.parquet import materialize
@@ -26,9 +26,10 @@ _QUEUE_BLOCK_BITS = 12
 
 def rotating_schedules(docs: DataFrame, schedules: Sequence[Sequence[float]] = TIERED_SCHEDULES) -> DataFrame:
     """``source`` and ``weights``: the sources in code point order, null last, take the schedules in turn."""
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(schedules)
+    sources = with_place(docs.select("source").distinct(), F.asc_nulls_last("source"))
+    turn = (F.col("place") % len(schedules)).cast("int")
     choices = F.array(*(F.lit([float(weight) for weight in weights]) for weights in schedules))
-    return docs.select("source").distinct().select("source", F.get(choices, turn).alias("weights"))
+    return sources.select("source", F.get(choices, turn).alias("weights"))
 
 
 def plan_mix(

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seriescast.sources.parquet import materialize
+
 _SALTS = 32
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -62,6 +64,14 @@ def with_totals_before(rows: DataFrame, key: str, block: Column, order: list, **
     return joined.withColumns(sums).drop("_part", "_base")
 
 
+def with_place(rows: DataFrame, *order: Column) -> DataFrame:
+    """Add ``place``, the number of rows before each one in ``order``. A task sorts only its own range of them."""
+    ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    # Every evaluation samples its own range bounds, so the ranges are written down before they are counted.
+    ranges = materialize(ranges).withColumn("_all", F.lit(0))
+    return with_totals_before(ranges, "_all", F.col("_range"), list(order), place=F.lit(1)).drop("_all", "_range")
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the block Spark frees each action's shuffle files when it ends, not at some later garbage collection.

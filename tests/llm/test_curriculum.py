@@ -82,6 +82,13 @@ def test_at_every_moment_a_source_has_given_the_integral_of_its_schedule(cluster
         assert np.abs(given - area * per_unit).max() < 1
 
 
+def test_sources_take_the_schedules_in_turn_across_tasks(cluster):
+    names = [*sorted(f"site {number}" for number in range(1000)), None]
+    docs = documents(cluster, [(1, "a", "en", name) for name in names[::-1] * 2])
+    given = dict(rotating_schedules(docs, [(turn, turn) for turn in range(7)]).collect())
+    assert given == {name: [place % 7] * 2 for place, name in enumerate(names)}
+
+
 @pytest.mark.parametrize("weights", [[[1.0]], [[1.0, -1.0]], [[1.0, None]], [[1.0, 1.0], [2.0, 2.0]]])
 def test_an_unusable_schedule_is_an_error(spark, weights):
     with pytest.raises(Exception, match="needs one schedule"):
