@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType
 
 from seriescast.llm.tasks import map_batches, text_slices
 from seriescast.llm.tokenizer import broadcast_tokenizer, encoder_for
+from seriescast.operators.joins import lookup, ordered
 from seriescast.schemas import INT, LONG, schema
 
 _SHARDS = schema(
@@ -28,6 +29,8 @@ _SHARDS = schema(
 )
 _INDEX = schema(shard=INT, tokens_before=LONG, shard_tokens=LONG)
 _DOCUMENT_COLUMNS = ("doc_id", "start", "n_tokens", "token_ids")
+# An index of up to so many rows of 20 bytes is broadcast, so that reading shuffles no token.
+_MOST_BROADCAST_SHARDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -65,8 +68,8 @@ def write_tokens(
     A null or empty text is the end id alone, and a long one is never cut. Null ids come first; rows that share an
     id are all written, in the order of a hash of their texts. Other columns are ignored. No rows give an empty corpus.
 
-    Texts are sorted before they are encoded, because they are smaller than their ids. Spark's writer commits each
-    shard, so a repeated task leaves no second copy.
+    Texts are sorted before they are encoded, because they are smaller than their ids. The rows of a much repeated id
+    run on over several shards. Spark's writer commits each shard, so a repeated task leaves no second copy.
     """
     spark = docs.sparkSession
     tokenizer = broadcast_tokenizer(spark, tokenizer_path)
@@ -80,7 +83,7 @@ def write_tokens(
             written += len(ids)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").toDF("doc_id", "text")
-    in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
+    in_order = ordered(texts.withColumn("content", F.xxhash64("text")), "doc_id", "content").drop("content")
     map_batches(in_order, encode_shard, _SHARDS).write.options(**layout.writer_options()).parquet(f"{path}/shards")
 
     corpus = TokenFiles(spark, path)
@@ -131,5 +134,7 @@ class TokenFiles:
         return self._placed(rows).select("doc_id", begin, length, ids).toDF(*_DOCUMENT_COLUMNS)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        joined = rows.join(F.broadcast(self.index()), "shard")
+        index = self.index()
+        is_small = index.count() <= _MOST_BROADCAST_SHARDS
+        joined = rows.join(F.broadcast(index), "shard") if is_small else lookup(rows, index, "shard", how="inner")
         return joined.withColumn("start", F.col("tokens_before") + F.col("shard_start")).select(*_DOCUMENT_COLUMNS)

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from seriescast.llm import queries
+from seriescast.llm import queries, token_files
 from seriescast.llm.token_files import Layout, write_tokens
 from tests.llm.builders import ODD_TEXTS, documents, ids_of, plan_of, prose, with_clashing_columns
 from tests.support import values
@@ -58,6 +58,24 @@ def test_odd_and_repeated_rows_are_all_written_in_order(cluster, tmp_path):
     assert list(starts) == [0, *np.cumsum(list(map(len, ids)))[:-1]]
 
 
+@pytest.mark.parametrize("text", ["'the same words'", "'text ' || id"])
+def test_one_id_on_most_rows_is_spread_over_the_shards(cluster, tmp_path, text):
+    docs = cluster.range(0, 1600, 1, 16).selectExpr("if(id % 10 = 0, id, 800) AS doc_id", f"{text} AS text")
+    corpus = write_tokens(docs, str(tmp_path), end_id=2)
+    assert max(Counter(values(corpus.shards(), "shard")).values()) < 600
+    starts, lengths, doc_ids = zip(*values(corpus.documents(), "start", "n_tokens", "doc_id"))
+    assert list(doc_ids) == sorted(row.doc_id for row in docs.collect())
+    assert list(starts) == [0, *np.cumsum(lengths)[:-1]]
+
+
+def test_an_index_too_large_to_broadcast_gives_the_same_documents(cluster, tmp_path, monkeypatch):
+    corpus = write_tokens(documents(cluster, enumerate(ODD_TEXTS)), str(tmp_path), end_id=2)
+    usual = corpus.documents()
+    monkeypatch.setattr(token_files, "_MOST_BROADCAST_SHARDS", 1)
+    assert "Broadcast" in plan_of(usual) and "Broadcast" not in plan_of(corpus.documents())
+    assert values(corpus.documents()) == values(usual)
+
+
 def test_no_rows_give_an_empty_corpus_and_none_is_ever_overwritten(spark, tmp_path):
     assert write_tokens(documents(spark, []), str(tmp_path), end_id=2).documents().collect() == []
     with pytest.raises(AnalysisException, match="already exists"):
