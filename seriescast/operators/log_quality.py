@@ -17,11 +17,14 @@ _ANOMALY_MARGIN = 1e-6
 def coverage(log: DataFrame, locations: DataFrame) -> DataFrame:
     """Per logged or configured location: its span, missed and doubled days, incomplete readings and late ones."""
     lacks_measure = F.array_contains(F.array(*(F.col(name).isNull() for name in MEASURES)), True)
-    days = log.groupBy("location", "date").agg(F.count("*").alias("n"), F.count_if(lacks_measure).alias("incomplete"))
+    readings = with_lateness(log.select("location", "date", "ingest_seq", lacks_measure.alias("is_incomplete")))
+    days = readings.groupBy("location", "date").agg(
+        F.count("*").alias("n"), F.count_if("is_incomplete").alias("incomplete"), F.count_if("is_late").alias("late")
+    )
     configured = locations.select("location", F.lit(True).alias("configured"))
     span = F.datediff(F.max("date"), F.min("date"))
     return (
-        stacked(days, late_readings(log).select("location", F.lit(True).alias("late")), configured)
+        stacked(days, configured)
         .groupBy("location")
         .agg(
             (F.count("configured") > 0).alias("is_configured"),
@@ -33,14 +36,14 @@ def coverage(log: DataFrame, locations: DataFrame) -> DataFrame:
             (span + 1 - F.count("date")).alias("n_missed_days"),
             F.count_if(F.col("n") > 1).alias("n_doubled_days"),
             F.sum("incomplete").alias("n_incomplete"),
-            F.count("late").alias("n_late"),
+            F.sum("late").alias("n_late"),
         )
-        .fillna(0, ["n_readings", "n_missed_days", "n_incomplete"])
+        .fillna(0, ["n_readings", "n_missed_days", "n_incomplete", "n_late"])
     )
 
 
-def late_readings(log: DataFrame) -> DataFrame:
-    """The readings that arrived after a reading of a later day at the same location.
+def with_lateness(log: DataFrame) -> DataFrame:
+    """Add ``is_late``: whether a reading arrived after one of a later day at the same location.
 
     A running maximum over arrivals would sort all of a location's readings in one task. Instead each day learns
     when the first reading of any later day arrived, and the readings of overtaken days are compared with that.
@@ -52,8 +55,8 @@ def late_readings(log: DataFrame) -> DataFrame:
         .withColumn("overtaken_at", F.min("first_seq").over(later_days))
         .where("last_seq > overtaken_at")
     )
-    late = lookup(log, overtaken, "location", "date", how="inner").where("ingest_seq > overtaken_at")
-    return late.select(*log.columns)
+    is_late = F.coalesce(F.col("ingest_seq") > F.col("overtaken_at"), F.lit(False))
+    return lookup(log, overtaken, "location", "date").select(*log.columns, is_late.alias("is_late"))
 
 
 def gaps(log: DataFrame) -> DataFrame:
