@@ -17,12 +17,14 @@ _LEAST_BYTES_PER_TASK = 2**20
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the adaptive features that the joins rely on to split hot keys.
 
-    Leave ``master`` out under ``spark-submit``. No job depends on the session's time zone or ANSI mode.
+    Leave ``master`` out under ``spark-submit``. No job depends on the session's time zone or ANSI mode. Spark's web
+    page stays off unless ``settings`` turns it on.
     """
     defaults = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.ui.enabled": "false",
     }
     builder = SparkSession.builder.appName("seriescast").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
