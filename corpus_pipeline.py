@@ -7,6 +7,11 @@ given, whatever those are called, and all return no rows for no rows. Texts of a
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +19,9 @@ from pyspark.sql import functions as F
 from seriescast.llm import boilerplate, curriculum, jaccard, packing, quality
 from seriescast.llm.frames import unpack_row, whole_row
 from seriescast.llm.queries import read_table
+from seriescast.llm.stages import run_stages
 from seriescast.llm.texts import WORD_PATTERN
+from seriescast.session import build_session
 from seriescast.sources.parquet import materialize
 
 
@@ -85,3 +92,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def build(spark: SparkSession, documents: str, output: str) -> DataFrame:
+    """Like :func:`run`, but keep every stage's result in ``output``, followed by the assembled ``sequences``.
+
+    A run that was stopped goes on after its last finished stage when it is started again.
+    """
+    stages = {name: partial(stage, spark, sf_dir="") for name, stage in STAGES}
+    return run_stages(spark, documents, stages | {"sequences": _assembled_in_order}, output)
+
+
+def _assembled_in_order(pieces: DataFrame) -> DataFrame:
+    """One shuffle by range both gathers each sequence's pieces and keeps the training order."""
+    return packing.assemble(pieces.repartitionByRange("sequence_id")).sortWithinPartitions("sequence_id")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn raw documents into training sequences, keeping the result of every stage."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--documents", required=True, help="Parquet data with doc_id, text, lang and source")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a stopped run to go on with")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("seriescast").setLevel(logging.INFO)
+    build(build_session(), args.documents, args.output)
+
+
+if __name__ == "__main__":
+    main()
