@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,6 +76,14 @@ def test_odd_rows_and_clashing_columns_pass_through_every_stage(spark):
     assert_packs_every_token(given, pieces)
 
 
+def test_the_command_keeps_every_stage_and_writes_sequences_in_training_order(spark, corpus_dir, tmp_path):
+    corpus_pipeline.main(["--documents", f"{corpus_dir}/documents.parquet", "--output", str(tmp_path)])
+    mixed, sequences = (pq.read_table(tmp_path / name).to_pydict() for name in ("4-mix_sources", "6-sequences"))
+    written = np.frombuffer(b"".join(sequences["ids"]), "<u4").tolist()
+    assert Counter(written) == Counter(token for text in mixed["text"] for token in ids_of(text, 0))
+    assert sequences["sequence_id"] == sorted(set(sequences["sequence_id"])) and max(sequences["length"]) == 2048
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, corpus_dir, tmp_path):
     read_table(spark, corpus_dir, "documents").limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
