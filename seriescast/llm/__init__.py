@@ -1,5 +1,5 @@
 """Operators that turn a text corpus into training data for language models.
 
 They take DataFrames with the columns ``doc_id``, ``text``, ``lang`` and ``source``, or as many of those as they
-need. Nothing else in the library depends on this package.
+need. ``python -m seriescast.llm`` runs each on Parquet files. Nothing else in the library depends on this package.
 """
