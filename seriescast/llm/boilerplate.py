@@ -11,7 +11,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriescast.llm.frames import row_key, salted_join, unpack_row, whole_row
+from seriescast.llm.frames import releasing_shuffles, row_key, salted_join, unpack_row, whole_row
+from seriescast.llm.texts import WORD_PATTERN
+from seriescast.operators.joins import lookup
 from seriescast.session import spread
 from seriescast.sources.parquet import materialize
 
@@ -21,6 +23,8 @@ _WHITE_SPACE = " \t\x0b\x0c\r"
 # An estimate within so many standard errors of the threshold decides nothing.
 _DOUBT_SIGMAS = 6
 _FAMILY_WORDS = 3
+# Two texts whose shingles are each 80% similar to those of a third are at least so similar to each other.
+_SHINGLE_WORDS, _NEAR_PERCENT = 5, 60
 
 
 def remove_boilerplate(
@@ -35,8 +39,9 @@ def remove_boilerplate(
     Lines end at ``\\n`` and are compared without their outer white space.
 
     An article mirrored on many sites would lose all its lines, and its edited copies would be cut to scraps that no
-    longer resemble each other. Before a near-duplicate step, set ``spare_mirrors``: a line then stays if most of its
-    occurrences are in copies of one document, and that step keeps one copy whole.
+    longer resemble each other. Before a near-duplicate step, set ``spare_mirrors``: if most documents with a line are
+    copies or near copies of one, the line then stays in those, and that step keeps one copy whole. The other
+    documents still lose it whenever they alone have it on ``min_sites`` sites.
 
     Every row is returned, even one with nothing left. Blank lines stay and a null text stays null. A null site
     counts as no site, but its documents are cleaned too. Repeated rows and lines add no site and are all cleaned,
@@ -47,9 +52,10 @@ def remove_boilerplate(
     lines = materialize(lines if spare_mirrors else lines.drop("family"))
     found = salted_join(lines, widespread_lines(lines, min_sites, sketch_bits), "line_hash", spread_by="row_key")
     if spare_mirrors:
-        families = found.groupBy("line_hash", "family").count().groupBy("line_hash")
-        unrelated = families.agg((2 * F.max("count") <= F.sum("count")).alias("is_unrelated")).where("is_unrelated")
-        found = salted_join(lines, unrelated, "line_hash", spread_by="row_key")
+        with releasing_shuffles(docs.sparkSession):
+            found = materialize(found.select(lines.columns))
+            spared = materialize(_spared_lines(found, docs, min_sites))
+        found = found.join(spared, ["row_key", "line_hash"], "left_anti")
     removals = found.groupBy("row_key").agg(F.collect_set("line_no").alias("removed"))
 
     # Hashing the narrow side spares the texts a sort.
@@ -90,6 +96,64 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits:
     return candidates.where(is_sure).withColumn("exact", F.lit(False)).unionByName(confirmed)
 
 
+def _spared_lines(found: DataFrame, docs: DataFrame, min_sites: int) -> DataFrame:
+    """The ``row_key`` and ``line_hash`` of the ``found`` lines that lie in mirrors, or are widespread only by them."""
+    holders = found.drop("line_no").distinct()
+    holders = materialize(salted_join(holders, _originals(holders), "line_hash", spread_by="row_key"))
+    is_equal = F.col("row_key.content").eqNullSafe(F.col("original.content"))
+    compared = _compared(holders.where(~is_equal).select("row_key", "original").distinct(), docs)
+    judged = holders.join(compared, ["row_key", "original"], "left")
+    judged = materialize(judged.select("line_hash", "row_key", "site", (is_equal | F.col("is_near")).alias("is_copy")))
+
+    tallies = judged.groupBy("line_hash").agg(
+        (2 * F.count_if("is_copy") > F.count("*")).alias("is_mirrored"),
+        F.count_distinct(F.when(~F.col("is_copy"), F.col("site"))).alias("n_other_sites"),
+    )
+    mirrored = salted_join(judged, tallies.where("is_mirrored"), "line_hash", spread_by="row_key")
+    return mirrored.where(F.col("is_copy") | (F.col("n_other_sites") < min_sites)).select("row_key", "line_hash")
+
+
+def _originals(holders: DataFrame) -> DataFrame:
+    """For each line held mostly by one family, the ``original``: the key of a row with that family's commonest text."""
+    texts = holders.groupBy("line_hash", "family", "row_key.content")
+    texts = texts.agg(F.count("*").alias("n"), F.min("row_key").alias("original"))
+    commonest = F.max(F.struct("n", "original"))["original"].alias("original")
+    families = texts.groupBy("line_hash", "family").agg(commonest, F.sum("n").alias("n"))
+    lines = families.groupBy("line_hash").agg(commonest, (2 * F.max("n") > F.sum("n")).alias("is_dominated"))
+    return lines.where("is_dominated").select("line_hash", "original")
+
+
+def _compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add ``is_near`` to pairs of ``row_key`` and ``original``, from their whole texts.
+
+    The family cannot tell: an edit may move a near copy out of it, and a banner's long words may draw others in.
+    """
+    needed = pairs.select(F.explode(F.array("row_key", "original")).alias("row_key")).distinct()
+    texts = docs.select(row_key("text"), "text").join(needed.hint("shuffle_hash"), "row_key")
+    texts = materialize(texts.dropDuplicates(["row_key"]))
+    originals = texts.toDF("original", "text").join(pairs.select("original").distinct(), "original")
+    originals = originals.select("original", _shingles().alias("theirs"))
+    both = lookup(texts.join(pairs, "row_key"), originals, "original").withColumn("own", _shingles())
+
+    sizes = [F.size(name).cast("long") for name in ("own", "theirs")]
+    may_be_near = 100 * F.least(*sizes) >= _NEAR_PERCENT * F.greatest(*sizes)
+    n_shared = F.size(F.array_intersect("own", "theirs")).cast("long")
+    is_near = may_be_near & ((100 + _NEAR_PERCENT) * n_shared >= _NEAR_PERCENT * sum(sizes))
+    return both.select("row_key", "original", is_near.alias("is_near"))
+
+
+def _shingles() -> Column:
+    """Hashes of a text's distinct runs of words, in lower case. A text shorter than a run is one shingle."""
+    words = F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN), 0)
+
+    def runs(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - _SHINGLE_WORDS + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, _SHINGLE_WORDS)))
+
+    # As a function's argument the words are extracted once, not once per run.
+    return F.array_distinct(F.flatten(F.transform(F.array(words), runs)))
+
+
 def _family() -> Column:
     """A MinHash of a text's long words, which near copies mostly share and other texts hardly ever."""
     long_words = F.regexp_extract_all("text", F.lit(r"(?<!\S)\S{8,}"), 0)

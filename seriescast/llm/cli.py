@@ -35,7 +35,7 @@ _OPTIONS = {
     "--report": {"action": "store_true", "help": "write the findings for every document, not the documents kept"},
     "--min-sites": {"type": int, "help": "remove the lines that so many distinct sites have"},
     "--site": {"help": "column that names a document's site"},
-    "--spare-mirrors": {"action": "store_true", "help": "keep lines that occur mostly in copies of one document"},
+    "--spare-mirrors": {"action": "store_true", "help": "let copies of one document keep lines that are mostly theirs"},
     "--shingle-words": {"type": int, "dest": "n", "help": "words in a shingle"},
     "--percent": {"type": int, "help": "least Jaccard similarity of two linked documents"},
     "--labelled": {"help": "Parquet data of text and spans to train on (default: generated examples)"},

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import cycle
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from seriescast.llm import queries
@@ -12,6 +14,9 @@ from seriescast.llm.boilerplate import hashed_lines, remove_boilerplate, widespr
 from tests.llm.builders import CLASHING_NAMES, ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, values
 
+# Made up for the tests.
+BANNER = "Subscribe to our newsletter for exclusive discounts"
+
 
 def test_the_query_matches_its_statement(spark, corpus_dir):
     with duckdb.connect() as connection:
@@ -52,6 +57,31 @@ def test_a_mirrored_article_and_its_edited_copies_can_be_spared(spark):
     assert values(remove_boilerplate(docs, 3), "doc_id", "text")[0] == (0, "")
 
 
+def spared(spark, texts: list[str], sites: str) -> list[str]:
+    docs = documents(spark, zip(range(len(texts)), texts, cycle(["en"]), cycle(sites)))
+    return [text for _, text in values(remove_boilerplate(docs, 3, spare_mirrors=True), "doc_id", "text")]
+
+
+@pytest.mark.parametrize("other_sites, is_removed", [("abc", True), ("abb", False)])
+def test_a_mirrors_banner_leaves_the_others_if_they_alone_reach_the_threshold(spark, other_sites, is_removed):
+    copies = [f"{prose(0, 80, letters=(3, 10))}\n{BANNER}"] * 4
+    others = [prose(seed, 80, letters=(3, 10)) for seed in (1, 2, 3)]
+    carriers = [f"{text}\n{BANNER}" for text in others]
+    assert spared(spark, copies + carriers, f"abcd{other_sites}") == copies + (others if is_removed else carriers)
+
+
+def test_near_copies_are_spared_even_if_their_long_words_differ(spark):
+    article = "\n".join([*(prose(line, 40) for line in range(5)), BANNER])
+    copies = [article] * 9 + [f"{prose(seed, 12, letters=(9, 12))} {article}" for seed in range(10, 14)]
+    others = [prose(seed, 200, letters=(3, 10)) for seed in range(20, 23)]
+    assert spared(spark, copies + [f"{text}\n{BANNER}" for text in others], "abcd") == copies + others
+
+
+def test_neither_shared_long_words_nor_repeats_within_a_text_make_a_mirror(spark):
+    texts = [prose(seed, 80) for seed in range(3)]
+    assert spared(spark, [text + f"\n{BANNER}" * repeats for text, repeats in zip(texts, (1, 1, 9))], "abc") == texts
+
+
 def test_odd_rows_and_other_columns_come_through(cluster):
     own_lines = [f"line {number}" for number in range(30_000)]
     cases = {(doc_id, text): text for doc_id, text in enumerate(ODD_TEXTS)}

@@ -62,6 +62,16 @@ def test_every_stages_decisions_take_effect(cluster, corpus_dir, corpus):
     assert phases == sorted(phases) and len(set(phases)) > 1
 
 
+def test_copies_that_are_a_third_of_the_rows_shield_no_banner_in_other_documents(cluster):
+    # The banner is made up for the test.
+    banner, article = "Accept all cookies", prose(0, 80, letters=(3, 10))
+    expected = [f"{article}\n{banner}"] * 30 + [prose(seed, 80, letters=(3, 10)) for seed in range(1, 61)]
+    texts = [f"{text}\n{banner}" if 30 <= doc_id < 50 else text for doc_id, text in enumerate(expected)]
+    rows = [(doc_id if doc_id % 7 else None, text, "en", f"source {doc_id % 20}") for doc_id, text in enumerate(texts)]
+    stripped = corpus_pipeline.strip_boilerplate(cluster, documents(cluster, rows), "")
+    assert Counter(row.text for row in stripped.collect()) == Counter(expected)
+
+
 def test_odd_rows_and_clashing_columns_pass_through_every_stage(spark):
     rows = [(doc_id, prose(doc_id, 80), "en", f"source {doc_id % 3}") for doc_id in range(12)]
     rows += [*rows[:2], (None, prose(50, 80)), (60, prose(60, 100_000)), *enumerate(ODD_TEXTS, 70)]
