@@ -22,7 +22,7 @@ def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 20,
-    relaxation: float = 4.0,
+    relaxation: float = 1.0,
     shard_rows: int = 16_384,
     block_rows: int = 4096,
     leaf_size: int = 128,
@@ -31,8 +31,8 @@ def nearest_neighbours(
 
     Both inputs have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``,
     the inner product in double precision. Ties go to the smaller id. ``relaxation`` 1 is an exact search; a larger
-    factor prunes more and may miss neighbours, which :func:`recall` measures. The fewer dimensions the vectors
-    really spread over, the sooner pruning bites and the smaller the factor should be.
+    factor prunes more and may miss neighbours, which :func:`recall` measures. Measure before raising it: where the
+    vectors really spread over few dimensions and differ in norm, even 2 can miss a quarter of the neighbours.
 
     Vectors are dealt by id into shards of about ``shard_rows`` and queries into blocks of about ``block_rows``. Every
     block meets every shard in a task of that bounded size, however many vectors are equal.

@@ -61,6 +61,14 @@ def test_the_query_reaches_its_recall_with_exact_scores(spark, corpus_dir):
     assert len(hits) >= 0.95 * len(expected)
 
 
+@pytest.mark.parametrize("is_unit", [True, False])
+def test_the_default_factor_loses_no_neighbour_in_few_dimensions(spark, is_unit):
+    matrix = np.random.default_rng(2).normal(size=(4000, 8))
+    vectors = dict(enumerate((matrix / np.linalg.norm(matrix, axis=1, keepdims=True) if is_unit else matrix).tolist()))
+    rows = table(spark, VECTORS, vectors.items())
+    assert values(nearest_neighbours(rows, rows.where("vec_id < 50"))) == brute_force(vectors, list(range(50)), 20)
+
+
 def test_many_shards_and_blocks_give_the_exact_result_with_ties_to_the_smaller_id(cluster):
     random = np.random.default_rng(1)
     vectors = {-50 + i: [0.1, 0.7, 0.3] if i % 3 == 0 else random.normal(0, 0.2, 3).tolist() for i in range(300)}
