@@ -11,11 +11,14 @@ from seriescast.llm import (
     boilerplate,
     chat,
     curriculum,
+    decontamination,
     jaccard,
     neighbours,
     packing,
     pii,
     quality,
+    resampling,
+    search,
     secret_scan,
     token_files,
 )
@@ -43,7 +46,7 @@ _OPTIONS = {
     "--schedules": {"help": "Parquet data of source and weights (default: three tiers, taken in turn)"},
     "--total-share": {"type": float, "help": "size of the mix as a multiple of the corpus"},
     "--max-epochs": {"type": int, "help": "most times that a document is taken"},
-    "--seed": {"type": int, "help": "seed of the order within each source"},
+    "--seed": {"type": int, "help": "seed of the random order or draw"},
     "--end-id": {"type": int, "required": True, "help": "token id that ends every document"},
     "--tokenizer": {"dest": "tokenizer_path", "help": "tokenizer file (default: byte_bpe_50k.json in TOKENIZER_DIR)"},
     "--capacity": {"type": int, "help": "most tokens in a sequence"},
@@ -53,6 +56,13 @@ _OPTIONS = {
     "--queries": {"required": True, "help": "Parquet data of vec_id and embedding to find neighbours for"},
     "--neighbours": {"type": int, "dest": "k", "help": "neighbours for each query"},
     "--relaxation": {"type": float, "help": "1 searches exactly; more prunes harder"},
+    "--benchmark": {"required": True, "help": "Parquet data of item_id and text that training must not see"},
+    "--window-words": {"type": int, "help": "consecutive words of an item that count as a leak"},
+    "--cut-spans": {"action": "store_true", "help": "cut the leaked passages out, and keep their documents"},
+    "--items": {"required": True, "help": "Parquet data of item_id and text to search for"},
+    "--results": {"type": int, "dest": "k", "help": "documents for each item"},
+    "--target": {"required": True, "help": "Parquet data of text that the drawn documents should resemble"},
+    "--draw-percent": {"type": float, "dest": "percent", "help": "share of the long enough documents to draw"},
 }
 
 _commands: dict[str, tuple[Command, tuple[str, ...]]] = {}
@@ -131,6 +141,35 @@ def _neighbours(vectors: DataFrame, output: str, queries: str, **options) -> Non
     neighbours.nearest_neighbours(vectors, vectors.sparkSession.read.parquet(queries), **options).write.parquet(output)
 
 
+@_command("decontaminate", "--benchmark", "--window-words", "--cut-spans", "--report")
+def _decontaminate(
+    docs: DataFrame, output: str, benchmark: str, cut_spans: bool = False, report: bool = False, **matching
+) -> None:
+    """Drop the documents that repeat a passage of a benchmark, or only those passages."""
+    remove = decontamination.remove_contaminated_spans if cut_spans else decontamination.drop_contaminated
+    operator = decontamination.find_contamination if report else remove
+    items = docs.sparkSession.read.parquet(benchmark)
+    operator(docs, items, decontamination.Matching(**matching)).write.parquet(output)
+
+
+@_command("index")
+def _index(docs: DataFrame, output: str) -> None:
+    """Build an index for the command 'search'."""
+    search.build_index(docs, output)
+
+
+@_command("search", "--items", "--results")
+def _search(blocks: DataFrame, output: str, items: str, **options) -> None:
+    """Rank the documents of an index, which is the input, for each item by BM25."""
+    search.SearchIndex(blocks).search(blocks.sparkSession.read.parquet(items), **options).write.parquet(output)
+
+
+@_command("resample", "--target", "--draw-percent", "--min-words", "--seed")
+def _resample(docs: DataFrame, output: str, target: str, **draw) -> None:
+    """Draw the documents that resemble a target."""
+    resampling.resample(docs, docs.sparkSession.read.parquet(target), resampling.Draw(**draw)).write.parquet(output)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. An output that exists is refused before any work is done."""
     parser = argparse.ArgumentParser(prog="seriescast.llm", description=__doc__)

@@ -72,6 +72,22 @@ def with_place(rows: DataFrame, *order: Column) -> DataFrame:
     return with_totals_before(ranges, "_all", F.col("_range"), list(order), place=F.lit(1)).drop("_all", "_range")
 
 
+def bounded_blocks(rows: DataFrame, key: str, size: Column, budget: int) -> Iterator[DataFrame]:
+    """Deal rows with a distinct ``key`` into one or more blocks that are each small enough to broadcast.
+
+    Without its last row, the ``size`` of a block's rows sums to at most ``budget``.
+    """
+    total = rows.agg(F.sum(size)).first()[0] or 0
+    if total <= budget:
+        yield rows
+        return
+    lot = F.pmod(F.xxhash64(key), F.lit(total // budget + 1))
+    placed = with_totals_before(rows.withColumn("_all", F.lit(0)), "_all", lot, [key], _before=size)
+    dealt = materialize(placed.select(*rows.columns, F.floor(F.col("_before") / budget).alias("_block")))
+    for (number,) in dealt.select("_block").distinct().collect():
+        yield dealt.where(F.col("_block") == number).drop("_block")
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the block Spark frees each action's shuffle files when it ends, not at some later garbage collection.

@@ -9,6 +9,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,11 +19,14 @@ from seriescast.llm import (
     boilerplate,
     chat,
     curriculum,
+    decontamination,
     jaccard,
     neighbours,
     packing,
     pii,
     quality,
+    resampling,
+    search,
     secret_scan,
     token_files,
 )
@@ -30,13 +34,14 @@ from seriescast.llm.automaton import Rule
 from seriescast.llm.pii_examples import generated_examples
 from seriescast.llm.tagger import Tagger
 from seriescast.llm.tasks import map_batches
+from seriescast.llm.terms import TERM_PATTERN
 from seriescast.schemas import LONG, schema
 from seriescast.sources.files import scratch_folder
 from seriescast.sources.inputs import Inputs
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables: ``documents``, ``embeddings`` or ``conversations``."""
+    """One of the corpus tables: ``documents``, ``benchmark``, ``embeddings`` or ``conversations``."""
     return spark.read.parquet(Inputs(spark, data_dir).path(name))
 
 
@@ -140,6 +145,77 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.similar_groups(docs, jaccard.Similarity(n=3, percent=90), count_links=True)
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in ten-word windows of the benchmark, and a digest of the items met."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    items = F.sort_array(F.col("item_ids").cast("array<string>"))
+    return decontamination.find_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+_TERMS_SQL = f"""regexp_extract_all(
+    translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '{TERM_PATTERN}'
+)"""
+
+BENCHMARK_CONTAMINATION_SQL = f"""
+WITH docs AS (SELECT doc_id, {_TERMS_SQL} AS words FROM documents),
+items AS (SELECT item_id, {_TERMS_SQL} AS words, least(len(words), 10) AS n FROM benchmark),
+windows AS (
+    SELECT item_id, n, unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS run
+    FROM items WHERE n > 0
+), places AS (
+    SELECT doc_id, i, list(word) OVER (PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM docs)
+), runs AS (
+    SELECT doc_id, i, array_to_string(ahead[:n], ' ') AS run
+    FROM places JOIN (SELECT DISTINCT n FROM windows) ON n <= len(ahead)
+), hits AS (
+    SELECT doc_id, count(DISTINCT word) AS hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS ids
+    FROM (SELECT doc_id, item_id, unnest(range(i, i + n)) AS word FROM runs JOIN windows USING (run)) GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
+    sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256, hit IS NOT NULL AS contaminated
+FROM docs LEFT JOIN hits USING (doc_id)
+"""
+
+
+def best_matching_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all documents, and return the ten with the highest BM25 score for each item of the benchmark."""
+    index = search.build_index(read_table(spark, data_dir, "documents"), f"{scratch_folder(spark)}/index")
+    return index.search(read_table(spark, data_dir, "benchmark"), k=10)
+
+
+BEST_MATCHING_DOCUMENTS_SQL = f"""
+WITH docs AS (SELECT doc_id, {_TERMS_SQL} AS words, len(words) AS n FROM documents),
+corpus AS (SELECT count(*) AS n_docs, sum(n)::BIGINT AS n_terms FROM docs WHERE n > 0),
+postings AS (
+    SELECT doc_id, n, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df
+    FROM (SELECT doc_id, n, unnest(words) AS term FROM docs) GROUP BY doc_id, n, term
+), scores AS (
+    SELECT item_id, doc_id, sum(
+        floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * n * n_docs // n_terms)))
+    )::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, unnest({_TERMS_SQL}) AS term FROM benchmark) JOIN postings USING (term), corpus
+    GROUP BY item_id, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document resembles the benchmark, and its rank if it is among the 5% that are drawn for that."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resampling.importance_ranks(docs, benchmark).select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def _span_report(found: DataFrame, rules: Sequence[Rule], base: Column, spans: Column) -> DataFrame:
     """A count per rule and a digest of the ``base`` spans, then all ``spans`` as ``kind:start:end`` with commas."""
 

@@ -8,6 +8,7 @@ import re
 from collections.abc import Iterable
 from functools import cache
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,24 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^ \t\n\x0b\x0c\r]+", text or "")
 
 
+def plain_terms(text: str | None) -> list[str]:
+    lowered = re.sub("[A-Z]", lambda capital: capital[0].lower(), text or "")
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+
+
+def items(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """Benchmark rows of id and text."""
+    return table(spark, schema(item_id=LONG, text=STRING), rows)
+
+
+def corpus_sql(folder: str, sql: str) -> pa.Table:
+    """Run SQL in DuckDB with a folder's documents and benchmark as views."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        return connection.sql(sql).to_arrow_table()
+
+
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 

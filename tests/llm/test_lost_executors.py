@@ -11,7 +11,14 @@ from tests.test_lost_executors import losing_shuffle_outputs
 
 @pytest.mark.parametrize(
     "query",
-    [queries.token_file_round_trip, queries.packed_pieces, queries.curriculum_mix, queries.near_duplicate_groups],
+    [
+        queries.token_file_round_trip,
+        queries.packed_pieces,
+        queries.curriculum_mix,
+        queries.near_duplicate_groups,
+        queries.best_matching_documents,
+        queries.importance_draw,
+    ],
 )
 def test_the_result_does_not_change(spark, small, query):
     several_waves = spark.newSession()
