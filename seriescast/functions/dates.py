@@ -47,6 +47,11 @@ def grain_for(span: Column) -> Column:
     return F.when(span <= DAILY_UP_TO_DAYS, DAILY).when(span <= WEEKLY_UP_TO_DAYS, WEEKLY).otherwise(MONTHLY)
 
 
+def grain_of_span(span: int) -> str:
+    """:func:`grain_for` for a span that is already known."""
+    return DAILY if span <= DAILY_UP_TO_DAYS else WEEKLY if span <= WEEKLY_UP_TO_DAYS else MONTHLY
+
+
 def period_of(day: Column, grain: Column) -> Column:
     """The date that labels a day's period at the given grain."""
     return F.when(grain == WEEKLY, week_end(day)).when(grain == MONTHLY, month_start(day)).otherwise(day)

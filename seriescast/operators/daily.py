@@ -33,6 +33,19 @@ def first_readings(log: DataFrame) -> DataFrame:
     return first_per_key(log, ["location", "date"], *map(F.asc_nulls_last, ["time_utc", *ties]))
 
 
+def precedence() -> Column:
+    """Of a day's readings, the one where this is least is the first, as in :func:`first_readings`."""
+    return F.struct(F.isnull("time_utc").alias("is_untimed"), "time_utc", "ingest_seq")
+
+
+def winning_readings(readings: DataFrame, daily: DataFrame) -> DataFrame:
+    """The readings that change a daily table, at most one per day, and whether each ``displaces`` a row of it."""
+    holders = daily.select("location", "date", precedence().alias("held_by"))
+    rivals = first_readings(readings).join(holders, ["location", "date"], "left")
+    winners = rivals.where(F.col("held_by").isNull() | (precedence() < F.col("held_by")))
+    return winners.select(*readings.columns, F.col("held_by").isNotNull().alias("displaces"))
+
+
 def latest_date(log: DataFrame) -> date | None:
     """The newest day of the whole log; None if it is empty."""
     return log.agg(F.max("date")).first()[0]

@@ -18,14 +18,17 @@ def with_stored_error(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("abs_error_c").isNotNull())
 
 
-def location_mae(ledger: DataFrame) -> DataFrame:
-    """Each location's mean stored error, as a number and as text with two decimals."""
-    return (
-        with_stored_error(ledger)
-        .groupBy("location")
-        .agg(F.count("*").alias("n_forecasts"), F.avg("abs_error_c").alias("mae"))
-        .withColumn("mae_text", two_decimals(F.col("mae")))
-    )
+def error_totals(ledger: DataFrame, *earlier: DataFrame) -> DataFrame:
+    """Each location's number and sum of stored errors, added to any ``earlier`` such totals."""
+    terms = with_stored_error(ledger).selectExpr("location", "1L AS n_forecasts", "abs_error_c AS error_sum")
+    sums = [F.sum(name).alias(name) for name in ("n_forecasts", "error_sum")]
+    return stacked(terms, *earlier).groupBy("location").agg(*sums)
+
+
+def location_mae(ledger: DataFrame, *earlier: DataFrame) -> DataFrame:
+    """Each location's mean of the :func:`error_totals`, as a number and as text with two decimals."""
+    mae = F.col("error_sum") / F.col("n_forecasts")
+    return error_totals(ledger, *earlier).withColumns({"mae": mae, "mae_text": two_decimals(mae)}).drop("error_sum")
 
 
 def running_mae(ledger: DataFrame) -> DataFrame:

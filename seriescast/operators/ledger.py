@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seriescast.functions.dates import month_start
 from seriescast.functions.numbers import absolute_error
 from seriescast.operators.daily import first_per_key, first_readings, latest_date, readings_on, with_temperature_on
 from seriescast.operators.joins import lookup_copies
@@ -30,6 +31,17 @@ def score_pending(ledger: DataFrame, daily: DataFrame) -> DataFrame:
     return closed.unionByName(tried.select(closed.columns))
 
 
+def awaited_readings(ledger: DataFrame, daily: DataFrame, until: date) -> DataFrame:
+    """The daily rows of the dates up to ``until`` for which some forecast is pending.
+
+    The dates are broadcast, being no more than the calendar has. Where the ``month`` of ``daily`` is a partition
+    column, Spark uses that broadcast to leave all other months unopened.
+    """
+    due = ledger.where(is_pending() & (F.col("target_date") <= until))
+    days = due.select(F.col("target_date").alias("date")).distinct().withColumn("month", month_start("date"))
+    return daily.join(F.broadcast(days), ["month", "date"], "left_semi")
+
+
 def settle_on_arrival(ledger: DataFrame, readings: DataFrame) -> DataFrame:
     """Score pending forecasts against the first of ``readings`` to arrive for their day, and set ``is_settled``.
 

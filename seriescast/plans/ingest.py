@@ -11,6 +11,7 @@ import time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriescast.functions.dates import utc_date
 from seriescast.operators.fetch_runs import run_stops, with_first_failure
 from seriescast.operators.joins import lookup
 from seriescast.operators.responses import check_responses, is_rejected, readings, request_queries
@@ -18,6 +19,7 @@ from seriescast.plans.store import Store
 from seriescast.schemas import RESPONSES
 from seriescast.session import concurrently
 from seriescast.sources.files import list_names
+from seriescast.sources.landing import is_closed
 from seriescast.sources.parquet import materialize, materialized_briefly, no_rows, read_parquet
 from seriescast.sources.service import Getter, fetch, http_get
 from seriescast.sources.table import Table
@@ -35,6 +37,8 @@ def land_responses(locations: DataFrame, endpoint: str, landing: str, get: Gette
     id, whichever folder it lands in.
     """
     spark = locations.sparkSession
+    if is_closed(spark, landing):
+        raise ValueError(f"{landing} is closed, and its readers may never look at it again; take a new folder")
     landed = read_parquet(spark, RESPONSES, landing) if list_names(spark, landing) else no_rows(spark, RESPONSES)
     first_id = max(time.time_ns() // 1000, (_id_range(landed)[1] or 0) + 1)
     fetch(request_queries(locations), endpoint, first_id, get).write.parquet(landing, mode="append")
@@ -78,7 +82,8 @@ def _checked(responses: DataFrame, locations: DataFrame) -> DataFrame:
 def _unfiled(store: Store, responses: DataFrame, locations: DataFrame) -> DataFrame:
     """The responses that are neither logged nor rejected, or whose location has been configured since.
 
-    Their range of ids is found from the id columns alone, so that Parquet's statistics can skip all older bodies.
+    Their range of ids is found from the id columns alone, so that Parquet's statistics can skip all older bodies. A
+    copy has its original's date, so only the log's months in which the responses were fetched are searched.
     """
     log, rejects = store.table("log"), store.table("rejected_responses")
     only_adopted = log.version == 1 and "response_id" in log.absent_columns
@@ -86,8 +91,10 @@ def _unfiled(store: Store, responses: DataFrame, locations: DataFrame) -> DataFr
         return responses
     rejected = lookup(rejects.read(), locations.select("location", F.lit(True).alias("is_known")), "location")
     for_good = rejected.where("reason != 'unknown_location' OR is_known IS NULL")
-    filed = log.read().select("response_id").union(for_good.select("response_id"))
-    low, high = _id_range(_without_ids(responses, filed, *_id_range(responses)))
+    bounds = [bound(column) for column in ("response_id", utc_date("fetched_at")) for bound in (F.min, F.max)]
+    low, high, first_day, last_day = responses.agg(*bounds).first()
+    filed = log.read_between(first_day, last_day).select("response_id").union(for_good.select("response_id"))
+    low, high = _id_range(_without_ids(responses, filed, low, high))
     return _without_ids(responses.where(F.col("response_id").between(low, high)), filed, low, high)
 
 

@@ -1,27 +1,27 @@
 """Tables derived from the log, brought up to date from the rows appended since their last refresh.
 
-Each table commits the last ``ingest_seq`` that it has taken in together with its rows, so no reading counts twice,
+Each table commits the version of the log that it has taken in together with its rows, so no reading counts twice,
 and rewrites only the months that new readings affect. The first refresh builds the table, and so does the first
 after the log has been replaced.
 """
 
 from __future__ import annotations
 
-import dataclasses
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriescast.operators.conditions import training_examples
-from seriescast.operators.daily import first_readings
+from seriescast.operators.daily import first_readings, winning_readings
 from seriescast.operators.features import affected_features, with_features
 from seriescast.operators.trends import weekly_terms, weekly_totals
 from seriescast.plans.ingest import last_ingest_seq
 from seriescast.plans.store import Store
 from seriescast.schemas import OBSERVATIONS
-from seriescast.sources.parquet import materialized_briefly
+from seriescast.session import task_count
+from seriescast.sources.parquet import materialized_briefly, measured_briefly
 from seriescast.sources.table import Table
 
 
@@ -43,17 +43,17 @@ def unseen_readings(store: Store, table: Table) -> Unseen | None:
 
 def refresh_daily(store: Store) -> Table:
     """Bring the one-reading-per-day table up to date. A late reading replaces a day's row if it was taken earlier."""
-    return _refresh(store, "daily", merge_daily)
+    return follow(store.table("daily"), store.table("log"), merge_daily)
 
 
 def refresh_weekly(store: Store) -> Table:
     """Bring the weekly mean temperatures up to date."""
-    return _refresh(store, "weekly_means", merge_weekly)
+    return follow(store.table("weekly_means"), store.table("log"), merge_weekly)
 
 
 def refresh_features(store: Store) -> Table:
     """Bring the feature table up to date. A row's ``revision`` is the table version that last computed it."""
-    return _refresh(store, "features", _merge_features)
+    return follow(store.table("features"), store.table("log"), _merge_features)
 
 
 def write_training_inputs(store: Store) -> Table:
@@ -62,29 +62,54 @@ def write_training_inputs(store: Store) -> Table:
     return store.table("training_inputs").replace(training_examples(features))
 
 
+def follow(table: Table, source: Table, merge: Callable[..., Table], rebuild: bool = False) -> Table:
+    """Call ``merge(table, rows, **marks)`` with the final rows of a table of record that ``table`` has not seen.
+
+    The first time, after the source has been replaced, and to ``rebuild``, it gets them all and an emptied table.
+    """
+    seen = 0 if rebuild else table.marks.get("follows", 0)
+    if seen == source.version:
+        return table
+    if seen and source.epoch <= seen < source.version:
+        return merge(table, source.added_since(seen), follows=source.version)
+    return merge(table.emptied(), source.added_since(0), follows=source.version)
+
+
 def merge_daily(table: Table, readings: DataFrame, **marks: Any) -> Table:
-    """Let readings compete with the stored rows of their days. Merging a reading again changes nothing."""
-    return _upsert(table, readings.select(table.schema.names), first_readings, **marks)
+    """Let readings compete with the stored rows of their days. Merging a reading again changes nothing.
+
+    New days are appended, and a month is rewritten only if one of its rows is displaced. A table that has come to need
+    twice its buckets is rewritten as a whole, so that each bucket stays the work of one task.
+    """
+    readings = readings.select(table.schema.names)
+    if not table.folders or (table.buckets and task_count(table.read()) >= 2 * table.n_buckets):
+        return table.replace(first_readings(table.read().unionByName(readings)), **marks)
+    displaced = F.collect_set(F.when(F.col("displaces"), table.layout.month())).alias("months")
+    winners = winning_readings(readings, table.read(table.months_of(readings)))
+    with measured_briefly(winners, F.count("*").alias("n"), displaced) as (won, measured):
+        if not measured["n"]:
+            return table.commit(table.folders, **marks) if marks else table
+        rivals = table.read(measured["months"]).unionByName(won.drop("displaces"))
+        merged = first_readings(table.buckets.deal(rivals) if table.buckets else rivals)
+        return table.replace_months(measured["months"], merged, **marks)
 
 
 def merge_weekly(table: Table, readings: DataFrame, **marks: Any) -> Table:
     """Add readings to the stored totals of their weeks. The caller must offer each reading only once."""
-    return _upsert(table, weekly_terms(readings), weekly_totals, **marks)
-
-
-def _refresh(store: Store, name: str, merge: Callable[..., Table]) -> Table:
-    table, log = store.table(name), store.table("log")
-    if table.marks.get("log_epoch", 0) != log.epoch:
-        last = log.read().agg(F.max("ingest_seq")).first()[0]
-        return merge(dataclasses.replace(table, folders=[]), log.read(), through_seq=last, log_epoch=log.epoch)
-    unseen = unseen_readings(store, table)
-    return merge(table, unseen.readings, through_seq=unseen.through_seq) if unseen else table
+    return upsert(table, weekly_terms(readings), weekly_totals, **marks)
 
 
-def _upsert(table: Table, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame], **marks: Any) -> Table:
+def upsert(
+    table: Table,
+    incoming: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    months: Collection[str] | None = None,
+    **marks: Any,
+) -> Table:
+    """Combine ``incoming`` rows with the stored ones of their ``months``, which are looked up if not given."""
     if not table.folders:
         return table.replace(combine(incoming), **marks)
-    months = table.months_of(incoming)
+    months = table.months_of(incoming) if months is None else months
     merged = combine(table.read(months).select(incoming.columns).unionByName(incoming))
     return table.replace_months(months, merged, **marks)
 

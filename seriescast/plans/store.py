@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
 from seriescast.operators.features import BASE_FEATURES, HISTORY_FEATURES
+from seriescast.plans.versions import Retention
 from seriescast.schemas import (
     BOOLEAN,
     DATE,
@@ -23,7 +24,7 @@ from seriescast.schemas import (
     schema,
 )
 from seriescast.sources.files import scratch_folder
-from seriescast.sources.table import Table
+from seriescast.sources.table import Layout, Table
 
 _LINE = schema(file_id=LONG, line_no=LONG)
 _REJECTED_LINE = schema(_LINE, file_name=STRING, line=STRING, reason=STRING)
@@ -31,6 +32,13 @@ _FEATURES = schema(OBSERVATIONS, **doubles("doy_sin", "doy_cos", *HISTORY_FEATUR
 _BACKTEST_SCORES = schema(n_examples=LONG, model_mae=DOUBLE, naive_mae=DOUBLE)
 _READINESS = schema(n_days=LONG, n_train=LONG, status=STRING, missing_columns=STRING)
 _PREDICTION = schema(**doubles("target_min", "target_max", "predicted_temp_c"))
+_COVERAGE = schema(n_ranges=LONG, share_held=DOUBLE, half_width_c=DOUBLE)
+
+
+def _period_totals(*values: str) -> StructType:
+    totals = (schema(**{f"n_{name}": LONG, f"sum_{name}": DOUBLE}) for name in values)
+    return schema(schema(location=STRING, grain=STRING, period=DATE, first_day=DATE, last_day=DATE), *totals)
+
 
 TABLES: dict[str, StructType] = {
     # The two tables of record. A logged reading names the response or the file line that it came from.
@@ -56,12 +64,21 @@ TABLES: dict[str, StructType] = {
         target=DOUBLE,
     ),
     "weekly_means": schema(location=STRING, week_end=DATE, n_values=LONG, sum_temp_c=DOUBLE, mean_temp_c=DOUBLE),
-    # Reports.
+    # Reports, and the totals that they are drawn from.
+    "trend_totals": _period_totals("temperature_c"),
+    "accuracy_totals": _period_totals("predicted", "actual", "error"),
+    "error_totals": schema(location=STRING, n_forecasts=LONG, error_sum=DOUBLE),
     "trend": schema(location=STRING, grain=STRING, period=DATE, temperature_c=DOUBLE),
     "accuracy": schema(
         location=STRING, series=STRING, label=STRING, grain=STRING, period=DATE, value=DOUBLE, overall_mae=DOUBLE
     ),
     "location_errors": schema(location=STRING, n_forecasts=LONG, mae=DOUBLE, mae_text=STRING),
+    "forecast_ranges": schema(
+        schema(location=STRING, predicted_on=DATE, target_date=DATE, **doubles("predicted_temp_c", "actual_temp_c")),
+        schema(n_errors=LONG, **doubles("half_width_c", "lower_c", "upper_c"), is_covered=BOOLEAN),
+    ),
+    "location_coverage": schema(schema(location=STRING), _COVERAGE),
+    "overall_coverage": _COVERAGE,
     "skipped_locations": schema(schema(location=STRING, predicted_on=DATE, last_date=DATE), _READINESS),
     "location_backtest_scores": _BACKTEST_SCORES,
     "pooled_backtest_scores": _BACKTEST_SCORES,
@@ -89,26 +106,33 @@ TABLES: dict[str, StructType] = {
     "live_errors": schema(target_date=DATE, n_forecasts=LONG, n_matched=LONG, mae=DOUBLE),
 }
 
-# The tables that take upserts, and the date column by whose month each is stored.
-MONTHLY_BY = {
-    "daily": "date",
-    "features": "date",
-    "weekly_means": "week_end",
-    "live_ledger": "target_date",
-    "live_forecasts": "target_date",
-    "live_actuals": "date",
+# How the tables that grow with time are arranged. The others are replaced as a whole.
+LAYOUTS = {
+    "log": Layout(monthly_by="date", is_record=True),
+    # A scored forecast never changes, so the ledger keeps those apart and rewrites only pending ones.
+    "ledger": Layout(monthly_by="target_date", is_record=True, closed_by="actual_temp_c"),
+    # Every cycle needs each location's whole series, so it is stored where the task that fits it will read it.
+    "daily": Layout(monthly_by="date", bucketed_by="location"),
+    "features": Layout(monthly_by="date"),
+    "weekly_means": Layout(monthly_by="week_end"),
+    "trend_totals": Layout(monthly_by="period"),
+    "accuracy_totals": Layout(monthly_by="period"),
+    "live_ledger": Layout(monthly_by="target_date"),
+    "live_forecasts": Layout(monthly_by="target_date"),
+    "live_actuals": Layout(monthly_by="date"),
 }
 
-# A scored forecast never changes, so the ledger keeps those apart and rewrites only the pending ones.
-CLOSED_BY = {"ledger": "actual_temp_c"}
-
 
 @dataclass(frozen=True)
 class Store:
-    """A folder, on any file system that the cluster shares, with one subfolder per table in :data:`TABLES`."""
+    """A folder, on any file system that the cluster shares, with one subfolder per table in :data:`TABLES`.
+
+    With a ``retention``, streaming jobs let the old versions of their tables expire after every batch.
+    """
 
     spark: SparkSession
     root: str
+    retention: Retention | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession, **adopted: str) -> Store:
@@ -120,5 +144,4 @@ class Store:
 
     def table(self, name: str) -> Table:
         """The current version of a table."""
-        layout = {"monthly_by": MONTHLY_BY.get(name), "closed_by": CLOSED_BY.get(name)}
-        return Table.open(self.spark, f"{self.root}/{name}", TABLES[name], **layout)
+        return Table.open(self.spark, f"{self.root}/{name}", TABLES[name], LAYOUTS.get(name, Layout()))

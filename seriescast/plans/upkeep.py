@@ -6,39 +6,32 @@ from collections import Counter
 from collections.abc import Iterable
 
 from seriescast.plans.store import TABLES, Store
-from seriescast.sources import files
-from seriescast.sources.table import Table
+from seriescast.plans.versions import Retention, expire
+from seriescast.sources.table import Table, part_of
 
-PARQUET_TABLES = tuple(name for name in TABLES if not name.endswith("_csv"))
 
+def compact_store(store: Store, names: Iterable[str] = TABLES, retention: Retention = Retention()) -> list[str]:
+    """Compact each Parquet table, let old versions expire, and return the folders that the operator can now remove.
 
-def compact_store(store: Store, names: Iterable[str] = PARQUET_TABLES) -> list[str]:
-    """Compact each table, then discard the superseded folders that this run wrote, and return the others.
-
-    Folders of earlier runs may still be read by another application, so removing those is left to the caller. After
-    a stop every table is readable, and the remedy is to run this again.
+    After a stop every table is readable, and the remedy is to run this again.
     """
-    left = []
-    for name in names:
-        superseded = compact(store.table(name)).unused_folders()
-        left += [folder for folder in superseded if not files.remove_if_made_here(store.spark, folder)]
-    return left
+    tables = (store.table(name) if name.endswith("_csv") else compact(store.table(name)) for name in names)
+    return [folder for table in tables for folder in expire(table, retention)]
 
 
 def compact(table: Table) -> Table:
     """Gather the folders added since the last compaction into large files, in one commit that keeps all marks.
 
-    Earlier compactions and adopted data are not read, so the cost follows what was added. The log stays in its order,
-    which lets readers of its newest rows skip the rest.
+    Earlier compactions and adopted data are not read, so the cost follows what was added.
     """
     settled = set(table.marks.get("settled", []))
-    recent = [folder for folder in table.folders if folder not in settled]
-    per_part = Counter(map(table.part_of, recent))
-    scattered = {folder for folder in recent if per_part[table.part_of(folder)] > 1}
+    recent = [folder for folder in table.folders if folder.startswith("data/") and folder not in settled]
+    per_part = Counter(map(part_of, recent))
+    scattered = {folder for folder in recent if per_part[part_of(folder)] > 1}
     if not scattered:
         return table
-    rows = table.scan(sorted(scattered))
-    gathered = table.stage(rows.orderBy("ingest_seq") if "ingest_seq" in rows.columns else rows.hint("rebalance"))
+    rows = table.scan_to_rewrite(sorted(scattered))
+    gathered = table.stage(rows if table.layout.monthly_by else rows.hint("rebalance"))
     if len(table.scan(gathered).inputFiles()) > len(rows.inputFiles()):
         gathered = sorted(scattered)
     kept = [folder for folder in table.folders if folder not in scattered]

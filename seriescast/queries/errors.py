@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seriescast.operators import errors, sketches
 from seriescast.operators.daily import first_readings
+from seriescast.plans.intervals import publish_ranges
+from seriescast.plans.store import Store
 from seriescast.queries.shared_sql import DAILY, LEDGER, LOG
 from seriescast.sources.inputs import Inputs
 
@@ -28,6 +30,26 @@ FROM ledger WHERE abs_error_c IS NOT NULL WINDOW so_far AS (PARTITION BY locatio
 """
 
 
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every forecast with a 90% range from its location's earlier errors, and whether that range held."""
+    return publish_ranges(Store.scratch(spark, ledger=Inputs(spark, data_dir).path("forecast_ledger"))).read()
+
+
+FORECAST_INTERVALS_SQL = f"""
+WITH {LEDGER}, forecasts AS (FROM ledger WHERE predicted_temp_c IS NOT NULL),
+widths AS (
+    SELECT f.*, count(e.abs_error_c) AS n_errors,
+        list_sort(list(e.abs_error_c))[(9 * (n_errors + 1) + 9) // 10] AS half_width_c
+    FROM (SELECT DISTINCT location, predicted_on, target_date FROM forecasts) f
+    LEFT JOIN ledger e ON e.location = f.location AND e.target_date <= f.predicted_on AND e.target_date < f.target_date
+    GROUP BY f.location, f.predicted_on, f.target_date
+)
+SELECT * EXCLUDE (abs_error_c), predicted_temp_c - half_width_c AS lower_c, predicted_temp_c + half_width_c AS upper_c,
+    abs(actual_temp_c - predicted_temp_c) <= half_width_c + 0.000001 AS is_covered
+FROM forecasts JOIN widths USING (location, predicted_on, target_date)
+"""
+
+
 def accuracy_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean predicted and actual temperature per location and month, whatever the ledger's span."""
     return errors.monthly_accuracy(Inputs(spark, data_dir).ledger())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from seriescast.operators.daily import with_merge_action
 from seriescast.operators.features import HISTORY_FEATURES
 from seriescast.plans.ingest import ingest
 from seriescast.plans.refresh import refresh_daily, refresh_features, refresh_weekly
+from seriescast.plans.reports import TREND, refresh_totals
 from seriescast.plans.store import Store
 from seriescast.queries.shared_sql import DAILY, FEATURES, GROWN_LOG, READING_LIST, week_end
 from seriescast.sources.inputs import Inputs
@@ -75,3 +77,19 @@ SELECT location, {week_end("date")} AS week_end, count(*) AS n_values, count(*)
     avg(temperature_c) AS mean_temp_c
 FROM log WHERE temperature_c IS NOT NULL GROUP BY ALL
 """
+
+
+def temperature_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored weekly and monthly counts and sums of each location's temperatures, after new and late responses."""
+    _, totals = _before_and_after_ingest(Inputs(spark, data_dir), partial(refresh_totals, report=TREND))
+    return totals.read()
+
+
+TEMPERATURE_ROLLUP_SQL = f"""
+WITH {GROWN_LOG}
+SELECT location, grain, period, min(date) AS first_day, max(date) AS last_day,
+    count(temperature_c) AS n_temperature_c, sum(temperature_c) AS sum_temperature_c
+FROM (SELECT *, unnest(['weekly average', 'monthly average']) AS grain,
+    unnest([{week_end("date")}, date_trunc('month', date)::DATE]) AS period FROM log)
+GROUP BY location, grain, period
+"""

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from seriescast.functions.dates import DAILY_UP_TO_DAYS, WEEKLY_UP_TO_DAYS
+from seriescast.operators.joins import stacked
 from seriescast.operators.trends import accuracy_series, temperature_trend
-from seriescast.plans.reports import publish_accuracy, publish_all, publish_trend
+from seriescast.plans.ingest import ingest
+from seriescast.plans.reports import ACCURACY, TREND, publish, publish_all
+from seriescast.plans.scoring import score_ledger
 from seriescast.plans.store import Store
-from seriescast.queries.shared_sql import LEDGER, LOG, grain_for, week_end
+from seriescast.queries.shared_sql import DAILY, GROWN_LOG, LEDGER, LOG, SCORED, grain_for, week_end
+from seriescast.session import concurrently
 from seriescast.sources.inputs import Inputs
 
 _TEMPERATURES = f"WITH {LOG} SELECT location, date, temperature_c AS value FROM log"
@@ -34,7 +42,7 @@ def _resampled_sql(points: str, keys: str, grain: str, value: str) -> str:
 def temperature_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each location's temperature at a daily, weekly or monthly grain chosen from the log's span."""
     store = Store.scratch(spark, log=Inputs(spark, data_dir).path("observations"))
-    publish_trend(store)
+    publish(store, TREND)
     return store.table("trend").read()
 
 
@@ -44,7 +52,7 @@ TEMPERATURE_TREND_REPORT_SQL = _resampled_sql(_TEMPERATURES, "location", _SHARED
 def forecast_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the predicted and actual series at a grain chosen from the scored span, with the overall error."""
     store = Store.scratch(spark, ledger=Inputs(spark, data_dir).path("forecast_ledger"))
-    publish_accuracy(store)
+    publish(store, ACCURACY)
     return store.table("accuracy").read()
 
 
@@ -76,6 +84,62 @@ SELECT report, subject || ' (' || grain || ')' AS title, grain, span_days, n_ser
 """
 
 
+def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both stored reports after each of four deliveries: two months, a year, the rest, and the landed responses."""
+    data, store = Inputs(spark, data_dir), Store.scratch(spark)
+
+    def refreshed(delivery: int) -> DataFrame:
+        publish_all(store)
+        trend = store.table("trend").read().withColumnRenamed("temperature_c", "value")
+        trend = trend.withColumns({"report": F.lit("trend"), "series": F.lit("temperature")})
+        rows = stacked(trend, store.table("accuracy").read().withColumn("report", F.lit("accuracy")))
+        return rows.withColumn("delivery", F.lit(delivery))
+
+    stages = []
+    for readings, forecasts in zip(_by_grain(data.observations(), "date"), _by_grain(data.ledger(), "target_date")):
+        log, ledger = store.table("log"), store.table("ledger")
+        concurrently(spark, partial(log.append, readings), partial(ledger.append, forecasts))
+        stages.append(refreshed(len(stages) + 1))
+    ingest(store, data.responses(), data.locations(), data.weather_codes())
+    score_ledger(store)
+    rows = stacked(*stages, refreshed(len(stages) + 1))
+    return rows.select("delivery", "report", "location", "series", "grain", "period", "value", "overall_mae")
+
+
+def _by_grain(rows: DataFrame, day: str) -> list[DataFrame]:
+    """All rows in three parts, each as long as one grain serves when the earlier parts are there."""
+    age = F.datediff(day, F.lit(rows.agg(F.min(day)).first()[0]))
+    is_weekly = age.between(DAILY_UP_TO_DAYS + 1, WEEKLY_UP_TO_DAYS)
+    return [rows.where(part) for part in (age <= DAILY_UP_TO_DAYS, is_weekly, age > WEEKLY_UP_TO_DAYS)]
+
+
+def _both_reports_sql(delivery: int, log: str, ledger: str) -> str:
+    return f"""
+    SELECT {delivery} AS delivery, 'trend' AS report, location, 'temperature' AS series, grain, period,
+        temperature_c AS value, NULL::DOUBLE AS overall_mae
+    FROM ({TEMPERATURE_TREND_REPORT_SQL.replace(LOG, log)})
+    UNION ALL
+    SELECT {delivery}, 'accuracy', * EXCLUDE (label) FROM ({FORECAST_ACCURACY_REPORT_SQL.replace(LEDGER, ledger)})
+    """
+
+
+def _first_days_sql(days: int) -> tuple[str, str]:
+    def cut(definition: str, table: str, day: str) -> str:
+        return definition.replace(table, f"{table} WHERE {day} <= (SELECT min({day}) FROM {table}) + {days}")
+
+    return cut(LOG, "observations", "date"), cut(LEDGER, "forecast_ledger", "target_date")
+
+
+REPORT_REFRESH_SQL = " UNION ALL ".join(
+    [
+        _both_reports_sql(1, *_first_days_sql(60)),
+        _both_reports_sql(2, *_first_days_sql(400)),
+        _both_reports_sql(3, LOG, LEDGER),
+        _both_reports_sql(4, GROWN_LOG, f"ledger AS (WITH {GROWN_LOG}, {DAILY}, {LEDGER}, {SCORED} FROM scored)"),
+    ]
+)
+
+
 def trend_own_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's temperature trend at the grain that suits its own span, as if it were logged alone."""
     return temperature_trend(Inputs(spark, data_dir).observations())

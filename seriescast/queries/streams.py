@@ -17,7 +17,7 @@ from seriescast.queries.features import LATEST_ROW_COLUMNS
 from seriescast.queries.shared_sql import DAILY, LEDGER, LOG, SCORED, week_end
 from seriescast.sources.inputs import Inputs
 from seriescast.streaming.readings import start_daily, start_latest_features, start_weekly
-from seriescast.streaming.replay import Replay, play
+from seriescast.streaming.replay import Replay, play, play_folder_by_folder
 from seriescast.streaming.responses import start_forecast_cycle, start_ingest
 from seriescast.streaming.scoring import start_ledger_scoring, start_live_errors
 
@@ -32,7 +32,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log after responses have been taken in as they landed, each exactly once across restarts."""
     data, store = Inputs(spark, data_dir), Store.scratch(spark)
     landings = Replay(data.responses(), F.col("response_id"))
-    play(partial(start_ingest, store, data.locations(), data.weather_codes()), landings)
+    play_folder_by_folder(store, partial(start_ingest, store, data.locations(), data.weather_codes()), landings)
     return store.table("log").read().select("response_id", *schemas.READING.names)
 
 
@@ -40,7 +40,8 @@ def stream_forecast_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after ingest, scoring and forecasting have run day by day on the stream of responses."""
     data, store = Inputs(spark, data_dir), Store.scratch(spark)
     whole_days = Replay(data.responses(), F.unix_date(utc_date("fetched_at")))
-    play(partial(start_forecast_cycle, store, data.locations(), data.weather_codes()), whole_days)
+    cycle = partial(start_forecast_cycle, store, data.locations(), data.weather_codes())
+    play_folder_by_folder(store, cycle, whole_days)
     return store.table("ledger").read()
 
 

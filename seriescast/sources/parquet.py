@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +31,12 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
     return without_nan(spark.read.schema(schema).parquet(*paths)) if paths else no_rows(spark, schema)
 
 
+def read_partitions(spark: SparkSession, schema: StructType, root: str, *paths: str) -> DataFrame:
+    """Scan folders named ``column=value``, which separate writes left below ``root``, as one partitioned table."""
+    reader = spark.read.schema(schema).options(basePath=root, ignoreInvalidPartitionPaths=True)
+    return without_nan(reader.parquet(*paths)) if paths else no_rows(spark, schema)
+
+
 def absent_columns(spark: SparkSession, schema: StructType, path: str) -> list[str]:
     """The columns of ``schema`` that no Parquet file at ``path`` has. Executors read the files' footers."""
     stored = {name.lower() for name in spark.read.option("mergeSchema", True).parquet(path).columns}
@@ -48,6 +55,17 @@ def materialized_briefly(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written(rows, folder)
 
 
+@contextmanager
+def measured_briefly(rows: DataFrame, *aggregates: Column) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
+    """Like :func:`materialized_briefly`, and also give named aggregates of the rows, at the cost of no further pass.
+
+    They are observed in the writing stage, the only one whose tasks Spark counts once however often they are repeated.
+    """
+    observation = Observation()
+    with materialized_briefly(rows.observe(observation, *aggregates)) as written:
+        yield written, observation.get
+
+
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

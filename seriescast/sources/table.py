@@ -2,7 +2,7 @@
 
 Overwriting a Parquet folder empties it first, so a stop in mid-write would lose the table. Here every write goes
 to a new folder, and only then does a small numbered JSON file name the folders that make up the table. Readers
-take the highest number. No write deletes anything; see :meth:`Table.unused_folders`.
+take the highest number. No write deletes anything; see :mod:`seriescast.plans.versions`.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from __future__ import annotations
 import dataclasses
 import json
 import logging
+import re
+import time
 from bisect import bisect_left
 from collections.abc import Collection
 from datetime import date
@@ -20,23 +22,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seriescast.functions.dates import month_start
+from seriescast.schemas import DATE, LONG, schema
+from seriescast.session import task_count
 from seriescast.sources import files
-from seriescast.sources.parquet import absent_columns, read_parquet
+from seriescast.sources.buckets import Buckets
+from seriescast.sources.parquet import absent_columns, read_parquet, read_partitions
 
 _logger = logging.getLogger(__name__)
 
 # Up to this many files per task cost less than the shuffle that would avoid them.
 _FEW_MONTHS = 6
 
+# In the files of a table of record: the version since which a row has been final. Adopted rows have none.
+_FINAL_SINCE = "_final_since"
+
+
+@dataclasses.dataclass(frozen=True)
+class Layout:
+    """How a table's rows are arranged in folders and files.
+
+    With ``monthly_by`` they are partitioned by the month of that date column, and with ``bucketed_by`` also dealt into
+    buckets by that key. A table of record, ``is_record``, only gains rows and can tell which are new. With
+    ``closed_by`` a row of such a table is final only once it has a value in that column, and is then stored apart.
+    """
+
+    monthly_by: str | None = None
+    bucketed_by: str | None = None
+    is_record: bool = False
+    closed_by: str | None = None
+
+    def month(self) -> Column:
+        """A row's month, as it is spelled in the names of folders."""
+        return month_start(self.monthly_by).cast("string")
+
+    def is_final(self) -> Column:
+        """Whether a row of a table of record will never change again."""
+        return F.col(self.closed_by).isNotNull() if self.closed_by else F.lit(True)
+
 
 @dataclasses.dataclass(frozen=True)
 class Table:
     """One version of a stored table. Writes return the next version and leave this one readable.
 
     ``marks`` are small facts committed together with the rows, such as how far an input has been consumed; jobs
-    use them to do no work twice. With ``monthly_by`` the rows are stored by the month of that date column, so
-    that an upsert rewrites only the months it touches. With ``closed_by`` the rows that have a value in that column,
-    and so never change again, are stored apart. ``epoch`` is the last version that replaced all rows.
+    use them to do no work twice. ``epoch`` is the last version that replaced all rows.
 
     A table has one writer at a time: committing on top of an outdated version fails.
     """
@@ -44,15 +73,16 @@ class Table:
     spark: SparkSession
     path: str
     schema: StructType
-    monthly_by: str | None = None
-    closed_by: str | None = None
+    layout: Layout = Layout()
     version: int = 0
     epoch: int = 0
+    n_buckets: int = 0
+    committed_at: float = 0.0
     folders: list[str] = dataclasses.field(default_factory=list)
     marks: dict[str, Any] = dataclasses.field(default_factory=dict)
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str, schema: StructType, **layout: str | None) -> Table:
+    def open(cls, spark: SparkSession, path: str, schema: StructType, layout: Layout = Layout()) -> Table:
         """The current version. An absent table is empty; any other failure to read it is raised.
 
         Versions have no gaps, so the newest is found by doubling and halving, without listing them all.
@@ -65,8 +95,16 @@ class Table:
         while not is_absent(beyond):
             beyond *= 2
         newest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
-        state = json.loads(files.read_text(spark, _commit_path(path, newest))) if newest else {}
-        return cls(spark, path, schema, **layout, **state)
+        return cls(spark, path, schema, layout).as_of(newest)
+
+    def as_of(self, version: int) -> Table:
+        """The table as the given version committed it. Version 0 is the empty table."""
+        state = json.loads(files.read_text(self.spark, _commit_path(self.path, version))) if version else {}
+        return Table(self.spark, self.path, self.schema, self.layout, **state)
+
+    def emptied(self) -> Table:
+        """A view without rows, whose next commit replaces all that is stored."""
+        return dataclasses.replace(self, folders=[], epoch=self.version + 1)
 
     @property
     def exists(self) -> bool:
@@ -76,7 +114,12 @@ class Table:
     @property
     def closed_folders(self) -> list[str]:
         """The folders known to hold only closed rows, which a new version can take over as they are."""
-        return [folder for folder in self.folders if self.part_of(folder) == "closed=true"]
+        return [folder for folder in self.folders if part_of(folder) == "closed"]
+
+    @property
+    def buckets(self) -> Buckets | None:
+        """How the files are bucketed, if they are."""
+        return Buckets(self.n_buckets, self.layout.bucketed_by, self.layout.monthly_by) if self.n_buckets else None
 
     @property
     def absent_columns(self) -> list[str]:
@@ -84,62 +127,100 @@ class Table:
         return self.marks.get("absent_columns", [])
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of the given months (see :meth:`months_of`)."""
-        return self.scan([folder for folder in self.folders if months is None or _month(folder) in months])
+        """All rows, or those in the partitions of the given months (see :meth:`months_of`)."""
+        return self.scan([folder for folder in self.folders if months is None or part_of(folder) in months])
+
+    def read_with_month(self) -> DataFrame:
+        """All rows and their ``month``. Filters and joins on that column let Spark leave other months unopened."""
+        monthly = [folder for folder in self.folders if part_of(folder) not in ("", "closed")]
+        others = self.read_except(monthly).withColumn("month", month_start(self.layout.monthly_by))
+        paths = map(self.locate, monthly)
+        return read_partitions(self.spark, schema(self.schema, month=DATE), f"{self.path}/data", *paths).union(others)
+
+    def read_between(self, first: date | None = None, last: date | None = None) -> DataFrame:
+        """The rows dated from ``first`` to ``last``, from the files of those months only. Either end may be open."""
+        rows, day = self.read_with_month(), F.col(self.layout.monthly_by)
+        rows = rows.where((F.col("month") >= first.replace(day=1)) & (day >= first)) if first else rows
+        return (rows.where((F.col("month") <= last) & (day <= last)) if last else rows).drop("month")
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of the given days, from the files of their months only."""
-        return self.read({day.replace(day=1).isoformat() for day in days}).where(F.col(self.monthly_by).isin(*days))
+        months = {day.replace(day=1).isoformat() for day in days}
+        return self.read(months).where(F.col(self.layout.monthly_by).isin(*days))
+
+    def read_bucketed(self) -> DataFrame:
+        """All rows. If they are stored in buckets, Spark knows that each key's rows lie in one partition."""
+        if not (self.buckets and self.folders):
+            return self.read()
+        return self.buckets.read(self.spark, self.schema, files.qualified(self.spark, self.path), self.folders)
 
     def read_except(self, folders: Collection[str]) -> DataFrame:
         """The rows outside the given folders, such as those that another version does not share."""
         return self.scan(sorted(set(self.folders).difference(folders)))
 
+    def added_since(self, version: int) -> DataFrame:
+        """The rows of a table of record that became final after ``version``, which is 0 or else not before ``epoch``.
+
+        The folders that the table had then are not even listed, and compaction makes no row new again.
+        """
+        if not version:
+            return self.read().where(self.layout.is_final())
+        new = sorted(set(self.folders).difference(self.as_of(version).folders))
+        return self._scan_as_stored(new).where(F.col(_FINAL_SINCE) > version).drop(_FINAL_SINCE)
+
     def scan(self, folders: list[str]) -> DataFrame:
         """The rows in some of the table's folders, committed or only staged."""
         return read_parquet(self.spark, self.schema, *map(self.locate, folders))
 
+    def scan_to_rewrite(self, folders: list[str]) -> DataFrame:
+        """Like :meth:`scan`, with a column by which :meth:`stage` knows that final rows are not new."""
+        return self._stamped(self._scan_as_stored(folders), 1)
+
     def locate(self, folder: str) -> str:
         """The full path of a folder. Own folders are kept relative, so that a table can be moved."""
         return f"{self.path}/{folder}" if folder.startswith("data/") else folder
 
     def months_of(self, rows: DataFrame) -> set[str]:
         """The months of this table that ``rows`` fall in."""
-        return {row.month for row in rows.select(self._month_column()).distinct().collect()}
-
-    def part_of(self, folder: str) -> str:
-        """What all rows of a folder have in common, such as ``month=2024-01-01``; empty if nothing."""
-        name = folder.rpartition("/")[2]
-        return name if folder.startswith("data/") and name.startswith(("month=", "closed=")) else ""
+        return {month for (month,) in rows.select(self.layout.month()).distinct().collect()}
 
     def new_folder(self) -> str:
         """Make a folder that no other write, finished or stopped, has used."""
         return files.make_folder(self.spark, f"{self.path}/data/{self.version + 1:010d}").removeprefix(f"{self.path}/")
 
+    def parts_in(self, folder: str) -> list[str]:
+        """The partitions that a write has left in one of the table's own folders."""
+        return [f"{folder}/{name}" for name in files.list_names(self.spark, self.locate(folder)) if "=" in name]
+
     def stage(self, rows: DataFrame, regroup: bool = True) -> list[str]:
         """Write rows where readers do not see them yet, and return their folders for :meth:`commit`.
 
         Unless rows are regrouped by month first, every task writes a file for each month. Regrouping keeps a small
         month in few files and still splits a large one over many tasks.
         """
-        if self.monthly_by:
-            return self.stage_apart(rows, "month", self._month_column(), regroup)
-        if self.closed_by:
-            return self.stage_apart(rows, "closed", F.col(self.closed_by).isNotNull(), regroup=False)
+        if self.layout.closed_by:
+            part = F.when(self.layout.is_final(), "closed").otherwise(self.layout.month())
+            return self.stage_apart(rows, "month", part, regroup)
+        if self.layout.monthly_by:
+            return self.stage_apart(rows, "month", self.layout.month(), regroup)
         folder = self.new_folder()
-        rows.to(self.schema).write.parquet(self.locate(folder), mode="append")
+        self._as_stored(rows).write.parquet(self.locate(folder), mode="append")
         return [folder]
 
     def stage_apart(self, rows: DataFrame, name: str, value: Column, regroup: bool = True) -> list[str]:
         """Like :meth:`stage`, with one folder ``name=value`` for each value."""
-        folder, rows = self.new_folder(), rows.to(self.schema).withColumn(name, value)
-        rows = rows.hint("rebalance", name) if regroup else rows
-        rows.write.parquet(self.locate(folder), mode="append", partitionBy=name)
-        return self._parts_in(folder)
+        folder, rows = self.new_folder(), self._as_stored(rows).withColumn(name, value)
+        if self.buckets:
+            self.buckets.write(rows, files.qualified(self.spark, self.locate(folder)), name)
+        else:
+            rows = rows.hint("rebalance", name) if regroup else rows
+            rows.write.parquet(self.locate(folder), mode="append", partitionBy=name)
+        return self.parts_in(folder)
 
     def commit(self, folders: list[str], **marks: Any) -> Table:
         """Make ``folders`` the whole content of the table. Marks that are not given keep their value."""
-        state = {"version": self.version + 1, "epoch": self.epoch, "folders": folders, "marks": self.marks | marks}
+        state = {"version": self.version + 1, "epoch": self.epoch, "n_buckets": self.n_buckets}
+        state |= {"committed_at": time.time(), "folders": folders, "marks": self.marks | marks}
         files.publish_text(self.spark, _commit_path(self.path, self.version + 1), json.dumps(state))
         _logger.info("%s is now at version %d", self.path, self.version + 1)
         return dataclasses.replace(self, **state)
@@ -149,46 +230,41 @@ class Table:
         return self.commit(self.folders + self.stage(rows), **marks)
 
     def replace(self, rows: DataFrame, **marks: Any) -> Table:
-        """Replace all rows. ``rows`` may be computed from this very table."""
-        return dataclasses.replace(self, epoch=self.version + 1).commit(self.stage(rows), **marks)
+        """Replace all rows, choosing the number of buckets anew. ``rows`` may be computed from this very table."""
+        fresh = dataclasses.replace(self.emptied(), n_buckets=task_count(rows) if self.layout.bucketed_by else 0)
+        return fresh.commit(fresh.stage(rows), **marks)
 
     def replace_months(self, months: Collection[str], rows: DataFrame, **marks: Any) -> Table:
-        """Replace the given months by ``rows``; the files of other months stay as they are."""
-        kept = [folder for folder in self.folders if _month(folder) not in months]
+        """Drop the given months and add ``rows``; the files of other months stay as they are."""
+        kept = [folder for folder in self.folders if part_of(folder) not in months]
         return self.commit(kept + self.stage(rows, regroup=len(months) > _FEW_MONTHS), **marks)
 
     def adopt(self, parquet_path: str) -> Table:
         """Start the table from existing Parquet data, which is read in place and neither copied nor changed."""
-        if self.exists or self.monthly_by:
-            raise ValueError(f"{self.path} cannot adopt data: it exists already or is stored by month")
+        if self.exists or not self.layout.is_record:
+            raise ValueError(f"{self.path} cannot adopt data: it exists already or is derived from other tables")
         source = files.qualified(self.spark, parquet_path)
-        return self.commit([source], settled=[source], absent_columns=absent_columns(self.spark, self.schema, source))
-
-    def unused_folders(self) -> list[str]:
-        """Folders of older versions and stopped writes, which can be removed while no job is running."""
-        used, partly_used = set(self.folders), {folder.rpartition("/")[0] for folder in self.folders}
-        stored = []
-        for name in files.list_names(self.spark, f"{self.path}/data"):
-            stored += self._parts_in(folder) if (folder := f"data/{name}") in partly_used else [folder]
-        return [self.locate(folder) for folder in stored if folder not in used]
-
-    def stored_files(self) -> int:
-        """How many data files lie in the table's own folder, those of older versions included."""
-        if not files.exists(self.spark, f"{self.path}/data"):
-            return 0
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return len(reader.parquet(f"{self.path}/data").inputFiles())
-
-    def _parts_in(self, folder: str) -> list[str]:
-        return [f"{folder}/{name}" for name in files.list_names(self.spark, self.locate(folder)) if "=" in name]
+        return self.commit([source], absent_columns=absent_columns(self.spark, self.schema, source))
 
-    def _month_column(self) -> Column:
-        return month_start(self.monthly_by).cast("string").alias("month")
+    def _stored_schema(self) -> StructType:
+        return schema(self.schema, **{_FINAL_SINCE: LONG}) if self.layout.is_record else self.schema
 
+    def _scan_as_stored(self, folders: list[str]) -> DataFrame:
+        return read_parquet(self.spark, self._stored_schema(), *map(self.locate, folders))
 
-def _commit_path(table_path: str, version: int) -> str:
-    return f"{table_path}/commits/{version:010d}.json"
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return self._stamped(rows.to(self._stored_schema()), self.version + 1)
+
+    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
+        stamp = F.when(self.layout.is_final(), F.coalesce(_FINAL_SINCE, F.lit(version)))
+        return rows.withColumn(_FINAL_SINCE, stamp) if self.layout.is_record else rows
 
 
-def _month(folder: str) -> str:
-    return folder.rpartition("/month=")[2]
+def part_of(folder: str) -> str:
+    """What all rows of a folder have in common: their month, such as ``2024-01-01``, or ``closed``; else nothing."""
+    partition = re.fullmatch(r"data/[^/]+/month=(.+)", folder)
+    return partition[1] if partition else ""
+
+
+def _commit_path(table_path: str, version: int) -> str:
+    return f"{table_path}/commits/{version:010d}.json"

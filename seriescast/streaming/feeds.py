@@ -1,14 +1,14 @@
 """Landing folders as streams, and what every streaming job shares.
 
 Readings may arrive at any delay and forecasts never expire, so no watermark could ever release state. The jobs
-therefore keep their state in the store's tables instead of in executor memory, and reduce every batch before it
-meets that state. A batch that Spark repeats after a stop is recognised by its number, which is committed with
-the rows that it produced.
+therefore keep their state on disk, most of them in the store's tables, and reduce every batch before it meets that
+state. A batch that Spark repeats after a stop either changes nothing or is recognised by its number, which is
+committed with the rows that it produced.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from seriescast.plans.store import Store
+from seriescast.plans.versions import expire
 from seriescast.sources.parquet import without_nan
 from seriescast.sources.table import Table
 
@@ -25,10 +26,14 @@ _NO_AGE_LIMIT = "36500d"
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder in which Parquet files land, at any depth, and the most files to take from it per batch."""
+    """A folder in which Parquet files land, at any depth, and the most files to take from it per batch.
+
+    A job remembers how far it has read in the folder ``checkpoint``, by default one in the store named after the job.
+    """
 
     folder: str
     files_per_batch: int | None = None
+    checkpoint: str | None = None
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The landed rows as a stream."""
@@ -39,10 +44,25 @@ class Feed:
 
 
 def start(
-    store: Store, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], object], every: str | None
+    store: Store,
+    name: str,
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], Iterable[str]],
+    every: str | None,
+    checkpoint: str | None = None,
 ) -> StreamingQuery:
-    """Start a job where it last stopped. It runs ``every`` so often, or else ends once all landed files are done."""
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{store.root}/streams/{name}")
+    """Start a job where it last stopped. It runs ``every`` so often, or else ends once all landed files are done.
+
+    ``handle`` gets each batch with its number, and returns the names of the tables in which the job replaces rows.
+    """
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        for written in handle(batch, batch_id):
+            if store.retention:
+                expire(store.table(written), store.retention)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
+    writer = writer.option("checkpointLocation", checkpoint or f"{store.root}/streams/{name}")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 

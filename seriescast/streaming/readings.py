@@ -9,29 +9,68 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seriescast.operators.daily import first_readings
+from seriescast.operators.daily import first_readings, precedence
 from seriescast.operators.features import LOOKBACK_ROWS, newest_rows, with_features
 from seriescast.plans.refresh import merge_daily, merge_weekly
 from seriescast.plans.store import Store
 from seriescast.schemas import OBSERVATIONS
+from seriescast.session import default_settings
+from seriescast.sources.parquet import materialized_briefly
 from seriescast.sources.table import Table
 from seriescast.streaming.feeds import Feed, apply_once, start
 
+# State that never expires must not live on the heap, and a batch should upload only what it changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def follow_readings(
     store: Store, name: str, merge: Callable[..., Table], feed: Feed, every: str | None
 ) -> StreamingQuery:
     """Merge each batch of readings into the named table exactly once."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> list[str]:
         apply_once(store.table(name), batch, batch_id, merge)
+        return [name]
 
     return start(store, name, feed.read(store.spark, OBSERVATIONS), handle, every)
 
 
+def changed_days(readings: DataFrame) -> DataFrame:
+    """From a stream of readings, for update mode: each reading that becomes the first of its location and day.
+
+    The state store holds each day's first reading so far. There is no watermark, since an earlier one may come at any
+    time. Update mode passes on every day that a batch touches, even if nothing beat its reading. So a reading carries
+    the time of its batch, which Spark keeps when it repeats one, and only the batch's own readings are let through.
+    """
+    rest = readings.drop("location", "date").columns
+    entry = F.struct(precedence().alias("precedence"), "batch_time", F.struct(*rest).alias("reading"))
+    timed = readings.withColumn("batch_time", F.current_timestamp())
+    firsts = timed.groupBy("location", "date").agg(F.min(entry).alias("first"))
+    changed = firsts.where(F.col("first.batch_time") == F.current_timestamp())
+    return changed.select("location", "date", "first.reading.*").select(readings.columns)
+
+
 def start_daily(store: Store, feed: Feed, every: str | None = None) -> StreamingQuery:
-    """Keep the table ``daily`` at each day's earliest reading, however late that arrives."""
-    return follow_readings(store, "daily", merge_daily, feed, every)
+    """Keep the table ``daily`` at each day's earliest reading, however late that arrives.
+
+    Only :func:`changed_days` meet the table, so a batch of losing readings neither reads nor writes it. The state is
+    divided among as many tasks as ``spark.sql.shuffle.partitions`` says at the first start.
+    """
+
+    def handle(batch: DataFrame, _batch_id: int) -> list[str]:
+        with materialized_briefly(batch) as changed:
+            if not changed.isEmpty():
+                merge_daily(store.table("daily"), changed)
+        return ["daily"]
+
+    days = changed_days(feed.read(store.spark, OBSERVATIONS))
+    with default_settings(store.spark, _STATE_ON_DISK):
+        return start(store, "first_readings", days, handle, every, feed.checkpoint)
 
 
 def start_weekly(store: Store, feed: Feed, every: str | None = None) -> StreamingQuery:

@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from seriescast.plans.store import Store
 from seriescast.session import spread
 from seriescast.sources import files
+from seriescast.sources.landing import close_folder
 from seriescast.streaming.feeds import Feed
+from seriescast.streaming.landing import Landing, StartJob
 
 
 class Replay:
@@ -30,10 +33,12 @@ class Replay:
         self.due = sorted(int(name.removeprefix("delivery=")) for name in names)
 
     def deliver(self) -> None:
-        """Move the next delivery, if any is left, into the feed."""
+        """Move the next delivery, if any is left, into the feed as a closed folder."""
         if self.due:
             number = self.due.pop(0)
-            files.move(self._spark, f"{self._waiting}/delivery={number}", f"{self.feed.folder}/{number}")
+            folder = f"{self.feed.folder}/{number:04d}"
+            files.move(self._spark, f"{self._waiting}/delivery={number}", folder)
+            close_folder(self._spark, folder)
 
 
 def play(start_job: Callable[..., StreamingQuery], *replays: Replay) -> None:
@@ -45,3 +50,11 @@ def play(start_job: Callable[..., StreamingQuery], *replays: Replay) -> None:
         for replay in replays:
             replay.deliver()
         start_job(*(replay.feed for replay in replays)).awaitTermination()
+
+
+def play_folder_by_folder(store: Store, start_job: StartJob, replay: Replay) -> None:
+    """Follow a replay as a landing area, with one trigger after each delivery, which is then retired."""
+    landing = Landing(store, "replay", replay.feed.folder)
+    while replay.due:
+        replay.deliver()
+        landing.trigger(start_job)

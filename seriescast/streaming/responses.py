@@ -1,4 +1,8 @@
-"""Jobs on the stream of landed responses. Restart one to give it changed locations or labels."""
+"""Jobs on the stream of landed responses. Restart one to give it changed locations or labels.
+
+They know a response by its id and not by its batch, so they can follow a :class:`seriescast.streaming.landing.Landing`
+from folder to folder.
+"""
 
 from __future__ import annotations
 
@@ -20,10 +24,11 @@ def start_ingest(
 ) -> StreamingQuery:
     """Log responses as they land and quarantine the rejects. A copy counts once, whichever batch it comes in."""
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
+    def handle(batch: DataFrame, _batch_id: int) -> list[str]:
         ingest(store, batch, locations, weather_codes)
+        return []
 
-    return start(store, "ingest", feed.read(store.spark, RESPONSES), handle, every)
+    return start(store, "ingest", feed.read(store.spark, RESPONSES), handle, every, feed.checkpoint)
 
 
 def start_forecast_cycle(
@@ -40,11 +45,12 @@ def start_forecast_cycle(
     ledger records how far it has followed the log, so a stop between the two steps loses no run date.
     """
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
+    def handle(batch: DataFrame, _batch_id: int) -> list[str]:
         ingest(store, batch, locations, weather_codes)
         if unseen := unseen_readings(store, store.table("ledger")):
             days = unseen.readings.where(F.col("response_id").isNotNull()).select("date").distinct()
             if run_dates := [row.date for row in days.collect()]:
                 run_cycles(store, run_dates, settings, through_seq=unseen.through_seq)
+        return ["daily", "ledger"]
 
-    return start(store, "forecast_cycle", feed.read(store.spark, RESPONSES), handle, every)
+    return start(store, "forecast_cycle", feed.read(store.spark, RESPONSES), handle, every, feed.checkpoint)

@@ -49,7 +49,7 @@ def start_live_errors(store: Store, forecasts: Feed, readings: Feed, every: str
         readings.read(store.spark, OBSERVATIONS).select(store.table("live_actuals").schema.names),
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> list[str]:
         is_forecast = F.col("target_date").isNotNull()
         stored_forecasts, actuals, days = concurrently(
             store.spark,
@@ -60,5 +60,6 @@ def start_live_errors(store: Store, forecasts: Feed, readings: Feed, every: str
         matched = by_target_date(stored_forecasts.read_days(days), actuals.read_days(days))
         errors = store.table("live_errors")
         errors.replace(errors.read().where(~F.col("target_date").isin(days)).unionByName(matched))
+        return ["live_actuals", "live_errors"]
 
     return start(store, "live_errors", both, handle, every)

@@ -13,6 +13,7 @@ from seriescast.operators.trends import weekly_terms, weekly_totals
 from seriescast.plans.forecast import run_cycle
 from seriescast.plans.ingest import ingest
 from seriescast.plans.store import Store
+from seriescast.plans.versions import Retention, stored_files
 from seriescast.queries.shared_sql import CHECKED, DAILY, FEATURES, INGESTED
 from seriescast.queries.streams import stream_forecast_cycle
 from seriescast.schemas import LEDGER, OBSERVATIONS, RESPONSES
@@ -32,7 +33,7 @@ from tests.builders import (
     wavy,
     write_parquet,
 )
-from tests.support import assert_same_rows, duck, stop_at_commit, values
+from tests.support import assert_same_rows, duck, stop_at_commit, unreadable, values
 
 JOBS = {
     "daily": (readings.start_daily, first_readings),
@@ -69,6 +70,41 @@ def test_late_readings_and_repeated_batches_end_in_the_batch_result(spark, store
     assert store.table(name).version == 2
 
 
+def test_only_changed_days_reach_the_daily_table_and_losing_readings_leave_it_unopened(store, tmp_path, monkeypatch):
+    landing, offered, merge = Landing(tmp_path / "feed", OBSERVATIONS), [], readings.merge_daily
+
+    def noting_merge(table, changed):
+        offered.append(values(changed, "ingest_seq"))
+        return merge(table, changed)
+
+    def after(*rows: dict):
+        landing.land(*rows)
+        job = readings.start_daily(store, landing.feed)
+        job.awaitTermination()
+        return store.table("daily"), job.lastProgress.stateOperators[0]
+
+    monkeypatch.setattr(readings, "merge_daily", noting_merge)
+    firsts = numbered([reading("A", 0, 1.0), reading("A", 40, 2.0), reading("B", 40, 3.0, None), reading("A", 0, 4.0)])
+    first, _ = after(*firsts)
+    with unreadable(first, first.folders):
+        unchanged, _ = after(firsts[0], reading("A", 40, 5.0, ingest_seq=5), reading("A", 0, 6.0, None, ingest_seq=6))
+    last, state = after(reading("B", 40, None, "23:00:00", ingest_seq=7), reading("A", 1, 8.0, ingest_seq=8), firsts[1])
+
+    assert offered == [[(1,), (2,), (3,)], [(7,), (8,)]] and unchanged.version == first.version
+    assert values(last.read(), "ingest_seq") == [(1,), (2,), (7,), (8,)]
+    assert [folder in last.folders for folder in first.folders] == [True, False]
+    assert state.numRowsTotal == 4 and any(name.startswith("rocksdb") for name in state.customMetrics)
+
+
+def test_a_stream_with_a_retention_holds_a_bounded_number_of_versions(spark, store, tmp_path):
+    landing = Landing(tmp_path / "feed", OBSERVATIONS, files_per_batch=1)
+    for row in numbered(series("A", [1.0, 2.0, 3.0, 6.0])):
+        landing.land(row)
+    readings.start_weekly(Store(spark, store.root, Retention(versions=2)), landing.feed).awaitTermination()
+    weeks = store.table("weekly_means")
+    assert (values(weeks.read(), "mean_temp_c"), stored_files(weeks)) == ([(3.0,)], 2)
+
+
 def test_a_running_stream_takes_files_as_they_land(store, tmp_path):
     landing = Landing(tmp_path / "feed", OBSERVATIONS)
     running = readings.start_weekly(store, landing.feed, every="100 milliseconds")

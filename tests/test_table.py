@@ -9,10 +9,11 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from seriescast.plans.versions import expire
 from seriescast.schemas import LEDGER
 from seriescast.sources.files import scratch_folder
 from tests.builders import NAN, day, forecast, ledger_of, log_of, reading, write_parquet
-from tests.support import values
+from tests.support import as_a_later_run, values
 
 
 def test_an_absent_table_is_empty_and_opening_it_writes_nothing(store):
@@ -32,7 +33,8 @@ def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, store):
     ledger.replace(ledger.read().withColumn("predicted_temp_c", F.lit(3.0)))
     assert values(store.table("ledger").read(), "predicted_temp_c") == [(3.0,)] * 50
     assert values(ledger.read(), "predicted_temp_c") == [(1.0,)] * 50
-    assert len(store.table("ledger").unused_folders()) == 2
+    with as_a_later_run():
+        assert len(expire(store.table("ledger"))) == 2
 
 
 def test_a_second_writer_cannot_commit_over_the_first(spark, store):
@@ -50,7 +52,8 @@ def test_replacing_a_month_keeps_the_files_of_the_others(spark, store):
     after = store.table("daily")
     assert values(after.read(), "date", "temperature_c") == [(day(0), 1.0), (day(41), 3.0)]
     assert after.read_days([day(0)]).inputFiles() == before.read(["2024-01-01"]).inputFiles()
-    assert (after.marks, after.unused_folders()) == ({"note": "kept"}, [before.locate(before.folders[1])])
+    with as_a_later_run():
+        assert (after.marks, expire(after)) == ({"note": "kept"}, [before.locate(before.folders[1])])
 
 
 def test_the_newest_of_any_number_of_versions_is_found(store):

@@ -9,6 +9,7 @@ import pytest
 from seriescast.plans.forecast import run_cycle
 from seriescast.plans.ingest import ingest
 from seriescast.plans.upkeep import compact, compact_store
+from seriescast.plans.versions import stored_files
 from seriescast.queries import runs
 from seriescast.schemas import OBSERVATIONS, RESPONSES
 from tests.builders import configuration, forecast, frame, ledger_of, numbered, response, series, wavy, write_parquet
@@ -35,7 +36,7 @@ def test_later_runs_add_nothing_twice_and_adopted_data_stays_in_place(spark, sto
     state = stored_state(store)
     assert compact_store(store) == [] and stored_state(store) == state
     log = store.table("log")
-    assert (log.folders[:-1], log.stored_files(), compact(log).version) == (adopted.folders, 1, log.version)
+    assert (log.folders[:-1], stored_files(log), compact(log).version) == (adopted.folders, 1, log.version)
     run(14)
     assert all(values(store.table(name).read()) == state[name] for name in ("log", "ledger"))
 
@@ -51,7 +52,7 @@ def test_a_stop_loses_nothing_and_a_rerun_cleans_up(spark, store, name):
             compact_store(store)
         assert values(store.table(name).read()) == rows
     compact_store(store)
-    assert (values(store.table(name).read()), store.table(name).stored_files()) == (rows, 2)
+    assert (values(store.table(name).read()), stored_files(store.table(name))) == (rows, 2)
 
 
 def test_what_an_earlier_run_wrote_is_listed_and_not_removed(spark, store, monkeypatch):
