@@ -18,7 +18,6 @@ from seriescast.llm import quantile_sketch
 from seriescast.llm.frames import row_key, salted_join, unpack_row, whole_row
 from seriescast.llm.tasks import map_texts
 from seriescast.llm.texts import Texts, Words, numbered
-from seriescast.operators.joins import lookup
 from seriescast.schemas import LONG, schema
 from seriescast.session import spread
 from seriescast.sources.parquet import materialize
@@ -51,14 +50,13 @@ class Signal:
 class Rules:
     """The base rules, and how thresholds are drawn: ``reach`` interquartile ranges beyond the quartiles.
 
-    A group with fewer than ``min_group_docs`` documents takes its language's thresholds, and so small a language
-    takes those of the whole corpus.
+    Both quartiles are taken to lie as near to the median as the nearer one does. Outliers on one side so cannot widen
+    the thresholds while they are under half of a group, and even a tiny group can have its own.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     reach: float = 4.0
-    min_group_docs: int = 50
     signals: tuple[Signal, ...] = (
         Signal("word_length", "word_chars", "n_words", least_spread=0.5, two_sided=True),
         Signal("symbols", "n_symbols", "n_words", least_spread=0.025),
@@ -83,8 +81,12 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 
 def keep_good_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The rows that :func:`judge_quality` keeps, with all their columns unchanged."""
-    rejected = _verdicts(docs, rules).where(~F.col("kept")).select("row_key")
+    """The rows that :func:`judge_quality` keeps, with all their columns unchanged, whatever those are called.
+
+    Null and empty texts go. Repeated rows fare alike, and rows with a null or shared id are each judged by their own
+    whole text. No rows give none.
+    """
+    rejected = _verdicts(docs, rules).where(~F.col("kept")).select("row_key").distinct()
     rows = docs.select(whole_row(), _key())
     return unpack_row(rows.join(rejected.hint("shuffle_hash"), "row_key", "left_anti"))
 
@@ -98,29 +100,21 @@ def measure(docs: DataFrame) -> DataFrame:
 def thresholds(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """``low`` and ``high`` for each ``group`` and ``signal``, from one pass over the rows of :func:`measure`.
 
-    That pass builds a sketch per group and signal. Those of the languages and the corpus are merged from them.
+    Every task builds a sketch per group and signal, and the aggregation merges them.
     """
     values = measured.select("group", *(signal.value().alias(signal.name) for signal in rules.signals))
     values = values.unpivot("group", [signal.name for signal in rules.signals], "signal", "value")
-    sketches = materialize(quantile_sketch.sketch(values, ["group", "signal"], "value"))
-    sketches = sketches.withColumn("language", F.struct("group.lang"))
-
-    def quartiles(name: str, *keys: str) -> DataFrame:
-        found = quantile_sketch.quantiles(quantile_sketch.merge(sketches, [*keys]), [*keys], lower=0.25, upper=0.75)
-        return found.select(*keys, F.struct("n", "lower", "upper").alias(name))
-
-    levels = quartiles("of_group", "group", "language", "signal")
-    levels = lookup(levels, quartiles("of_language", "language", "signal"), "language", "signal")
-    levels = lookup(levels, quartiles("of_corpus", "signal"), "signal")
-    large_enough = [F.when(level.n >= rules.min_group_docs, level) for level in map(F.col, ("of_group", "of_language"))]
-    chosen = F.coalesce(*large_enough, "of_corpus")
+    sketches = quantile_sketch.sketch(values, ["group", "signal"], "value")
+    quartiles = quantile_sketch.quantiles(sketches, ["group", "signal"], lower=0.25, median=0.5, upper=0.75)
 
     def setting(field: str) -> Column:
         return F.coalesce(*(F.when(F.col("signal") == each.name, getattr(each, field)) for each in rules.signals))
 
-    margin = rules.reach * F.greatest(chosen["upper"] - chosen["lower"], setting("least_spread"))
-    low = F.when(setting("two_sided"), chosen["lower"] - margin).otherwise(0.0)
-    return levels.select("group", "signal", low.alias("low"), (chosen["upper"] + margin).alias("high"))
+    median = F.col("median")
+    to_quartile = F.least(F.col("upper") - median, median - F.col("lower"))
+    margin = to_quartile + rules.reach * F.greatest(2 * to_quartile, setting("least_spread"))
+    low = F.when(setting("two_sided"), median - margin).otherwise(0.0)
+    return quartiles.select("group", "signal", low.alias("low"), (median + margin).alias("high"))
 
 
 def _key() -> Column:
