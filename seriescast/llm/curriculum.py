@@ -33,14 +33,19 @@ def rotating_schedules(docs: DataFrame, schedules: Sequence[Sequence[float]] = T
 
 
 def plan_mix(
-    docs: DataFrame, schedules: DataFrame, total_share: float = 1.5, max_epochs: int = 2, seed: int = 0
+    docs: DataFrame,
+    schedules: DataFrame,
+    total_share: float = 1.5,
+    max_epochs: int = 2,
+    seed: int = 0,
+    whole_documents: bool = False,
 ) -> DataFrame:
     """Decide how often and when each document is trained on.
 
     ``schedules`` has one row per ``source`` with two or more non-negative ``weights``. The sources share
     ``total_share`` times the corpus's words by their mean weights. None gives more than ``max_epochs`` times its own
-    words; the excess is shared out among the others. Documents are taken whole, so a source misses its target by at
-    most half a document.
+    words; the excess is shared out among the others. Of the last document that a source gives, only the words
+    that meet its target are taken. With ``whole_documents`` it misses the target by up to half a document instead.
 
     Returns one row per input row: ``row_key``, ``doc_id``, ``source``, ``size`` (words), ``source_size``,
     ``target``, ``taken`` (words, repeats counted) and ``positions``, a moment between 0 and 1 for each time that it
@@ -55,29 +60,42 @@ def plan_mix(
     sized = materialize(texts.select("row_key", "origin", size.alias("size")))
     sources = _with_targets(sized, schedules, total_share, max_epochs)
 
-    draw = F.xxhash64(F.lit(seed), "row_key")
-    block = F.shiftright(draw, 64 - _QUEUE_BLOCK_BITS)
-    queued = with_totals_before(sized, "origin", block, [draw, "row_key"], words_before=F.col("size"))
-    rows = salted_join(queued, sources, "origin", spread_by="row_key")
+    # Equal rows are counted and numbered first, so that they are dealt all over their queue.
+    copies = sized.groupBy(sized.columns).count().withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    drawn = copies.select(*sized.columns, F.xxhash64(F.lit(seed), "row_key", "copy").alias("draw"))
+    block = F.shiftright("draw", 64 - _QUEUE_BLOCK_BITS)
+    queued = with_totals_before(drawn, "origin", block, ["draw", "row_key"], words_before=F.col("size"))
+    rows = salted_join(queued, sources, "origin", spread_by="draw")
 
-    middle = F.col("words_before") + F.col("size") / 2
-    demands = F.array(*(middle + epoch * F.col("source_size") for epoch in range(max_epochs)))
-    reached = F.filter(demands, lambda demand: (demand < F.col("target")) & (F.col("size") > 0))
-    rows = rows.withColumn("positions", F.transform(reached, lambda demand: _moment_of(demand / F.col("target"))))
-    amounts = ["size", "source_size", "target", (F.col("size") * F.size("positions")).alias("taken")]
-    return rows.select("row_key", "row_key.doc_id", "origin.source", *amounts, "positions")
+    def use(epoch: int) -> Column:
+        start = F.col("words_before") + epoch * F.col("source_size")
+        if whole_documents:
+            words = F.when(start + F.col("size") / 2 < F.col("target"), F.col("size"))
+        else:
+            words = F.least("size", F.round("target").cast("long") - start)
+        return F.struct(words.alias("words"), (start + words / 2).alias("demand"))
+
+    rows = rows.withColumn("uses", F.filter(F.array(*map(use, range(max_epochs))), lambda each: each.words > 0))
+    taken = F.aggregate("uses.words", F.lit(0).cast("long"), lambda total, words: total + words).alias("taken")
+    positions = F.transform("uses.demand", lambda demand: _moment_of(demand / F.col("target"))).alias("positions")
+    return rows.select("row_key", "row_key.doc_id", "origin.source", "size", "source_size", "target", taken, positions)
 
 
 def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows that a :func:`plan_mix` of ``docs`` takes, once for each time, range-sorted by an added ``position``.
 
-    All other columns are kept. Rows that agree in id, text and source are the same document, and one of them stands
-    for all. Equal positions are ordered by id.
+    A text that is taken in part ends after those words. All other columns are kept, unless one is named like the added
+    one. Rows that agree in id, text and source, null or not, are the same document, and one of them stands for all.
+    Texts without words never appear, and equal positions are ordered by id. No rows give none.
     """
-    slots = materialize(plan.select("row_key", F.explode("positions").alias("position")))
+    uses = plan.select("row_key", "size", "taken", F.posexplode("positions").alias("use", "position"))
+    left = F.col("taken") - F.col("use") * F.col("size")
+    slots = materialize(uses.select("row_key", "position", F.when(left < F.col("size"), left).alias("cut_after")))
     rows = docs.select(whole_row(), _key()).dropDuplicates(["row_key"])
     placed = rows.join(slots.hint("shuffle_hash"), "row_key").orderBy("position", "row_key")
-    return unpack_row(placed, position=F.col("position"))
+    spaced_words = F.regexp_extract_all("row.text", F.lit(f"(?s).*?{WORD_PATTERN}"), 0)
+    part = F.when(F.col("cut_after").isNotNull(), F.array_join(F.slice(spaced_words, 1, F.col("cut_after")), ""))
+    return unpack_row(placed, text=F.coalesce(part, "row.text"), position=F.col("position"))
 
 
 def _key() -> Column:

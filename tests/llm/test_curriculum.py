@@ -34,12 +34,13 @@ def assert_mixed_to_targets(rows: list) -> None:
     for row in rows:
         sizes[row.source] += row.size
         taken[row.source] += row.taken
-        assert row.taken in (0, row.size, 2 * row.size)
+        assert 0 <= row.taken <= 2 * row.size
     targets = plain_targets(sizes)
     for row in rows:
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
     for source, target in targets.items():
-        assert abs(taken[source] - target) <= max(row.size for row in rows if row.source == source) / 2 + 1e-6
+        assert abs(taken[source] - target) <= 0.5 + 1e-6
+        assert sum(row.taken not in (0, row.size, 2 * row.size) for row in rows if row.source == source) <= 1
 
 
 def test_the_query_meets_every_target_in_training_order(spark, corpus_dir, corpus):
@@ -68,7 +69,7 @@ def test_at_every_moment_a_source_has_given_the_integral_of_its_schedule(cluster
     names = [*schedules, "unscheduled"]
     rows = [(doc_id, "two words", "en", names[doc_id % 5]) for doc_id in range(2000)]
     docs = with_clashing_columns(documents(cluster, rows), "position")
-    plan = plan_mix(docs, table(cluster, SCHEDULES, schedules.items()), total_share=0.6)
+    plan = plan_mix(docs, table(cluster, SCHEDULES, schedules.items()), total_share=0.6, whole_documents=True)
     ordered = in_training_order(docs, plan)
     stream = ordered.toPandas()
     assert ordered.columns == docs.columns and stream.position.is_monotonic_increasing
@@ -82,6 +83,16 @@ def test_at_every_moment_a_source_has_given_the_integral_of_its_schedule(cluster
         assert np.abs(given - area * per_unit).max() < 1
 
 
+def test_the_last_document_is_cut_after_the_word_that_meets_the_target(spark):
+    docs = documents(spark, [(1, " one\n\ttwo\u00a0too three four\n", "en", "s")])
+    schedules = table(spark, SCHEDULES, [("s", [1.0, 1.0])])
+    assert [row.text for row in in_training_order(docs, plan_mix(docs, schedules)).collect()] == [
+        " one\n\ttwo\u00a0too three four\n",
+        " one\n\ttwo\u00a0too",
+    ]
+    assert plan_mix(docs, schedules, whole_documents=True).first().taken == 4
+
+
 def test_sources_take_the_schedules_in_turn_across_tasks(cluster):
     names = [*sorted(f"site {number}" for number in range(1000)), None]
     docs = documents(cluster, [(1, "a", "en", name) for name in names[::-1] * 2])
