@@ -12,8 +12,7 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriescast.llm import boilerplate, curriculum, jaccard, packing, quality
@@ -26,14 +25,18 @@ from seriescast.sources.parquet import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty texts among them. Repeated rows fare alike."""
+    """Drop the documents that the quality rules reject, null and empty texts among them.
+
+    A null language or source is a group of its own, a value on a threshold passes, and repeated rows fare alike.
+    """
     return quality.keep_good_quality(docs)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and update ``n_chars``. Mirrored documents are left to the next stage.
 
-    Documents left without a word go, as do those that had none. Repeated rows fare alike.
+    Documents left without a word go, as do those that had none. A null source counts as no source, a line on
+    exactly as many as the threshold is removed, and repeated rows fare alike.
     """
     rows = _with_rest_packed(docs)
     cleaned = boilerplate.remove_boilerplate(rows, spare_mirrors=True).where(F.col("text").rlike(WORD_PATTERN))
@@ -41,35 +44,34 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group linked by 80% similar five-word shingles. Texts without words link with nothing."""
+    """Keep the first of each group linked by at least 80% similar five-word shingles.
+
+    Texts without words link with nothing and stay. A null id comes last, rows that tie in their id go by a hash of
+    their text, and repeated rows stay once.
+    """
     return jaccard.keep_one_per_group(docs, jaccard.Similarity(n=5, percent=80))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the curriculum takes it, up to twice, in training order. Texts without words go."""
+    """Each whole document as often as the curriculum takes it, up to twice, in training order.
+
+    Texts without words go and a null source is a source. Repeated rows are each taken on their own, and equal
+    positions are ordered by id.
+    """
     rows = _with_rest_packed(docs)
-    plan = curriculum.plan_mix(rows, curriculum.rotating_schedules(rows))
+    plan = curriculum.plan_mix(rows, curriculum.rotating_schedules(rows), whole_documents=True)
     return unpack_row(curriculum.in_training_order(rows, plan), text=F.col("text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the pieces of every row, repeats included, in sequences of 2,048 tokens. A null text is its end id alone.
 
-    The previous stage is range-sorted, so each of its files is one stretch of the curriculum, and is packed where it
-    lies. A sequence stays within one such ``phase`` and sequence ids ascend with it. Rows that come from no such file
-    form a single phase. Each piece carries its ``ids``, which :func:`seriescast.llm.packing.assemble` joins up.
+    The order in which the rows are stored is the training order. A row's ``place`` in it tells the uses of a document
+    apart and settles ties; a sequence stays within one ``phase`` of it, and sequence ids follow it. Each piece carries
+    its ``ids``, which :func:`seriescast.llm.packing.assemble` joins up.
     """
-    phased = docs.select("doc_id", "text", _file_number(docs).alias("phase"))
-    return packing.pack_in_order(phased, end_id=0, phase="phase").withColumn("ids_crc32", F.crc32("ids"))
-
-
-def _file_number(docs: DataFrame) -> Column:
-    """The number of the part file that a row lies in; 0 if it is not read straight from one."""
-    try:
-        name = docs.metadataColumn("_metadata")["file_name"]
-    except AnalysisException:
-        return F.lit(0)
-    return F.zeroifnull(F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("int"))
+    pieces = packing.pack_in_order(packing.in_phases(docs), end_id=0, phase="phase", keep=["place"])
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _with_rest_packed(docs: DataFrame) -> DataFrame:

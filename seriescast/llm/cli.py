@@ -47,8 +47,10 @@ _OPTIONS = {
     "--total-share": {"type": float, "help": "size of the mix as a multiple of the corpus"},
     "--max-epochs": {"type": int, "help": "most times that a document is taken"},
     "--seed": {"type": int, "help": "seed of the random order or draw"},
+    "--whole-documents": {"action": "store_true", "help": "miss a source's target rather than cut its last document"},
     "--end-id": {"type": int, "required": True, "help": "token id that ends every document"},
     "--tokenizer": {"dest": "tokenizer_path", "help": "tokenizer file (default: byte_bpe_50k.json in TOKENIZER_DIR)"},
+    "--specials-as-text": {"action": "store_true", "help": "encode a special token that a text spells as plain text"},
     "--capacity": {"type": int, "help": "most tokens in a sequence"},
     "--encoding": {"choices": ("dictionary", "delta"), "help": "how Parquet stores the ids"},
     "--budget": {"type": int, "help": "most tokens in a window"},
@@ -109,24 +111,24 @@ def _secrets(docs: DataFrame, output: str, **options) -> None:
     secret_scan.find_secrets(docs, **options).write.parquet(output)
 
 
-@_command("mix", "--schedules", "--total-share", "--max-epochs", "--seed")
+@_command("mix", "--schedules", "--total-share", "--max-epochs", "--seed", "--whole-documents")
 def _mix(docs: DataFrame, output: str, schedules: str | None = None, **options) -> None:
     """Write the documents in training order, each as often as its source's schedule takes it."""
     weights = docs.sparkSession.read.parquet(schedules) if schedules else curriculum.rotating_schedules(docs)
     curriculum.in_training_order(docs, curriculum.plan_mix(docs, weights, **options)).write.parquet(output)
 
 
-@_command("pack", "--end-id", "--tokenizer", "--capacity")
+@_command("pack", "--end-id", "--tokenizer", "--specials-as-text", "--capacity")
 def _pack(docs: DataFrame, output: str, capacity: int = packing.CAPACITY, **options) -> None:
     """Tokenize the documents and pack them into training sequences."""
     pieces = packing.cut_pieces(docs, capacity=capacity, **options)
     packing.assemble(packing.pack(pieces, capacity)).write.parquet(output)
 
 
-@_command("tokens", "--end-id", "--tokenizer", "--encoding")
-def _tokens(docs: DataFrame, output: str, end_id: int, tokenizer_path: str | None = None, **layout) -> None:
+@_command("tokens", "--end-id", "--tokenizer", "--specials-as-text", "--encoding")
+def _tokens(docs: DataFrame, output: str, encoding: str = token_files.Layout.encoding, **options) -> None:
     """Tokenize the documents into indexed files from which any range of tokens can be read."""
-    token_files.write_tokens(docs, output, end_id, tokenizer_path, token_files.Layout(**layout))
+    token_files.write_tokens(docs, output, layout=token_files.Layout(encoding=encoding), **options)
 
 
 @_command("chat", "--budget", "--history-turns")

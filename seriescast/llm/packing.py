@@ -2,17 +2,17 @@
 
 :func:`cut_pieces`, :func:`pack` and :func:`assemble` are applied in that order. A caller that needs only the layout
 drops the ``ids`` column before packing, and then no token is ever shuffled. Documents that already lie in training
-order are packed where they are, ids included, by :func:`pack_in_order`.
+order keep it: :func:`in_phases` divides them into stretches, and :func:`pack_in_order` packs each, ids included.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,11 +20,12 @@ from pyspark.sql.types import BinaryType
 
 from seriescast.llm.bins import assign_bins
 from seriescast.llm.frames import salted_join, unpack_row, whole_row
-from seriescast.llm.tasks import map_batches, ship_library, text_slices
+from seriescast.llm.tasks import map_batches, runs_of, ship_library, text_slices
 from seriescast.llm.texts import cut, offsets_of
 from seriescast.llm.tokenizer import Encoder, broadcast_tokenizer, encoder_for
+from seriescast.operators.joins import lookup
 from seriescast.schemas import INT, LONG, schema
-from seriescast.session import spread
+from seriescast.session import spread, task_count
 from seriescast.sources.parquet import materialize
 
 CAPACITY = 2048
@@ -35,18 +36,24 @@ _ID_FIELD_BITS = 21
 
 
 def cut_pieces(
-    docs: DataFrame, end_id: int, capacity: int = CAPACITY, tokenizer_path: str | None = None, keep: Sequence[str] = ()
+    docs: DataFrame,
+    end_id: int,
+    capacity: int = CAPACITY,
+    tokenizer_path: str | None = None,
+    keep: Sequence[str] = (),
+    specials_as_text: bool = False,
 ) -> DataFrame:
     """Encode each whole text, append ``end_id``, and cut what exceeds ``capacity``; the first piece takes the odd part.
 
     Returns ``doc_id``, the columns named in ``keep``, ``piece`` (from 0), ``start`` (the document's ids before it),
     ``length`` and ``ids`` (little-endian 32-bit integers). A null or empty text is the end id alone. Every input
-    row gives its own pieces, whether its id is null or repeated. Other columns are ignored.
+    row gives its own pieces, whether its id is null or repeated. Other columns are ignored. No rows give none. A
+    special token that a text spells becomes that token, unless ``specials_as_text``.
     """
-    tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_path, specials_as_text)
 
     def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        return _cut(batches, encoder_for(tokenizer.value), end_id, capacity)
+        return _cut(batches, encoder_for(*tokenizer.value), end_id, capacity)
 
     texts = spread(docs.select("doc_id", *keep, "text"))
     return map_batches(texts, cut_batches, schema(texts.drop("text").schema, _PIECE))
@@ -86,6 +93,35 @@ def pack(
     return unpack_row(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
+def in_phases(docs: DataFrame, phase_docs: int = 4096, least_phases: int = 8) -> DataFrame:
+    """``doc_id``, ``text``, ``place`` and ``phase`` of rows that are stored in training order, ready for packing.
+
+    ``place`` counts the rows through their files in order of name, or else through their partitions. The phases are
+    equally long runs of places, however the rows were divided into files. Packing is free to reorder within a phase,
+    so even a small corpus has ``least_phases``. Each phase comes whole and in order within one partition.
+
+    Every row keeps its own place, be its id null or repeated and its text null, empty or long. Other columns are
+    ignored. No rows give none.
+    """
+    try:
+        docs.metadataColumn("_metadata")
+    except AnalysisException:
+        docs = materialize(docs.select("doc_id", "text"))
+    stored = docs.metadataColumn("_metadata")
+    rows = docs.select("doc_id", "text", stored["file_path"].alias("file"), stored["row_index"].alias("index"))
+    sizes = rows.groupBy("file").agg((F.max("index") + 1).alias("n_rows"))
+    # Part numbers have no fixed width, so a longer name is a later one.
+    in_order = Window.orderBy(F.length("file"), "file")
+    starts = materialize(sizes.withColumn("start", F.sum("n_rows").over(in_order) - F.col("n_rows")))
+    n_rows = starts.agg(F.sum("n_rows")).first()[0] or 1
+    n_phases = min(max(least_phases, -(-n_rows // phase_docs)), 2**_ID_FIELD_BITS)
+
+    place = F.col("start") + F.col("index")
+    phase = F.call_function("div", place * n_phases, F.lit(n_rows)).cast("int")
+    phased = lookup(rows, starts, "file").select("doc_id", "text", place.alias("place"), phase.alias("phase"))
+    return phased.repartitionById(min(n_phases, task_count(docs)), "phase").sortWithinPartitions("place")
+
+
 def pack_in_order(
     docs: DataFrame,
     end_id: int,
@@ -93,29 +129,33 @@ def pack_in_order(
     tokenizer_path: str | None = None,
     shard_pieces: int = 8192,
     phase: str | None = None,
+    keep: Sequence[str] = (),
+    specials_as_text: bool = False,
 ) -> DataFrame:
     """:func:`cut_pieces` and :func:`pack` in one pass that shuffles nothing, for documents that are already mixed.
 
-    A shard is a run of about ``shard_pieces`` consecutive pieces of one partition, so a document shares its sequence
-    only with its neighbours in training order, and a task holds one shard's ids at a time. ``phase`` may name a
-    column of whole numbers from 0, with null as 0. No sequence then mixes two phases, and sequence ids ascend with it.
+    A shard is a run of up to ``shard_pieces`` consecutive pieces of one partition, so a document shares its sequence
+    only with its neighbours in training order, and a task holds one shard's ids at a time. A shard's sequences are
+    numbered by the mean place of their pieces. ``phase`` may name a column of whole numbers from 0, with null as 0.
+    No sequence then mixes two phases, and sequence ids ascend with it.
 
     Returns the columns of those two functions and ``phase``. A null or empty text is the end id alone, and long ones
     are encoded whole. Every row is placed, whether its id is null or repeated, and ties go by the order of the rows.
-    Other columns are ignored. No rows give none.
+    Columns that are not in ``keep`` are ignored. No rows give none.
     """
-    tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_path, specials_as_text)
     stretch = F.zeroifnull(F.col(phase) if phase else F.lit(0)).cast("int")
-    texts = docs.select("doc_id", stretch.alias("phase"), "text")
+    texts = docs.select("doc_id", *keep, stretch.alias("phase"), "text")
     unplaced = schema(texts.drop("text").schema, _PIECE)
     arrow_schema = to_arrow_schema(unplaced)
 
     def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        pieces = _cut(batches, encoder_for(tokenizer.value), end_id, capacity)
+        pieces = _cut(batches, encoder_for(*tokenizer.value), end_id, capacity)
         task, n_sequences = TaskContext.get().partitionId(), 0
-        for shard in _runs((pa.record_batch(columns, schema=arrow_schema) for columns in pieces), shard_pieces):
+        typed = (pa.record_batch(columns, schema=arrow_schema) for columns in pieces)
+        for shard in runs_of(typed, ["phase"], shard_pieces):
             bins, offsets = assign_bins(shard["length"].to_pylist(), capacity)
-            sequence_ids = _sequence_ids(shard["phase"][0].as_py(), task, n_sequences + bins)
+            sequence_ids = _sequence_ids(shard["phase"][0].as_py(), task, n_sequences + _by_mean_place(bins))
             placed = shard.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
             yield from (batch.columns for batch in placed.to_batches())
             n_sequences += bins.max() + 1
@@ -124,7 +164,11 @@ def pack_in_order(
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces for the attention mask."""
+    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces for the attention mask.
+
+    Null and repeated document ids are listed as they are, and the piece of an empty text is its end id. Offsets never
+    tie within a sequence. Other columns are ignored. No rows give none.
+    """
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = packed.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("length"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
@@ -148,18 +192,10 @@ def _cut(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int, capac
         yield [*others.take(owner).columns, piece, bounds[:-1] - offsets[owner], np.diff(bounds), cut(ids, bounds)]
 
 
-def _runs(batches: Iterator[pa.RecordBatch], enough: int) -> Iterator[pa.Table]:
-    """Consecutive rows of one ``phase``. A run also ends with the batch that brings it to ``enough`` rows."""
-    run: list[pa.RecordBatch] = []
-    for batch in batches:
-        changes = np.flatnonzero(np.diff(batch["phase"].to_numpy())) + 1
-        for start, end in pairwise([0, *changes.tolist(), len(batch)]):
-            if run and (run[0]["phase"][0] != batch["phase"][start] or sum(map(len, run)) >= enough):
-                yield pa.Table.from_batches(run)
-                run = []
-            run.append(batch[start:end])
-    if run:
-        yield pa.Table.from_batches(run)
+def _by_mean_place(bins: np.ndarray) -> np.ndarray:
+    """Number the bins anew, in the order of the mean place of their items."""
+    mean_places = np.bincount(bins, np.arange(len(bins))) / np.bincount(bins)
+    return np.argsort(np.argsort(mean_places, kind="stable"))[bins]
 
 
 def _sequence_ids(phase: int, task: int, places: np.ndarray) -> np.ndarray:

@@ -5,9 +5,12 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 from pathlib import Path
 from weakref import WeakSet
 
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +72,27 @@ def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
             yield others.slice(first, len(texts)), texts
 
 
+def runs_of(batches: Iterator[pa.RecordBatch], keys: list[str], most_rows: int) -> Iterator[pa.Table]:
+    """Consecutive rows that agree in the numeric ``keys``, ``most_rows`` at a time, wherever the batches end."""
+
+    def parts() -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            values = np.column_stack([batch[key].to_numpy(zero_copy_only=False) for key in keys])
+            changes = np.flatnonzero(np.diff(values, axis=0).any(axis=1)) + 1
+            for start, end in pairwise([0, *changes.tolist(), len(batch)]):
+                yield values[start].tolist(), batch[start:end]
+
+    for _, agreeing in groupby(parts(), itemgetter(0)):
+        waiting: list[pa.RecordBatch] = []
+        for _, part in agreeing:
+            run = pa.Table.from_batches([*waiting, part])
+            while len(run) > most_rows:
+                yield run[:most_rows]
+                run = run[most_rows:]
+            waiting = run.to_batches()
+        yield pa.Table.from_batches(waiting)
+
+
 def map_texts(rows: DataFrame, kernel: Callable[[Texts], Sequence], computed: StructType) -> DataFrame:
     """Replace the ``text`` column by the ``computed`` columns, which ``kernel`` returns with one value per text."""
 

@@ -61,21 +61,27 @@ class Layout:
 
 
 def write_tokens(
-    docs: DataFrame, path: str, end_id: int, tokenizer_path: str | None = None, layout: Layout = Layout()
+    docs: DataFrame,
+    path: str,
+    end_id: int,
+    tokenizer_path: str | None = None,
+    layout: Layout = Layout(),
+    specials_as_text: bool = False,
 ) -> TokenFiles:
     """Encode every whole text, append ``end_id`` and write the corpus to ``path``, which must not hold one yet.
 
     A null or empty text is the end id alone, and a long one is never cut. Null ids come first; rows that share an
     id are all written, in the order of a hash of their texts. Other columns are ignored. No rows give an empty corpus.
+    A special token that a text spells becomes that token, unless ``specials_as_text``.
 
     Texts are sorted before they are encoded, because they are smaller than their ids. The rows of a much repeated id
     run on over several shards. Spark's writer commits each shard, so a repeated task leaves no second copy.
     """
     spark = docs.sparkSession
-    tokenizer = broadcast_tokenizer(spark, tokenizer_path)
+    tokenizer = broadcast_tokenizer(spark, tokenizer_path, specials_as_text)
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        encoder, shard, written = encoder_for(tokenizer.value), TaskContext.get().partitionId(), 0
+        encoder, shard, written = encoder_for(*tokenizer.value), TaskContext.get().partitionId(), 0
         for others, texts in text_slices(batches):
             ids, offsets = encoder.encode(texts, end_id)
             places, lists = written + offsets, pa.ListArray.from_arrays(offsets, ids)

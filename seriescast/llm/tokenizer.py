@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import sys
 from functools import cache, lru_cache
 from itertools import islice, pairwise
@@ -10,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -24,30 +26,36 @@ _REMEMBERED_WORD_BYTES = 40
 _WORDS_PER_CALL = 64
 
 
-def broadcast_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Send a tokenizer file to the executors; by default ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``."""
+def broadcast_tokenizer(spark: SparkSession, path: str | None = None, specials_as_text: bool = False) -> Broadcast:
+    """Send the arguments of :func:`encoder_for` to the executors.
+
+    The file is by default ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``.
+    """
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
+    return spark.sparkContext.broadcast((file.read_text(encoding="utf-8"), specials_as_text))
 
 
 @lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
+def encoder_for(definition: str, specials_as_text: bool) -> Encoder:
     """This worker's encoder, which keeps its remembered words from one task to the next."""
-    return Encoder(definition)
+    return Encoder(definition, specials_as_text)
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    The spelling of a special token inside a text is ordinary text, so that no document can forge a boundary.
+    There the spelling of a special token inside a text becomes that token. With ``specials_as_text`` it stays ordinary
+    text, so that no document can forge a boundary.
 
     A plain byte-level tokenizer never merges a word with the white space or punctuation after it. Its texts are
-    therefore cut there, and only words not seen before are passed to it. Any other tokenizer gets whole texts.
+    therefore cut there, and only words not seen before are passed to it. Any other tokenizer gets whole texts, and
+    a text that spells a special token is passed whole as well.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, specials_as_text: bool = False):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = specials_as_text
+        self._specials = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _encodes_words_alone(self._tokenizer)
@@ -59,20 +67,29 @@ class Encoder:
     def encode(self, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the offsets of the texts among them."""
         is_bound = np.zeros(len(texts.data) + 1, bool)
-        is_bound[texts.offsets] = True
         if self._by_word:
-            is_bound[1:-1] |= _ends_word(texts)
+            is_bound[1:-1] = _ends_word(texts)
+            for number in np.flatnonzero(self._spell_special(cut(texts.data, texts.offsets))):
+                is_bound[texts.offsets[number] : texts.offsets[number + 1]] = False
+        is_bound[texts.offsets] = True
         bounds = np.flatnonzero(is_bound)
         indexes, distinct = numbered(cut(texts.data, bounds))
         encoded = Texts.of(self._packed_ids(distinct).take(indexes))
         starts = encoded.offsets[bounds.searchsorted(texts.offsets)] // 4
         return np.insert(encoded.data.view("<i4"), starts[1:], end_id), offsets_of(np.diff(starts) + 1)
 
+    def _spell_special(self, texts: pa.Array) -> np.ndarray:
+        found = np.zeros(len(texts), bool)
+        for special in self._specials:
+            found |= pc.match_substring_regex(texts, re.escape(special)).to_numpy(zero_copy_only=False)
+        return found
+
     def _packed_ids(self, distinct: pa.Array) -> pa.Array:
         words = distinct.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._remembered.get, words))
         unknown = {index: words[index].decode(errors="replace") for index, ids in enumerate(packed) if ids is None}
-        plain = [index for index, word in unknown.items() if self._by_word and _keeps_apart(word)]
+        may_join = self._by_word & ~self._spell_special(distinct)
+        plain = [index for index, word in unknown.items() if may_join[index] and _keeps_apart(word)]
         for index, ids in zip(plain, self._encode_together([unknown.pop(index) for index in plain])):
             packed[index] = ids
         for index, word in unknown.items():

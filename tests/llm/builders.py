@@ -74,14 +74,8 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
 
 @cache
 def plain_tokenizer(name: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(tokenizer_path(name))
 
 
 def ids_of(text: str | None, end_id: int, name: str = "byte_bpe_50k.json") -> list[int]:
     return [*plain_tokenizer(name).encode(text or "", add_special_tokens=False).ids, end_id]
-
-
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()

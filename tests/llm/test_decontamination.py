@@ -18,11 +18,10 @@ from tests.llm.builders import (
     documents,
     items,
     plain_terms,
-    plan_of,
     prose,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, plan_of, values
 
 QUESTION = "Which of the seven rivers flows north through the valley of Elm and why"
 

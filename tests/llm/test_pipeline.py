@@ -62,6 +62,22 @@ def test_every_stages_decisions_take_effect(cluster, corpus_dir, corpus):
     assert phases == sorted(phases) and len(set(phases)) > 1
 
 
+def test_sequences_follow_the_training_order_however_it_was_divided_into_files(spark, corpus_dir, tmp_path):
+    mixed = corpus_pipeline.mix_sources(spark, read_table(spark, corpus_dir, "documents"), "").toArrow()
+    layouts = []
+    for rows_per_file in len(mixed), 100:
+        (folder := tmp_path / str(rows_per_file)).mkdir()
+        for number, first in enumerate(range(0, len(mixed), rows_per_file)):
+            pq.write_table(mixed.slice(first, rows_per_file), folder / f"part-{number}.parquet")
+        pieces = corpus_pipeline.pack_sequences(spark, spark.read.parquet(str(folder)), "").drop("ids").toPandas()
+        layouts.append(pieces.sort_values(["sequence_id", "offset"], ignore_index=True))
+    assert layouts[0].equals(layouts[1])
+    assert pieces.doc_id.tolist() == mixed["doc_id"].take(pieces.place.tolist()).to_pylist()
+    assert pieces.place.corr(pieces.sequence_id.rank()) > 0.98
+    assert not pieces.duplicated(["sequence_id", "doc_id", "piece"]).any()
+    assert pieces.sequence_id.nunique() < 1.02 * pieces.length.sum() / 2048
+
+
 def test_copies_that_are_a_third_of_the_rows_shield_no_banner_in_other_documents(cluster):
     # The banner is made up for the test.
     banner, article = "Accept all cookies", prose(0, 80, letters=(3, 10))

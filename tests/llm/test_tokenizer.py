@@ -14,7 +14,7 @@ from seriescast.llm.tokenizer import Encoder
 from tests.llm.builders import ODD_TEXTS, ids_of, tokenizer_path
 
 PARTS = [*"  \n\n\t\r\x0b\x1c\x85\xa0\u2003\u3000\u200b\u0301'.,@[`{0a7Z\u00e9\u4e2d\U0001f326"]
-PARTS += ["'s", "'ll", " the", "ing"]
+PARTS += ["'s", "'ll", " the", "ing", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -27,6 +27,13 @@ def test_awkward_texts_get_the_tokenizers_own_ids(name):
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [ids_of(text, 7, name) for text in texts]
 
 
+def test_a_spelled_special_token_can_be_kept_as_text():
+    definition, texts = Path(tokenizer_path()).read_text(encoding="utf-8"), Texts.of(pa.array(["a <|endoftext|> b"]))
+    assert Encoder(definition).encode(texts, end_id=7)[0].tolist() == [64, 220, 50256, 275, 7]
+    as_text = Encoder(definition, specials_as_text=True).encode(texts, end_id=7)[0].tolist()
+    assert as_text == ids_of("a <|", 7)[:-1] + ids_of("endoftext|> b", 7)
+
+
 @pytest.mark.parametrize("texts", [[None], ["", None], ["a"], [" "]])
 def test_batches_with_hardly_any_bytes(texts):
     encoder = Encoder(Path(tokenizer_path()).read_text(encoding="utf-8"))
