@@ -15,17 +15,17 @@ from seriescast.llm.frames import with_totals_before
 from seriescast.operators.joins import lookup
 from seriescast.sources.parquet import materialize
 
-# What the markers and the role add to a turn's tokens.
-TURN_OVERHEAD = 4
-
 _OPENING, _CLOSING = "<turn ", "</turn>\n"
 _ENTITIES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"))
 _TURNS_PER_BLOCK = 1024
 
 
 def estimated_tokens(text: Column) -> Column:
-    """A count that needs no vocabulary: one token per four letters or digits of a word, and one per other mark."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]{1,4}|\S"))
+    """A count that needs no vocabulary and errs high for byte-level tokenizers, even on words unknown to them.
+
+    It allows a token for every two ASCII letters or digits and for every other byte, except a single blank.
+    """
+    return F.regexp_count(text, F.lit("[A-Za-z]{1,2}|[0-9]{1,2}|[^ ]| (?= )")) + F.octet_length(text) - F.length(text)
 
 
 def format_conversations(
@@ -37,6 +37,8 @@ def format_conversations(
 ) -> DataFrame:
     """Cut conversations (``conv_id``, ``turn``, ``role``, ``text``) between turns into windows of ``budget`` tokens.
 
+    ``count_tokens`` gets each turn as it is written, with its markers and entities.
+
     Every turn is new in exactly one window. A later window repeats the opening system turn, then as many of the last
     ``history_turns`` turns as fit; ``history_share`` of the room is set aside for them. Only new assistant texts are
     targets, so each is learned once.
@@ -48,7 +50,8 @@ def format_conversations(
     or text is empty and a null ``conv_id`` is one conversation. Turns are ordered by ``turn`` with nulls last, and
     ties by role and text; repeated rows are all kept. Other columns are ignored. No rows give none.
 
-    No task holds more of a conversation than 1,024 consecutive turn numbers, however long it is.
+    No task holds more of a conversation than 1,024 consecutive turn numbers, however long it is. Rows that share
+    both their conversation and their turn number, or lack one, do meet in one task.
     """
     if not 0 <= history_share < 1:
         raise ValueError("history_share must be at least 0 and below 1")
@@ -80,17 +83,20 @@ def parse_windows(windows: DataFrame) -> DataFrame:
 
 def _ranked(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
     role, text = (F.coalesce(F.col(name), F.lit("")) for name in ("role", "text"))
-    rows = turns.select(
-        F.struct("conv_id").alias("conversation"),
-        "turn",
-        role.alias("role"),
-        text.alias("text"),
-        (count_tokens(text) + TURN_OVERHEAD).cast("long").alias("tokens"),
-    )
+    rows = turns.select(F.struct("conv_id").alias("conversation"), "turn", role.alias("role"), text.alias("text"))
+    rows = rows.withColumn("tokens", count_tokens(_written()).cast("long"))
     block, order = F.floor(F.col("turn") / _TURNS_PER_BLOCK), ["turn", "role", "text"]
     return with_totals_before(rows, "conversation", block, order, rank=F.lit(1), tokens_before=F.col("tokens"))
 
 
+def _head() -> Column:
+    return F.concat(F.lit(_OPENING), _escaped(F.col("role")), F.lit(">"))
+
+
+def _written() -> Column:
+    return F.concat(_head(), _escaped(F.col("text")), F.lit(_CLOSING))
+
+
 def _is_system_turn() -> Column:
     return (F.col("rank") == 0) & (F.col("role") == "system")
 
@@ -116,10 +122,9 @@ def _new_turn_spans(ranked: DataFrame, budget: int, history_share: float) -> Dat
 
 
 def _rendered(members: DataFrame) -> DataFrame:
-    head = F.concat(F.lit(_OPENING), _escaped(F.col("role")), F.lit(">"))
-    rows = members.withColumn("block", F.concat(head, _escaped(F.col("text")), F.lit(_CLOSING))).drop("text")
+    rows = members.withColumn("block", _written()).drop("text")
     block_end = F.sum(F.length("block")).over(Window.partitionBy("conversation", "first_turn").orderBy("rank"))
-    start, end = block_end - F.length("block") + F.length(head), block_end - len(_CLOSING)
+    start, end = block_end - F.length("block") + F.length(_head()), block_end - len(_CLOSING)
     is_new = F.col("rank") >= F.col("first_turn")
     target = F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
     rows = rows.withColumn("target", F.when(is_new & (F.col("role") == "assistant"), target))
