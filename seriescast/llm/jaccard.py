@@ -99,7 +99,11 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), count
 
 
 def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Of each of the :func:`similar_groups`, one whole row with the least id. Repeated rows stay once."""
+    """Of each of the :func:`similar_groups`, one row with the least id and all its columns, whatever their names.
+
+    A null id comes last, and a tie goes by a hash of the text. Null and empty texts are groups of their own and stay;
+    long ones are compared whole. Repeated rows stay once. No rows give none.
+    """
     followers = _with_leaders(docs, similarity, every_link=False).where("leader != row_key").select("row_key")
     rows = docs.select(whole_row(), row_key("text")).dropDuplicates(["row_key"])
     return unpack_row(rows.join(materialize(followers).hint("shuffle_hash"), "row_key", "left_anti"))

@@ -140,9 +140,8 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group and number of links, at 90% Jaccard similarity between sets of three-word shingles."""
-    docs = read_table(spark, data_dir, "documents")
-    return jaccard.similar_groups(docs, jaccard.Similarity(n=3, percent=90), count_links=True)
+    """Every document's group, at 90% Jaccard similarity between sets of three-word shingles."""
+    return jaccard.similar_groups(read_table(spark, data_dir, "documents"), jaccard.Similarity(n=3, percent=90))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

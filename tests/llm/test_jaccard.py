@@ -58,7 +58,9 @@ def test_the_tree_finds_exactly_the_similar_pairs(monkeypatch, percent):
 
 
 def test_the_query_matches_all_pairs(spark, corpus_dir, corpus):
-    assert values(queries.near_duplicate_groups(spark, corpus_dir)) == all_pairs_groups(corpus, 3, 90)
+    expected, docs = all_pairs_groups(corpus, 3, 90), queries.read_table(spark, corpus_dir, "documents")
+    assert values(queries.near_duplicate_groups(spark, corpus_dir)) == [row[:-1] for row in expected]
+    assert values(similar_groups(docs, Similarity(3, 90), count_links=True)) == expected
 
 
 @pytest.mark.parametrize("n, percent, count_links", [(3, 90, True), (5, 80, False), (1, 50, True), (2, 70, False)])
@@ -82,7 +84,7 @@ def test_the_threshold_case_and_long_texts(cluster):
     assert [row[1] for row in values(groups, "doc_id", "component_id")] == [0, 0, 2, 3, 3, 5, 6, 7, 7, 9]
 
 
-def test_a_crowd_of_near_copies_is_searched_in_small_trees_with_linear_work(spark, monkeypatch):
+def test_the_query_searches_a_crowd_of_near_copies_in_small_trees_with_linear_work(spark, monkeypatch, tmp_path):
     searches, search_trees = [], jaccard._search_trees
 
     def recording(seats, *arguments, **options):
@@ -92,9 +94,9 @@ def test_a_crowd_of_near_copies_is_searched_in_small_trees_with_linear_work(spar
     monkeypatch.setattr(jaccard, "_search_trees", recording)
     words = prose(0, 200).split()
     crowd = [" ".join([*words[: i % 200], f"edit{i}", *words[i % 200 + 1 :]]) for i in range(2000)]
-    groups = similar_groups(documents(spark, enumerate(crowd)), Similarity(tree_sets=50))
-    assert set(values(groups, "component_id")) == {(0,)}
-    assert max(searches) < 100 and sum(searches) < 1.5 * len(crowd)
+    documents(spark, enumerate(crowd)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert set(values(queries.near_duplicate_groups(spark, str(tmp_path)), "component_id")) == {(0,)}
+    assert max(searches) < 2 * Similarity().tree_sets and sum(searches) < 1.5 * len(crowd)
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
