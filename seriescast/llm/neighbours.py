@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from seriescast.llm.tasks import ship_library
+from seriescast.llm.tasks import map_batches, runs_of
 from seriescast.llm.vantage_tree import Search, VantageTree
 from seriescast.schemas import DOUBLE, LONG, schema
 from seriescast.session import task_count
 
 _FOUND = schema(query_id=LONG, vec_id=LONG, score=DOUBLE)
+_SHARD = ("dimensions", "shard")
 
 
 def nearest_neighbours(
@@ -34,8 +36,8 @@ def nearest_neighbours(
     factor prunes more and may miss neighbours, which :func:`recall` measures. Measure before raising it: where the
     vectors really spread over few dimensions and differ in norm, even 2 can miss a quarter of the neighbours.
 
-    Vectors are dealt by id into shards of about ``shard_rows`` and queries into blocks of about ``block_rows``. Every
-    block meets every shard in a task of that bounded size, however many vectors are equal.
+    Vectors are dealt by id into shards of about ``shard_rows``, however many are equal. Each shard's tree is built
+    once, and all queries then pass through it in blocks of ``block_rows``, so a task holds one shard and one block.
 
     Rows with a null id, or whose vector is null, empty, zero or has a null or non-finite part, take no part. Vectors
     of different lengths are never compared. Rows that share an id count as one, with their best score. A query with
@@ -43,30 +45,26 @@ def nearest_neighbours(
     """
     if relaxation < 1:
         raise ValueError("relaxation must be at least 1")
-    ship_library(vectors.sparkSession)
     vectors, queries = _usable(vectors), _usable(queries)
     n_shards = max(1, math.ceil(vectors.count() / shard_rows))
-    n_blocks = max(1, math.ceil(queries.count() / block_rows))
-    found_schema, tasks = to_arrow_schema(_FOUND), task_count(vectors)
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not shard.num_rows or not block.num_rows:
-            return found_schema.empty_table()
-        tree, (query_ids, asked) = VantageTree(*_matrix(shard), leaf_size), _matrix(block)
-        # An id with several vectors can fill several places, which must not push other ids out.
-        places = k + int(np.sort(np.unique_counts(tree.ids).counts - 1)[-k:].sum())
-        best = Search(tree, query_ids, asked, places, relaxation)
-        filled = best.scores > -np.inf
-        return pa.table([query_ids[filled.nonzero()[0]], best.ids[filled], best.scores[filled]], schema=found_schema)
-
-    def tiled(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
-        tile = ["dimensions", "shard", "block"]
-        rows = rows.distinct().withColumns({"dimensions": F.size("embedding"), "shard": shard, "block": block})
-        return rows.repartition(tasks, *tile).groupBy(*tile)
-
-    shards = tiled(vectors, _one_of(n_shards), _all(n_blocks))
-    blocks = tiled(queries, _all(n_shards), _one_of(n_blocks))
-    found = shards.cogroup(blocks).applyInArrow(search, _FOUND).repartition("query_id")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        runs = runs_of(batches, [*_SHARD, "is_query"], block_rows)
+        for _, of_shard in groupby(runs, lambda run: [run[key][0] for key in _SHARD]):
+            tree = None
+            for is_query, parts in groupby(of_shard, lambda run: run["is_query"][0].as_py()):
+                if not is_query:
+                    tree = VantageTree(*_matrix(pa.concat_tables(parts)), leaf_size)
+                elif tree is not None:
+                    yield from (_best_in(tree, block, k, relaxation) for block in parts)
+
+    def dealt(rows: DataFrame, shard: Column, is_query: bool) -> DataFrame:
+        placing = {"dimensions": F.size("embedding"), "shard": shard, "is_query": F.lit(is_query)}
+        return rows.distinct().withColumns(placing)
+
+    both = dealt(vectors, _one_of(n_shards), False).union(dealt(queries, _all(n_shards), True))
+    in_order = both.repartition(task_count(vectors), *_SHARD).sortWithinPartitions(*_SHARD, "is_query", "vec_id")
+    found = map_batches(in_order, search, _FOUND).repartition("query_id")
     pairs = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return pairs.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -78,6 +76,15 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return hits.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
 
 
+def _best_in(tree: VantageTree, block: pa.Table, k: int, relaxation: float) -> Sequence:
+    query_ids, asked = _matrix(block)
+    # An id with several vectors can fill several places, which must not push other ids out.
+    places = k + int(np.sort(np.unique_counts(tree.ids).counts - 1)[-k:].sum())
+    best = Search(tree, query_ids, asked, places, relaxation)
+    filled = best.scores > -np.inf
+    return [query_ids[filled.nonzero()[0]], best.ids[filled], best.scores[filled]]
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
