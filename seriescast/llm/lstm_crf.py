@@ -1,16 +1,24 @@
 """A small bidirectional LSTM with a conditional random field on top (Huang, Xu and Yu, 2015), in NumPy.
 
 Arrays have the position first and the window last, so that each step works on contiguous rows of many windows at
-once. Tag 0 means "outside any span", and is what precedes and follows every window.
+once. Tag 0 means "outside any span", and is what precedes and follows every sequence.
+
+Sigmoid and tanh are used in their hard forms, which clip: on some processors the smooth ones double the whole cost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 
+# The search for the best path counts in whole units, so that its sums are exact and equal states are recognised.
+_UNITS_PER_SCORE = 1024
+# Scores that mean something without the transitions are learned sooner, and end hopeless paths within a few steps.
+_LOCAL_SHARE = 0.3
+
 
 class Network(NamedTuple):
     """The parameters. ``gates`` and ``output`` hold the forward direction, then the backward one."""
@@ -25,7 +33,8 @@ class Network(NamedTuple):
     def untrained(cls, n_symbols: int, n_tags: int, embedding: int, hidden: int, rng: np.random.Generator) -> Network:
         """Random weights that tag nothing, with forget gates that begin mostly open."""
         gates = rng.normal(0, 0.5 / np.sqrt(hidden + embedding), (2, 4 * hidden, hidden + embedding + 1))
-        gates[:, hidden : 2 * hidden, -1] = 0.75
+        gates[:, : 3 * hidden] /= 2
+        gates[:, : 3 * hidden, -1] = np.repeat([0.5, 0.8, 0.5], hidden)
         output, bias = rng.normal(0, 0.1, (2, n_tags, hidden)), 2 * np.eye(n_tags)[0]
         weights = (rng.normal(0, 0.5, (n_symbols, embedding)), gates, output, bias, 3 * np.eye(n_tags) - 3)
         return cls(*(array.astype(np.float32) for array in weights))
@@ -41,15 +50,12 @@ class Network(NamedTuple):
             inputs[0, hidden:-1] = self.embedding.take(symbols[step], axis=0).T
             inputs[1, hidden:-1] = self.embedding.take(symbols[~step], axis=0).T
             gates = (self.gates @ inputs).reshape(2, 4, hidden, width)
-            # One tanh serves all four parts, since a sigmoid is a shifted and scaled tanh.
-            np.tanh(gates, out=gates)
-            sigmoids = gates[:, :3]
-            sigmoids += 1
-            sigmoids *= 0.5
+            gates[:, :3].clip(0, 1, out=gates[:, :3])
+            gates[:, 3].clip(-1, 1, out=gates[:, 3])
             write, keep, show, news = gates.swapaxes(0, 1)
             old_cell, cell = cell, keep * cell
             cell += write * news
-            squashed = np.tanh(cell)
+            squashed = cell.clip(-1, 1)
             if tape is not None:
                 tape.append((inputs.copy(), gates, old_cell, squashed))
             np.multiply(show, squashed, out=state)
@@ -58,35 +64,27 @@ class Network(NamedTuple):
             scores[~step] += backward
         return scores
 
-    def decode(self, symbols: np.ndarray) -> np.ndarray:
-        """The best tags by position and window.
+    def gradient(self, symbols: np.ndarray, tags: np.ndarray, local_share: float = 0) -> tuple[float, Network]:
+        """The negative log-likelihood of ``tags`` and its gradient, by backpropagation through time.
 
-        If no tag anywhere in a window outscores "outside" even with its most favourable transitions, the best path
-        is all outside, and the search is spared.
+        ``local_share`` adds so much of the loss of guessing each tag from its own scores alone.
         """
-        scores = self.scores(symbols)
-        relative = np.maximum(self.transitions - self.transitions[0, 0], 0)
-        best_case = relative.max(axis=0) + relative[:, 0]
-        lead = (scores[:, 1:] - scores[:, :1]).max(axis=0) + best_case[1:, None]
-        contested = np.flatnonzero((lead > 0).any(axis=0))
-        tags = np.zeros(symbols.shape, np.uint8)
-        if len(contested):
-            tags[:, contested] = viterbi(scores.take(contested, axis=2), self.transitions)
-        return tags
-
-    def gradient(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Network]:
-        """The negative log-likelihood of ``tags`` and its gradient, by backpropagation through time."""
         tape: list = []
-        loss, d_scores, d_transitions = _crf_gradient(self.scores(symbols, tape), self.transitions, tags)
+        scores = self.scores(symbols, tape)
+        loss, d_scores, d_transitions = _crf_gradient(scores, self.transitions, tags)
+        odds, observed = np.exp(scores - scores.max(axis=1, keepdims=True)), _one_hot(tags, scores.shape[1])
+        guesses = odds / odds.sum(axis=1, keepdims=True)
+        loss -= local_share * np.log(guesses[observed]).sum()
+        d_scores += local_share * (guesses - observed)
         inputs, gates, old_cells, squashed = map(np.stack, zip(*tape))
         write, keep, show, news = np.moveaxis(gates, 2, 0)
         length, _, hidden, width = squashed.shape
 
         d_emitted = np.stack([d_scores, d_scores[::-1]], axis=1)
         d_states = self.output.mT @ d_emitted
-        through_cell = show * (1 - squashed**2)
-        d_gates = np.stack([news, old_cells, squashed, write * (1 - news**2)], axis=2)
-        d_gates[:, :, :3] *= 2 * gates[:, :, :3] * (1 - gates[:, :, :3])
+        through_cell = show * (np.abs(squashed) < 1)
+        d_gates = np.stack([news, old_cells, squashed, write * (np.abs(news) < 1)], axis=2)
+        d_gates[:, :, :3] *= (gates[:, :, :3] > 0) & (gates[:, :, :3] < 1)
         d_inputs = np.zeros((length + 1, *inputs.shape[1:]), inputs.dtype)
         d_cell = np.zeros_like(squashed[0])
         for step in reversed(range(length)):
@@ -111,7 +109,7 @@ def fit(network: Network, batches: Iterable[tuple[np.ndarray, np.ndarray]], step
     """Train in place with Adam on clipped gradients. The rate falls to zero over the second half."""
     means, variances = [np.zeros_like(array) for array in network], [np.zeros_like(array) for array in network]
     for step, (symbols, tags) in zip(range(1, steps + 1), batches):
-        _, gradients = network.gradient(symbols, tags)
+        _, gradients = network.gradient(symbols, tags, _LOCAL_SHARE)
         scale = max(symbols.shape[1], np.sqrt(sum(np.square(array).sum() for array in gradients)))
         pace = rate * min(1, 2 * (1 - step / steps)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
         for weights, gradient, mean, variance in zip(network, gradients, means, variances):
@@ -121,16 +119,52 @@ def fit(network: Network, batches: Iterable[tuple[np.ndarray, np.ndarray]], step
     return network
 
 
-def viterbi(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The tag sequence of each window with the greatest sum of scores and transitions."""
-    best = scores.copy()
-    best[0] += transitions[0][:, None]
-    for step in range(1, len(best)):
-        best[step] += (best[step - 1][:, None] + transitions[:, :, None]).max(axis=0)
-    tags = np.zeros((len(best) + 1, best.shape[2]), np.uint8)
-    for step in reversed(range(len(best))):
-        tags[step] = (best[step] + transitions[:, tags[step + 1]]).argmax(axis=0)
-    return tags[:-1]
+def viterbi(parts: Iterable[np.ndarray], transitions: np.ndarray) -> np.ndarray:
+    """The one tag sequence with the greatest sum of scores and transitions through windows that follow each other.
+
+    Each of the ``parts`` holds the scores of the next few windows.
+    """
+    moves = np.rint(transitions * _UNITS_PER_SCORE)
+
+    def forward(leads: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """By how much the best path to each tag leads the best path to "outside"."""
+        best = (leads[:, None] + moves[:, :, None]).max(axis=0) + np.rint(scores * _UNITS_PER_SCORE)
+        return best - best[0]
+
+    def backward(next_tags: np.ndarray, leads: np.ndarray) -> np.ndarray:
+        return (leads + moves.take(next_tags[0], axis=1)).argmax(axis=0, keepdims=True)
+
+    leads = [np.where(np.arange(len(moves)), -np.inf, 0).astype(moves.dtype).reshape(1, -1, 1)]
+    for scores in parts:
+        leads.append(_run_through(forward, scores, leads[-1][-1, :, -1:]))
+    tags = [np.zeros((1, 1, 1), np.uint8)]
+    for part in leads[:0:-1]:
+        tags.append(_run_through(backward, part[::-1, :, ::-1], tags[-1][-1, :, -1:]))
+    return np.concatenate([part.T.ravel() for part in tags])[:0:-1]
+
+
+def _run_through(step: Callable[..., np.ndarray], inputs: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """All states of ``state = step(state, input)`` from ``first`` on, through one window after the other.
+
+    The windows are still run side by side, each from a guess. Those whose predecessor ends in another state are run
+    again from that, which soon leads to the states they had (Maleki, Musuvathi and Mytkowicz, 2014).
+    """
+    starts = first.repeat(inputs.shape[2], axis=1)
+    states = np.array(list(accumulate(inputs, step, initial=starts))[1:], first.dtype)
+    while True:
+        guesses, starts = starts, np.hstack([first, states[-1, :, :-1]])
+        if not len(unsettled := np.flatnonzero((starts != guesses).any(axis=0))):
+            return states
+        state = starts.take(unsettled, axis=1)
+        for stored, given in zip(states, inputs):
+            state = step(state, given.take(unsettled, axis=1))
+            if np.array_equal(state, stored[:, unsettled]):
+                break
+            stored[:, unsettled] = state
+
+
+def _one_hot(tags: np.ndarray, n_tags: int) -> np.ndarray:
+    return tags[:, None] == np.arange(n_tags)[:, None]
 
 
 def _crf_gradient(
@@ -142,7 +176,7 @@ def _crf_gradient(
     outside = np.zeros_like(odds[:1])
     outside[:, 0] = 1
     odds = np.concatenate([outside, odds, outside])
-    observed = np.concatenate([outside, tags[:, None] == np.arange(len(moves))[:, None], outside])
+    observed = np.concatenate([outside, _one_hot(tags, len(moves)), outside])
 
     forward, backward, totals = odds.copy(), np.ones_like(odds), np.ones_like(odds[:, :1])
     for step in range(1, len(odds)):

@@ -14,9 +14,6 @@ from seriescast.llm.spans import Span, map_spans
 from seriescast.llm.tagger import Tagger
 from seriescast.llm.texts import Texts
 
-# A tagged span below this many characters cannot be a whole value of its kind.
-_SHORTEST = {"email": 8, "ip": 7, "card": 13, "phone": 10}
-
 
 def _digits(match: bytes) -> list[int]:
     return [int(character) for character in match.decode() if character.isdigit()]
@@ -48,9 +45,9 @@ RULES = (
 def find_personal_data(docs: DataFrame, tagger: Tagger, redact: bool = False) -> DataFrame:
     """``doc_id``, ``rule_spans`` and ``learned_spans`` for every row; with ``redact`` also the text without either.
 
-    Rule spans are ordered by the order of :data:`RULES`, then by start. Learned spans are ordered by start, and a
-    learned span that overlaps a rule's span yields to it. Two numbers with only a blank between them may come as one
-    learned span. The tagger reads every character of every text, however long, and nothing is shuffled.
+    Rule spans are ordered by the order of :data:`RULES`, then by start. Learned spans are ordered by start, and
+    are all those that reach beyond the rules' spans, however short they are. So every tagged character lies in some
+    span. The tagger reads every character of every text, however long, and nothing is shuffled.
 
     A null text is the empty text and has no spans. Every input row gives one row, whether its id is null or
     repeated. Other columns are ignored. No rows give none.
@@ -65,10 +62,9 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, redact: bool = False) ->
 
 
 def _additions(learned: list[Span], by_rule: list[Span]) -> list[Span]:
-    whole = [span for span in learned if span.end - span.start >= _SHORTEST.get(span.kind, 1)]
-    if not whole or not by_rule:
-        return whole
-    taken = np.zeros(whole[-1].end, bool)
+    if not learned or not by_rule:
+        return learned
+    taken = np.zeros(learned[-1].end, bool)
     for span in by_rule:
         taken[span.start : span.end] = True
-    return [span for span in whole if not taken[span.start : span.end].any()]
+    return [span for span in learned if not taken[span.start : span.end].all()]

@@ -17,7 +17,10 @@ SHAPES = {
     "email": ("W@W.T", "W.W@W.T", "W.99@W9.W.T", "W99@W.W.T", "W_W@W-W.T", "W+W@W.T", "W[at]W.T", "W(at)W(dot)T"),
     "ip": ("O.O.O.O", "O.O.O.O", "O.O.O.O", "XXXX:XXX:XXXX:XX:XXXX:XXXX:XXX:XXXX"),
     "card": ("9" * 16, "9" * 16, "9" * 15, "9999 9999 9999 9999", "9999-9999-9999-9999"),
-    "phone": ("+9 (999) 999-9999", "+99 999 9999999", "+99 9 99 99 99 99", "(999) 999-9999", "999-999-9999"),
+    "phone": (
+        *("+9 (999) 999-9999", "+99 999 9999999", "+99 9 99 99 99 99", "(999) 999-9999", "999-999-9999"),
+        *("999.999.9999", "999 9999 9999", "999 999 9999"),
+    ),
 }
 
 # Shapes that resemble those but are nobody's data: counts, dates, times, versions, prices, links and checksums.
@@ -27,6 +30,12 @@ LOOKALIKES = (
     *("@W", "W.T", "www.W.T/W", "W.W(W)", "W_W", "W-W 9.9", "X" * 8, "X" * 32, f'W = "{"X" * 40}"'),
 )
 
+# Long numbers that are no cards: those of books, moments and orders, bare or after a word that says so.
+LONG_NUMBERS = (
+    *("9" * 10, "9" * 12, "9" * 13, "9" * 13, "999-9-999-99999-9", "999-9-99-999999-9", "ISBN 999-9999999999"),
+    *("ISBN " + "9" * 13, "W=" + "9" * 13, "#" + "9" * 14, "#" + "9" * 16, "order " + "9" * 14, "no. " + "9" * 15),
+)
+
 _ENDINGS = ("com", "org", "net", "de", "fr", "es", "co.uk", "io")
 _CONTEXT_CHARS = 60
 
@@ -39,7 +48,7 @@ def labelled_examples(labelled: DataFrame, max_examples: int = 20_000) -> list[E
 
 
 def generated_examples(docs: DataFrame, n_examples: int = 12_000, seed: int = 0) -> list[Example]:
-    """Random :data:`SHAPES` and :data:`LOOKALIKES` set between words from a sample of at most ``n_examples`` texts.
+    """Random values of the shapes above, set between words from a sample of at most ``n_examples`` texts.
 
     The tagger so learns the corpus's own languages and noise as background, without anyone's real data as a label.
     Words with a digit or an ``@`` are left out of the background, as they may be unlabelled personal data.
@@ -61,12 +70,16 @@ def _least_draws(rows: DataFrame, n: int) -> list[Row]:
 def _example(context: str, rng: random.Random) -> Example:
     words = context.split(" ")
     gap = rng.randrange(len(words) + 1)
-    opening, closing = rng.choice([("", "")] * 8 + [("", "."), ("", ","), ("", "!"), ("<", ">"), ('"', '"')])
-    before = " ".join([*words[:gap], opening])
+    marks = rng.choice("!?;:)*&#|") * rng.randint(1, 3)
+    opening, closing = rng.choice([("", "")] * 8 + [("", "."), ("", ","), *[("", marks)] * 2, ("<", ">"), ('"', '"')])
+    text, spans = " ".join([*words[:gap], opening]), []
     kind = rng.choice(list(SHAPES)) if rng.random() < 0.55 else None
-    value = _filled(rng.choice(SHAPES[kind] if kind else LOOKALIKES), re.findall("[a-z]+", context), rng)
-    text = before + value + " ".join([closing, *words[gap:]])
-    spans = [Span(kind, len(before), len(before) + len(value))] if kind else []
+    shapes = SHAPES[kind] if kind else rng.choice([LOOKALIKES, LOOKALIKES, LONG_NUMBERS])
+    for separator in ["", " "][: rng.choice([1] * 7 + [2])]:
+        value = _filled(rng.choice(shapes), re.findall("[a-z]+", context), rng)
+        text += separator + value
+        spans += [Span(kind, len(text) - len(value), len(text))] if kind else []
+    text += " ".join([closing, *words[gap:]])
     return Example(text.upper() if text.isascii() and rng.random() < 0.05 else text, spans)
 
 

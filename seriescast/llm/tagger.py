@@ -11,14 +11,15 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from seriescast.llm.lstm_crf import Network, fit
+from seriescast.llm.lstm_crf import Network, fit, viterbi
 from seriescast.llm.spans import Span
 from seriescast.llm.texts import Texts, offsets_of
 
-# A window decides the tags of its core, and reads a margin on either side that its neighbours decide.
-_CORE, _MARGIN = 384, 32
-_WINDOWS_AT_ONCE = 768
+# A window gives the scores of its core, and reads a margin on either side that its neighbours score.
+_CORE, _MARGIN = 512, 32
+_WINDOWS_AT_ONCE = 1024
 _BLANK = ord("\n")
+_BEGIN = 1
 
 # A character's symbol is its first byte, except that all digits are one symbol and all beyond ASCII another.
 _SYMBOLS = np.minimum(np.arange(256), 128).astype(np.uint8)
@@ -36,18 +37,21 @@ class Example(NamedTuple):
 class Training:
     """The size of the network, which sets the cost of every character tagged, and the effort spent on fitting it."""
 
-    hidden: int = 10
-    embedding: int = 8
-    steps: int = 600
+    hidden: int = 14
+    embedding: int = 6
+    steps: int = 1000
     batch: int = 48
     window: int = 72
-    rate: float = 0.025
+    rate: float = 0.012
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class Tagger:
-    """A trained network and the kinds that its tags 1, 2, ... stand for. It is a few kilobytes."""
+    """A trained network of a few kilobytes. Tag 1 begins a span, and tags 2, 3, ... are the inside of the ``kinds``.
+
+    A span of one character has only an inside.
+    """
 
     network: Network
     kinds: tuple[str, ...]
@@ -59,43 +63,56 @@ class Tagger:
         if not kinds:
             raise ValueError("there is no labelled span to learn from")
         rng = np.random.default_rng(training.seed)
-        network = Network.untrained(_SYMBOLS.max() + 1, len(kinds) + 1, training.embedding, training.hidden, rng)
+        network = Network.untrained(_SYMBOLS.max() + 1, len(kinds) + 2, training.embedding, training.hidden, rng)
         return cls(fit(network, _batches(examples, kinds, training, rng), training.steps, training.rate), kinds)
 
     def tag(self, texts: Texts) -> list[list[Span]]:
         """The spans of each text, by start.
 
-        Every text is cut into overlapping windows, which are decoded separately. Each character then takes its tag
-        from the window that saw most on both sides of it, and spans are read off the whole text's tags, so they may
-        cross any number of windows. A text's result does not depend on its neighbours in the batch.
+        Every text is scored in overlapping windows, and each character takes its scores from the window that saw most
+        on both sides of it. The tags are the best path through all those scores, so no seam between windows can cut or
+        shift a span. A text's result does not depend on its neighbours in the batch.
         """
-        begins = ~texts.is_continuation()
-        symbols, lengths = _SYMBOLS.take(texts.data[begins]), np.diff(texts.offsets) - texts.count(~begins)
-        counts = -(-lengths // _CORE)
-        sources, first_windows = offsets_of(lengths), offsets_of(counts)
-        places = first_windows * _CORE + (np.arange(len(texts) + 1) + 1) * _MARGIN
+        lengths = np.diff(texts.offsets) - texts.count(texts.is_continuation())
+        first_windows = offsets_of(lengths // _CORE + 1)
+        tags = viterbi(self.stitched_scores(texts, lengths), self.network.transitions)
+        return [self._spans(tags[first * _CORE :][:length]) for first, length in zip(first_windows, lengths)]
+
+    def stitched_scores(self, texts: Texts, lengths: np.ndarray) -> Iterator[np.ndarray]:
+        """The scores of the cores, a few windows at a time, for texts of the given lengths in characters.
+
+        Each text fills whole cores, and ends in at least one position where only "outside" is possible.
+        """
+        symbols, counts = _SYMBOLS.take(texts.data[~texts.is_continuation()]), lengths // _CORE + 1
+        places = offsets_of(counts) * _CORE + (np.arange(len(texts) + 1) + 1) * _MARGIN
         padded = np.full(places[-1] + _CORE + _MARGIN, _BLANK, np.uint8)
-        for place, source, length in zip(places.tolist(), sources.tolist(), lengths.tolist()):
+        for place, source, length in zip(places.tolist(), offsets_of(lengths).tolist(), lengths.tolist()):
             padded[place : place + length] = symbols[source : source + length]
 
-        starts = np.arange(first_windows[-1]) * _CORE + np.repeat(np.arange(len(texts)), counts) * _MARGIN
+        starts = np.arange(counts.sum()) * _CORE + np.repeat(np.arange(len(texts)), counts) * _MARGIN
+        n_left = np.repeat(places[:-1] + lengths, counts) - starts - _MARGIN
         windows = sliding_window_view(padded, _CORE + 2 * _MARGIN)
-        tags = np.zeros((len(starts), _CORE), np.uint8)
         for part in np.array_split(np.arange(len(starts)), len(starts) // _WINDOWS_AT_ONCE + 1):
-            tags[part] = self.network.decode(np.ascontiguousarray(windows[starts[part]].T))[_MARGIN:-_MARGIN].T
-        return [self._spans(tags[first:].ravel()[:length]) for first, length in zip(first_windows, lengths)]
+            scores = self.network.scores(np.ascontiguousarray(windows[starts[part]].T))[_MARGIN:-_MARGIN]
+            np.copyto(scores[:, 1:], -np.inf, where=np.arange(_CORE)[:, None, None] >= n_left[part])
+            yield scores
 
     def _spans(self, tags: np.ndarray) -> list[Span]:
         if not tags.any():
             return []
         runs = pairwise(np.flatnonzero(np.diff(tags, prepend=0, append=0)).tolist())
-        return [Span(self.kinds[tags[start] - 1], start, end) for start, end in runs if tags[start]]
+        is_begun = np.append(False, tags == _BEGIN)
+        insides = ((start, end) for start, end in runs if tags[start] > _BEGIN)
+        return [Span(self.kinds[tags[start] - 2], start - int(is_begun[start]), end) for start, end in insides]
 
 
 def _batches(
     examples: Sequence[Example], kinds: tuple[str, ...], training: Training, rng: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Endless batches of symbols and tags. Now and then the gap between examples is as long as a window's padding."""
+    """Endless batches of symbols and tags, from windows that cut no span.
+
+    Now and then the gap between examples is as long as a window's padding.
+    """
     gaps = rng.choice([1, _MARGIN], len(examples), p=[0.9, 0.1])
     spaced = [example.text + chr(_BLANK) * gap for example, gap in zip(examples, gaps)]
     joined = Texts.of(pa.array(["".join(spaced) + chr(_BLANK) * training.window]))
@@ -103,7 +120,11 @@ def _batches(
     tags = np.zeros_like(symbols)
     for example, place in zip(examples, offsets_of([len(text) for text in spaced])):
         for kind, start, end in example.spans:
-            tags[place + start : place + end] = kinds.index(kind) + 1
+            tags[place + start : place + end] = kinds.index(kind) + 2
+            if end - start > 1:
+                tags[place + start] = _BEGIN
+    may_cut = tags <= _BEGIN
+    starts = np.flatnonzero(may_cut[: -training.window] & may_cut[training.window :])
     while True:
-        picked = np.arange(training.window)[:, None] + rng.integers(len(symbols) - training.window, size=training.batch)
+        picked = np.arange(training.window)[:, None] + rng.choice(starts, training.batch)
         yield symbols[picked], tags[picked]

@@ -11,11 +11,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from seriescast.llm import queries
+from seriescast.llm import pii, queries
 from seriescast.llm.lstm_crf import Network, viterbi
 from seriescast.llm.pii import find_personal_data
 from seriescast.llm.pii_examples import generated_examples, labelled_examples
-from seriescast.llm.spans import SPANS
+from seriescast.llm.spans import SPANS, Span
 from seriescast.llm.tagger import Tagger, Training
 from seriescast.llm.texts import Texts
 from seriescast.schemas import STRING, schema
@@ -74,10 +74,11 @@ def test_the_loss_and_the_best_path_match_an_enumeration_of_all_paths():
     expected = np.logaddexp.reduce(list(paths.values())) - paths[tuple(tags[:, 0])]
     assert network.gradient(symbols, tags)[0] == pytest.approx(expected)
 
-    scores = rng.normal(0, 4, (5, 3, 20))
-    for window, best in enumerate(viterbi(scores, network.transitions).T):
-        paths = path_scores(network, scores[:, :, window])
-        assert tuple(best) == max(paths, key=paths.get)
+    for spread in [4, 0.5] * 10:
+        scores = rng.normal(0, spread, (2, 3, 4))
+        paths = path_scores(network, scores.transpose(2, 0, 1).reshape(-1, 3))
+        best = viterbi([scores[:, :, :3], scores[:, :, 3:]], network.transitions)
+        assert paths[tuple(best)] == pytest.approx(max(paths.values()), abs=0.01)
 
 
 def test_the_gradient_matches_finite_differences():
@@ -91,11 +92,31 @@ def test_the_gradient_matches_finite_differences():
             weights[place] -= 1e-6
 
 
-def test_sparing_the_search_changes_no_tag(tagger, corpus):
-    text = re.sub("[0-9]", "0", " ".join(corpus.values())).encode("ascii", "ignore")
-    symbols = np.frombuffer(text[: 200 * 3000], np.uint8).reshape(-1, 200).T
-    searched = viterbi(tagger.network.scores(symbols), tagger.network.transitions)
-    assert searched.any() and np.array_equal(tagger.network.decode(symbols), searched)
+def test_the_tags_at_seams_are_those_of_one_search_through_the_whole_text(tagger):
+    draw = random.Random(0)
+    text = " ".join(draw.choices(["4111 1111", "10.2.3.4", "x@y.org", "+44 20", "word", "9" * 500], k=400))
+    [scores] = tagger.stitched_scores(Texts.of(pa.array([text])), np.array([len(text)]))
+    as_one_window = scores.transpose(2, 0, 1).reshape(-1, scores.shape[1], 1)
+    searched = viterbi([as_one_window], tagger.network.transitions)
+    assert searched.any() and np.array_equal(viterbi([scores], tagger.network.transitions), searched)
+
+
+def test_neighbouring_values_stay_apart_and_other_long_numbers_are_left_alone(tagger):
+    expected = {
+        "4111111111111112 4111111111111113": ["card", "card"],
+        "020 7946 0958": ["phone"],
+        "555.867.5309": ["phone"],
+        **dict.fromkeys(["ISBN 978-3-16-148410-0", "9783161484100", "1712345678901", "order 12345678901234"], []),
+    }
+    found = tagged(tagger, [f"see the {value} for more" for value in expected])
+    assert [[span.kind for span in spans] for spans in found] == list(expected.values())
+
+
+def test_a_learned_span_is_kept_however_short_unless_the_patterns_cover_it(spark, tagger, monkeypatch):
+    marks = [Span("name", 0, 2), Span("email", 6, 11), Span("email", 12, 17)]
+    monkeypatch.setattr(Tagger, "tag", lambda _, texts: [marks])
+    monkeypatch.setattr(pii, "map_spans", lambda _, find, *rest: find(Texts.of(pa.array(["Al is jo'an@b.org"]))))
+    assert find_personal_data(documents(spark, []), tagger) == [[[("email", 9, 17)]], [marks[:2]]]
 
 
 def test_held_out_spans_are_found_with_their_exact_bounds(spark, corpus_dir, tagger):
@@ -108,7 +129,7 @@ def test_held_out_spans_are_found_with_their_exact_bounds(spark, corpus_dir, tag
 
 def test_a_span_is_found_wherever_the_windows_happen_to_cut_it(tagger):
     value, background = "some.body@mail.example.org", prose(0, 200)
-    texts = [f"{background[:length]} {value} {background}" for length in range(330, 420)]
+    texts = [f"{background[:length]} {value} {background}" for length in range(460, 550)]
     assert tagged(tagger, texts) == [[("email", text.index(value), text.index(value) + len(value))] for text in texts]
 
 
