@@ -26,6 +26,15 @@ def test_the_query_matches_its_statement(spark, corpus_dir):
     assert_same_rows(queries.texts_without_boilerplate(spark, corpus_dir), expected)
 
 
+def test_the_query_matches_a_plain_count_of_sites(spark, corpus_dir):
+    rows = values(queries.read_table(spark, corpus_dir, "documents"), "doc_id", "source", "text")
+    lines = {(line.strip(" \t\x0b\x0c\r"), source) for _, source, text in rows for line in text.split("\n")}
+    n_sites = Counter(line for line, _ in lines if line)
+    kept = [[line for line in text.split("\n") if n_sites[line.strip(" \t\x0b\x0c\r")] < 10] for *_, text in rows]
+    cleaned = values(queries.texts_without_boilerplate(spark, corpus_dir), "doc_id", "text")
+    assert [text for _, text in cleaned] == list(map("\n".join, kept))
+
+
 def test_sites_count_and_repeats_do_not(spark):
     spread = [(site, f"own {site}\n banner\r\n\nbanner", "en", name) for site, name in enumerate(["a", "b", ""])]
     local = [(10 + copy, "house style\nhouse style", "en", source) for copy, source in enumerate(["a", "b", None] * 5)]
