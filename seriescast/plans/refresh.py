@@ -42,8 +42,13 @@ def unseen_readings(store: Store, table: Table) -> Unseen | None:
 
 
 def refresh_daily(store: Store) -> Table:
-    """Bring the one-reading-per-day table up to date. A late reading replaces a day's row if it was taken earlier."""
-    return follow(store.table("daily"), store.table("log"), merge_daily)
+    """Bring the one-reading-per-day table up to date. A late reading replaces a day's row if it was taken earlier.
+
+    A table that has come to need twice its buckets is rewritten, so that each bucket stays the work of one task.
+    """
+    daily = follow(store.table("daily"), store.table("log"), merge_daily)
+    rows = daily.read()
+    return daily.replace(rows) if daily.folders and task_count(rows) >= 2 * daily.n_buckets else daily
 
 
 def refresh_weekly(store: Store) -> Table:
@@ -78,12 +83,11 @@ def follow(table: Table, source: Table, merge: Callable[..., Table], rebuild: bo
 def merge_daily(table: Table, readings: DataFrame, **marks: Any) -> Table:
     """Let readings compete with the stored rows of their days. Merging a reading again changes nothing.
 
-    New days are appended, and a month is rewritten only if one of its rows is displaced. A table that has come to need
-    twice its buckets is rewritten as a whole, so that each bucket stays the work of one task.
+    New days are appended, and a month is rewritten only if one of its rows is displaced.
     """
     readings = readings.select(table.schema.names)
-    if not table.folders or (table.buckets and task_count(table.read()) >= 2 * table.n_buckets):
-        return table.replace(first_readings(table.read().unionByName(readings)), **marks)
+    if not table.folders:
+        return table.replace(first_readings(readings), **marks)
     displaced = F.collect_set(F.when(F.col("displaces"), table.layout.month())).alias("months")
     winners = winning_readings(readings, table.read(table.months_of(readings)))
     with measured_briefly(winners, F.count("*").alias("n"), displaced) as (won, measured):

@@ -28,7 +28,8 @@ _NO_AGE_LIMIT = "36500d"
 class Feed:
     """A folder in which Parquet files land, at any depth, and the most files to take from it per batch.
 
-    A job remembers how far it has read in the folder ``checkpoint``, by default one in the store named after the job.
+    A job remembers how far it has read in a folder of the store that is named after it. Jobs to which a repeated row
+    does no harm take ``checkpoint`` instead, if it is given; the others count batches and must keep to their own.
     """
 
     folder: str
