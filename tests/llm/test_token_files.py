@@ -13,8 +13,8 @@ from pyspark.errors import AnalysisException
 
 from seriescast.llm import queries, token_files
 from seriescast.llm.token_files import Layout, write_tokens
-from tests.llm.builders import ODD_TEXTS, documents, ids_of, plan_of, prose, with_clashing_columns
-from tests.support import values
+from tests.llm.builders import ODD_TEXTS, documents, ids_of, prose, with_clashing_columns
+from tests.support import plan_of, values
 
 PARQUET_ENCODINGS = {"dictionary": "RLE_DICTIONARY", "delta": "DELTA_BINARY_PACKED"}
 SMALL_PAGES = {"row_group_bytes": 32_000, "page_bytes": 4000, "page_rows": 8}
