@@ -55,6 +55,10 @@ class Layout:
         """A row's month, as it is spelled in the names of folders."""
         return month_start(self.monthly_by).cast("string")
 
+    def regrouped(self, rows: DataFrame) -> DataFrame:
+        """The rows with each small month in one task, and each large one still split over many."""
+        return rows.withColumn("_month", self.month()).hint("rebalance", "_month").drop("_month")
+
     def is_final(self) -> Column:
         """Whether a row of a table of record will never change again."""
         return F.col(self.closed_by).isNotNull() if self.closed_by else F.lit(True)
@@ -195,12 +199,11 @@ class Table:
     def stage(self, rows: DataFrame, regroup: bool = True) -> list[str]:
         """Write rows where readers do not see them yet, and return their folders for :meth:`commit`.
 
-        Unless rows are regrouped by month first, every task writes a file for each month. Regrouping keeps a small
-        month in few files and still splits a large one over many tasks.
+        Unless rows are regrouped by month first, every task writes a file for each month.
         """
         if self.layout.closed_by:
             part = F.when(self.layout.is_final(), "closed").otherwise(self.layout.month())
-            return self.stage_apart(rows, "month", part, regroup)
+            return self.stage_apart(self.layout.regrouped(rows) if regroup else rows, "month", part, regroup=False)
         if self.layout.monthly_by:
             return self.stage_apart(rows, "month", self.layout.month(), regroup)
         folder = self.new_folder()
