@@ -39,30 +39,36 @@ class Network(NamedTuple):
         weights = (rng.normal(0, 0.5, (n_symbols, embedding)), gates, output, bias, 3 * np.eye(n_tags) - 3)
         return cls(*(array.astype(np.float32) for array in weights))
 
-    def scores(self, symbols: np.ndarray, tape: list | None = None) -> np.ndarray:
-        """Scores by position, tag and window. If ``tape`` is given, it collects what :meth:`gradient` needs."""
+    def scores(self, symbols: np.ndarray, tape: list | None = None, margin: int = 0) -> np.ndarray:
+        """Scores by position, tag and window. If ``tape`` is given, it collects what :meth:`gradient` needs.
+
+        The ``margin`` positions at either end only give context. They get no scores, so each direction stops early.
+        """
         (length, width), hidden = symbols.shape, self.output.shape[2]
         scores = np.tile(self.bias[:, None], (length, 1, width))
-        inputs = np.zeros((2, self.gates.shape[2], width), self.gates.dtype)
-        inputs[:, -1] = 1
-        state, cell = inputs[:, :hidden], np.zeros_like(inputs[:, :hidden])
-        for step in range(length):
-            inputs[0, hidden:-1] = self.embedding.take(symbols[step], axis=0).T
-            inputs[1, hidden:-1] = self.embedding.take(symbols[~step], axis=0).T
-            gates = (self.gates @ inputs).reshape(2, 4, hidden, width)
-            gates[:, :3].clip(0, 1, out=gates[:, :3])
-            gates[:, 3].clip(-1, 1, out=gates[:, 3])
-            write, keep, show, news = gates.swapaxes(0, 1)
-            old_cell, cell = cell, keep * cell
-            cell += write * news
-            squashed = cell.clip(-1, 1)
+        inputs = np.zeros((self.gates.shape[2], 2, width), self.gates.dtype)
+        inputs[-1] = 1
+        # The direction comes second in memory, so that the state, the cell and each gate are one contiguous block.
+        state, embedded = inputs[:hidden], inputs[hidden:-1].transpose(1, 2, 0)
+        gates, (cell, squashed) = (np.zeros((parts, *state.shape), state.dtype) for parts in (4, 2))
+        write, keep, show, news = gates
+        by_direction, all_gates = inputs.swapaxes(0, 1), gates.reshape(-1, 2, width).swapaxes(0, 1)
+        for step, both in enumerate(np.stack([symbols, symbols[::-1]], axis=1)[: length - margin]):
+            embedded[:] = self.embedding.take(both, axis=0)
+            np.matmul(self.gates, by_direction, out=all_gates)
+            gates[:3].clip(0, 1, out=gates[:3])
+            news.clip(-1, 1, out=news)
+            before = [] if tape is None else [part.swapaxes(-3, -2).copy() for part in (inputs, cell)]
+            cell *= keep
+            cell += np.multiply(write, news, out=squashed)
+            cell.clip(-1, 1, out=squashed)
             if tape is not None:
-                tape.append((inputs.copy(), gates, old_cell, squashed))
+                tape.append((*before, np.moveaxis(gates, 2, 0).copy(), squashed.swapaxes(0, 1).copy()))
             np.multiply(show, squashed, out=state)
-            forward, backward = self.output @ state
+            forward, backward = self.output @ by_direction[:, :hidden]
             scores[step] += forward
             scores[~step] += backward
-        return scores
+        return scores[margin : length - margin]
 
     def gradient(self, symbols: np.ndarray, tags: np.ndarray, local_share: float = 0) -> tuple[float, Network]:
         """The negative log-likelihood of ``tags`` and its gradient, by backpropagation through time.
@@ -76,7 +82,7 @@ class Network(NamedTuple):
         guesses = odds / odds.sum(axis=1, keepdims=True)
         loss -= local_share * np.log(guesses[observed]).sum()
         d_scores += local_share * (guesses - observed)
-        inputs, gates, old_cells, squashed = map(np.stack, zip(*tape))
+        inputs, old_cells, gates, squashed = map(np.stack, zip(*tape))
         write, keep, show, news = np.moveaxis(gates, 2, 0)
         length, _, hidden, width = squashed.shape
 

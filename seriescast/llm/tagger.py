@@ -93,7 +93,7 @@ class Tagger:
         n_left = np.repeat(places[:-1] + lengths, counts) - starts - _MARGIN
         windows = sliding_window_view(padded, _CORE + 2 * _MARGIN)
         for part in np.array_split(np.arange(len(starts)), len(starts) // _WINDOWS_AT_ONCE + 1):
-            scores = self.network.scores(np.ascontiguousarray(windows[starts[part]].T))[_MARGIN:-_MARGIN]
+            scores = self.network.scores(np.ascontiguousarray(windows[starts[part]].T), margin=_MARGIN)
             np.copyto(scores[:, 1:], -np.inf, where=np.arange(_CORE)[:, None, None] >= n_left[part])
             yield scores
 
