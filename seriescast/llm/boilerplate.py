@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriescast.llm.frames import releasing_shuffles, row_key, salted_join, unpack_row, whole_row
+from seriescast.llm.frames import hashed_if_small, releasing_shuffles, row_key, salted_join, unpack_row, whole_row
 from seriescast.llm.texts import WORD_PATTERN
 from seriescast.operators.joins import lookup
 from seriescast.session import spread
@@ -58,8 +58,7 @@ def remove_boilerplate(
         found = found.join(spared, ["row_key", "line_hash"], "left_anti")
     removals = found.groupBy("row_key").agg(F.collect_set("line_no").alias("removed"))
 
-    # Hashing the narrow side spares the texts a sort.
-    rows = docs.select(whole_row(), row_key("text")).join(removals.hint("shuffle_hash"), "row_key", "left")
+    rows = docs.select(whole_row(), row_key("text")).join(hashed_if_small(removals, lines.count()), "row_key", "left")
     rows = rows.withColumn("lines", F.when(F.col("removed").isNotNull(), F.split("row.text", "\n")))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     cleaned = F.array_join(F.transform(kept, lambda line_no: F.get("lines", line_no)), "\n")
@@ -101,7 +100,7 @@ def _spared_lines(found: DataFrame, docs: DataFrame, min_sites: int) -> DataFram
     holders = found.drop("line_no").distinct()
     holders = materialize(salted_join(holders, _originals(holders), "line_hash", spread_by="row_key"))
     is_equal = F.col("row_key.content").eqNullSafe(F.col("original.content"))
-    compared = _compared(holders.where(~is_equal).select("row_key", "original").distinct(), docs)
+    compared = _compared(materialize(holders.where(~is_equal).select("row_key", "original").distinct()), docs)
     judged = holders.join(compared, ["row_key", "original"], "left")
     judged = materialize(judged.select("line_hash", "row_key", "site", (is_equal | F.col("is_near")).alias("is_copy")))
 
@@ -129,7 +128,7 @@ def _compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     The family cannot tell: an edit may move a near copy out of it, and a banner's long words may draw others in.
     """
     needed = pairs.select(F.explode(F.array("row_key", "original")).alias("row_key")).distinct()
-    texts = docs.select(row_key("text"), "text").join(needed.hint("shuffle_hash"), "row_key")
+    texts = docs.select(row_key("text"), "text").join(hashed_if_small(needed, 2 * pairs.count()), "row_key")
     texts = materialize(texts.dropDuplicates(["row_key"]))
     originals = texts.toDF("original", "text").join(pairs.select("original").distinct(), "original")
     originals = originals.select("original", _shingles().alias("theirs"))

@@ -12,7 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriescast.llm.frames import row_key, salted_join, unpack_row, whole_row, with_place, with_totals_before
+from seriescast.llm.frames import (
+    hashed_if_small,
+    row_key,
+    salted_join,
+    unpack_row,
+    whole_row,
+    with_place,
+    with_totals_before,
+)
 from seriescast.llm.texts import WORD_PATTERN
 from seriescast.session import spread
 from seriescast.sources.parquet import materialize
@@ -92,7 +100,7 @@ def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     left = F.col("taken") - F.col("use") * F.col("size")
     slots = materialize(uses.select("row_key", "position", F.when(left < F.col("size"), left).alias("cut_after")))
     rows = docs.select(whole_row(), _key()).dropDuplicates(["row_key"])
-    placed = rows.join(slots.hint("shuffle_hash"), "row_key").orderBy("position", "row_key")
+    placed = rows.join(hashed_if_small(slots), "row_key").orderBy("position", "row_key")
     spaced_words = F.regexp_extract_all("row.text", F.lit(f"(?s).*?{WORD_PATTERN}"), 0)
     part = F.when(F.col("cut_after").isNotNull(), F.array_join(F.slice(spaced_words, 1, F.col("cut_after")), ""))
     return unpack_row(placed, text=F.coalesce(part, "row.text"), position=F.col("position"))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from seriescast.sources.parquet import materialize
 
 _SALTS = 32
+# About 100 MB of narrow rows in one task's hash table.
+_MOST_HASHED_ROWS = 1_000_000
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -44,6 +46,21 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how
     return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def hashed_if_small(narrow: DataFrame, most_rows: int | None = None) -> DataFrame:
+    """Have a join hash the ``narrow`` rows, which spares the texts on its other side a sort, if they are sure to fit.
+
+    A hash table cannot spill, so if a shuffle by ``row_key`` gives any task too many rows, Spark is left to sort both
+    sides. Each task's rows are counted, unless the keys are distinct and ``most_rows`` bounds their number.
+    """
+    partitions = int(narrow.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if most_rows is None:
+        loads = narrow.groupBy(F.pmod(F.hash("row_key"), F.lit(partitions))).count()
+        fullest = loads.agg(F.zeroifnull(F.max("count"))).first()[0]
+    else:
+        fullest = most_rows / partitions
+    return narrow.hint("shuffle_hash") if fullest <= _MOST_HASHED_ROWS else narrow
+
+
 def with_totals_before(rows: DataFrame, key: str, block: Column, order: list, **amounts: Column) -> DataFrame:
     """Add, for each amount, its sum over the earlier rows of the same key.
 

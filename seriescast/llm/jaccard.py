@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
 from seriescast.llm.components import connected_components
-from seriescast.llm.frames import releasing_shuffles, row_key, salted_join, unpack_row, whole_row
+from seriescast.llm.frames import hashed_if_small, releasing_shuffles, row_key, salted_join, unpack_row, whole_row
 from seriescast.llm.prefix_tree import PrefixTree
 from seriescast.llm.shingles import set_digest, shingle_sets
 from seriescast.llm.tasks import map_batches, map_texts
@@ -106,7 +106,7 @@ def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -
     """
     followers = _with_leaders(docs, similarity, every_link=False).where("leader != row_key").select("row_key")
     rows = docs.select(whole_row(), row_key("text")).dropDuplicates(["row_key"])
-    return unpack_row(rows.join(materialize(followers).hint("shuffle_hash"), "row_key", "left_anti"))
+    return unpack_row(rows.join(hashed_if_small(materialize(followers.distinct())), "row_key", "left_anti"))
 
 
 def _with_leaders(docs: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
@@ -118,8 +118,7 @@ def _with_leaders(docs: DataFrame, similarity: Similarity, every_link: bool) ->
 
     with releasing_shuffles(docs.sparkSession):
         hopeful = materialize(_sharing_enough(texts, distinct, similarity))
-        # Hashing the narrow side spares the texts a sort.
-        chosen = texts.join(hopeful.hint("shuffle_hash"), "row_key").dropDuplicates(["row_key"])
+        chosen = texts.join(hashed_if_small(hopeful), "row_key").dropDuplicates(["row_key"])
         sets = _shingled(chosen, similarity, "size", "digest", "tokens")
         sets = materialize(sets.withColumn("set_no", F.monotonically_increasing_id()))
         links = _links(sets, similarity, every_link)
