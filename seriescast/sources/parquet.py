@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,7 +13,9 @@ from pyspark.sql.types import StructType
 
 from seriescast.functions.numbers import nan_to_null
 from seriescast.schemas import DOUBLE
-from seriescast.sources.files import scratch_folder, short_lived_folder
+from seriescast.sources.files import remove_if_made_here, scratch_folder, short_lived_folder
+
+_releases: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -45,9 +48,35 @@ def absent_columns(spark: SparkSession, schema: StructType, path: str) -> list[s
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to shared scratch space and read them back, so that no later action or lost executor repeats them."""
+    if releases := _releases.get():
+        return releases.enter_context(materialized_briefly(rows))
     return _written(rows, scratch_folder(rows.sparkSession))
 
 
+@contextmanager
+def releasing_tables() -> Iterator[None]:
+    """What this thread passes to :func:`materialize` within the block is removed at its end, and cannot be read later.
+
+    A chain of jobs that each store their result then needs the scratch space of its largest job, not of all together.
+    """
+    with ExitStack() as releases:
+        releases.callback(_releases.reset, _releases.set(releases))
+        yield
+
+
+def materialize_chain(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the written result of the one before. Of all their scratch tables only the last one stays."""
+    spark, previous = rows.sparkSession, None
+    for step in steps:
+        folder = scratch_folder(spark)
+        with releasing_tables():
+            rows = _written(step(rows), folder)
+        if previous:
+            remove_if_made_here(spark, previous)
+        previous = folder
+    return rows
+
+
 @contextmanager
 def materialized_briefly(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for rows that are not read again after the block."""
