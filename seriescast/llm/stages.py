@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from seriescast.sources import files
+from seriescast.sources.parquet import releasing_tables
 
 _logger = logging.getLogger(__name__)
 
@@ -27,7 +28,8 @@ def run_stages(
         result = f"{folder}/{number}-{name}"
         is_kept = files.exists(spark, result)
         if not is_kept:
-            _publish(stage(rows), result)
+            with releasing_tables():
+                _publish(stage(rows), result)
         rows = spark.read.parquet(result)
         _logger.info("%s: %d rows%s", name, rows.count(), " from an earlier run" if is_kept else "")
     return rows
