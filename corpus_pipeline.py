@@ -21,7 +21,7 @@ from seriescast.llm.queries import read_table
 from seriescast.llm.stages import run_stages
 from seriescast.llm.texts import WORD_PATTERN
 from seriescast.session import build_session
-from seriescast.sources.parquet import materialize
+from seriescast.sources.parquet import materialize_chain
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -89,11 +89,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all :data:`STAGES` to the table ``documents`` in ``sf_dir``."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all :data:`STAGES` to the table ``documents`` in ``sf_dir``, freeing scratch space after each."""
+    steps = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return materialize_chain(read_table(spark, sf_dir, "documents"), steps)
 
 
 def build(spark: SparkSession, documents: str, output: str) -> DataFrame:
