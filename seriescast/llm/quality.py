@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriescast.llm import quantile_sketch
-from seriescast.llm.frames import row_key, salted_join, unpack_row, whole_row
-from seriescast.llm.tasks import map_texts
+from seriescast.llm.frames import hashed_if_small, row_key, salted_join, unpack_row, whole_row
+from seriescast.llm.tasks import map_texts, with_computed
 from seriescast.llm.texts import Texts, Words, numbered
 from seriescast.schemas import LONG, schema
 from seriescast.session import spread
@@ -24,6 +24,9 @@ from seriescast.sources.parquet import materialize
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
 
+_COUNTED = schema(**dict.fromkeys(COUNTS, LONG))
+# So many thresholds, one per group and signal, take about 20 MB.
+_MOST_BROADCAST_THRESHOLDS = 250_000
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
@@ -76,25 +79,33 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     source is a group of its own. Repeated rows each count and get the same verdict. Other columns are ignored.
     No rows give none.
     """
-    verdicts = _verdicts(docs, rules)
+    measured = materialize(measure(docs))
+    verdicts = _verdicts(measured, _limits(measured, rules), rules)
     return verdicts.select("row_key.doc_id", *COUNTS, "base_failed", "kept", "failed_signals")
 
 
 def keep_good_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with all their columns unchanged, whatever those are called.
 
+    No join moves a text: the thresholds are broadcast, and each row is measured again where it lies. Only with too
+    many groups for that are the rows joined to the keys of the rejected ones, with the same result.
+
     Null and empty texts go. Repeated rows fare alike, and rows with a null or shared id are each judged by their own
     whole text. No rows give none.
     """
-    rejected = _verdicts(docs, rules).where(~F.col("kept")).select("row_key").distinct()
+    measured = materialize(measure(docs))
+    limits = materialize(_limits(measured, rules))
+    if limits.count() * len(rules.signals) <= _MOST_BROADCAST_THRESHOLDS:
+        rows = with_computed(spread(docs.select(whole_row(), _group())), F.col("row.text"), _count, _COUNTED)
+        return unpack_row(_judged(rows.join(F.broadcast(limits), "group", "left"), rules).where("kept"))
+    rejected = _verdicts(measured, limits, rules).where(~F.col("kept")).select("row_key").distinct()
     rows = docs.select(whole_row(), _key())
-    return unpack_row(rows.join(rejected.hint("shuffle_hash"), "row_key", "left_anti"))
+    return unpack_row(rows.join(hashed_if_small(rejected, measured.count()), "row_key", "left_anti"))
 
 
 def measure(docs: DataFrame) -> DataFrame:
     """``row_key``, ``group`` (language and source) and the :data:`COUNTS` of every document."""
-    texts = spread(docs.select(_key(), F.struct("lang", "source").alias("group"), "text"))
-    return map_texts(texts, _count, schema(**dict.fromkeys(COUNTS, LONG)))
+    return map_texts(spread(docs.select(_key(), _group(), "text")), _count, _COUNTED)
 
 
 def thresholds(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -121,21 +132,35 @@ def _key() -> Column:
     return row_key("text", "lang", "source")
 
 
-def _verdicts(docs: DataFrame, rules: Rules) -> DataFrame:
+def _group() -> Column:
+    return F.struct("lang", "source").alias("group")
+
+
+def _base_failed(rules: Rules) -> Column:
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
-    measured = materialize(measure(docs)).withColumn("base_failed", base_failed)
+    return (F.col("n_words") < rules.min_words) | too_repetitive
+
 
+def _limits(measured: DataFrame, rules: Rules) -> DataFrame:
+    """One row per ``group``, with its :func:`thresholds` by signal as ``limits``."""
     by_signal = F.map_from_entries(F.collect_list(F.struct("signal", F.struct("low", "high"))))
-    limits = thresholds(measured.where(~F.col("base_failed")), rules).groupBy("group").agg(by_signal.alias("limits"))
-    joined = salted_join(measured, limits, "group", spread_by="row_key", how="left")
+    return thresholds(measured.where(~_base_failed(rules)), rules).groupBy("group").agg(by_signal.alias("limits"))
+
+
+def _verdicts(measured: DataFrame, limits: DataFrame, rules: Rules) -> DataFrame:
+    return _judged(salted_join(measured, limits, "group", spread_by="row_key", how="left"), rules)
+
+
+def _judged(rows: DataFrame, rules: Rules) -> DataFrame:
+    """Add ``base_failed``, ``failed_signals`` and ``kept`` to rows that have their counts and ``limits``."""
 
     def failure(signal: Signal) -> Column:
         allowed = F.col("limits")[signal.name]
         return F.when(~signal.value().between(allowed["low"], allowed["high"]), signal.name)
 
-    joined = joined.withColumn("failed_signals", F.concat_ws(",", *map(failure, rules.signals)))
-    return joined.withColumn("kept", ~F.col("base_failed") & (F.col("failed_signals") == ""))
+    failures = F.concat_ws(",", *map(failure, rules.signals))
+    rows = rows.withColumns({"base_failed": _base_failed(rules), "failed_signals": failures})
+    return rows.withColumn("kept", ~F.col("base_failed") & (F.col("failed_signals") == ""))
 
 
 def _count(texts: Texts) -> list[np.ndarray]:

@@ -13,7 +13,8 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -43,6 +44,12 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def _prepare(spark: SparkSession) -> None:
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * _SLICE_BYTES)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]], result: StructType
 ) -> DataFrame:
@@ -51,10 +58,7 @@ def map_batches(
     A batch is held several times over, outside the executor's heap. So unless the session has its own limit on a
     batch's bytes, it gets a small one.
     """
-    spark = rows.sparkSession
-    ship_library(spark)
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, 4 * _SLICE_BYTES)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(result)
 
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,3 +105,19 @@ def map_texts(rows: DataFrame, kernel: Callable[[Texts], Sequence], computed: St
             yield [*others.columns, *kernel(texts)]
 
     return map_batches(rows, compute, schema(rows.drop("text").schema, computed))
+
+
+def with_computed(
+    rows: DataFrame, text: Column, kernel: Callable[[Texts], Sequence], computed: StructType
+) -> DataFrame:
+    """Like :func:`map_texts`, but keep all columns. Only ``text`` goes to Python, so the others may be of any type."""
+    _prepare(rows.sparkSession)
+    arrow_schema = to_arrow_schema(computed)
+
+    def compute(batch: pa.Array) -> pa.Array:
+        results = (list(kernel(texts)) for _, texts in Texts.of(batch).slices(_SLICE_BYTES))
+        return pa.concat_arrays([pa.record_batch(result, schema=arrow_schema).to_struct_array() for result in results])
+
+    # Otherwise the optimizer may copy the call into a later filter, and every text is worked on twice.
+    once = F.arrow_udf(compute, computed).asNondeterministic()
+    return rows.withColumn("_computed", once(text)).select("*", "_computed.*").drop("_computed")
