@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriescast.llm.frames import hashed_if_small, releasing_shuffles, row_key, salted_join, unpack_row, whole_row
+from seriescast.llm.frames import hashed_if_small, hot_key_join, releasing_shuffles, row_key, unpack_row, whole_row
 from seriescast.llm.texts import WORD_PATTERN
 from seriescast.operators.joins import lookup
 from seriescast.session import spread
@@ -50,7 +50,7 @@ def remove_boilerplate(
     """
     lines = hashed_lines(docs, site)
     lines = materialize(lines if spare_mirrors else lines.drop("family"))
-    found = salted_join(lines, widespread_lines(lines, min_sites, sketch_bits), "line_hash", spread_by="row_key")
+    found = hot_key_join(lines, widespread_lines(lines, min_sites, sketch_bits), "line_hash", spread_by="row_key")
     if spare_mirrors:
         with releasing_shuffles(docs.sparkSession):
             found = materialize(found.select(lines.columns))
@@ -89,7 +89,7 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits:
     candidates = materialize(estimates.where(F.col("n_sites") >= min_sites - doubt))
     is_sure = F.col("n_sites") > min_sites + doubt
 
-    doubtful = salted_join(lines, candidates.where(~is_sure), "line_hash", spread_by="row_key")
+    doubtful = hot_key_join(lines, candidates.where(~is_sure), "line_hash", spread_by="row_key")
     counted = doubtful.groupBy("line_hash").agg(F.count_distinct("site").alias("n_sites"))
     confirmed = counted.where(F.col("n_sites") >= min_sites).withColumn("exact", F.lit(True))
     return candidates.where(is_sure).withColumn("exact", F.lit(False)).unionByName(confirmed)
@@ -98,7 +98,7 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits:
 def _spared_lines(found: DataFrame, docs: DataFrame, min_sites: int) -> DataFrame:
     """The ``row_key`` and ``line_hash`` of the ``found`` lines that lie in mirrors, or are widespread only by them."""
     holders = found.drop("line_no").distinct()
-    holders = materialize(salted_join(holders, _originals(holders), "line_hash", spread_by="row_key"))
+    holders = materialize(hot_key_join(holders, _originals(holders), "line_hash", spread_by="row_key"))
     is_equal = F.col("row_key.content").eqNullSafe(F.col("original.content"))
     compared = _compared(materialize(holders.where(~is_equal).select("row_key", "original").distinct()), docs)
     judged = holders.join(compared, ["row_key", "original"], "left")
@@ -108,7 +108,7 @@ def _spared_lines(found: DataFrame, docs: DataFrame, min_sites: int) -> DataFram
         (2 * F.count_if("is_copy") > F.count("*")).alias("is_mirrored"),
         F.count_distinct(F.when(~F.col("is_copy"), F.col("site"))).alias("n_other_sites"),
     )
-    mirrored = salted_join(judged, tallies.where("is_mirrored"), "line_hash", spread_by="row_key")
+    mirrored = hot_key_join(judged, tallies.where("is_mirrored"), "line_hash", spread_by="row_key")
     return mirrored.where(F.col("is_copy") | (F.col("n_other_sites") < min_sites)).select("row_key", "line_hash")
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from seriescast.sources.parquet import materialize
 
 _SALTS = 32
+# A key with less of the rows burdens a task no more than one salt of a key with a sixth of them.
+_HOT_SHARE = 1 / 200
 # About 100 MB of narrow rows in one task's hash table.
 _MOST_HASHED_ROWS = 1_000_000
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -41,8 +43,22 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how
     A key's rows are dealt out by ``spread_by``. Both sides then come straight from a shuffle, so adaptive execution
     can split further what is still too large.
     """
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return _join_on_salts(rows, table, key, spread_by, how, F.lit(_SALTS))
+
+
+def hot_key_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """A :func:`salted_join` for a ``table`` that grows with the corpus: only its rows for hot keys are repeated.
+
+    A first pass over ``rows`` finds those with a summary of at most 200 keys, which misses none that is hot.
+    """
+    key_hash = F.xxhash64(key)
+    [hot] = rows.select(key_hash.alias("hash")).freqItems(["hash"], _HOT_SHARE).first()
+    return _join_on_salts(rows, table, key, spread_by, how, F.when(key_hash.isin(hot), _SALTS).otherwise(1))
+
+
+def _join_on_salts(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str, n_salts: Column) -> DataFrame:
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), n_salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
 
 

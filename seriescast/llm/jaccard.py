@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
 from seriescast.llm.components import connected_components
-from seriescast.llm.frames import hashed_if_small, releasing_shuffles, row_key, salted_join, unpack_row, whole_row
+from seriescast.llm.frames import hashed_if_small, hot_key_join, releasing_shuffles, row_key, unpack_row, whole_row
 from seriescast.llm.prefix_tree import PrefixTree
 from seriescast.llm.shingles import set_digest, shingle_sets
 from seriescast.llm.tasks import map_batches, map_texts
@@ -130,7 +130,7 @@ def _with_leaders(docs: DataFrame, similarity: Similarity, every_link: bool) ->
     by_copy = distinct.withColumn("n_links", F.col("n_rows") - 1).where(F.col("n_links") > 0)
     leaders = stacked(by_link, by_copy).groupBy("digest")
     leaders = leaders.agg(_first_key().alias("leader"), F.sum("n_links").alias("n_links"))
-    joined = salted_join(summaries, leaders, "digest", spread_by="row_key", how="left")
+    joined = hot_key_join(summaries, leaders, "digest", spread_by="row_key", how="left")
     return joined.withColumns({"leader": F.coalesce("leader", "row_key"), "n_links": F.zeroifnull("n_links")})
 
 
