@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriescast.llm.frames import bounded_blocks, row_key, unpack_row, whole_row
+from seriescast.llm.sieve import sift
 from seriescast.llm.terms import TERM_PATTERN, terms_of
 from seriescast.operators.joins import lookup, stacked
 from seriescast.session import spread
@@ -153,7 +154,8 @@ def _verified(scanned: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def _with_findings(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The findings are written down first. Spark then knows their size, and moves no text while they are few."""
+    """Only the texts that may have findings are joined to them; the clean ones stay where they lie."""
     windows = materialize(benchmark_windows(benchmark, matching.window_words))
     findings = materialize(_verified(_scan(docs, windows, matching), windows).drop("item_ids"))
-    return lookup(docs.select(whole_row(), row_key("text")), findings, "row_key")
+    suspects, clean = sift(docs.select(whole_row(), row_key("text")), findings)
+    return stacked(lookup(suspects, findings, "row_key"), clean)

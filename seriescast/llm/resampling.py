@@ -25,6 +25,7 @@ from pyspark.sql.types import BinaryType
 
 from seriescast.llm.frames import row_key, unpack_row, whole_row, with_place
 from seriescast.llm.hashed_features import FeatureHasher, frequent_runs
+from seriescast.llm.sieve import sift
 from seriescast.llm.tasks import map_batches, map_texts, text_slices
 from seriescast.llm.terms import Terms
 from seriescast.llm.texts import Texts, offsets_of
@@ -125,7 +126,8 @@ def resample(docs: DataFrame, target: DataFrame, draw: Draw = Draw(), features:
     fare as in :func:`importance_ranks`.
     """
     drawn = materialize(importance_ranks(docs, target, draw, features).select("row_key", "rank").dropna(subset="rank"))
-    rows = lookup(docs.select(whole_row(), row_key("text")), drawn.select("row_key").distinct(), "row_key", how="inner")
+    suspects = sift(docs.select(whole_row(), row_key("text")), drawn).suspects
+    rows = lookup(suspects, drawn.select("row_key").distinct(), "row_key", how="inner")
     return unpack_row(lookup(drawn, rows.dropDuplicates(["row_key"]), "row_key"), rank=F.col("rank"))
 
 
