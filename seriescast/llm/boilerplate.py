@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriescast.llm.frames import hashed_if_small, hot_key_join, releasing_shuffles, row_key, unpack_row, whole_row
+from seriescast.llm.sieve import sift
 from seriescast.llm.texts import WORD_PATTERN
-from seriescast.operators.joins import lookup
+from seriescast.operators.joins import lookup, stacked
 from seriescast.session import spread
 from seriescast.sources.parquet import materialize
 
@@ -56,9 +57,10 @@ def remove_boilerplate(
             found = materialize(found.select(lines.columns))
             spared = materialize(_spared_lines(found, docs, min_sites))
         found = found.join(spared, ["row_key", "line_hash"], "left_anti")
-    removals = found.groupBy("row_key").agg(F.collect_set("line_no").alias("removed"))
+    removals = materialize(found.groupBy("row_key").agg(F.collect_set("line_no").alias("removed")))
 
-    rows = docs.select(whole_row(), row_key("text")).join(hashed_if_small(removals, lines.count()), "row_key", "left")
+    suspects, untouched = sift(docs.select(whole_row(), row_key("text")), removals)
+    rows = stacked(suspects.join(hashed_if_small(removals, removals.count()), "row_key", "left"), untouched)
     rows = rows.withColumn("lines", F.when(F.col("removed").isNotNull(), F.split("row.text", "\n")))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     cleaned = F.array_join(F.transform(kept, lambda line_no: F.get("lines", line_no)), "\n")
@@ -127,9 +129,9 @@ def _compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
     The family cannot tell: an edit may move a near copy out of it, and a banner's long words may draw others in.
     """
-    needed = pairs.select(F.explode(F.array("row_key", "original")).alias("row_key")).distinct()
-    texts = docs.select(row_key("text"), "text").join(hashed_if_small(needed, 2 * pairs.count()), "row_key")
-    texts = materialize(texts.dropDuplicates(["row_key"]))
+    needed = materialize(pairs.select(F.explode(F.array("row_key", "original")).alias("row_key")).distinct())
+    texts = sift(docs.select(row_key("text"), "text"), needed).suspects
+    texts = materialize(texts.join(hashed_if_small(needed, needed.count()), "row_key").dropDuplicates(["row_key"]))
     originals = texts.toDF("original", "text").join(pairs.select("original").distinct(), "original")
     originals = originals.select("original", _shingles().alias("theirs"))
     both = lookup(texts.join(pairs, "row_key"), originals, "original").withColumn("own", _shingles())
