@@ -28,6 +28,12 @@ def _after_log_replay(data: Inputs, start_job: Callable[..., StreamingQuery], **
     return store
 
 
+def _after_landed_log(data: Inputs, start_job: Callable[..., StreamingQuery]) -> Store:
+    store = Store.scratch(data.spark)
+    play_folder_by_folder(store, partial(start_job, store), Replay(data.observations(), F.col("ingest_seq")))
+    return store
+
+
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log after responses have been taken in as they landed, each exactly once across restarts."""
     data, store = Inputs(spark, data_dir), Store.scratch(spark)
@@ -52,7 +58,7 @@ def stream_daily_first_reading(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's weekly mean temperature, maintained from the stream of readings."""
-    return _after_log_replay(Inputs(spark, data_dir), start_weekly).table("weekly_means").read().drop("sum_temp_c")
+    return _after_landed_log(Inputs(spark, data_dir), start_weekly).table("weekly_means").read().drop("sum_temp_c")
 
 
 STREAM_WEEKLY_TREND_SQL = f"""
@@ -64,7 +70,7 @@ FROM log WHERE temperature_c IS NOT NULL GROUP BY ALL
 
 def stream_latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's newest model input, maintained from the stream of readings."""
-    store = _after_log_replay(Inputs(spark, data_dir), start_latest_features)
+    store = _after_landed_log(Inputs(spark, data_dir), start_latest_features)
     return store.table("latest_features").read().select(LATEST_ROW_COLUMNS)
 
 

@@ -2,8 +2,8 @@
 
 Readings may arrive at any delay and forecasts never expire, so no watermark could ever release state. The jobs
 therefore keep their state on disk, most of them in the store's tables, and reduce every batch before it meets that
-state. A batch that Spark repeats after a stop either changes nothing or is recognised by its number, which is
-committed with the rows that it produced.
+state. A batch that Spark repeats after a stop either changes nothing or is recognised by its :class:`BatchId`, which
+is committed with the rows that it produced.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from seriescast.plans.store import Store
 from seriescast.plans.versions import expire
+from seriescast.sources import files
 from seriescast.sources.parquet import without_nan
 from seriescast.sources.table import Table
 
@@ -28,8 +29,8 @@ _NO_AGE_LIMIT = "36500d"
 class Feed:
     """A folder in which Parquet files land, at any depth, and the most files to take from it per batch.
 
-    A job remembers how far it has read in a folder of the store that is named after it. Jobs to which a repeated row
-    does no harm take ``checkpoint`` instead, if it is given; the others count batches and must keep to their own.
+    A job remembers how far it has read in ``checkpoint``, or else in a folder of the store that is named after it.
+    Under another checkpoint it would take the same files for new ones.
     """
 
     folder: str
@@ -44,29 +45,51 @@ class Feed:
         return without_nan(reader.parquet(self.folder))
 
 
+@dataclass(frozen=True)
+class BatchId:
+    """A batch's ``number`` in its ``checkpoint``, which is kept relative to the store so that a store can be moved."""
+
+    store: Store
+    checkpoint: str
+    number: int
+
+    def may_be_repeated(self) -> bool:
+        """Whether Spark has yet to note that the batch is done. Of a checkpoint outside the store that is assumed."""
+        return not files.exists(self.store.spark, f"{self.store.root}/{self.checkpoint}/commits/{self.number}")
+
+
 def start(
     store: Store,
     name: str,
     stream: DataFrame,
-    handle: Callable[[DataFrame, int], Iterable[str]],
+    handle: Callable[[DataFrame, BatchId], Iterable[str]],
     every: str | None,
     checkpoint: str | None = None,
 ) -> StreamingQuery:
     """Start a job where it last stopped. It runs ``every`` so often, or else ends once all landed files are done.
 
-    ``handle`` gets each batch with its number, and returns the names of the tables in which the job replaces rows.
+    ``handle`` gets each batch with its id, and returns the names of the tables in which the job replaces rows.
     """
+    checkpoint = checkpoint or f"{store.root}/streams/{name}"
 
-    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        for written in handle(batch, batch_id):
+    def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        for written in handle(batch, BatchId(store, checkpoint.removeprefix(f"{store.root}/"), number)):
             if store.retention:
                 expire(store.table(written), store.retention)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
-    writer = writer.option("checkpointLocation", checkpoint or f"{store.root}/streams/{name}")
+    writer = writer.option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def apply_once(table: Table, batch: DataFrame, batch_id: int, merge: Callable[..., Table]) -> Table:
-    """Call ``merge(table, batch, **marks)`` unless the table already holds this batch."""
-    return table if table.marks.get("batch_id", -1) >= batch_id else merge(table, batch, batch_id=batch_id)
+def apply_once(table: Table, batch: DataFrame, batch_id: BatchId, merge: Callable[..., Table]) -> Table:
+    """Call ``merge(table, batch, **marks)`` unless the table already holds this batch.
+
+    Any number of feeds may take turns at a table. It remembers the last batch of another feed only while Spark may
+    repeat that one, so its marks do not grow with the feeds that it has seen.
+    """
+    held = table.marks.get("batches", {})
+    if held.get(batch_id.checkpoint, -1) >= batch_id.number:
+        return table
+    in_doubt = {name: last for name, last in held.items() if BatchId(batch_id.store, name, last).may_be_repeated()}
+    return merge(table, batch, batches=in_doubt | {batch_id.checkpoint: batch_id.number})

@@ -20,8 +20,7 @@ from seriescast.sources import files
 from seriescast.sources.landing import is_closed
 from seriescast.streaming.feeds import Feed
 
-# Starts a job that ends once the feed's files are done. Batches are numbered afresh in every folder, so the job must
-# know rows by their own ids, as those of :mod:`seriescast.streaming.responses` do.
+# Starts a job that keeps to the feed's checkpoint and ends once the feed's files are done.
 StartJob = Callable[[Feed], StreamingQuery]
 
 
@@ -37,13 +36,16 @@ class Landing:
     def trigger(self, start_job: StartJob, recheck: bool = False) -> None:
         """Take in what has landed in each open folder, in order of name, and retire the closed ones.
 
-        ``recheck`` also visits the retired folders, for files that a producer added against its promise.
+        ``recheck`` also visits the retired folders, for files that a producer added against its promise. It stops at
+        one whose checkpoint is gone, since nothing would tell its new files from those that were counted.
         """
         spark, retired = self.store.spark, set(self.retired())
         for name in files.list_names(spark, self.root):
             if name.startswith(("_", ".")) or (name in retired and not recheck):
                 continue
-            feed = Feed(f"{self.root}/{name}", self.files_per_batch, f"{self._state()}/folders/{name}")
+            feed = Feed(f"{self.root}/{name}", self.files_per_batch, self._checkpoint(name))
+            if name in retired and not files.exists(spark, feed.checkpoint):
+                raise LookupError(f"{feed.folder} cannot be rechecked without its checkpoint {feed.checkpoint}")
             # Asked before the job lists the folder, so that no file can land between that listing and the closing.
             is_finished = is_closed(spark, feed.folder)
             start_job(feed).awaitTermination()
@@ -61,6 +63,13 @@ class Landing:
         """The names of the folders that this reader is done with. They can be archived."""
         return files.list_names(self.store.spark, f"{self._state()}/retired")
 
+    def retired_checkpoints(self) -> list[str]:
+        """The file lists and state stores that only a recheck would read. They can be archived with their folders."""
+        return [path for path in map(self._checkpoint, self.retired()) if files.exists(self.store.spark, path)]
+
+    def _checkpoint(self, name: str) -> str:
+        return f"{self._state()}/folders/{name}"
+
     def _state(self) -> str:
         area = hashlib.sha256(files.qualified(self.store.spark, self.root).encode()).hexdigest()[:16]
         return f"{self.store.root}/streams/{self.reader}-{area}"

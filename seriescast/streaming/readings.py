@@ -1,4 +1,7 @@
-"""Jobs that keep a table current from the stream of readings. Arrival order and batch boundaries do not matter."""
+"""Jobs that keep a table current from the stream of readings. Arrival order and batch boundaries do not matter.
+
+Each can follow one feed, or a :class:`seriescast.streaming.landing.Landing` from folder to folder.
+"""
 
 from __future__ import annotations
 
@@ -17,7 +20,7 @@ from seriescast.schemas import OBSERVATIONS
 from seriescast.session import default_settings
 from seriescast.sources.parquet import materialized_briefly
 from seriescast.sources.table import Table
-from seriescast.streaming.feeds import Feed, apply_once, start
+from seriescast.streaming.feeds import BatchId, Feed, apply_once, start
 
 # State that never expires must not live on the heap, and a batch should upload only what it changed.
 _STATE_ON_DISK = {
@@ -33,11 +36,11 @@ def follow_readings(
 ) -> StreamingQuery:
     """Merge each batch of readings into the named table exactly once."""
 
-    def handle(batch: DataFrame, batch_id: int) -> list[str]:
+    def handle(batch: DataFrame, batch_id: BatchId) -> list[str]:
         apply_once(store.table(name), batch, batch_id, merge)
         return [name]
 
-    return start(store, name, feed.read(store.spark, OBSERVATIONS), handle, every)
+    return start(store, name, feed.read(store.spark, OBSERVATIONS), handle, every, feed.checkpoint)
 
 
 def changed_days(readings: DataFrame) -> DataFrame:
@@ -60,9 +63,12 @@ def start_daily(store: Store, feed: Feed, every: str | None = None) -> Streaming
 
     Only :func:`changed_days` meet the table, so a batch of losing readings neither reads nor writes it. The state is
     divided among as many tasks as ``spark.sql.shuffle.partitions`` says at the first start.
+
+    In a landing area every folder has its own state, which is given up with it, so the state no longer grows with the
+    history. A reading that loses to one of another folder is then turned away by the table, and still rewrites nothing.
     """
 
-    def handle(batch: DataFrame, _batch_id: int) -> list[str]:
+    def handle(batch: DataFrame, _batch_id: BatchId) -> list[str]:
         with materialized_briefly(batch) as changed:
             if not changed.isEmpty():
                 merge_daily(store.table("daily"), changed)

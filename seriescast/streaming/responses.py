@@ -1,7 +1,7 @@
 """Jobs on the stream of landed responses. Restart one to give it changed locations or labels.
 
-They know a response by its id and not by its batch, so they can follow a :class:`seriescast.streaming.landing.Landing`
-from folder to folder.
+They know a response by its id and not by its batch, so a copy counts once even if it lies in another folder of a
+:class:`seriescast.streaming.landing.Landing`.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from seriescast.plans.ingest import ingest
 from seriescast.plans.refresh import unseen_readings
 from seriescast.plans.store import Store
 from seriescast.schemas import RESPONSES
-from seriescast.streaming.feeds import Feed, start
+from seriescast.streaming.feeds import BatchId, Feed, start
 
 
 def start_ingest(
@@ -24,7 +24,7 @@ def start_ingest(
 ) -> StreamingQuery:
     """Log responses as they land and quarantine the rejects. A copy counts once, whichever batch it comes in."""
 
-    def handle(batch: DataFrame, _batch_id: int) -> list[str]:
+    def handle(batch: DataFrame, _batch_id: BatchId) -> list[str]:
         ingest(store, batch, locations, weather_codes)
         return []
 
@@ -45,7 +45,7 @@ def start_forecast_cycle(
     ledger records how far it has followed the log, so a stop between the two steps loses no run date.
     """
 
-    def handle(batch: DataFrame, _batch_id: int) -> list[str]:
+    def handle(batch: DataFrame, _batch_id: BatchId) -> list[str]:
         ingest(store, batch, locations, weather_codes)
         if unseen := unseen_readings(store, store.table("ledger")):
             days = unseen.readings.where(F.col("response_id").isNotNull()).select("date").distinct()

@@ -12,13 +12,15 @@ from seriescast.operators.errors import by_target_date
 from seriescast.operators.joins import stacked
 from seriescast.operators.ledger import settle_on_arrival
 from seriescast.plans.refresh import merge_daily
-from seriescast.plans.store import Store
-from seriescast.schemas import LEDGER, OBSERVATIONS
+from seriescast.plans.store import TABLES, Store
+from seriescast.schemas import LEDGER, OBSERVATIONS, schema
 from seriescast.session import concurrently
 from seriescast.sources.table import Table
-from seriescast.streaming.feeds import Feed, apply_once, start
+from seriescast.streaming.feeds import BatchId, Feed, apply_once, start
 from seriescast.streaming.readings import follow_readings
 
+_EITHER_SIDE = schema(**{field.name: field.dataType for field in [*TABLES["live_forecasts"], *TABLES["live_actuals"]]})
+
 
 def start_ledger_scoring(store: Store, feed: Feed, every: str | None = None) -> StreamingQuery:
     """Settle each pending forecast with the first reading to arrive for its day; the feed must be in log order.
@@ -43,13 +45,32 @@ def start_live_errors(store: Store, forecasts: Feed, readings: Feed, every: str
     Either side may come first, and an earlier reading that arrives late corrects the result, which a join of two
     streams could not take back. So both sides are stored, and the days that a batch touches are matched anew.
     """
-    issued = forecasts.read(store.spark, LEDGER).where(F.col("predicted_temp_c").isNotNull())
-    both = stacked(
-        issued.select(store.table("live_forecasts").schema.names),
-        readings.read(store.spark, OBSERVATIONS).select(store.table("live_actuals").schema.names),
-    )
+    return _start_matching(store, "live_errors", stacked(_issued(store, forecasts), _taken(store, readings)), every)
+
+
+def start_errors_of_forecasts(store: Store, feed: Feed, every: str | None = None) -> StreamingQuery:
+    """The forecasts' side of :func:`start_live_errors`, for a landing area. The two sides must take turns."""
+    return _start_matching(store, "live_forecasts", _issued(store, feed), every, feed.checkpoint)
+
+
+def start_errors_of_readings(store: Store, feed: Feed, every: str | None = None) -> StreamingQuery:
+    """The readings' side of :func:`start_live_errors`, for a landing area. The two sides must take turns."""
+    return _start_matching(store, "live_actuals", _taken(store, feed), every, feed.checkpoint)
+
+
+def _issued(store: Store, feed: Feed) -> DataFrame:
+    forecasts = feed.read(store.spark, LEDGER).where(F.col("predicted_temp_c").isNotNull())
+    return forecasts.to(_EITHER_SIDE)
+
+
+def _taken(store: Store, feed: Feed) -> DataFrame:
+    return feed.read(store.spark, OBSERVATIONS).to(_EITHER_SIDE)
+
 
-    def handle(batch: DataFrame, batch_id: int) -> list[str]:
+def _start_matching(
+    store: Store, name: str, rows: DataFrame, every: str | None, checkpoint: str | None = None
+) -> StreamingQuery:
+    def handle(batch: DataFrame, batch_id: BatchId) -> list[str]:
         is_forecast = F.col("target_date").isNotNull()
         stored_forecasts, actuals, days = concurrently(
             store.spark,
@@ -62,4 +83,4 @@ def start_live_errors(store: Store, forecasts: Feed, readings: Feed, every: str
         errors.replace(errors.read().where(~F.col("target_date").isin(days)).unionByName(matched))
         return ["live_actuals", "live_errors"]
 
-    return start(store, "live_errors", both, handle, every)
+    return start(store, name, rows, handle, every, checkpoint)
