@@ -31,6 +31,7 @@ from seriescast.llm.components import connected_components
 from seriescast.llm.frames import hashed_if_small, hot_key_join, releasing_shuffles, row_key, unpack_row, whole_row
 from seriescast.llm.prefix_tree import PrefixTree
 from seriescast.llm.shingles import set_digest, shingle_sets
+from seriescast.llm.sieve import sift
 from seriescast.llm.tasks import map_batches, map_texts
 from seriescast.llm.texts import Texts, offsets_of
 from seriescast.operators.joins import lookup, stacked
@@ -104,9 +105,12 @@ def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -
     A null id comes last, and a tie goes by a hash of the text. Null and empty texts are groups of their own and stay;
     long ones are compared whole. Repeated rows stay once. No rows give none.
     """
-    followers = _with_leaders(docs, similarity, every_link=False).where("leader != row_key").select("row_key")
-    rows = docs.select(whole_row(), row_key("text")).dropDuplicates(["row_key"])
-    return unpack_row(rows.join(hashed_if_small(materialize(followers.distinct())), "row_key", "left_anti"))
+    follows = (F.col("leader") != F.col("row_key")).alias("follows")
+    keys = _with_leaders(docs, similarity, every_link=False).groupBy("row_key", follows).count()
+    thinned = materialize(keys.where(F.col("follows") | (F.col("count") > 1)))
+    followers = hashed_if_small(thinned.where("follows").select("row_key"), thinned.count())
+    suspects, untouched = sift(docs.select(whole_row(), row_key("text")), thinned)
+    return unpack_row(stacked(suspects.dropDuplicates(["row_key"]).join(followers, "row_key", "left_anti"), untouched))
 
 
 def _with_leaders(docs: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
@@ -118,7 +122,7 @@ def _with_leaders(docs: DataFrame, similarity: Similarity, every_link: bool) ->
 
     with releasing_shuffles(docs.sparkSession):
         hopeful = materialize(_sharing_enough(texts, distinct, similarity))
-        chosen = texts.join(hashed_if_small(hopeful), "row_key").dropDuplicates(["row_key"])
+        chosen = sift(texts, hopeful).suspects.join(hashed_if_small(hopeful), "row_key").dropDuplicates(["row_key"])
         sets = _shingled(chosen, similarity, "size", "digest", "tokens")
         sets = materialize(sets.withColumn("set_no", F.monotonically_increasing_id()))
         links = _links(sets, similarity, every_link)
