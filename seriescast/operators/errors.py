@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seriescast.functions.dates import month_start
 from seriescast.functions.numbers import two_decimals
 from seriescast.operators.daily import readings_on, with_temperature_on
-from seriescast.operators.joins import stacked
+from seriescast.operators.joins import may_have_hot_keys, stacked
 from seriescast.operators.ledger import is_pending
 from seriescast.operators.responses import UNKNOWN_CONDITIONS
 
@@ -130,18 +130,22 @@ def by_input_age(ledger: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def by_target_date(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
-    """Per target date: its forecasts, those whose day has a temperature, and their mean distance from it."""
-    counted = forecasts.groupBy("location", "target_date", "predicted_temp_c").count()
+    """Per target date: its forecasts, those whose day has a temperature, and their mean distance from it.
+
+    Counting copies first takes a second shuffle of all forecasts, which pays only if some key is hot.
+    """
+    keys = ["location", "target_date"]
+    if may_have_hot_keys(forecasts, *keys):
+        matched = with_temperature_on(forecasts.groupBy(*keys, "predicted_temp_c").count(), "target_date", daily)
+    else:
+        actuals = readings_on(daily, "target_date", "temperature_c")
+        matched = forecasts.join(actuals, keys, "left").withColumn("count", F.lit(1))
     error = F.abs(F.col("predicted_temp_c") - F.col("temperature_c"))
     n_matched = F.sum(F.when(error.isNotNull(), F.col("count")).otherwise(0))
-    return (
-        with_temperature_on(counted, "target_date", daily)
-        .groupBy("target_date")
-        .agg(
-            F.sum("count").alias("n_forecasts"),
-            n_matched.alias("n_matched"),
-            F.try_divide(F.sum(F.col("count") * error), n_matched).alias("mae"),
-        )
+    return matched.groupBy("target_date").agg(
+        F.sum("count").alias("n_forecasts"),
+        n_matched.alias("n_matched"),
+        F.try_divide(F.sum(F.col("count") * error), n_matched).alias("mae"),
     )
 
 

@@ -12,6 +12,8 @@ from seriescast.session import sorting_task_count
 # A key with this many rows is hot. At most so many hot keys are handled apart, which bounds their broadcast.
 _HOT_KEY_ROWS = 20_000
 _MOST_HOT_KEYS = 1000
+# The rows that a key which is only just hot is expected to have in a sample.
+_SAMPLED_ROWS = 200
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
@@ -56,6 +58,12 @@ def lookup_copies(rows: DataFrame, table: DataFrame, *keys: str, in_small_tasks:
     return on_plain_keys(rows.where(~is_hot)).unionByName(in_place)
 
 
+def may_have_hot_keys(rows: DataFrame, *keys: str) -> bool:
+    """Whether a sample shows a key that is at least half way to being hot. Good for choosing between equal plans."""
+    counts = rows.sample(min(1.0, _SAMPLED_ROWS / _HOT_KEY_ROWS), seed=0).groupBy(*keys).count()
+    return not counts.where(F.col("count") >= _SAMPLED_ROWS / 2).isEmpty()
+
+
 def ordered(rows: DataFrame, *keys: str) -> DataFrame:
     """Sort by ``keys``. Rows with equal keys are ranked by their input partition, so many tasks can share them."""
     return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*keys, "_origin").drop("_origin")

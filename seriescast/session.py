@@ -55,6 +55,11 @@ def task_count(rows: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, by_size)
 
 
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether the rows are known to be so few that a shuffle costs less than finding out if it is needed."""
+    return _estimated_bytes(rows) < _SMALL_BYTES_PER_CORE
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly work per row. A large one is split enough and not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from seriescast.functions.dates import month_start
 from seriescast.schemas import DATE, LONG, schema
-from seriescast.session import task_count
+from seriescast.session import is_tiny, task_count
 from seriescast.sources import files
 from seriescast.sources.buckets import Buckets
 from seriescast.sources.parquet import absent_columns, read_parquet, read_partitions
@@ -32,6 +32,8 @@ _logger = logging.getLogger(__name__)
 
 # Up to this many files per task cost less than the shuffle that would avoid them.
 _FEW_MONTHS = 6
+# Nor is a shuffle worth it where files would have this many rows on average without one.
+_FULL_FILE_ROWS = 20_000
 
 # In the files of a table of record: the version since which a row has been final. Adopted rows have none.
 _FINAL_SINCE = "_final_since"
@@ -55,6 +57,17 @@ class Layout:
         """A row's month, as it is spelled in the names of folders."""
         return month_start(self.monthly_by).cast("string")
 
+    def part(self) -> Column:
+        """The partition that a row belongs in; see :func:`part_of`."""
+        return F.when(self.is_final(), "closed").otherwise(self.month()) if self.closed_by else self.month()
+
+    def would_scatter(self, rows: DataFrame) -> bool:
+        """Whether writing the rows from the tasks that hold them would leave small files. Takes a pass over them."""
+        if not self.monthly_by or is_tiny(rows):
+            return True
+        per_file = rows.select(F.spark_partition_id().alias("task"), self.part().alias("part")).groupBy("task", "part")
+        return (per_file.count().agg(F.avg("count")).first()[0] or 0) < _FULL_FILE_ROWS
+
     def regrouped(self, rows: DataFrame) -> DataFrame:
         """The rows with each small month in one task, and each large one still split over many."""
         return rows.withColumn("_month", self.month()).hint("rebalance", "_month").drop("_month")
@@ -202,7 +215,7 @@ class Table:
         Unless rows are regrouped by month first, every task writes a file for each month.
         """
         if self.layout.closed_by:
-            part = F.when(self.layout.is_final(), "closed").otherwise(self.layout.month())
+            part = self.layout.part()
             return self.stage_apart(self.layout.regrouped(rows) if regroup else rows, "month", part, regroup=False)
         if self.layout.monthly_by:
             return self.stage_apart(rows, "month", self.layout.month(), regroup)
@@ -229,8 +242,8 @@ class Table:
         return dataclasses.replace(self, **state)
 
     def append(self, rows: DataFrame, **marks: Any) -> Table:
-        """Add rows, keeping the earlier ones."""
-        return self.commit(self.folders + self.stage(rows), **marks)
+        """Add rows, keeping the earlier ones. Rows that fill large files as they lie are not shuffled."""
+        return self.commit(self.folders + self.stage(rows, regroup=self.layout.would_scatter(rows)), **marks)
 
     def replace(self, rows: DataFrame, **marks: Any) -> Table:
         """Replace all rows, choosing the number of buckets anew. ``rows`` may be computed from this very table."""
