@@ -40,9 +40,7 @@ def lookup_copies(rows: DataFrame, table: DataFrame, *keys: str, in_small_tasks:
     partitioning that ``table`` already has. Where ``rows`` far outnumber ``table``, ``in_small_tasks`` sizes the
     tasks of that join by ``rows`` instead.
     """
-    key_hash = F.xxhash64(*keys)
-    counts = rows.groupBy(key_hash.alias("hash")).count().where(F.col("count") >= _HOT_KEY_ROWS)
-    hottest = [row.hash for row in counts.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS).collect()]
+    hottest = _hottest(rows, *keys)
 
     def on_plain_keys(others: DataFrame) -> DataFrame:
         if in_small_tasks and (n_tasks := sorting_task_count(others)):
@@ -51,13 +49,24 @@ def lookup_copies(rows: DataFrame, table: DataFrame, *keys: str, in_small_tasks:
 
     if not hottest:
         return on_plain_keys(rows)
-    is_hot = key_hash.isin(hottest)
+    is_hot = F.xxhash64(*keys).isin(hottest)
     in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), list(keys), "left")
     if len(hottest) == _MOST_HOT_KEYS:
         return lookup(rows.where(~is_hot), table, *keys).unionByName(in_place)
     return on_plain_keys(rows.where(~is_hot)).unionByName(in_place)
 
 
+def hot_key_condition(rows: DataFrame, *keys: str) -> Column:
+    """Count the keys, and give a condition that the rows of hot ones meet. If those are too many, all rows meet it."""
+    hottest = _hottest(rows, *keys)
+    return F.xxhash64(*keys).isin(hottest) if 0 < len(hottest) < _MOST_HOT_KEYS else F.lit(bool(hottest))
+
+
+def _hottest(rows: DataFrame, *keys: str) -> list[int]:
+    counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).count().where(F.col("count") >= _HOT_KEY_ROWS)
+    return [row.hash for row in counts.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS).collect()]
+
+
 def may_have_hot_keys(rows: DataFrame, *keys: str) -> bool:
     """Whether a sample shows a key that is at least half way to being hot. Good for choosing between equal plans."""
     counts = rows.sample(min(1.0, _SAMPLED_ROWS / _HOT_KEY_ROWS), seed=0).groupBy(*keys).count()

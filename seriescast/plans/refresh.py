@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from seriescast.operators.conditions import training_examples
 from seriescast.operators.daily import first_readings, winning_readings
 from seriescast.operators.features import affected_features, with_features
+from seriescast.operators.joins import hot_key_condition
 from seriescast.operators.trends import weekly_terms, weekly_totals
 from seriescast.plans.ingest import last_ingest_seq
 from seriescast.plans.store import Store
@@ -87,7 +88,7 @@ def merge_daily(table: Table, readings: DataFrame, **marks: Any) -> Table:
     """
     readings = readings.select(table.schema.names)
     if not table.folders:
-        return table.replace(first_readings(readings), **marks)
+        return _build_daily(table, readings, **marks)
     displaced = F.collect_set(F.when(F.col("displaces"), table.layout.month())).alias("months")
     winners = winning_readings(readings, table.read(table.months_of(readings)))
     with measured_briefly(winners, F.count("*").alias("n"), displaced) as (won, measured):
@@ -98,6 +99,15 @@ def merge_daily(table: Table, readings: DataFrame, **marks: Any) -> Table:
         return table.replace_months(measured["months"], merged, **marks)
 
 
+def _build_daily(table: Table, readings: DataFrame, **marks: Any) -> Table:
+    """One shuffle serves both the choice of readings and the buckets. Only hot locations are thinned before it."""
+    fresh = table.emptied_for(readings)
+    if fresh.buckets:
+        is_hot = hot_key_condition(readings, "location")
+        readings = fresh.buckets.deal(readings.where(~is_hot).unionByName(first_readings(readings.where(is_hot))))
+    return fresh.commit(fresh.stage(first_readings(readings)), **marks)
+
+
 def merge_weekly(table: Table, readings: DataFrame, **marks: Any) -> Table:
     """Add readings to the stored totals of their weeks. The caller must offer each reading only once."""
     return upsert(table, weekly_terms(readings), weekly_totals, **marks)

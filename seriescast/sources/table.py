@@ -123,6 +123,10 @@ class Table:
         """A view without rows, whose next commit replaces all that is stored."""
         return dataclasses.replace(self, folders=[], epoch=self.version + 1)
 
+    def emptied_for(self, rows: DataFrame) -> Table:
+        """Like :meth:`emptied`, with as many buckets as suit the size of ``rows``."""
+        return dataclasses.replace(self.emptied(), n_buckets=task_count(rows) if self.layout.bucketed_by else 0)
+
     @property
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been committed."""
@@ -247,7 +251,7 @@ class Table:
 
     def replace(self, rows: DataFrame, **marks: Any) -> Table:
         """Replace all rows, choosing the number of buckets anew. ``rows`` may be computed from this very table."""
-        fresh = dataclasses.replace(self.emptied(), n_buckets=task_count(rows) if self.layout.bucketed_by else 0)
+        fresh = self.emptied_for(rows)
         return fresh.commit(fresh.stage(rows), **marks)
 
     def replace_months(self, months: Collection[str], rows: DataFrame, **marks: Any) -> Table:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from tests.builders import log_of, series, wavy
+from seriescast.operators.daily import first_readings
+from seriescast.plans.refresh import refresh_daily
+from tests.builders import log_of, reading, series, wavy
 from tests.support import rows_shuffled, values
 
 READINGS = [row for name in "ABCDEFGH" for row in series(name, wavy(240))]
@@ -25,3 +27,12 @@ def test_rows_that_fill_large_files_are_appended_where_they_lie(spark, store):
 def test_rows_that_would_leave_small_files_are_gathered_by_month(spark, store):
     log = store.table("log").append(log_of(spark, READINGS[:60]).repartition(8))
     assert len(log.read().inputFiles()) == 2
+
+
+@pytest.mark.parametrize("n_polled", [0, 400])
+def test_the_daily_table_is_built_in_one_shuffle_and_a_hot_location_is_thinned(spark, store, monkeypatch, n_polled):
+    monkeypatch.setattr("seriescast.operators.joins._HOT_KEY_ROWS", 300)
+    readings = log_of(spark, READINGS + [reading("polled", number % 2, float(number)) for number in range(n_polled)])
+    store.table("log").append(readings)
+    assert rows_shuffled(spark, lambda: refresh_daily(store)) < 1.1 * len(READINGS)
+    assert values(store.table("daily").read_bucketed()) == values(first_readings(readings))
