@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable
 
+from pyspark.sql import functions as F
+
 from seriescast.plans.store import TABLES, Store
 from seriescast.plans.versions import Retention, expire
 from seriescast.sources.table import Table, part_of
@@ -31,8 +33,30 @@ def compact(table: Table) -> Table:
     if not scattered:
         return table
     rows = table.scan_to_rewrite(sorted(scattered))
-    gathered = table.stage(rows if table.layout.monthly_by else rows.hint("rebalance"))
+    if parts := _folders_by_part(table, scattered):
+        gathered = table.stage_parts(parts)
+    else:
+        gathered = table.stage(rows if table.layout.monthly_by else rows.hint("rebalance"))
     if len(table.scan(gathered).inputFiles()) > len(rows.inputFiles()):
         gathered = sorted(scattered)
     kept = [folder for folder in table.folders if folder not in scattered]
     return table.commit(kept + gathered, settled=[folder for folder in kept if folder in settled] + gathered)
+
+
+def _folders_by_part(table: Table, folders: set[str]) -> dict[str, list[str]]:
+    """The folders that make up each partition; nothing if any needs a shuffle, to fill buckets or several partitions.
+
+    Where a folder's name does not tell its partition, its rows do.
+    """
+    if table.buckets or not table.layout.monthly_by:
+        return {}
+    places = [(folder, part_of(folder)) for folder in folders if part_of(folder)]
+    if unnamed := sorted(folder for folder in folders if not part_of(folder)):
+        origin = F.regexp_extract(F.input_file_name(), r"/(data/[^/]+/[^/]+)/[^/]+$", 1)
+        places += table.scan(unnamed).select(origin, table.layout.part()).distinct().collect()
+    if sorted(folder for folder, _ in places) != sorted(folders) or not all(part for _, part in places):
+        return {}
+    parts: dict[str, list[str]] = {}
+    for folder, part in sorted(map(tuple, places)):
+        parts.setdefault(part, []).append(folder)
+    return parts

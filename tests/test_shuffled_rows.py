@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from seriescast.operators.daily import first_readings
 from seriescast.plans.refresh import refresh_daily
+from seriescast.plans.upkeep import compact
 from tests.builders import log_of, reading, series, wavy
 from tests.support import rows_shuffled, values
 
@@ -36,3 +38,16 @@ def test_the_daily_table_is_built_in_one_shuffle_and_a_hot_location_is_thinned(s
     store.table("log").append(readings)
     assert rows_shuffled(spark, lambda: refresh_daily(store)) < 1.1 * len(READINGS)
     assert values(store.table("daily").read_bucketed()) == values(first_readings(readings))
+
+
+@pytest.mark.parametrize(("unit", "is_shuffled"), [("day", False), ("week", True)])
+def test_compaction_shuffles_only_if_a_folder_spans_months(spark, store, unit, is_shuffled):
+    rows = [row for name in range(40) for row in series(str(name), wavy(10), first_day=26)]
+    readings, log = log_of(spark, rows), store.table("log")
+    log = log.commit(log.stage_apart(readings, unit, F.date_trunc(unit, "date").cast("date")))
+    assert (rows_shuffled(spark, lambda: compact(log)) > len(rows) / 10) == is_shuffled
+    compacted = store.table("log")
+    assert len(compacted.read().inputFiles()) == 2 and compacted.added_since(log.version).isEmpty()
+    for month in 1, 2:
+        stored = compacted.read([f"2024-0{month}-01"])
+        assert values(stored, *readings.columns) == values(readings.where(F.month("date") == month)) != []
