@@ -18,6 +18,8 @@ _LARGE_FILE_BYTES = 64 * 2**20
 # In a sort, rows take about fifteen times the bytes that they take in Parquet.
 _BYTES_PER_SORT = 2 * 2**20
 _MOST_SORTS = 2000
+_BYTES_PER_SCAN = 16 * 2**20
+_SCAN_SETTING = "spark.sql.files.maxPartitionBytes"
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -49,6 +51,15 @@ def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
             spark.conf.unset(key)
 
 
+def bound_scans(spark: SparkSession) -> None:
+    """Have files read in small pieces from now on, unless the session has chosen a size of its own.
+
+    A task sorts its whole piece to thin readings or to write them by month. At Spark's usual size that is gigabytes.
+    """
+    if spark.conf.get(_SCAN_SETTING, None) is None:
+        spark.conf.set(_SCAN_SETTING, _BYTES_PER_SCAN)
+
+
 def task_count(rows: DataFrame) -> int:
     """Partitions for work that is bound by computation: at least one per core, however few bytes the rows are."""
     spark = rows.sparkSession

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from seriescast.functions.numbers import nan_to_null
 from seriescast.schemas import DOUBLE
+from seriescast.session import bound_scans
 from seriescast.sources.files import remove_if_made_here, scratch_folder, short_lived_folder
 
 _releases: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
@@ -31,6 +32,7 @@ def without_nan(rows: DataFrame) -> DataFrame:
 
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """Scan Parquet files or folders. Columns that a file lacks, and NaN, read as null."""
+    bound_scans(spark)
     return without_nan(spark.read.schema(schema).parquet(*paths)) if paths else no_rows(spark, schema)
 
 
