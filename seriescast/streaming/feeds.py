@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from seriescast.plans.store import Store
 from seriescast.plans.versions import expire
+from seriescast.session import bound_scans
 from seriescast.sources import files
 from seriescast.sources.parquet import without_nan
 from seriescast.sources.table import Table
@@ -39,6 +40,7 @@ class Feed:
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The landed rows as a stream."""
+        bound_scans(spark)
         reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_NO_AGE_LIMIT)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
