@@ -42,12 +42,17 @@ def awaited_readings(ledger: DataFrame, daily: DataFrame, until: date) -> DataFr
     return daily.join(F.broadcast(days), ["month", "date"], "left_semi")
 
 
+def is_unsettled() -> Column:
+    """Whether a forecast still waits for the first reading of its day to arrive."""
+    return is_pending() & ~F.col("is_settled")
+
+
 def settle_on_arrival(ledger: DataFrame, readings: DataFrame) -> DataFrame:
     """Score pending forecasts against the first of ``readings`` to arrive for their day, and set ``is_settled``.
 
     A settled forecast is closed for good, even if that reading had no temperature.
     """
-    is_open = is_pending() & ~F.col("is_settled")
+    is_open = is_unsettled()
     first_arrivals = first_per_key(readings, ["location", "date"], "ingest_seq")
     settled = _scored(ledger.where(is_open), first_arrivals).withColumn("is_settled", F.col("is_logged").isNotNull())
     return ledger.where(~is_open).unionByName(settled.select(*ledger.columns))

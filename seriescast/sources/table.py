@@ -266,10 +266,10 @@ class Table:
         fresh = self.emptied_for(rows)
         return fresh.commit(fresh.stage(rows), **marks)
 
-    def replace_months(self, months: Collection[str], rows: DataFrame, **marks: Any) -> Table:
+    def replace_months(self, months: Collection[str], rows: DataFrame, regroup: bool = True, **marks: Any) -> Table:
         """Drop the given months and add ``rows``; the files of other months stay as they are."""
         kept = [folder for folder in self.folders if part_of(folder) not in months]
-        return self.commit(kept + self.stage(rows, regroup=len(months) > _FEW_MONTHS), **marks)
+        return self.commit(kept + self.stage(rows, regroup=regroup and len(months) > _FEW_MONTHS), **marks)
 
     def adopt(self, parquet_path: str) -> Table:
         """Start the table from existing Parquet data, which is read in place and neither copied nor changed."""

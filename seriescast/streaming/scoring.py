@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seriescast.operators.errors import by_target_date
 from seriescast.operators.joins import stacked
-from seriescast.operators.ledger import settle_on_arrival
+from seriescast.operators.ledger import is_unsettled, settle_on_arrival
 from seriescast.plans.refresh import merge_daily
 from seriescast.plans.store import TABLES, Store
 from seriescast.schemas import LEDGER, OBSERVATIONS, schema
@@ -30,13 +30,19 @@ def start_ledger_scoring(store: Store, feed: Feed, every: str | None = None) ->
     """
     live = store.table("live_ledger")
     if not live.exists:
-        live.replace(store.table("ledger").read().withColumn("is_settled", F.lit(False)))
+        live.append(store.table("ledger").read().withColumn("is_settled", F.lit(False)))
     return follow_readings(store, "live_ledger", _settle, feed, every)
 
 
 def _settle(table: Table, readings: DataFrame, **marks: Any) -> Table:
+    """Closed forecasts, the bulk of a month, are copied where they lie for as long as that gives large files."""
     months = table.months_of(readings.withColumnRenamed("date", "target_date"))
-    return table.replace_months(months, settle_on_arrival(table.read(months), readings), **marks)
+    stored = table.read(months)
+    closed = stored.where(~is_unsettled())
+    if table.layout.would_scatter(closed):
+        return table.replace_months(months, settle_on_arrival(stored, readings), **marks)
+    tried = table.layout.regrouped(settle_on_arrival(stored.where(is_unsettled()), readings))
+    return table.replace_months(months, closed.unionByName(tried), regroup=False, **marks)
 
 
 def start_live_errors(store: Store, forecasts: Feed, readings: Feed, every: str | None = None) -> StreamingQuery:

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from seriescast.operators.daily import first_readings
+from seriescast.operators.ledger import settle_on_arrival
 from seriescast.plans.refresh import refresh_daily
 from seriescast.plans.upkeep import compact
-from tests.builders import log_of, reading, series, wavy
+from seriescast.streaming.scoring import _settle
+from tests.builders import forecast, ledger_of, log_of, reading, series, wavy
 from tests.support import rows_shuffled, values
 
 READINGS = [row for name in "ABCDEFGH" for row in series(name, wavy(240))]
@@ -51,3 +53,13 @@ def test_compaction_shuffles_only_if_a_folder_spans_months(spark, store, unit, i
     for month in 1, 2:
         stored = compacted.read([f"2024-0{month}-01"])
         assert values(stored, *readings.columns) == values(readings.where(F.month("date") == month)) != []
+
+
+def test_late_readings_of_many_months_shuffle_no_closed_forecast(spark, store):
+    late_days = range(5, 240, 30)
+    scored = [forecast(name, on, 1.0, 2.0, 1.0) for name in "ABCDEFGH" for on in range(240)]
+    ledger = ledger_of(spark, scored + [forecast(name, on, 1.0) for name in ("late", "silent") for on in late_days])
+    live = store.table("live_ledger").replace(ledger.withColumn("is_settled", F.lit(False)))
+    readings = log_of(spark, [reading("late", on, 3.0) for on in late_days])
+    assert rows_shuffled(spark, lambda: _settle(live, readings)) < len(scored) / 10
+    assert values(store.table("live_ledger").read()) == values(settle_on_arrival(live.read(), readings))
