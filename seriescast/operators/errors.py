@@ -11,6 +11,7 @@ from seriescast.operators.daily import readings_on, with_temperature_on
 from seriescast.operators.joins import may_have_hot_keys, stacked
 from seriescast.operators.ledger import is_pending
 from seriescast.operators.responses import UNKNOWN_CONDITIONS
+from seriescast.session import is_tiny
 
 
 def with_stored_error(ledger: DataFrame) -> DataFrame:
@@ -132,10 +133,11 @@ def by_input_age(ledger: DataFrame, log: DataFrame) -> DataFrame:
 def by_target_date(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
     """Per target date: its forecasts, those whose day has a temperature, and their mean distance from it.
 
-    Counting copies first takes a second shuffle of all forecasts, which pays only if some key is hot.
+    Counting copies first takes a second shuffle of all forecasts, which pays only if some key is hot. For a few
+    forecasts it costs less than looking for one.
     """
     keys = ["location", "target_date"]
-    if may_have_hot_keys(forecasts, *keys):
+    if is_tiny(forecasts) or may_have_hot_keys(forecasts, *keys):
         matched = with_temperature_on(forecasts.groupBy(*keys, "predicted_temp_c").count(), "target_date", daily)
     else:
         actuals = readings_on(daily, "target_date", "temperature_c")
