@@ -9,6 +9,7 @@ from seriescast.operators.daily import latest_date
 from seriescast.operators.features import LAGS, series, with_features
 from seriescast.operators.joins import lookup, stacked
 from seriescast.schemas import MEASURES
+from seriescast.session import sorting_task_count
 
 # Keeps a temperature that lies exactly on the limit from being flagged by rounding noise.
 _ANOMALY_MARGIN = 1e-6
@@ -117,6 +118,8 @@ def stuck_runs(daily: DataFrame, min_rows: int = 5) -> DataFrame:
     Such a run passes every readiness rule and teaches a forest that nothing changes. Days without a temperature
     neither count nor end a run.
     """
+    if n_tasks := sorting_task_count(daily):
+        daily = daily.repartition(n_tasks, "location")
     changes = ~F.col("temperature_c").eqNullSafe(F.lag("temperature_c").over(series()))
     return (
         daily.where(F.col("temperature_c").isNotNull())
