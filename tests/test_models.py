@@ -230,3 +230,20 @@ def test_a_yearly_curve_is_recovered_from_ninety_days_and_not_tried_on_fewer(spa
     curve = (12 + 3 * np.sin(angles) - 8 * np.cos(angles)).tolist()
     [fit] = seasonal.yearly_curves(log_of(spark, series("A", curve) + series("B", [*curve[:89], None]))).collect()
     assert fit == pytest.approx(("A", 90, 12, 3, -8, 0), abs=1e-6)
+
+
+def test_answers_do_not_depend_on_how_many_forests_a_task_grows_together(spark, monkeypatch):
+    rows = [
+        reading(f"{days} days", on, temperature + days, conditions=f"Label {on % (1 + days % 4)}")
+        for days in range(14, 26)
+        for on, temperature in enumerate(wavy(days))
+    ]
+    log = log_of(spark, rows)
+
+    def answers():
+        shares = forest_evaluation.feature_importance(log).select("location", "feature", F.round("importance", 9))
+        return values(shares), values(location_forests.days_ahead(log, day(30)))
+
+    together = answers()
+    monkeypatch.setattr(location_forests, "_SAMPLED_ROWS_PER_FIT", 0)
+    assert answers() == together and all(together)
