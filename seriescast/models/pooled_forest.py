@@ -1,22 +1,28 @@
-"""One random forest for all locations: a single distributed MLlib fit on the base features of all training rows."""
+"""One random forest for all locations: a single distributed fit on the base features of all training rows."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
+from pyspark import cloudpickle
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriescast.functions.numbers import round_forecast
+from seriescast.models import binned_forest
 from seriescast.operators.features import BASE_FEATURES, with_features
 from seriescast.session import task_count
 from seriescast.sources.parquet import materialize
 
+cloudpickle.register_pickle_by_value(binned_forest)
+
 # Stands in for an infinite feature, which MLlib refuses. Trees only compare, so any value beyond all real ones will do.
 _HUGE = 1e30
+# MLlib caches over a kilobyte for each row of a 300-tree forest. More rows than this are fitted column by column.
+_MOST_MLLIB_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -74,6 +80,8 @@ def _fit_and_predict(features: DataFrame, is_asked: Column, settings: PooledSett
     an executor is lost then draws the same sample. They are written in order of temperature, so that neighbouring
     rows take the same branches and the statistics being updated stay in the processor's cache.
 
+    Both learners grow a forest of the same shape, with random draws of their own.
+
     No row is left out. An infinite target counts as the greatest or least finite one, or as 0 if there is none.
     """
     used = features.where(is_asked | F.col("is_training"))
@@ -81,7 +89,6 @@ def _fit_and_predict(features: DataFrame, is_asked: Column, settings: PooledSett
     dealt = used.repartition(task_count(used), "location", "date")
     inputs = F.array(*(_clamped(name, -_HUGE, _HUGE) for name in BASE_FEATURES))
     rows = materialize(dealt.sortWithinPartitions("temperature_c", "date", "location"))
-    rows = rows.withColumn("features", array_to_vector(inputs))
     training, asked = rows.where("NOT is_asked"), rows.where("is_asked")
 
     finite = F.when(F.abs("target") < _HUGE, F.col("target"))
@@ -92,8 +99,15 @@ def _fit_and_predict(features: DataFrame, is_asked: Column, settings: PooledSett
         return asked.withColumn("predicted_temp_c", F.lit(None).cast("double")).limit(0)
 
     # A tree whose sample came out empty predicts 0, so targets are measured from their mean.
-    forest = settings.learner().fit(training.withColumn("label", _clamped("target", least, greatest) - typical))
-    return forest.transform(asked).withColumn("predicted_temp_c", round_forecast(typical + F.col("prediction")))
+    training = training.withColumn("label", _clamped("target", least, greatest) - typical)
+    if n_train <= _MOST_MLLIB_ROWS:
+        vector = {"features": array_to_vector(inputs)}
+        answers = settings.learner().fit(training.withColumns(vector)).transform(asked.withColumns(vector))
+        return answers.withColumn("predicted_temp_c", round_forecast(typical + F.col("prediction")))
+    examples = training.withColumns({"inputs": inputs, "key": F.xxhash64("location", "date")})
+    forest = binned_forest.fit(examples, n_train, **asdict(settings))
+    answers = asked.withColumn("prediction", typical + forest.predict(inputs))
+    return answers.withColumn("predicted_temp_c", round_forecast(_clamped("prediction", least, greatest)))
 
 
 def _clamped(name: str, least: float, greatest: float) -> Column:
