@@ -22,13 +22,13 @@ from seriescast.sources.parquet import materialized_briefly
 from seriescast.sources.table import Table
 from seriescast.streaming.feeds import BatchId, Feed, apply_once, start
 
-# State that never expires must not live on the heap, and a batch should upload only what it changed.
+# State that never expires must not live on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_LOG_CHANGES = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def follow_readings(
@@ -75,7 +75,9 @@ def start_daily(store: Store, feed: Feed, every: str | None = None) -> Streaming
         return ["daily"]
 
     days = changed_days(feed.read(store.spark, OBSERVATIONS))
-    with default_settings(store.spark, _STATE_ON_DISK):
+    # A log of changes is quick to write, but a restart enters every change anew. So a job that ends after the landed
+    # files saves the state's new files instead, which its next start only has to open.
+    with default_settings(store.spark, _STATE_ON_DISK | {_LOG_CHANGES: "true" if every else "false"}):
         return start(store, "first_readings", days, handle, every, feed.checkpoint)
 
 

@@ -205,3 +205,11 @@ def test_live_errors_follow_whichever_side_comes_first_and_are_corrected(store,
         path.write_text("not Parquet at all")
     forecasts.land(forecast("A", 50, 1.0))
     assert errors() == [(day(1), 1, 1, 0.5), (day(50), 3, 3, 2.0)]
+
+
+def test_a_daily_job_that_ends_by_itself_leaves_no_changes_for_its_restart_to_enter_anew(store, tmp_path):
+    landing = Landing(tmp_path / "feed", OBSERVATIONS)
+    landing.land(*numbered(series("A", wavy(3))))
+    readings.start_daily(store, landing.feed).awaitTermination()
+    saved = {path.suffix for path in tmp_path.glob("store/streams/first_readings/state/*/*/1.*")}
+    assert saved - {".crc"} == {".zip"}
