@@ -11,7 +11,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriescast.operators.joins import lookup
+from seriescast.operators.joins import hot_key_condition, lookup
+from seriescast.session import sorting_task_count
 
 
 def first_per_key(rows: DataFrame, keys: list[str], *order: Column | str) -> DataFrame:
@@ -33,6 +34,17 @@ def first_readings(log: DataFrame) -> DataFrame:
     return first_per_key(log, ["location", "date"], *map(F.asc_nulls_last, ["time_utc", *ties]))
 
 
+def daily_series(log: DataFrame, n_tasks: int | None = None) -> DataFrame:
+    """:func:`first_readings` for work on whole series. A large log is dealt by location, to more tasks as it grows.
+
+    That one shuffle serves the choice of readings and all later windows. Only hot locations are sorted before it.
+    """
+    if n_tasks := n_tasks or sorting_task_count(log):
+        is_hot = hot_key_condition(log, "location")
+        log = log.where(~is_hot).unionByName(first_readings(log.where(is_hot))).repartition(n_tasks, "location")
+    return first_readings(log)
+
+
 def precedence() -> Column:
     """Of a day's readings, the one where this is least is the first, as in :func:`first_readings`."""
     return F.struct(F.isnull("time_utc").alias("is_untimed"), "time_utc", "ingest_seq")

@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriescast.operators.conditions import training_examples
-from seriescast.operators.daily import first_readings, winning_readings
+from seriescast.operators.daily import daily_series, first_readings, winning_readings
 from seriescast.operators.features import affected_features, with_features
-from seriescast.operators.joins import hot_key_condition
 from seriescast.operators.trends import weekly_terms, weekly_totals
 from seriescast.plans.ingest import last_ingest_seq
 from seriescast.plans.store import Store
@@ -64,7 +63,7 @@ def refresh_features(store: Store) -> Table:
 
 def write_training_inputs(store: Store) -> Table:
     """Rebuild the table of complete examples, since one new label changes all of a location's indicators."""
-    features = with_features(first_readings(store.table("log").read()))
+    features = with_features(daily_series(store.table("log").read()))
     return store.table("training_inputs").replace(training_examples(features))
 
 
@@ -100,12 +99,10 @@ def merge_daily(table: Table, readings: DataFrame, **marks: Any) -> Table:
 
 
 def _build_daily(table: Table, readings: DataFrame, **marks: Any) -> Table:
-    """One shuffle serves both the choice of readings and the buckets. Only hot locations are thinned before it."""
+    """One shuffle serves both the choice of readings and the buckets."""
     fresh = table.emptied_for(readings)
-    if fresh.buckets:
-        is_hot = hot_key_condition(readings, "location")
-        readings = fresh.buckets.deal(readings.where(~is_hot).unionByName(first_readings(readings.where(is_hot))))
-    return fresh.commit(fresh.stage(first_readings(readings)), **marks)
+    daily = daily_series(readings, fresh.n_buckets) if fresh.buckets else first_readings(readings)
+    return fresh.commit(fresh.stage(daily), **marks)
 
 
 def merge_weekly(table: Table, readings: DataFrame, **marks: Any) -> Table:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seriescast.operators.conditions import indicators, vocabulary, with_labels
-from seriescast.operators.daily import first_readings
+from seriescast.operators.daily import daily_series
 from seriescast.operators.features import BASE_FEATURES, newest_rows, readiness, with_features
 from seriescast.plans.refresh import write_training_inputs
 from seriescast.plans.store import Store
@@ -20,9 +20,13 @@ _VOCABULARIES = """vocabularies AS (
 )"""
 
 
+def _series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_series(Inputs(spark, data_dir).observations())
+
+
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasonal, lag and rolling features and the next row's temperature, for every location and day."""
-    return with_features(daily_first_reading(spark, data_dir)).select("location", "date", *BASE_FEATURES, "target")
+    return with_features(_series(spark, data_dir)).select("location", "date", *BASE_FEATURES, "target")
 
 
 FEATURE_TABLE_SQL = f"WITH {LOG}, {DAILY}, {FEATURES} SELECT location, date, {FEATURE_LIST}, target FROM features"
@@ -43,7 +47,7 @@ FROM daily JOIN vocabularies USING (location) WHERE conditions IS NOT NULL GROUP
 
 def condition_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's weather label as indicators over the location's own vocabulary."""
-    labelled = with_labels(daily_first_reading(spark, data_dir))
+    labelled = with_labels(_series(spark, data_dir))
     return labelled.select("location", "date", "conditions", indicators().alias("cond_onehot"))
 
 
@@ -71,7 +75,7 @@ FROM features JOIN vocabularies USING (location) WHERE is_complete AND target IS
 
 def latest_feature_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's newest feature row, from which tomorrow is forecast."""
-    return newest_rows(with_features(daily_first_reading(spark, data_dir))).select(LATEST_ROW_COLUMNS)
+    return newest_rows(with_features(_series(spark, data_dir))).select(LATEST_ROW_COLUMNS)
 
 
 LATEST_FEATURE_ROW_SQL = f"""
@@ -83,7 +87,7 @@ FROM features QUALIFY date = max(date) OVER (PARTITION BY location)
 
 def forecast_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each location can be forecast, and if not, why."""
-    return readiness(first_readings(Inputs(spark, data_dir).observations_as_stored()))
+    return readiness(daily_series(Inputs(spark, data_dir).observations_as_stored()))
 
 
 FORECAST_READINESS_SQL = f"""
