@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seriescast.plans.store import Store
-from seriescast.session import spread
+from seriescast.session import concurrently, spread
 from seriescast.sources import files
 from seriescast.sources.landing import close_folder
 from seriescast.streaming.feeds import Feed
@@ -19,18 +20,27 @@ from seriescast.streaming.landing import Landing, StartJob
 class Replay:
     """All rows of a table, unchanged, cut into deliveries of similar size that ascend by the number ``position``.
 
-    Rows at the same position are delivered together. A delivery is any number of files, written in parallel.
+    Rows at the same position are delivered together, and rows without one first. A delivery is any number of files,
+    written in parallel.
     """
 
     def __init__(self, rows: DataFrame, position: Column, deliveries: int = 3):
         self._spark = rows.sparkSession
         self._waiting = f"{files.scratch_folder(self._spark)}/waiting"
         self.feed = Feed(files.scratch_folder(self._spark))
-        cuts = rows.agg(F.percentile_approx(position, [(i + 1) / deliveries for i in range(deliveries)])).first()[0]
-        delivery = sum(((position > cut).cast("int") for cut in cuts or []), F.lit(0))
-        spread(rows).withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting)
-        names = [name for name in files.list_names(self._spark, self._waiting) if name.startswith("delivery=")]
-        self.due = sorted(int(name.removeprefix("delivery=")) for name in names)
+        shares = [(i + 1) / deliveries for i in range(deliveries)]
+        n_rows, ends = rows.agg(F.count("*"), F.percentile_approx(position, shares)).first()
+        cuts = sorted(set(ends or []))[:-1]
+        beyond = [F.lit(True), *(position.isNotNull() & (position > cut) for cut in cuts), F.lit(False)]
+        self.due = list(range(len(cuts) + 1)) if n_rows else []
+
+        # One write partitioned by delivery would make each task sort all that it scans.
+        def write(number: int) -> None:
+            delivery = rows.where(beyond[number] & ~beyond[number + 1])
+            spread(delivery).write.parquet(f"{self._waiting}/delivery={number}")
+
+        if self.due:
+            concurrently(self._spark, *(partial(write, number) for number in self.due))
 
     def deliver(self) -> None:
         """Move the next delivery, if any is left, into the feed as a closed folder."""
