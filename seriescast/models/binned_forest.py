@@ -5,14 +5,20 @@ histograms, a shuffle by tree adds those up, and only the chosen splits come to
 and tree and visits each such pair by itself. Here the counts follow from a hash of the row's key, and a task treats
 whole columns at once. The forest depends on neither the order nor the partitioning of the rows.
 
-This module travels with the tasks, so it may import nothing else from the package.
+Of two siblings only the smaller is summed. The other is their parent less that, as in LightGBM (Ke et al., 2017).
+
+This module travels with the tasks, so only :func:`fit` may use anything else from the package.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import ExitStack
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -20,15 +26,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A task holds its binned rows, about 40 bytes each, and sends one set of histograms however many they are.
+from seriescast.sources.parquet import materialized_briefly, measured_briefly
+
+# A task holds its binned rows, about 60 bytes each, and sends one set of histograms however many they are.
 _ROWS_PER_TASK = 4_000_000
-_ROWS_PER_BLOCK = 200_000
+_ROWS_PER_BLOCK, _ROWS_PER_SUM = 200_000, 12_000
 # As in MLlib, so many rows place the edges of the bins. The trees learn from all rows.
 _ROWS_FOR_EDGES = 10_000
-# Multiples of a power of two add up exactly, in whatever order.
+# Multiples of a power of two add up exactly, in whatever order, as long as they stay below ``_EXACT_SUM``.
 _LABEL_STEP = 2.0**-16
-_HISTOGRAMS = "tree long, cells binary, totals binary"
-_CHOICES = "tree long, node long, mean double, feature long, last_bin long, left double, right double"
+_EXACT_SUM = _LABEL_STEP * 2**53
+_MOST_TIMES = 10
+# With up to so many bins, the joint histogram of two features stays in the processor's cache.
+_MOST_PAIRED_BINS = 128
+_BINNED = "bins binary, key long, label double"
+_HISTOGRAMS = "tree long, node long, cells binary, totals binary"
+_CHOICES = f"{_HISTOGRAMS}, mean double, feature long, last_bin long, left double, right double, smaller long"
 
 
 class _Tree(NamedTuple):
@@ -43,9 +56,9 @@ class _Tree(NamedTuple):
         return poisson.take(((keys * self.multiplier) >> 48).view(np.int64))
 
     def ends(self, bins: np.ndarray, reached: np.ndarray, node: int = 1) -> Iterator[tuple[int, np.ndarray]]:
-        """Each node without a split that some of the rows in the mask ``reached`` come to, with those rows."""
+        """Each node without a split that some of the rows in the mask ``reached`` come to, with their mask."""
         if node not in self.splits:
-            yield node, np.flatnonzero(reached)
+            yield node, reached
             return
         feature, last_bin = self.splits[node]
         left = reached & (bins[feature] <= last_bin)
@@ -66,8 +79,8 @@ class BinnedForest(NamedTuple):
         def mean(values: pa.Array) -> pa.Array:
             bins, total = _binned(values, self.edges), np.zeros(len(values))
             for tree in self.trees:
-                for node, rows in tree.ends(bins, np.ones(len(values), bool)):
-                    total[rows] += tree.means[node]
+                for node, reached in tree.ends(bins, np.ones(len(values), bool)):
+                    total[np.flatnonzero(reached)] += tree.means[node]
             return pa.array(total / len(self.trees))
 
         return F.arrow_udf(mean, "double")(inputs)
@@ -84,7 +97,7 @@ def fit(
     feature_share: float,
     min_leaf_rows: int,
 ) -> BinnedForest:
-    """Learn ``label`` from the array ``inputs`` of all ``n_rows`` examples, which are read once per level.
+    """Learn ``label`` from the array ``inputs`` of all ``n_rows`` examples, whose bins are read once per level.
 
     ``key`` is a 64-bit hash that tells examples apart. A tree whose sample is empty predicts 0.
     """
@@ -96,25 +109,36 @@ def fit(
     forest = BinnedForest([_edges(values, max_bins) for values in placing], grown)
 
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    examples = examples.coalesce(cores * math.ceil(n_rows / (cores * _ROWS_PER_TASK)))
-    tried, frontier = math.ceil(feature_share * len(placing)), [(tree, 1) for tree in range(trees)]
-    for _ in range(max(1, max_depth)):
-        candidates: dict[int, dict[int, list[int]]] = {}
-        for tree, node in sorted(frontier):
-            candidates.setdefault(tree, {})[node] = random.permutation(len(placing))[:tried].tolist()
-        level = {"candidates": candidates, "shape": (tried, max_bins)}
-        histograms = examples.mapInArrow(partial(_histograms, forest=forest, **level), _HISTOGRAMS)
-        choose = partial(_choices, min_leaf_rows=min_leaf_rows, **level)
-        frontier = []
-        for row in histograms.repartition(cores, "tree").mapInArrow(choose, _CHOICES).collect():
-            tree, node, mean, feature, last_bin, left, right = row
-            grown[tree].means[node] = mean
-            if feature >= 0 and max_depth:
-                grown[tree].splits[node] = feature, last_bin
-                grown[tree].means.update({2 * node: left, 2 * node + 1: right})
-                frontier += [(tree, 2 * node), (tree, 2 * node + 1)]
-        if not frontier:
-            break
+    tried, shape = math.ceil(feature_share * len(placing)), (len(placing), max_bins)
+    frontier = summed = {tree: [1] for tree in range(trees)}
+    with ExitStack() as scratch:
+        binned = examples.mapInArrow(partial(_bin_rows, edges=forest.edges), _BINNED)
+        binned, labels = scratch.enter_context(measured_briefly(binned, F.sum(F.abs("label")).alias("size")))
+        binned = binned.coalesce(cores * math.ceil(n_rows / (cores * _ROWS_PER_TASK)))
+        can_subtract, parents = labels["size"] * _MOST_TIMES < _EXACT_SUM, None
+        for levels_left in reversed(range(max(1, max_depth))):
+            candidates = {
+                tree: {node: random.permutation(len(placing))[:tried].tolist() for node in sorted(nodes)}
+                for tree, nodes in sorted(frontier.items())
+            }
+            sums = binned.mapInArrow(partial(_histograms, forest=forest, nodes=summed, shape=shape), _HISTOGRAMS)
+            sums, keep = sums if parents is None else sums.union(parents), can_subtract and levels_left > 0
+            choose = partial(_choices, candidates=candidates, shape=shape, min_leaf_rows=min_leaf_rows, keep=keep)
+            choices = sums.repartition(cores, "tree").sortWithinPartitions("tree").mapInArrow(choose, _CHOICES)
+            if keep:
+                choices = scratch.enter_context(materialized_briefly(choices))
+                parents = choices.select(sums.columns)
+            frontier, summed = {}, {}
+            for tree, node, mean, feature, last_bin, left, right, smaller in choices.drop("cells", "totals").collect():
+                grown[tree].means[node] = mean
+                if feature >= 0 and max_depth:
+                    children = [2 * node, 2 * node + 1]
+                    grown[tree].splits[node] = feature, last_bin
+                    grown[tree].means.update(zip(children, (left, right)))
+                    frontier.setdefault(tree, []).extend(children)
+                    summed.setdefault(tree, []).extend([smaller] if can_subtract else children)
+            if not frontier:
+                break
     return forest
 
 
@@ -134,17 +158,31 @@ def _edges(values: np.ndarray, max_bins: int) -> np.ndarray:
     return np.unique(midway.take(last_of_bin, mode="clip"))
 
 
+def _bin_type(edges: list[np.ndarray]) -> np.dtype:
+    return np.min_scalar_type(max(map(len, edges)))
+
+
 def _binned(inputs: pa.Array, edges: list[np.ndarray]) -> np.ndarray:
-    kind = np.min_scalar_type(max(map(len, edges)))
-    return np.array([own.searchsorted(values) for own, values in zip(edges, _matrix(inputs))], kind)
+    return np.array([own.searchsorted(values) for own, values in zip(edges, _matrix(inputs))], _bin_type(edges))
+
 
+def _bin_rows(batches: Iterator[pa.RecordBatch], edges: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The examples with the bytes of their bins in place of their inputs."""
+    for batch in batches:
+        bins = _binned(batch["inputs"], edges).T
+        packed = pa.Array.from_buffers(pa.binary(bins[0].nbytes), len(bins), [None, pa.py_buffer(bins.tobytes())])
+        yield pa.record_batch({"bins": packed.cast(pa.binary()), "key": batch["key"], "label": batch["label"]})
 
-def _blocks(batches: Iterator[pa.RecordBatch], edges: list[np.ndarray]) -> Iterator[list[np.ndarray]]:
+
+def _blocks(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[list[np.ndarray]]:
     """The rows' bins, keys and amounts. An amount is complex, so that one sum counts rows and adds up labels."""
     held, rows = [], 0
     for batch in batches:
+        packed = batch["bins"].cast(pa.binary(len(batch["bins"][0].as_py())))
+        width = packed.type.byte_width
+        bins = np.frombuffer(packed.buffers()[1].slice(packed.offset * width, len(batch) * width), kind)
         keys, amounts = batch["key"].to_numpy().astype(np.uint64), 1 + 1j * batch["label"].to_numpy()
-        held.append((_binned(batch["inputs"], edges), keys, amounts))
+        held.append((bins.reshape(len(batch), -1).T.copy(), keys, amounts))
         rows += len(batch)
         if rows >= _ROWS_PER_BLOCK:
             yield [np.hstack(column) for column in zip(*held)]
@@ -154,51 +192,85 @@ def _blocks(batches: Iterator[pa.RecordBatch], edges: list[np.ndarray]) -> Itera
 
 
 def _histograms(
-    batches: Iterator[pa.RecordBatch], forest: BinnedForest, candidates: dict, shape: tuple[int, int]
+    batches: Iterator[pa.RecordBatch], forest: BinnedForest, nodes: dict[int, list[int]], shape: tuple[int, int]
 ) -> Iterator[pa.RecordBatch]:
-    """Per tree, a partition's summed amounts by node, candidate feature and bin; empty cells are left out."""
-    blocks = list(_blocks(batches, forest.edges))
-    shares = np.cumsum([1 / (math.e * math.factorial(times)) for times in range(10)])
+    """For each tree's ``nodes``, a partition's summed amounts by feature and bin.
+
+    Features are summed in pairs, which halves the additions: both histograms are margins of the pair's joint one.
+    """
+    width, max_bins = shape
+    pairs = width // 2 if max_bins <= _MOST_PAIRED_BINS else 0
+    joint, blocks = np.empty((width - pairs, max_bins if pairs else 1, max_bins), complex), []
+    for bins, keys, amounts in _blocks(batches, _bin_type(forest.edges)):
+        cells = bins[: len(joint)].astype(np.min_scalar_type(joint[0].size))
+        cells[:pairs] += bins[len(joint) :].astype(cells.dtype) * max_bins
+        blocks.append((bins, keys, amounts, cells.T.copy()))
+    shares = np.cumsum([1 / (math.e * math.factorial(times)) for times in range(_MOST_TIMES)])
     poisson = shares.searchsorted((np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
-    for number, features in candidates.items():
-        tree, totals = forest.trees[number], np.zeros((len(features), *shape), complex)
-        by_node = {node: list(zip(tried, own)) for (node, tried), own in zip(features.items(), totals)}
-        for bins, keys, amounts in blocks:
+    for number, wanted in nodes.items():
+        tree, members = forest.trees[number], {}
+        for bins, keys, amounts, cells in blocks:
             times = tree.times(keys, poisson)
-            for node, rows in tree.ends(bins, times > 0):
-                weighed = amounts.take(rows) * times.take(rows)
-                for feature, total in by_node.get(node, ()):
-                    np.add.at(total, bins[feature].take(rows, mode="clip").astype(np.intp), weighed)
-        cells = np.flatnonzero(totals.real > 0).astype(np.uint32)
-        yield pa.record_batch({"tree": [number], "cells": [cells.tobytes()], "totals": [totals.take(cells).tobytes()]})
+            for node, reached in tree.ends(bins, times > 0):
+                if node in wanted:
+                    members.setdefault(node, []).append((np.flatnonzero(reached), times, amounts, cells))
+        totals = np.empty((len(members), *shape), complex)
+        for own, parts in zip(totals, members.values()):
+            joint.fill(0)
+            for rows, times, amounts, cells in parts:
+                for some in np.array_split(rows, 1 + len(rows) // _ROWS_PER_SUM):
+                    weighed = amounts.take(some, mode="clip") * times.take(some, mode="clip")
+                    for total, places in zip(joint, cells.take(some, axis=0, mode="clip").T):
+                        np.add.at(total.ravel(), places.astype(np.intp), weighed)
+            own[: len(joint)] = joint.sum(axis=1)
+            own[len(joint) :] = joint[:pairs].sum(axis=2)
+        if members:
+            yield pa.record_batch(_histogram_rows(number, list(members), totals))
+
+
+def _histogram_rows(tree: int, nodes: list[int], totals: np.ndarray) -> dict[str, list]:
+    """The columns of one row per node, which leaves out its empty cells."""
+    cells = [np.flatnonzero(own.real > 0).astype(np.uint32) for own in totals]
+    return {
+        "tree": [tree] * len(nodes),
+        "node": nodes,
+        "cells": [filled.tobytes() for filled in cells],
+        "totals": [own.take(filled).tobytes() for own, filled in zip(totals, cells)],
+    }
 
 
 def _choices(
-    batches: Iterator[pa.RecordBatch], candidates: dict, shape: tuple[int, int], min_leaf_rows: int
+    batches: Iterator[pa.RecordBatch], candidates: dict, shape: tuple[int, int], min_leaf_rows: int, keep: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Each node's mean and the split that removes most squared error, whose feature is -1 if none removes any."""
-    by_tree: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for number, cells, totals in zip(batch["tree"].to_pylist(), batch["cells"], batch["totals"]):
-            if number not in by_tree:
-                by_tree[number] = np.zeros((len(candidates[number]), *shape), complex)
-            by_tree[number].ravel()[np.frombuffer(cells.as_py(), np.uint32)] += np.frombuffer(totals.as_py(), complex)
-    for number, totals in by_tree.items():
+    """Each node's mean, the split that removes most squared error, and the child that gets fewer rows from it.
+
+    Histograms come sorted by tree. The feature is -1 if no split removes any error. With ``keep`` the rows also hold
+    the nodes' whole histograms, from which the next level derives those of the children that it does not sum.
+    """
+    rows = (row for batch in batches for row in zip(batch["tree"].to_pylist(), *batch.columns[1:]))
+    for number, parts in groupby(rows, itemgetter(0)):
+        sums, tried = defaultdict(partial(np.zeros, shape, complex)), candidates.get(number)
+        if not tried:
+            continue
+        for _, node, cells, part in parts:
+            sums[node.as_py()].ravel()[np.frombuffer(cells.as_py(), np.uint32)] += np.frombuffer(part.as_py(), complex)
+        every = np.array([sums[node] if node in sums else sums[node // 2] - sums[node ^ 1] for node in tried])
+        nodes, features = np.arange(len(tried)), np.array(list(tried.values()))
+        totals = every[nodes[:, None], features]
         left, whole = totals.cumsum(axis=2).reshape(len(totals), -1), totals[:, 0].sum(axis=1)
         right = whole[:, None] - left
         mean, left_mean, right_mean = (side.imag / np.maximum(side.real, 1) for side in (whole, left, right))
         gain = left.real * right.real * (left_mean - right_mean) ** 2
         gain[np.minimum(left.real, right.real) < min_leaf_rows] = 0
-        nodes, best = np.arange(len(gain)), gain.argmax(axis=1)
-        feature = np.array(list(candidates[number].values()))[nodes, best // shape[1]]
+        best = gain.argmax(axis=1)
         yield pa.record_batch(
-            {
-                "tree": np.full(len(nodes), number),
-                "node": list(candidates[number]),
+            _histogram_rows(number, list(tried), every if keep else every[:, :0])
+            | {
                 "mean": mean,
-                "feature": np.where(gain[nodes, best] > 0, feature, -1),
+                "feature": np.where(gain[nodes, best] > 0, features[nodes, best // shape[1]], -1),
                 "last_bin": best % shape[1],
                 "left": left_mean[nodes, best],
                 "right": right_mean[nodes, best],
+                "smaller": 2 * np.array(list(tried)) + (right.real < left.real)[nodes, best],
             }
         )
