@@ -247,3 +247,12 @@ def test_answers_do_not_depend_on_how_many_forests_a_task_grows_together(spark,
     together = answers()
     monkeypatch.setattr(location_forests, "_SAMPLED_ROWS_PER_FIT", 0)
     assert answers() == together and all(together)
+
+
+@pytest.mark.parametrize("query", [models.pooled_forest_forecast, models.pooled_forest_backtest])
+def test_the_pooled_forests_features_are_derived_in_tasks_sized_by_the_log(spark, small, monkeypatch, query):
+    monkeypatch.setattr("seriescast.operators.daily.sorting_task_count", lambda _: 9)
+    with mock.patch.object(pooled_forest, "_fit_and_predict", side_effect=InterruptedError) as fit:
+        with pytest.raises(InterruptedError):
+            query(spark, small.folder)
+    assert fit.call_args.args[0].rdd.getNumPartitions() == 9
