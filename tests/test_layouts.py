@@ -105,3 +105,11 @@ def test_buckets_outlast_upserts_and_compaction_and_multiply_as_the_table_grows(
     grown = logged(large, 1, 34)
     assert grown.n_buckets == 16
     assert_truly_bucketed(grown, large.table("log"))
+
+
+def test_buckets_multiply_beyond_the_sessions_shuffle_partitions(store, monkeypatch):
+    few = logged(store, 3, 0)
+    monkeypatch.setattr("seriescast.session._BYTES_PER_SORT", 400)
+    grown = logged(store, 1, 3)
+    assert grown.n_buckets > few.n_buckets == int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_truly_bucketed(grown, store.table("log"))
