@@ -17,8 +17,9 @@ from seriescast.operators.features import BASE_FEATURES, with_features
 from seriescast.plans.backtests import walk_forward
 from seriescast.queries import models
 from seriescast.queries.features import FORECAST_READINESS_SQL, LATEST_FEATURE_ROW_SQL, TRAINING_SET_SQL
-from tests.builders import day, log_of, reading, series, wavy
-from tests.support import assert_same_rows, duck, values
+from seriescast.schemas import OBSERVATIONS
+from tests.builders import day, log_of, numbered, reading, series, wavy, write_parquet
+from tests.support import assert_same_rows, duck, rows_shuffled, values
 
 TOMORROW = "(SELECT max(date) + 1 FROM observations)"
 
@@ -256,3 +257,19 @@ def test_the_pooled_forests_features_are_derived_in_tasks_sized_by_the_log(spark
         with pytest.raises(InterruptedError):
             query(spark, small.folder)
     assert fit.call_args.args[0].rdd.getNumPartitions() == 9
+
+
+def assert_a_large_log_is_shuffled_once(spark, folder, monkeypatch, query) -> None:
+    rows = [row for days in range(20, 40) for row in series(f"{days} days", wavy(days))]
+    rows += [reading("39 days", 20, 30.0, f"05:{minute}:00") for minute in range(10, 20)]
+    write_parquet(folder / "observations.parquet", OBSERVATIONS, numbered(rows))
+    as_small, as_large = query(spark, str(folder)).toArrow(), []
+    monkeypatch.setattr(location_forests, "sorting_task_count", lambda _: 4)
+    monkeypatch.setattr("seriescast.operators.joins._HOT_KEY_ROWS", 40)
+    assert rows_shuffled(spark, lambda: as_large.append(query(spark, str(folder)).toArrow())) < 1.5 * len(rows)
+    assert_same_rows(*as_large, as_small)
+
+
+@pytest.mark.parametrize("query", [models.recursive_multi_day_forecast, models.forest_next_day_forecast])
+def test_forecasts_shuffle_a_large_log_once(spark, tmp_path, monkeypatch, query):
+    assert_a_large_log_is_shuffled_once(spark, tmp_path, monkeypatch, query)
