@@ -273,3 +273,17 @@ def assert_a_large_log_is_shuffled_once(spark, folder, monkeypatch, query) -> No
 @pytest.mark.parametrize("query", [models.recursive_multi_day_forecast, models.forest_next_day_forecast])
 def test_forecasts_shuffle_a_large_log_once(spark, tmp_path, monkeypatch, query):
     assert_a_large_log_is_shuffled_once(spark, tmp_path, monkeypatch, query)
+
+
+@pytest.mark.parametrize(
+    "query", [models.forest_holdout_backtest, models.forest_settings_search, models.forest_feature_importance]
+)
+def test_studies_of_the_forests_shuffle_a_large_log_once(spark, tmp_path, monkeypatch, query):
+    assert_a_large_log_is_shuffled_once(spark, tmp_path, monkeypatch, query)
+
+
+def test_walking_forward_gives_the_same_ledger_when_the_log_is_dealt_by_location(spark, store, monkeypatch):
+    store.table("log").append(log_of(spark, [*series("A", wavy(16)), reading("A", 14, 30.0, "05:00:00")]))
+    as_small = values(walk_forward(store))
+    monkeypatch.setattr(location_forests, "sorting_task_count", lambda _: 4)
+    assert values(walk_forward(store)) == as_small != []
