@@ -113,3 +113,12 @@ def test_buckets_multiply_beyond_the_sessions_shuffle_partitions(store, monkeypa
     grown = logged(store, 1, 3)
     assert grown.n_buckets > few.n_buckets == int(store.spark.conf.get("spark.sql.shuffle.partitions"))
     assert_truly_bucketed(grown, store.table("log"))
+
+
+def test_buckets_leave_no_core_idle_in_the_last_wave_of_tasks(large, monkeypatch):
+    cores = large.spark.sparkContext.defaultParallelism
+    large.spark.conf.set("spark.sql.shuffle.partitions", cores + 1)
+    monkeypatch.setattr("seriescast.session._LEAST_BYTES_PER_TASK", 1)
+    daily = logged(large, 3, 0)
+    assert daily.n_buckets == 2 * cores
+    assert_truly_bucketed(daily, large.table("log"))
