@@ -18,8 +18,8 @@ from seriescast.plans.backtests import walk_forward
 from seriescast.queries import models
 from seriescast.queries.features import FORECAST_READINESS_SQL, LATEST_FEATURE_ROW_SQL, TRAINING_SET_SQL
 from seriescast.schemas import OBSERVATIONS
-from tests.builders import day, log_of, numbered, reading, series, wavy, write_parquet
-from tests.support import assert_same_rows, duck, rows_shuffled, values
+from tests.builders import day, forecast, ledger_of, log_of, numbered, reading, series, wavy, write_parquet
+from tests.support import assert_same_rows, duck, plan_of, rows_shuffled, values
 
 TOMORROW = "(SELECT max(date) + 1 FROM observations)"
 
@@ -287,3 +287,11 @@ def test_walking_forward_gives_the_same_ledger_when_the_log_is_dealt_by_location
     as_small = values(walk_forward(store))
     monkeypatch.setattr(location_forests, "sorting_task_count", lambda _: 4)
     assert values(walk_forward(store)) == as_small != []
+
+
+def test_missed_run_dates_are_worked_out_per_location_and_not_per_daily_row(spark):
+    log = log_of(spark, [row for name in ("all", "some", "none") for row in series(name, wavy(20))])
+    ledger = ledger_of(spark, [forecast("all", 19, 1.0), forecast("all", 20, 1.0), forecast("some", 20, 1.0)])
+    due = location_forests.due_forecasts(log, ledger, [day(18), day(19)])
+    assert [line for line in plan_of(due).splitlines() if "array_except" in line and "Aggregate" not in line] == []
+    assert values(due, "location", "predicted_on") == [("none", day(18)), ("none", day(19)), ("some", day(18))]
