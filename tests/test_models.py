@@ -295,3 +295,9 @@ def test_missed_run_dates_are_worked_out_per_location_and_not_per_daily_row(spar
     due = location_forests.due_forecasts(log, ledger, [day(18), day(19)])
     assert [line for line in plan_of(due).splitlines() if "array_except" in line and "Aggregate" not in line] == []
     assert values(due, "location", "predicted_on") == [("none", day(18)), ("none", day(19)), ("some", day(18))]
+
+
+def test_one_pass_over_a_series_finds_its_labels_and_the_rows_to_learn_from(spark):
+    due = location_forests.due_forecasts(log_of(spark, series("A", wavy(20))), ledger_of(spark, []), [day(19)])
+    [window] = [line for line in plan_of(due).splitlines() if "collect_set(conditions" in line]
+    assert "max(fit_before" in window
